@@ -1,0 +1,15 @@
+"""Sort keys that let an aggregate pick one row of a group."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def nulls_last(*keys: Column | str) -> Column:
+    """A struct that sorts by the keys in turn, each ascending with nulls last."""
+    parts = []
+    for place, key in enumerate(keys):
+        value = F.col(key) if isinstance(key, str) else key
+        parts += [value.isNull().alias(f"missing_{place}"), value.alias(f"key_{place}")]
+    return F.struct(*parts)

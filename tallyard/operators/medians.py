@@ -1,0 +1,46 @@
+"""Exact medians per group, without sorting a whole group in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyard.operators.joins import join_lookup
+
+# Each band spans a thousandth of its values' magnitude, so that fewer than 80,000 bands cover
+# the whole range of an amount.
+_BANDS_PER_LOG_UNIT = 1000
+
+
+def _band(value: Column) -> Column:
+    """A coarse stand-in for the value that keeps its order."""
+    number = value.cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
+
+
+def lower_median(histogram: DataFrame, key: str, value: str, weight: str, name: str) -> DataFrame:
+    """Per key, the middle value, or the lower of the two middle values.
+
+    The values are first counted per band, which shows the band that holds the median and the
+    median's rank within it. Only that band is then sorted.
+
+    Args:
+        histogram: Values without nulls, each with the number of times it occurs as `weight`.
+    """
+    banded = histogram.select(key, value, weight, _band(F.col(value)).alias("_band"))
+    group = Window.partitionBy(key)
+    below = F.sum("_size").over(group.orderBy("_band")) - F.col("_size")
+    middle = F.shiftright(F.sum("_size").over(group) + 1, 1)
+    middle_bands = (
+        banded.groupBy(key, "_band")
+        .agg(F.sum(weight).alias("_size"))
+        .withColumn("_rank", middle - below)
+        .where(F.col("_rank").between(1, F.col("_size")))
+    )
+    return (
+        join_lookup(banded, middle_bands, [key, "_band"])
+        .withColumn("_reached", F.sum(weight).over(group.orderBy(value)) >= F.col("_rank"))
+        .where("_reached")
+        .groupBy(key)
+        .agg(F.min(value).alias(name))
+    )
