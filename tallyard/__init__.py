@@ -1,6 +1,7 @@
 """Settlement of retail commission (consignment) trade on Apache Spark."""
 
-from tallyard.plans.settlement import SettlementAborted, check_settlement, run_settlement
+from tallyard.plans.settlement import run_settlement
+from tallyard.plans.validation import SettlementAborted, check_settlement
 from tallyard.settings import RunSettings, SettingsError
 from tallyard.sources.store import TableStore
 from tallyard.sources.tables import Tables

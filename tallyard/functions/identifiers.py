@@ -37,4 +37,5 @@ def bill_of_lading(shipment: Column) -> Column:
 
 def number_after(prefix: str, identifier: str) -> Column:
     """The number that follows the prefix in an identifier column, null if there is none."""
-    return F.regexp_extract(identifier, f"^{prefix}([0-9]+)", 1).try_cast("bigint")
+    digits = F.regexp_extract(identifier, f"^{prefix}([0-9]+)", 1)
+    return F.when(digits != "", digits).try_cast("bigint")

@@ -13,7 +13,7 @@ from tallyard.functions.decimals import AMOUNT, or_zero, value_at
 from tallyard.operators.expenses import total_expenses
 from tallyard.operators.items import primary_supplier_rows
 from tallyard.operators.joins import first_match, join_lookup
-from tallyard.operators.rates import home_rates, join_rates, last_price_date
+from tallyard.operators.rates import join_rates, last_price_date
 from tallyard.operators.supplier_costs import supplier_cost_asof, supplier_cost_periods
 from tallyard.settings import RunSettings
 
@@ -78,7 +78,7 @@ def _candidates(costs: DataFrame, tables: CostingTables, settings: RunSettings)
     expenses = total_expenses(tables.item_catalog, tables.item_expenses)
 
     dated = join_lookup(from_primary_suppliers(costs, tables.item_sources), item_dates, ["item"])
-    rated = join_rates(dated, home_rates(tables.fx_rates, settings), "price_date")
+    rated = join_rates(dated, tables.fx_rates, settings, "price_date")
     unit_cost = F.col("net_cost") * F.col("exchange_rate") + or_zero("expenses")
     return join_lookup(rated, expenses, _ITEM_SUPPLIER, "left").withColumns(
         {"expenses": or_zero("expenses"), "unit_cost": unit_cost.cast(AMOUNT)}

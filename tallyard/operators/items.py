@@ -47,6 +47,16 @@ def primary_sources(sources: DataFrame) -> DataFrame:
     return primary_supplier_rows(sources).where(_in_primary_country())
 
 
+def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """The rows whose item has a primary source."""
+    return join_lookup(rows, primary_sources(sources).select("item").distinct(), ["item"], "semi")
+
+
+def without_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """The rows whose item is null or has no primary source."""
+    return join_lookup(rows, primary_sources(sources).select("item").distinct(), ["item"], "anti")
+
+
 def primary_supply(sources: DataFrame) -> DataFrame:
     """One row per item with a primary supplier, however many sources claim to be primary.
 

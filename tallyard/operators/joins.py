@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.ordering import nulls_last
 
+HOT_KEY_ROWS = 100_000
+MAX_BROADCAST_KEYS = 1000
 _KEY_HASH = "_key_hash"
 
 
@@ -32,6 +34,18 @@ def join_lookup(
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def join_counted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """An inner join to a lookup with one row per key, whose column `size` counts the key's rows.
+
+    The rows of the hottest keys are never shuffled: the lookup rows for these, of which there
+    is a fixed number at most, are broadcast to them. All others go through `join_lookup`.
+    """
+    large = lookup.where(F.col(size) > HOT_KEY_ROWS)
+    hot = large.orderBy(F.desc(size), *keys).limit(MAX_BROADCAST_KEYS)
+    others = rows.join(F.broadcast(hot.select(*keys)), list(keys), "anti")
+    return rows.join(F.broadcast(hot), list(keys)).unionByName(join_lookup(others, lookup, keys))
+
+
 def first_match(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the first in the given order, ascending with nulls last.
 

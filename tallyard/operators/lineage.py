@@ -13,32 +13,25 @@ from tallyard.operators.netting import POSITION, each_count, signed_measures
 from tallyard.operators.transfers import GROUP, LEG
 
 
-def link_slots(
-    legs: DataFrame, lines: DataFrame, open_positions: DataFrame, serial: int
-) -> DataFrame:
-    """Per leg: its transfer, that transfer's last two ledger rows and the group's last posting.
+def link_slots(legs: DataFrame, serial: int) -> DataFrame:
+    """Per leg of a work group: its transfer, its last two ledger rows and the last posting.
 
-    "Last" means that of the greatest item. A transfer without lines has no ledger rows.
+    "Last" means that of the greatest item. Ids are computed rather than looked up, so lineage
+    does not have to wait for the ledger rows. A transfer without lines has none.
     """
-    last_lines = lines.groupBy("tsf_no").agg(F.max(F.struct("item", "line_no")).alias("line"))
-    last_postings = open_positions.groupBy(*GROUP).agg(F.max("item").alias("posting_item"))
 
     def side_id(code: int) -> Column:
-        row_id = transfer_row_id(serial, F.lit(code), F.col("tsf_no"), F.col("line.line_no"))
-        return F.when(F.isnotnull("line"), row_id)
-
-    return (
-        legs.join(last_postings, list(GROUP))
-        .join(last_lines, "tsf_no", "left")
-        .select(
-            *LEG,
-            F.col("tsf_no").alias("ref_tsf_no"),
-            side_id(codes.TRANSFER_IN).alias("id_30"),
-            side_id(codes.TRANSFER_OUT).alias("id_32"),
-            posting_id(serial, *map(F.col, ("loc", "loc_type", "posting_item"))).alias("id_95"),
-            F.col("line.item").alias("line_item"),
-            "posting_item",
-        )
+        row_id = transfer_row_id(serial, F.lit(code), F.col("tsf_no"), F.col("n_lines"))
+        return F.when(F.col("n_lines") > 0, row_id)
+
+    return legs.select(
+        *LEG,
+        F.col("tsf_no").alias("ref_tsf_no"),
+        side_id(codes.TRANSFER_IN).alias("id_30"),
+        side_id(codes.TRANSFER_OUT).alias("id_32"),
+        posting_id(serial, *map(F.col, ("loc", "loc_type", "posting_item"))).alias("id_95"),
+        "line_item",
+        "posting_item",
     )
 
 

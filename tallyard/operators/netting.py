@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyard import codes
 from tallyard.functions.decimals import AMOUNT, or_zero, sign_of
 from tallyard.operators.items import HIERARCHY, commission_items
-from tallyard.operators.joins import add_to_stored, join_lookup
+from tallyard.operators.joins import add_to_stored, join_counted, join_lookup
 from tallyard.operators.numbering import number_rows
 
 LOCATION = ("loc", "loc_type")
@@ -74,9 +74,12 @@ def eligible_transactions(feed: DataFrame, catalog: DataFrame, code_rules: DataF
 
 
 def transactions_of(positions: DataFrame, feed: DataFrame, code_rules: DataFrame) -> DataFrame:
-    """The feed rows that count toward the given `booked_positions`, each with its position."""
+    """The feed rows that count toward the given `booked_positions`, each with its position.
+
+    The positions are read more than once, so they should come from a written table.
+    """
     rows = feed.select("tran_id", *NETTED_COLUMNS).where(moves_units())
-    return join_lookup(match_code_rules(rows, code_rules), positions, BOOKED_POSITION)
+    return join_counted(match_code_rules(rows, code_rules), positions, BOOKED_POSITION, "n_rows")
 
 
 def times_counted() -> Column:

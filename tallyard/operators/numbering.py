@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 100_000
@@ -17,7 +17,7 @@ def number_rows(
     order: Sequence[str],
     group_size: str,
     name: str,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    last: Column | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1 without gaps, in a new column `name`.
 
@@ -29,14 +29,16 @@ def number_rows(
         order: Columns that tell the rows of a group apart, so that the numbers are repeatable.
         group_size: A column with the size of the row's group, equal within it. It only decides
             how finely the group is cut, so an estimate will do.
+        last: Marks the rows that come last in `order` if they must also be numbered last.
     """
-    n_slices = F.greatest(F.ceil(F.col(group_size) / rows_per_slice), F.lit(1))
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*order), n_slices))
+    n_slices = F.greatest(F.ceil(F.col(group_size) / ROWS_PER_SLICE), F.lit(1))
+    spread = F.xxhash64(*order) if last is None else F.when(last, -1).otherwise(F.xxhash64(*order))
+    sliced = rows.withColumn("_slice", F.pmod(spread, n_slices))
     slice_keys = [*keys, "_slice"]
 
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        sliced.where(F.col(group_size) > rows_per_slice)
+        sliced.where(F.col(group_size) > ROWS_PER_SLICE)
         .groupBy(*slice_keys)
         .count()
         .select(*slice_keys, F.sum("count").over(earlier).alias("_offset"))
@@ -50,12 +52,12 @@ def number_rows(
     )
 
 
-def issue_numbers(rows: DataFrame, keys: Sequence[str], after: int, name: str) -> DataFrame:
-    """Give each row, identified by its keys, a number of its own above `after`.
+def issue_numbers(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Give each row, identified by its keys, a number of its own, from 0 on.
 
     The rows are dealt into lanes, and lane k takes the numbers that leave remainder k, so the
     lanes need to know nothing of each other. Like a cached database sequence this leaves gaps.
     """
     lane = F.pmod(F.xxhash64(*keys), F.lit(NUMBER_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("bigint") - 1
-    return rows.withColumn(name, turn * NUMBER_LANES + lane + (after + 1))
+    return rows.withColumn(name, turn * NUMBER_LANES + lane)

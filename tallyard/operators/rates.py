@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard import codes
@@ -34,53 +34,57 @@ def home_rates(fx_rates: DataFrame, settings: RunSettings) -> DataFrame:
     ).agg(F.max("exchange_rate").alias("exchange_rate"))
 
 
-def current_rates(rates: DataFrame, settings: RunSettings) -> DataFrame:
+def current_rates(fx_rates: DataFrame, settings: RunSettings) -> DataFrame:
     """Each currency's current_rate: the one of `home_rates` in force on the business date."""
     return (
-        rates.where(F.col("rate_date") <= F.lit(settings.business_date))
+        home_rates(fx_rates, settings)
+        .where(F.col("rate_date") <= F.lit(settings.business_date))
         .groupBy("currency_code")
         .agg(F.max_by("exchange_rate", "rate_date").alias("current_rate"))
     )
 
 
 def join_rates(
-    rows: DataFrame, rates: DataFrame, day: str, how: str = "inner", every_currency: bool = False
+    rows: DataFrame,
+    fx_rates: DataFrame,
+    settings: RunSettings,
+    day: str,
+    how: str = "inner",
+    every_currency: bool = False,
 ) -> DataFrame:
-    """Add the rate_date and exchange_rate of `home_rates` in force on each row's `day`.
+    """Add the rate_date and exchange_rate of the `home_rates` in force on each row's `day`.
 
     Each rate is listed under the months it covers. That turns the range test into an equi-join
-    in which a row meets the rates of one month, however long the history is.
+    in which a row meets the rates of one month, however long the history is. The business
+    date's month stands for all later ones, which ends the listing of the latest rates.
 
     Args:
         every_currency: Give each row the rates of all currencies, with their currency_code,
             instead of the rate for the row's own currency_code.
     """
-    # Nothing changes after the last rate, so all later days are looked up in its month.
-    horizon = rates.agg(F.max("rate_date")).scalar()
+
+    def month_of(column: str) -> Column:
+        return F.trunc(F.least(column, F.lit(settings.business_date)), "month")
+
     next_date = F.lead("rate_date").over(Window.partitionBy("currency_code").orderBy("rate_date"))
-    months = F.sequence(F.trunc("rate_date", "month"), "_last_month", F.expr("INTERVAL 1 MONTH"))
-    calendar = (
-        rates.withColumn("_next_date", next_date)
-        .withColumn("_last_month", F.trunc(F.coalesce("_next_date", horizon), "month"))
-        .withColumn("_rate_month", F.explode(months))
-    )
+    months = F.sequence(month_of("rate_date"), month_of("_next_date"), F.expr("INTERVAL 1 MONTH"))
+    periods = home_rates(fx_rates, settings).withColumn("_next_date", next_date)
+    calendar = periods.withColumn("_rate_month", F.explode(months))
 
     on_day = F.col(day)
-    month = F.trunc(F.when(on_day > horizon, horizon).otherwise(on_day), "month")
     in_force = (
-        (F.col("_month") == F.col("_rate_month"))
+        (month_of(day) == F.col("_rate_month"))
         & (F.col("rate_date") <= on_day)
         & (F.isnull("_next_date") | (on_day < F.col("_next_date")))
     )
     if not every_currency:
         calendar = calendar.withColumnRenamed("currency_code", "_currency")
         in_force &= F.col("currency_code") == F.col("_currency")
-    joined = rows.withColumn("_month", month).join(calendar, in_force, how)
-    return joined.drop("_month", "_rate_month", "_last_month", "_next_date", "_currency")
+    return rows.join(calendar, in_force, how).drop("_rate_month", "_next_date", "_currency")
 
 
 def fx_rate_asof(price_events: DataFrame, fx_rates: DataFrame, settings: RunSettings) -> DataFrame:
     """For each item, the rate of every currency that had one on the item's last price date."""
-    dates, rates = last_price_date(price_events, settings), home_rates(fx_rates, settings)
-    rated = join_rates(dates, rates, "price_date", every_currency=True)
+    dates = last_price_date(price_events, settings)
+    rated = join_rates(dates, fx_rates, settings, "price_date", every_currency=True)
     return rated.select("item", "currency_code", "rate_date", "exchange_rate")

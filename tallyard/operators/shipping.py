@@ -24,14 +24,13 @@ def ship_lines(lines: DataFrame, shipping: Column) -> DataFrame:
     return lines.withColumn("ship_qty", ship_qty)
 
 
-def create_shipments(lines: DataFrame, transfers: DataFrame, last_shipment: int) -> DataFrame:
+def create_shipments(lines: DataFrame, first_tsf_no: Column | int, first_shipment: int) -> DataFrame:
     """One awaited shipment for the shippable lines of each transfer, with one line per item.
 
-    Shipments are numbered like their transfers, shifted so that the first follows
-    `last_shipment`. That takes neither a sort nor a join.
+    Shipments are numbered like their transfers, shifted so that `first_tsf_no`, which none of
+    them is below, becomes `first_shipment`. That takes neither a sort nor a join.
     """
-    first_tsf_no = transfers.agg(F.min("tsf_no")).scalar()
-    shipment = F.col("tsf_no") - first_tsf_no + (last_shipment + 1)
+    shipment = F.col("tsf_no") - first_tsf_no + first_shipment
     manifest = lines.groupBy("tsf_no", "to_loc", "item").agg(
         sum_amount("tsf_qty").alias("qty_expected")
     )

@@ -1,8 +1,8 @@
 """Stock balances per item and location.
 
 Every step of a transfer only adds to or takes from balances. Changes are therefore rows with
-the stock table's own columns, their order does not matter, and one aggregation applies any
-number of them.
+the stock table's own columns, null where a balance stays. Their order does not matter, so they
+are added up per item and location and applied in one join.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard import codes
-from tallyard.functions.decimals import QUANTITY, sum_or_zero
+from tallyard.functions.decimals import AMOUNT, QUANTITY, or_zero
 from tallyard.operators.joins import join_lookup
+from tallyard.operators.transfers import route_transfers
 from tallyard.settings import RunSettings
 from tallyard.sources.schemas import STOCK_BALANCES
 
@@ -35,9 +36,10 @@ RELEASE = Step({"reserved": -1}, {"expected": -1})
 
 
 def _balance_changes(quantity: Column, effects: Sequence[Mapping[str, int]]) -> list[Column]:
+    factors = {name: sum(effect.get(name, 0) for effect in effects) for name in STOCK_BALANCES}
     return [
-        (quantity * sum(effect.get(balance, 0) for effect in effects)).alias(balance)
-        for balance in STOCK_BALANCES
+        (quantity * factor if factor else F.lit(None)).cast(AMOUNT).alias(name)
+        for name, factor in factors.items()
     ]
 
 
@@ -53,6 +55,12 @@ def transfer_changes(lines: DataFrame, quantity: Column, *steps: Step) -> DataFr
     return lines.select("item", F.inline(F.array(source, destination)))
 
 
+def virtual_transfer_changes(positions: DataFrame, settings: RunSettings, *steps: Step) -> DataFrame:
+    """The `transfer_changes` of both legs, which move each position once per primary source."""
+    legs = route_transfers(positions.where(F.col("n_sources") > 0), settings)
+    return transfer_changes(legs, F.abs("net_units") * F.col("n_sources"), *steps)
+
+
 def receipt_changes(receipts: DataFrame) -> DataFrame:
     """The stock changes of those received lines that have a quantity and a destination."""
     return receipts.dropna(subset=["qty_received", "to_loc"]).select(
@@ -71,15 +79,16 @@ def attach_location_type(changes: DataFrame, stock: DataFrame, headers: DataFram
 
 def apply_changes(stock: DataFrame, changes: DataFrame) -> DataFrame:
     """The stock table's next state. Missing rows start from zero, and so do null balances."""
-    stored = stock.withColumnRenamed("loc_type", "stored_type")
-    return (
-        stored.unionByName(changes, allowMissingColumns=True)
-        .groupBy("item", "loc")
-        .agg(
-            F.coalesce(F.min("stored_type"), F.min("loc_type")).alias("loc_type"),
-            *(sum_or_zero(balance).alias(balance) for balance in STOCK_BALANCES),
-        )
+    totals = changes.groupBy("item", "loc").agg(
+        F.min("loc_type").alias("new_type"),
+        *(F.sum(name).alias(f"{name}_change") for name in STOCK_BALANCES),
     )
+    balances = [
+        (or_zero(name) + or_zero(f"{name}_change")).cast(AMOUNT).alias(name)
+        for name in STOCK_BALANCES
+    ]
+    loc_type = F.coalesce("loc_type", "new_type").alias("loc_type")
+    return stock.join(totals, ["item", "loc"], "full").select("item", "loc", loc_type, *balances)
 
 
 def range_items(stock: DataFrame, goods: DataFrame, settings: RunSettings) -> DataFrame:

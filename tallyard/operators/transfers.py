@@ -50,24 +50,31 @@ def has_status(*statuses: str) -> Column:
 
 
 def work_groups(open_positions: DataFrame) -> DataFrame:
-    """The locations and directions that need transfers, with their number of positions."""
-    return open_positions.groupBy(*GROUP).agg(F.count("*").alias("n_postings"))
+    """The locations and directions that need transfers, from positions that carry n_sources.
 
-
-def run_counts(open_positions: DataFrame) -> DataFrame:
-    """The rows that each work group must produce, from positions that carry n_sources."""
+    Each comes with the number of rows that it must produce, and with its greatest item among
+    the postings (posting_item) and among the transfer lines (line_item).
+    """
     n_postings, n_lines, n_staged = F.count("*"), F.sum("n_sources"), F.sum("n_rows")
+    sourced = F.col("n_sources") > 0
     return open_positions.groupBy(*GROUP).agg(
         n_staged.alias("n_staged"),
         n_postings.alias("n_postings"),
         sum_amount("net_units").alias("posted_units"),
         n_lines.alias("n_lines"),
-        F.count_if(F.col("n_sources") == 0).alias("n_unsourced"),
+        F.count_if(~sourced).alias("n_unsourced"),
         (n_lines * LEGS_PER_GROUP * LEDGER_ROWS_PER_LINE + n_postings).alias("n_ledger_rows"),
         (n_staged * LEGS_PER_GROUP).alias("n_lineage"),
+        F.max("item").alias("posting_item"),
+        F.max(F.when(sourced, F.col("item"))).alias("line_item"),
     )
 
 
+def run_counts(open_positions: DataFrame) -> DataFrame:
+    """Only the control counts of the `work_groups`."""
+    return work_groups(open_positions).drop("posting_item", "line_item")
+
+
 def route_transfers(rows: DataFrame, settings: RunSettings) -> DataFrame:
     """Turn each row of a work group into its two legs, with both ends of each."""
 
@@ -91,14 +98,17 @@ def route_transfers(rows: DataFrame, settings: RunSettings) -> DataFrame:
     return rows.select("*", F.inline(F.array(*legs)))
 
 
-def number_transfers(legs: DataFrame, last_number: int) -> DataFrame:
-    """Give each leg a tsf_no above the last one in use."""
-    return issue_numbers(legs, LEG, last_number, "tsf_no")
+def number_transfers(groups: DataFrame, first_free: int) -> DataFrame:
+    """Reserve two transfer numbers for each work group: first_tsf_no and the one after it."""
+    numbered = issue_numbers(groups, GROUP, "group_no")
+    first_tsf_no = F.col("group_no") * LEGS_PER_GROUP + first_free
+    return numbered.withColumn("first_tsf_no", first_tsf_no).drop("group_no")
 
 
-def transfer_legs(open_positions: DataFrame, settings: RunSettings, last_number: int) -> DataFrame:
-    """One routed and numbered row per virtual transfer."""
-    return number_transfers(route_transfers(work_groups(open_positions), settings), last_number)
+def numbered_legs(rows: DataFrame, settings: RunSettings) -> DataFrame:
+    """`route_transfers` for rows that carry their group's first_tsf_no, with each leg's tsf_no."""
+    tsf_no = F.col("first_tsf_no") + (F.col("leg") == "out").cast("int")
+    return route_transfers(rows, settings).withColumn("tsf_no", tsf_no)
 
 
 def create_transfer_headers(legs: DataFrame, settings: RunSettings) -> DataFrame:
@@ -119,26 +129,31 @@ def goods_to_transfer(open_positions: DataFrame, sources: DataFrame) -> DataFram
     Transfers move goods at the transactions' own cost, and neither figure is ever negative.
     """
     quantity = F.abs("net_units")
-    return primary_pack_size(open_positions, sources).withColumns(
+    goods = open_positions.withColumns(
         {"tsf_qty": quantity, "tsf_cost": per_unit(F.abs("net_amount"), quantity)}
     )
+    return primary_pack_size(goods.drop("net_units", "net_amount"), sources)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number each transfer's lines from 1; both legs of a group number theirs alike."""
+def number_lines(goods: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give the goods of each numbered work group its first_tsf_no, and a line_no from 1.
+
+    The greatest item always has the last number, so lineage can name its line without a lookup.
+    """
+    sized = join_lookup(goods, groups.select(*GROUP, "first_tsf_no", "n_lines", "line_item"), GROUP)
     order = ["item", "supplier", "origin_country_id"]
-    numbered = number_rows(lines, ["tsf_no"], order, "n_postings", "line_no")
-    number = F.col("line_no").cast("int")
-    return numbered.withColumns({"line_no": number, "tsf_seq_no": number})
-
-
-def create_transfer_lines(
-    legs: DataFrame, open_positions: DataFrame, sources: DataFrame
-) -> DataFrame:
-    """The approved lines of the virtual transfers. They keep the columns of their positions."""
-    lines = number_lines(join_lookup(goods_to_transfer(open_positions, sources), legs, GROUP))
-    filled = lines.withColumns({name: F.lit(value) for name, value in LINE_VALUES.items()})
-    return pad(filled, {**HEADER_ON_LINE, **TRANSFER_LINE})
+    last = F.col("item") == F.col("line_item")
+    numbered = number_rows(sized, ["first_tsf_no"], order, "n_lines", "line_no", last)
+    return numbered.drop("supplier", "origin_country_id", "n_lines", "line_item")
+
+
+def create_transfer_lines(numbered_goods: DataFrame, settings: RunSettings) -> DataFrame:
+    """The approved lines of both legs. They keep any further columns of their goods."""
+    values = {name: F.lit(value) for name, value in LINE_VALUES.items()}
+    lines = numbered_legs(numbered_goods, settings).withColumns(
+        {**values, "tsf_seq_no": F.col("line_no").cast("int")}
+    )
+    return pad(lines, {**HEADER_ON_LINE, **TRANSFER_LINE})
 
 
 def set_status(rows: DataFrame, chosen: Column, status: str) -> DataFrame:

@@ -6,8 +6,9 @@ to a new transfer by accident, so dangling mentions count too.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,33 +17,71 @@ from tallyard.functions.identifiers import BILL_PREFIX, ROW_ID_PREFIX, number_af
 from tallyard.sources.tables import Tables
 
 
-def _highest(numbers: Iterable[DataFrame]) -> int:
-    """The greatest value in some one-column frames, at least 0."""
-    frames = [frame.toDF("number") for frame in numbers]
-    found = reduce(DataFrame.union, frames).agg(F.max("number")).first()[0] if frames else None
-    return max(found or 0, 0)
+class Counters(NamedTuple):
+    """The first free transfer number, shipment number and serial for ledger row ids."""
 
+    transfer: int
+    shipment: int
+    serial: int
 
-def last_transfer_number(tables: Tables) -> int:
-    """The highest transfer number in use."""
+
+def read_counters(tables: Tables) -> Counters:
+    """All three counters, from one job."""
+    used = {
+        "transfer": _transfer_numbers(tables),
+        "shipment": _shipment_numbers(tables),
+        "serial": _serials(tables),
+    }
+    return Counters(**_first_free(used))
+
+
+def next_transfer_number(tables: Tables) -> int:
+    """The first number above all transfer numbers."""
+    return _first_free({"transfer": _transfer_numbers(tables)})["transfer"]
+
+
+def next_shipment_number(tables: Tables) -> int:
+    """The first number above those of all shipments and bills of lading."""
+    return _first_free({"shipment": _shipment_numbers(tables)})["shipment"]
+
+
+def next_serial(tables: Tables) -> int:
+    """The serial that makes a run's ledger row ids differ from all stored ones."""
+    return _first_free({"serial": _serials(tables)})["serial"]
+
+
+def _transfer_numbers(tables: Tables) -> list[DataFrame]:
     mentions = {
         "transfer_headers": F.greatest("tsf_no", "tsf_parent_no"),
         "shipment_lines": "distro_no",
         "stock_ledger": "ref_no_1",
         "tran_feed": "ref_no_1",
     }
-    return _highest(tables[name].select(mentions[name]) for name in mentions if name in tables)
+    return [tables[name].select(number) for name, number in mentions.items() if name in tables]
 
 
-def last_shipment_number(tables: Tables) -> int:
-    """The highest number in use for a shipment or on a bill of lading."""
+def _shipment_numbers(tables: Tables) -> list[DataFrame]:
     number = F.greatest("shipment", number_after(BILL_PREFIX, "bol_no"))
-    return _highest([tables["shipment_lines"].select(number)])
+    return [tables["shipment_lines"].select(number)] if "shipment_lines" in tables else []
 
 
-def next_serial(tables: Tables) -> int:
-    """The serial that makes a run's ledger row ids differ from all stored ones."""
+def _serials(tables: Tables) -> list[DataFrame]:
+    """The test of the prefix reaches the scan, which skips the files without generated ids."""
     generated = F.col("tran_id").startswith(ROW_ID_PREFIX)
     serial = number_after(ROW_ID_PREFIX, "tran_id")
     names = [name for name in ("stock_ledger", "tran_feed", "history") if name in tables]
-    return _highest(tables[name].where(generated).select(serial) for name in names) + 1
+    return [tables[name].where(generated).select(serial) for name in names]
+
+
+def _first_free(used: Mapping[str, list[DataFrame]]) -> dict[str, int]:
+    """Per counter, the lowest positive number above everything in its one-column frames."""
+    tagged = [
+        numbers.toDF("number").withColumn("counter", F.lit(counter))
+        for counter, frames in used.items()
+        for numbers in frames
+    ]
+    highest = {}
+    if tagged:
+        positive = reduce(DataFrame.union, tagged).where(F.col("number") > 0)
+        highest = dict(positive.groupBy("counter").max("number").collect())
+    return {counter: highest.get(counter, 0) + 1 for counter in used}

@@ -131,8 +131,9 @@ def _shipping_changes(tables: Tables) -> DataFrame:
 
 def _new_shipments(tables: Tables) -> DataFrame:
     approved = tables["transfer_headers"].where(has_status(codes.APPROVED))
+    first_tsf_no = approved.agg(F.min("tsf_no")).scalar()
     lines = _shippable_lines(tables, codes.APPROVED)
-    return shipping.create_shipments(lines, approved, counters.last_shipment_number(tables))
+    return shipping.create_shipments(lines, first_tsf_no, counters.next_shipment_number(tables))
 
 
 def _change_stock(run: Run, changes: DataFrame) -> None:

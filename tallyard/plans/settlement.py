@@ -1,9 +1,10 @@
-"""The settlement of a batch of commission transactions, whole and in parts.
+"""The settlement of a batch of commission transactions.
 
-    batch -> positions -> legs -> transfer lines -> shipments, stock, ledger rows 30 and 32
+    batch -> positions -> work groups -> transfers -> shipments, ledger rows 30 and 32
+                       -> stock
                        -> postings at landed cost -> ledger rows 95
     new ledger rows and leftover postings -> feed and history
-    batch, legs and new ledger rows -> lineage
+    batch and work groups -> lineage
 
 All locations are settled at once. They only meet in the transfer numbers and in the stock of
 the virtual warehouses, and stock changes add up in any order.
@@ -11,56 +12,22 @@ the virtual warehouses, and stock changes add up in any order.
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators import items, ledger, lineage, netting, shipping, stock, transfers
-from tallyard.operators.joins import join_lookup
-from tallyard.operators.violations import settlement_violations
-from tallyard.plans import counters, valuation
+from tallyard.plans import validation, valuation
+from tallyard.plans.counters import read_counters
 from tallyard.settings import RunSettings
 from tallyard.sources.schemas import LEDGER
-from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Run, TableStore
 from tallyard.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 # A virtual transfer ships and arrives in full, so closing it leaves nothing to release.
-_WHOLE_JOURNEY = (stock.RESERVE, stock.SHIP, stock.RECEIVE)
-
-
-@dataclass(frozen=True)
-class Verdict:
-    """The outcome of validating a batch, with all `violations` and a message that names one."""
-
-    violations: DataFrame
-    n_violations: int
-    message: str
-
-    @property
-    def may_proceed(self) -> bool:
-        """Whether a strict settlement would go ahead."""
-        return self.n_violations == 0
-
-    @classmethod
-    def of(cls, violations: DataFrame) -> Verdict:
-        count, first = violations.agg(F.count("*"), F.min(F.struct("*"))).first()
-        if not count:
-            return cls(violations, 0, "no violations")
-        given = {name: value for name, value in first.asDict().items() if value is not None}
-        return cls(violations, count, f"{count} violations, such as {given}")
-
-
-class SettlementAborted(RuntimeError):
-    """A strict settlement found violations and published nothing."""
-
-    def __init__(self, run_id: str, verdict: Verdict) -> None:
-        super().__init__(f"run {run_id} aborted: {verdict.message}")
-        self.verdict = verdict
+WHOLE_JOURNEY = (stock.RESERVE, stock.SHIP, stock.RECEIVE)
 
 
 def run_settlement(
@@ -82,255 +49,165 @@ def run_settlement(
         hold_back: Leave out the feed and ledger rows of items without a primary source, which
             cause all violations, and copy them to the quarantine.
     """
-    return store.publish(run_id, settle, settings, batch, strict=strict, hold_back=hold_back)
-
-
-def settle(
-    run: Run,
-    settings: RunSettings,
-    batch: DataFrame | None = None,
-    *,
-    strict: bool = False,
-    hold_back: bool = False,
-) -> None:
-    """The job behind `run_settlement`."""
-    documents = settle_documents(run, settings, batch, strict=strict, hold_back=hold_back)
-    settle_ledger(run, settings, documents)
 
+    def settle(run: Run) -> None:
+        for step in Settlement(run, settings, batch, hold_back).steps(strict):
+            step()
 
-@dataclass(frozen=True)
-class Documents:
-    """What the first half of a settlement hands to the second."""
+    return store.publish(run_id, settle)
 
-    batch: DataFrame
-    positions: DataFrame
-    legs: DataFrame
-    lines: DataFrame
-    leftovers: DataFrame
-    remaining_ledger: DataFrame
 
+class Settlement:
+    """The steps that settle one batch within a run, and the results that they share.
 
-def settle_documents(
-    run: Run,
-    settings: RunSettings,
-    batch: DataFrame | None = None,
-    *,
-    strict: bool = False,
-    hold_back: bool = False,
-) -> Documents:
-    """First half: net, validate and value the batch, and complete its transfers."""
-    batch = run.tables["tran_feed"] if batch is None else batch
-    positions = stage_positions(run, batch, sourced_only=hold_back)
-    leftovers, remaining_ledger = _split_ledger(run.tables, positions, hold_back)
-    _report_violations(run, positions, leftovers)
-    if strict:
-        _abort_on_violations(run)
-    if hold_back:
-        _quarantine(run, batch)
-
-    _value_postings(run, settings, positions)
-    run.replace("run_counts", transfers.run_counts(positions))
-    legs, lines = _plan_transfers(run, settings, positions)
-    _complete_transfers(run, settings, legs, lines)
-    return Documents(batch, positions, legs, lines, leftovers, remaining_ledger)
-
-
-def settle_ledger(run: Run, settings: RunSettings, documents: Documents) -> None:
-    """Second half: book the documents, move the rows to feed and history, and link them."""
-    serial = counters.next_serial(run.tables)
-    lines, positions = documents.lines, documents.positions
-    _move_to_feed_and_history(
-        run,
-        settings,
-        ledger.post_transfer_ledger(lines.drop(*netting.LOCATION), settings, serial),
-        ledger.post_commission_ledger(run.written("commission_postings"), settings, serial),
-        items.attach_primary_supplier(documents.leftovers, run.tables["item_sources"]),
-    )
-    run.replace("stock_ledger", documents.remaining_ledger)
-    slots = lineage.link_slots(documents.legs, lines, positions, serial)
-    _link_lineage(run, documents.batch, positions, slots)
-
-
-def check_settlement(store: TableStore, run_id: str, batch: DataFrame | None = None) -> Verdict:
-    """Publish only the violations report of a batch, and say whether it may be settled."""
-
-    def check(run: Run) -> None:
-        positions = run.keep(_supplied_positions(run.tables, batch))
-        leftovers, _ = _split_ledger(run.tables, positions, hold_back=False)
-        _report_violations(run, positions, leftovers)
-
-    return Verdict.of(store.publish(run_id, check).written_by(run_id, "settlement_violations"))
-
-
-def stage_transactions(run: Run) -> None:
-    """Keep the feed's commission transactions, each with its position's net, for this run."""
-    tables = run.tables
-    positions = run.keep(valuation.positions(tables))
-    staged = netting.stage_transactions(positions, tables["tran_feed"], tables["code_rules"])
-    run.replace("staged_transactions", staged)
-
-
-def stage_positions(
-    run: Run, batch: DataFrame | None = None, sourced_only: bool = False
-) -> DataFrame:
-    """Keep the open positions of a batch for this run, with their suppliers, and return them."""
-    positions = _supplied_positions(run.tables, batch)
-    if sourced_only:
-        positions = positions.where(F.col("n_sources") > 0)
-    run.replace("staged_positions", positions)
-    return run.written("staged_positions")
-
-
-def create_virtual_transfers(run: Run, settings: RunSettings) -> None:
-    """Create the feed's virtual transfers, approved and reserved but not yet shipped.
-
-    Reserving inserts missing stock rows, which ranges the items at the virtual warehouses.
+    Netting starts at once. Its result is kept as a table of this run, so nothing staged by one
+    run reaches the next.
     """
-    legs, lines = _plan_transfers(run, settings, stage_positions(run))
-    run.append("transfer_headers", transfers.create_transfer_headers(legs, settings))
-    run.append("transfer_lines", lines)
-    _change_stock(run, lines, stock.RESERVE)
-
-
-def range_items(run: Run, settings: RunSettings) -> None:
-    """Add the stock rows that the feed's transferred items lack at the virtual warehouses."""
-    tables = run.tables
-    goods = transfers.goods_to_transfer(valuation.open_positions(tables), tables["item_sources"])
-    run.append("item_stock", stock.range_items(tables["item_stock"], goods, settings))
-
-
-def settle_stock(run: Run, settings: RunSettings) -> None:
-    """Change the stock as settling the feed would, without creating the documents."""
-    tables = run.tables
-    goods = transfers.goods_to_transfer(valuation.open_positions(tables), tables["item_sources"])
-    _change_stock(run, transfers.route_transfers(goods, settings), *_WHOLE_JOURNEY)
-
-
-def post_commission(run: Run, settings: RunSettings) -> None:
-    """Post the feed's net movements at landed cost, and leave the postings in the ledger."""
-    _value_postings(run, settings, _supplied_positions(run.tables))
-    serial = counters.next_serial(run.tables)
-    postings = run.written("commission_postings")
-    run.append("stock_ledger", ledger.post_commission_ledger(postings, settings, serial))
-
 
-def trace_lineage(run: Run, settings: RunSettings) -> None:
-    """Write only the lineage of settling the feed, with the numbers and ids that `settle` uses."""
-    positions = stage_positions(run)
-    legs, lines = _plan_transfers(run, settings, positions)
-    slots = lineage.link_slots(legs, lines, positions, counters.next_serial(run.tables))
-    _link_lineage(run, run.tables["tran_feed"], positions, slots)
-
-
-def expected_counts(tables: Tables) -> DataFrame:
-    """The work groups of settling the feed, with the rows that each must produce."""
-    return transfers.run_counts(_supplied_positions(tables))
-
-
-def item_lineage(tables: Tables, settings: RunSettings) -> DataFrame:
-    """Each feed row that would be settled, with the posting of its own item."""
-    postings = valuation.postings(tables, settings).select(
-        *netting.BOOKED_POSITION, "n_flags", "net_units", "unit_cost", "posted_cost"
-    )
-    settled = netting.transactions_of(postings, tables["tran_feed"], tables["code_rules"])
-    return lineage.item_lineage(settled, counters.next_serial(tables))
-
-
-def _supplied_positions(tables: Tables, batch: DataFrame | None = None) -> DataFrame:
-    positions = valuation.open_positions(tables, batch)
-    return items.attach_primary_supplier(positions, tables["item_sources"])
-
-
-def _with_source(rows: DataFrame, tables: Tables, sourced: bool) -> DataFrame:
-    """The rows whose item has a primary source, or else those whose item has none."""
-    sourced_items = items.primary_sources(tables["item_sources"]).select("item").distinct()
-    return join_lookup(rows, sourced_items, ["item"], "semi" if sourced else "anti")
-
-
-def _split_ledger(
-    tables: Tables, positions: DataFrame, hold_back: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The stored postings that move with this run's rows, and the ledger without them."""
-    stored = tables["stock_ledger"]
-    moves = ledger.is_commission_posting() & F.lit(not positions.isEmpty())
-    leftovers, remaining = stored.where(moves), stored.where(~moves)
-    if not hold_back:
-        return leftovers, remaining
-    held = _with_source(leftovers, tables, sourced=False)
-    return _with_source(leftovers, tables, sourced=True), remaining.unionByName(held)
-
-
-def _quarantine(run: Run, batch: DataFrame) -> None:
-    stored = ledger.feed_rows(run.tables["stock_ledger"])
-    both = batch.withColumn("held_from", F.lit("tran_feed")).unionByName(
-        stored.withColumn("held_from", F.lit("stock_ledger"))
-    )
-    run.append("quarantine", _with_source(both, run.tables, sourced=False))
-
-
-def _report_violations(run: Run, positions: DataFrame, leftovers: DataFrame) -> None:
-    found = settlement_violations(positions, leftovers, run.tables["item_sources"])
-    run.replace("settlement_violations", found)
-
-
-def _abort_on_violations(run: Run) -> None:
-    found = run.written("settlement_violations")
-    if not found.isEmpty():
-        # The run's own folder is removed when it fails, so the caller gets a copy of the report.
-        raise SettlementAborted(run.run_id, Verdict.of(materialize(found, "violations")))
-
-
-def _value_postings(run: Run, settings: RunSettings, positions: DataFrame) -> None:
-    costs = valuation.landed_costs(run.tables, settings)
-    run.append("commission_postings", ledger.commission_postings(positions, costs, settings))
-
-
-def _plan_transfers(
-    run: Run, settings: RunSettings, positions: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Number the legs and their lines once; every document is derived from these two."""
-    last_number = counters.last_transfer_number(run.tables)
-    run.append("transfer_legs", transfers.transfer_legs(positions, settings, last_number))
-    legs = run.written("transfer_legs")
-    lines = transfers.create_transfer_lines(legs, positions, run.tables["item_sources"])
-    return legs, run.keep(lines)
-
-
-def _change_stock(run: Run, lines: DataFrame, *steps: stock.Step) -> None:
-    changes = stock.transfer_changes(lines, F.col("tsf_qty"), *steps)
-    run.replace("item_stock", stock.apply_changes(run.tables["item_stock"], changes))
-
-
-def _complete_transfers(run: Run, settings: RunSettings, legs: DataFrame, lines: DataFrame) -> None:
-    """Write the transfers and their shipments as shipped, received and closed."""
-    every = F.lit(True)
-    _change_stock(run, lines, *_WHOLE_JOURNEY)
-    headers = transfers.create_transfer_headers(legs, settings)
-    run.append("transfer_headers", transfers.close_headers(headers, every, settings))
-    shipped = shipping.ship_lines(lines, every)
-    run.append("transfer_lines", transfers.close_lines(shipped, every, settings))
-    shipments = shipping.create_shipments(lines, legs, counters.last_shipment_number(run.tables))
-    run.append("shipment_lines", shipping.mark_received(shipments, every, settings))
-
-
-def _move_to_feed_and_history(
-    run: Run,
-    settings: RunSettings,
-    transfer_rows: DataFrame,
-    postings: DataFrame,
-    leftovers: DataFrame,
-) -> None:
-    """New ledger rows would leave the ledger within the run, so they are never stored in it."""
-    columns = [*LEDGER, "supplier_id"]
-    all_postings = postings.select(*columns).unionByName(leftovers.select(*columns))
-    moved = transfer_rows.select(*columns, "to_loc").unionByName(
-        all_postings, allowMissingColumns=True
-    )
-    run.append("history", ledger.history_rows(moved, settings))
-    run.append("tran_feed", ledger.feed_rows(moved))
-
-
-def _link_lineage(run: Run, batch: DataFrame, positions: DataFrame, slots: DataFrame) -> None:
-    settled = netting.transactions_of(positions, batch, run.tables["code_rules"])
-    # Once written, the few slots have a known size and Spark can broadcast them.
-    run.append("lineage", lineage.link_lineage(settled, run.keep(slots)))
+    def __init__(
+        self,
+        run: Run,
+        settings: RunSettings,
+        batch: DataFrame | None = None,
+        hold_back: bool = False,
+    ) -> None:
+        self._run = run
+        self._tables = run.tables
+        self._settings = settings
+        self._batch = run.tables["tran_feed"] if batch is None else batch
+        self._sources = run.tables["item_sources"]
+        self._hold_back = hold_back
+
+        positions = valuation.supplied_positions(run.tables, self._batch)
+        if hold_back:
+            positions = positions.where(F.col("n_sources") > 0)
+        run.replace("staged_positions", positions)
+        self._next = read_counters(run.tables)
+
+    def steps(self, strict: bool = False) -> list[Callable[[], None]]:
+        """A whole settlement.
+
+        Steps only start their writes, so they are ordered by what they have to wait for: the
+        positions, then the work groups, then the numbered lines.
+        """
+        validate = self.abort_on_violations if strict else self.report_violations
+        return [
+            *([validate, self.fix_costs] if strict else [self.fix_costs, validate]),
+            *([self.quarantine] if self._hold_back else []),
+            self.change_stock,
+            self.purge_ledger,
+            self.link_lineage,
+            self.post_commission,
+            self.complete_transfers,
+            self.move_to_feed_and_history,
+        ]
+
+    def report_violations(self) -> None:
+        """Write everything on which a strict settlement aborts."""
+        validation.report_violations(self._run, self._positions, self._leftovers)
+
+    def abort_on_violations(self) -> None:
+        """Write the violations, and stop the run if there are any."""
+        self.report_violations()
+        validation.abort_on_violations(self._run)
+
+    def quarantine(self) -> None:
+        """Copy the held-back feed and ledger rows to the quarantine."""
+        stored = ledger.feed_rows(self._tables["stock_ledger"])
+        both = self._batch.withColumn("held_from", F.lit("tran_feed")).unionByName(
+            stored.withColumn("held_from", F.lit("stock_ledger"))
+        )
+        self._run.append("quarantine", items.without_source(both, self._sources))
+
+    def fix_costs(self) -> None:
+        """Write the landed costs at which this run posts."""
+        self._run.replace("landed_costs", valuation.landed_costs(self._tables, self._settings))
+
+    def post_commission(self) -> None:
+        """Value the positions at the costs of `fix_costs`."""
+        costs = self._run.written("landed_costs")
+        postings = ledger.commission_postings(self._positions, costs, self._settings)
+        self._run.append("commission_postings", postings)
+
+    def change_stock(self, journey: tuple[stock.Step, ...] = WHOLE_JOURNEY) -> None:
+        """Apply the transfers to the stock. Inserting the missing rows ranges their items."""
+        changes = stock.virtual_transfer_changes(self._positions, self._settings, *journey)
+        self._run.replace("item_stock", stock.apply_changes(self._tables["item_stock"], changes))
+
+    def open_transfers(self) -> None:
+        """Write the transfers as approved, to be shipped by a later run."""
+        self._run.append("transfer_headers", self._headers)
+        self._run.append("transfer_lines", self._lines)
+
+    def complete_transfers(self) -> None:
+        """Write the transfers and their shipments as shipped, received and closed."""
+        run, settings, every = self._run, self._settings, F.lit(True)
+        run.append("transfer_headers", transfers.close_headers(self._headers, every, settings))
+        shipments = shipping.create_shipments(self._lines, self._next.transfer, self._next.shipment)
+        run.append("shipment_lines", shipping.mark_received(shipments, every, settings))
+        shipped = shipping.ship_lines(self._lines, every)
+        run.append("transfer_lines", transfers.close_lines(shipped, every, settings))
+
+    def move_to_feed_and_history(self) -> None:
+        """Book transfers and postings, and pass the rows on together with the leftovers.
+
+        The new rows would leave the ledger within the run, so they are never stored in it.
+        """
+        run, settings, serial = self._run, self._settings, self._next.serial
+        booked = ledger.post_transfer_ledger(self._lines.drop(*netting.LOCATION), settings, serial)
+        posted = ledger.post_commission_ledger(run.written("commission_postings"), settings, serial)
+        leftovers = items.attach_primary_supplier(self._leftovers, self._sources)
+
+        columns = [*LEDGER, "supplier_id"]
+        postings = posted.select(*columns).union(leftovers.select(*columns))
+        moved = booked.select(*columns, "to_loc").unionByName(postings, allowMissingColumns=True)
+        run.append("history", ledger.history_rows(moved, settings))
+        run.append("tran_feed", ledger.feed_rows(moved))
+
+    def purge_ledger(self) -> None:
+        """Remove the leftovers from the ledger; held-back ones stay."""
+        stored = self._tables["stock_ledger"]
+        remaining = stored.where(~self._is_swept)
+        if self._hold_back:
+            held = items.without_source(stored.where(self._is_swept), self._sources)
+            remaining = remaining.unionByName(held)
+        self._run.replace("stock_ledger", remaining)
+
+    def link_lineage(self) -> None:
+        """Link the batch's transactions to their transfers and ledger rows."""
+        settled = netting.transactions_of(self._positions, self._batch, self._tables["code_rules"])
+        slots = lineage.link_slots(self._legs, self._next.serial)
+        self._run.append("lineage", lineage.link_lineage(settled, slots))
+
+    @cached_property
+    def _positions(self) -> DataFrame:
+        return self._run.written("staged_positions")
+
+    @cached_property
+    def _is_swept(self) -> Column:
+        return validation.is_swept(self._positions)
+
+    @cached_property
+    def _leftovers(self) -> DataFrame:
+        swept = self._tables["stock_ledger"].where(self._is_swept)
+        return items.with_source(swept, self._sources) if self._hold_back else swept
+
+    @cached_property
+    def _groups(self) -> DataFrame:
+        groups = transfers.work_groups(self._positions)
+        self._run.append("work_groups", transfers.number_transfers(groups, self._next.transfer))
+        return self._run.written("work_groups")
+
+    @cached_property
+    def _legs(self) -> DataFrame:
+        return transfers.numbered_legs(self._groups, self._settings)
+
+    @cached_property
+    def _headers(self) -> DataFrame:
+        return transfers.create_transfer_headers(self._legs, self._settings)
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        goods = transfers.goods_to_transfer(self._positions, self._sources)
+        numbered = self._run.keep(transfers.number_lines(goods, self._groups))
+        return transfers.create_transfer_lines(numbered, self._settings)

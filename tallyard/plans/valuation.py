@@ -6,7 +6,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
-from tallyard.operators import costing, ledger, netting
+from tallyard.operators import costing, items, ledger, netting
 from tallyard.operators.costing import CostingTables
 from tallyard.settings import RunSettings
 from tallyard.sources.tables import Tables
@@ -33,6 +33,11 @@ def open_positions(tables: Tables, batch: DataFrame | None = None) -> DataFrame:
     return netting.open_positions(positions(tables, batch))
 
 
+def supplied_positions(tables: Tables, batch: DataFrame | None = None) -> DataFrame:
+    """The `open_positions` with their item's supplier_id and n_sources."""
+    return items.attach_primary_supplier(open_positions(tables, batch), tables["item_sources"])
+
+
 def postings(tables: Tables, settings: RunSettings) -> DataFrame:
     """The commission postings that settling the whole feed would make."""
     costs = landed_costs(tables, settings)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.decimals import AMOUNT, sum_or_zero
-from tallyard.plans import settlement
-from tallyard.plans.settlement import SettlementAborted, run_settlement
+from tallyard.plans.settlement import Settlement, run_settlement
+from tallyard.plans.validation import SettlementAborted
 from tallyard.queries.common import DEFAULTS, RUN_ID, new_store, split_at_month_end
 from tallyard.reports.statements import history_totals
 from tallyard.settings import RunSettings
@@ -85,7 +85,9 @@ def settlement_restart(
     """Rehearse recovery: stop a run midway, restart it, submit it again, and total its tables."""
     store = new_store(spark, data_dir)
     with store.attempt(RUN_ID) as stopped:
-        settlement.settle_documents(stopped, settings)
+        steps = Settlement(stopped, settings).steps()
+        for step in steps[: len(steps) // 2]:
+            step()
     run_settlement(store, RUN_ID, settings)
     tables = run_settlement(store, RUN_ID, settings)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators import netting, transfers
 from tallyard.operators.joins import join_lookup
-from tallyard.plans import catch_up, counters, settlement, valuation
+from tallyard.plans import catch_up, counters, settlement_parts, validation, valuation
 from tallyard.queries.common import DEFAULTS, RUN_ID, new_store, run_once, split_at_month_end
 from tallyard.settings import RunSettings
 from tallyard.sources.schemas import STOCK, conform
@@ -25,17 +25,17 @@ def net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count of a commission transaction, with the net and direction of its position."""
-    return run_once(spark, data_dir, settlement.stage_transactions)["staged_transactions"]
+    return run_once(spark, data_dir, settlement_parts.stage_transactions)["staged_transactions"]
 
 
 def settlement_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work groups of a settlement, with the control counts that each must produce."""
-    return settlement.expected_counts(Tables(spark, data_dir))
+    return transfers.run_counts(valuation.supplied_positions(Tables(spark, data_dir)))
 
 
 def settlement_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of everything on which a strict settlement would abort."""
-    verdict = settlement.check_settlement(new_store(spark, data_dir), RUN_ID)
+    verdict = validation.check_settlement(new_store(spark, data_dir), RUN_ID)
     if not verdict.may_proceed:
         log.warning("a strict settlement would abort: %s", verdict.message)
     return verdict.violations
@@ -46,17 +46,17 @@ def virtual_transfer_headers(
 ) -> DataFrame:
     """The two routed, numbered and approved transfers of each location and direction."""
     tables = Tables(spark, data_dir)
-    last_number = counters.last_transfer_number(tables)
-    legs = transfers.transfer_legs(valuation.open_positions(tables), settings, last_number)
-    return transfers.create_transfer_headers(legs, settings)
+    groups = valuation.open_positions(tables).select(*transfers.GROUP).distinct()
+    numbered = transfers.number_transfers(groups, counters.next_transfer_number(tables))
+    return transfers.create_transfer_headers(transfers.numbered_legs(numbered, settings), settings)
 
 
 def create_virtual_transfers(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Create and reserve the virtual transfers, and return their lines with group and leg."""
-    tables = run_once(spark, data_dir, settlement.create_virtual_transfers, settings)
-    legs = tables["transfer_legs"].select("tsf_no", *transfers.LEG)
+    tables = run_once(spark, data_dir, settlement_parts.create_virtual_transfers, settings)
+    legs = transfers.numbered_legs(tables["work_groups"], settings).select("tsf_no", *transfers.LEG)
     return join_lookup(tables.published("transfer_lines"), legs, ["tsf_no"]).select(
         "tsf_no",
         "tsf_seq_no",
@@ -72,7 +72,7 @@ def create_virtual_transfers(
 
 def range_items(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Range the transferred items at both virtual warehouses, and return the rows inserted."""
-    tables = run_once(spark, data_dir, settlement.range_items, settings)
+    tables = run_once(spark, data_dir, settlement_parts.range_items, settings)
     return conform(tables.published("item_stock"), STOCK)
 
 
@@ -80,7 +80,7 @@ def settlement_stock(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """All stock after the virtual transfers have been reserved, shipped, received and closed."""
-    tables = run_once(spark, data_dir, settlement.settle_stock, settings)
+    tables = run_once(spark, data_dir, settlement_parts.settle_stock, settings)
     return tables["item_stock"].drop("loc_type")
 
 
@@ -88,7 +88,7 @@ def post_commission_ledger(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Post every net movement to the ledger at landed cost, and return the postings."""
-    tables = run_once(spark, data_dir, settlement.post_commission, settings)
+    tables = run_once(spark, data_dir, settlement_parts.post_commission, settings)
     return tables["commission_postings"].drop("supplier_id")
 
 
@@ -96,14 +96,14 @@ def settlement_lineage(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Each settled transaction with both transfers and the last ledger rows of its group."""
-    return run_once(spark, data_dir, settlement.trace_lineage, settings)["lineage"]
+    return run_once(spark, data_dir, settlement_parts.trace_lineage, settings)["lineage"]
 
 
 def settlement_item_lineage(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Each settled transaction with the posting of its own item and the value it contributed."""
-    return settlement.item_lineage(Tables(spark, data_dir), settings)
+    return settlement_parts.item_lineage(Tables(spark, data_dir), settings)
 
 
 def incremental_position_merge(

@@ -26,10 +26,12 @@ from tallyard.streaming.replay import replay
 log = logging.getLogger(__name__)
 
 
-def _replayed(rows: DataFrame, job: Callable[..., StreamingQuery], *args: Any) -> Tables:
+def _replayed(
+    rows: DataFrame, job: Callable[..., StreamingQuery], *args: Any, deal_by: str = "tran_id"
+) -> Tables:
     """The output tables of a streaming job after it has been given all of the rows."""
     store = new_store(rows.sparkSession)
-    replay(rows, lambda inbox: job(inbox, store, *args))
+    replay(rows, [deal_by], lambda inbox: job(inbox, store, *args))
     return store.snapshot()
 
 
@@ -100,4 +102,5 @@ def stream_current_cost(
 ) -> DataFrame:
     """The current cost of each source, maintained from changes that arrived out of order."""
     changes = Tables(spark, data_dir)["cost_history"]
-    return _replayed(changes, costs.keep_current_costs, settings)["current_costs"]
+    tables = _replayed(changes, costs.keep_current_costs, settings, deal_by="active_date")
+    return tables["current_costs"]

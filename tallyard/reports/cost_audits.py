@@ -12,7 +12,7 @@ from tallyard.operators.joins import join_lookup
 from tallyard.operators.ledger import is_commission_posting
 from tallyard.operators.medians import lower_median
 from tallyard.operators.netting import POSITION, moves_units
-from tallyard.operators.rates import current_rates, home_rates, last_price_date
+from tallyard.operators.rates import current_rates, last_price_date
 from tallyard.operators.supplier_costs import supplier_cost_asof
 from tallyard.settings import RunSettings
 from tallyard.sources.scratch import Scratch
@@ -83,7 +83,7 @@ def fx_revaluation(
             sum_amount(convert(foreign_amount, "exchange_rate")).alias("booked_value"),
         )
     )
-    today = current_rates(home_rates(fx_rates, settings), settings)
+    today = current_rates(fx_rates, settings)
     return (
         exposure.join(today, "currency_code", "left")
         .withColumn("current_value", convert("foreign_amount", "current_rate"))

@@ -32,11 +32,10 @@ _DECIMALS = {name: kind for name, kind in FEED.items() if kind.startswith("decim
 RECORD_SCHEMA = ddl({**FEED, **dict.fromkeys(_DECIMALS, "string"), "malformed": "string"})
 
 
-def write_extract(feed: DataFrame, folder: str, min_files: int = 2) -> None:
-    """Export feed rows to a new folder of text files."""
-    if len(feed.inputFiles()) < min_files:
-        feed = feed.repartition(min_files, "tran_id")
-    feed.select(*FEED).write.options(**_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+def write_extract(feed: DataFrame, folder: str, min_files: int = 8) -> None:
+    """Export feed rows to a new folder of text files, enough of them to be loaded in parallel."""
+    per_file = min(RECORDS_PER_FILE, feed.count() // min_files + 1)
+    feed.select(*FEED).write.options(**_FORMAT, maxRecordsPerFile=per_file).csv(folder)
 
 
 def read_options() -> dict[str, str]:
@@ -58,23 +57,25 @@ def check_records(records: DataFrame) -> DataFrame:
 
     A rejection holds the file, the first reason found and the record.
     """
+    parsed = records.select(
+        "*",
+        F.col("_metadata.file_path").alias("file"),
+        *(F.col(name).try_cast(kind).alias(f"parsed_{name}") for name, kind in _DECIMALS.items()),
+    )
     reason = F.coalesce(
         F.when(F.isnotnull("malformed"), "malformed record"),
         *(F.when(F.isnull(name), f"{name} is missing") for name in REQUIRED_FIELDS),
         *(F.when(_misfit(name), f"{name} is not a {FEED[name]}") for name in _DECIMALS),
     )
-    rejection = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        reason.alias("reason"),
-        F.coalesce("malformed", F.to_json(F.struct(*FEED))).alias("record"),
+    record = F.coalesce("malformed", F.to_json(F.struct(*FEED))).alias("record")
+    return parsed.withColumn("reason", reason).select(
+        *(F.col(f"parsed_{name}").alias(name) if name in _DECIMALS else name for name in FEED),
+        F.when(F.isnotnull("reason"), F.struct("file", "reason", record)).alias("rejection"),
     )
-    typed = [F.col(name).try_cast(kind) for name, kind in FEED.items()]
-    return records.select(*typed, F.when(reason.isNotNull(), rejection).alias("rejection"))
 
 
 def _misfit(name: str) -> Column:
-    """Whether a decimal field is no number, or has digits that its column would lose."""
+    """Whether a decimal field is no plain number, or has digits that its column would lose."""
     scale = FEED[name].removesuffix(")").partition(",")[2]
-    text = F.col(name)
-    too_fine = text.rlike(rf"\.[0-9]{{{scale}}}0*[1-9][0-9]*$")
-    return text.isNotNull() & (text.try_cast(FEED[name]).isNull() | too_fine)
+    plain = F.col(name).rlike(rf"^[-+]?[0-9]*(\.[0-9]{{0,{scale}}}0*)?$")
+    return F.isnotnull(name) & (F.isnull(f"parsed_{name}") | ~plain)

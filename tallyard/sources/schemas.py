@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyard.functions.decimals import AMOUNT, QUANTITY, RATE, UNIT_COST
+from tallyard.functions.decimals import AMOUNT, QUANTITY, RATE, UNIT_COST, UNROUNDED
 
 Columns = Mapping[str, str]
 
@@ -230,9 +230,6 @@ OUTPUTS: Mapping[str, Output] = {
             **_widen(TRANSFER_LINE, "tsf_qty", "tsf_cost", "ship_qty", "cancelled_qty"),
         }
     ),
-    "transfer_legs": Output(
-        {**_GROUP, "leg": "string", "tsf_no": "bigint", **_ROUTE, "n_postings": "bigint"}
-    ),
     "close_queue": Output({"doc": "bigint", "doc_type": "string"}),
     "shipment_lines": Output(_widen(SHIPMENT_LINE, "qty_expected", "qty_received")),
     "staged_transactions": Output(
@@ -256,7 +253,15 @@ OUTPUTS: Mapping[str, Output] = {
             "n_sources": "bigint",
         }
     ),
-    "landed_costs": Output(pick(_POSTING, "item", "unit_cost")),
+    "landed_costs": Output(
+        {
+            **_SOURCE,
+            **pick(_COST, "currency_code", "net_cost"),
+            "exchange_rate": RATE,
+            "expenses": UNROUNDED,
+            "unit_cost": AMOUNT,
+        }
+    ),
     "commission_postings": Output({**_POSTING, "supplier_id": "bigint"}),
     "lineage": Output(
         {
@@ -272,7 +277,7 @@ OUTPUTS: Mapping[str, Output] = {
             "posting_item": "string",
         }
     ),
-    "run_counts": Output(
+    "work_groups": Output(
         {
             **_GROUP,
             "n_staged": "bigint",
@@ -282,6 +287,9 @@ OUTPUTS: Mapping[str, Output] = {
             "n_unsourced": "bigint",
             "n_ledger_rows": "bigint",
             "n_lineage": "bigint",
+            "posting_item": "string",
+            "line_item": "string",
+            "first_tsf_no": "bigint",
         }
     ),
     "settlement_violations": Output(

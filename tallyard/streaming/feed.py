@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.decimals import or_zero, sum_or_zero
-from tallyard.operators import items, ledger, netting
+from tallyard.operators import ledger, netting
 from tallyard.operators.days import days_in, on_days
 from tallyard.operators.joins import add_to_stored, unseen_rows
 from tallyard.plans import valuation
@@ -75,9 +75,8 @@ def settle_batches(
     costs = store.publish(cost_run, fix_costs).written_by(cost_run, "landed_costs")
 
     def post(run: Run, batch: DataFrame) -> None:
-        positions = valuation.open_positions(lookups, batch)
-        supplied = items.attach_primary_supplier(positions, lookups["item_sources"])
-        run.append("commission_postings", ledger.commission_postings(supplied, costs, settings))
+        positions = valuation.supplied_positions(lookups, batch)
+        run.append("commission_postings", ledger.commission_postings(positions, costs, settings))
 
     rows = inbox.rows(store.spark, "tran_feed").select(*netting.NETTED_COLUMNS)
     return inbox.publish_rows(rows, store, "settlement", post)

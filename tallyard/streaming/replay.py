@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,21 +15,34 @@ from tallyard.sources.scratch import Scratch
 from tallyard.streaming.inbox import Inbox
 
 
-def replay(rows: DataFrame, start: Callable[[Inbox], StreamingQuery], deliveries: int = 3) -> None:
+def replay(
+    rows: DataFrame,
+    deal_by: Sequence[str],
+    start: Callable[[Inbox], StreamingQuery],
+    deliveries: int = 3,
+) -> None:
     """Deliver the rows, unchanged, in several instalments, stopping the job after each.
 
-    Rows are dealt to the deliveries by hash, so they arrive in no order of time at all.
-
     Args:
+        deal_by: A hash of these columns picks a row's delivery, so rows arrive out of order.
         start: Starts the job on an inbox; later calls resume it from its checkpoint.
     """
-    with Scratch(rows.sparkSession) as scratch:
-        waiting, inbox = scratch.new_path(), Inbox(scratch.new_path())
-        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
-        dealt.write.partitionBy("delivery").parquet(waiting)
-        files = Files(rows.sparkSession, waiting)
+    spark = rows.sparkSession
+    delivery = F.pmod(F.xxhash64(*deal_by), F.lit(deliveries))
+    with Scratch(spark) as scratch, ThreadPoolExecutor(deliveries) as pool:
+
+        def prepare(number: int) -> str:
+            path = scratch.new_path()
+            rows.where(delivery == number).write.parquet(path)
+            return path
+
+        inbox = Inbox(scratch.new_path())
+        files = Files(spark, inbox.folder)
         files.make_folder(inbox.folder)
-        for number in range(deliveries):
-            if files.exists(delivery := f"{waiting}/delivery={number}"):
-                files.move(delivery, f"{inbox.folder}/delivery-{number}")
-                start(inbox).awaitTermination()
+        pending = [
+            pool.submit(inheritable_thread_target(spark)(prepare), number)
+            for number in range(deliveries)
+        ]
+        for number, prepared in enumerate(pending):
+            files.move(prepared.result(), f"{inbox.folder}/delivery-{number}")
+            start(inbox).awaitTermination()
