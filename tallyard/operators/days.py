@@ -1,4 +1,4 @@
-"""Narrowing a long table to the days that a batch touches."""
+"""Narrowing a long table to some of its days."""
 
 from __future__ import annotations
 
@@ -19,3 +19,13 @@ def on_days(column: str, days: Collection[date | None]) -> Column:
     listed = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, days)))
     dated = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
     return dated | F.isnull(column) if None in days else dated
+
+
+def booked_between(start: date | None, end: date | None) -> Column:
+    """Whether a feed row was booked from `start` until before `end`; None leaves a side open.
+
+    A row without a timestamp counts as the latest, so adjacent ranges split the whole feed.
+    """
+    day = F.col("tran_data_timestamp").cast("date")
+    begun = F.lit(True) if start is None else day.isNull() | (day >= F.lit(start))
+    return begun if end is None else begun & (day < F.lit(end))

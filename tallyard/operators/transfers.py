@@ -70,7 +70,7 @@ def work_groups(open_positions: DataFrame) -> DataFrame:
     )
 
 
-def run_counts(open_positions: DataFrame) -> DataFrame:
+def control_counts(open_positions: DataFrame) -> DataFrame:
     """Only the control counts of the `work_groups`."""
     return work_groups(open_positions).drop("posting_item", "line_item")
 

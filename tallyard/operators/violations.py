@@ -12,7 +12,7 @@ from tallyard.operators.items import primary_supplier_rows
 from tallyard.operators.joins import join_lookup
 from tallyard.operators.ledger import is_archived
 from tallyard.operators.netting import POSITION
-from tallyard.operators.transfers import GROUP, run_counts
+from tallyard.operators.transfers import GROUP, control_counts
 from tallyard.sources.schemas import OUTPUTS, pad
 
 
@@ -39,7 +39,7 @@ def settlement_violations(
     """
     return _report(
         "settlement_violations",
-        empty_transfer=run_counts(open_positions).where(F.col("n_lines") == 0).select(*GROUP),
+        empty_transfer=control_counts(open_positions).where(F.col("n_lines") == 0).select(*GROUP),
         posting_without_supplier=open_positions.where(F.isnull("supplier_id")),
         leftover_without_supplier=_without_supplier(
             leftovers.select(*POSITION, "tran_id"), sources

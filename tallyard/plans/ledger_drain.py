@@ -14,7 +14,7 @@ from tallyard.sources.tables import Tables
 
 def move_ledger_rows(run: Run, settings: RunSettings) -> None:
     """Move the rows to the feed, archive them and remove them from the ledger, all or nothing."""
-    marked = run.keep(_marked_ledger(run.tables))
+    marked = run.keep(marked_ledger(run.tables))
     moved, sources = marked.where("moves"), run.tables["item_sources"]
     append_to_history(run, settings, moved, sources)
     _append_to_feed(run, moved)
@@ -24,12 +24,12 @@ def move_ledger_rows(run: Run, settings: RunSettings) -> None:
 
 def append_to_interface(run: Run) -> None:
     """Only copy the moving rows to the feed; rows that an earlier run copied are skipped."""
-    _append_to_feed(run, _marked_ledger(run.tables).where("moves"))
+    _append_to_feed(run, marked_ledger(run.tables).where("moves"))
 
 
 def purge_ledger(run: Run) -> None:
     """Only remove the moving rows from the ledger."""
-    run.replace("stock_ledger", _marked_ledger(run.tables).where(~F.col("moves")))
+    run.replace("stock_ledger", marked_ledger(run.tables).where(~F.col("moves")))
 
 
 def append_to_history(
@@ -40,7 +40,8 @@ def append_to_history(
     run.append("history", ledger.history_rows(supplied, settings))
 
 
-def _marked_ledger(tables: Tables) -> DataFrame:
+def marked_ledger(tables: Tables) -> DataFrame:
+    """The stored ledger with the flag `moves` and the destination of its virtual transfers."""
     transfers = ledger.virtual_transfers(tables["transfer_headers"])
     return ledger.select_ledger_to_move(tables["stock_ledger"], transfers)
 

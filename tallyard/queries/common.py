@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyard.functions.dates import in_open_month
+from tallyard.operators.days import booked_between
 from tallyard.settings import RunSettings
 from tallyard.sources.scratch import Scratch, materialize, new_shared_path
 from tallyard.sources.store import TableStore
@@ -46,6 +45,5 @@ def with_scratch(spark: SparkSession, compute: Callable[[Scratch], DataFrame]) -
 
 def split_at_month_end(feed: DataFrame, settings: RunSettings) -> tuple[DataFrame, DataFrame]:
     """The feed as two batches: the rows booked up to the last month end, and all others."""
-    booking_day = F.col("tran_data_timestamp").cast("date")
-    later = booking_day.isNull() | in_open_month(booking_day, settings.last_month_end)
-    return feed.where(~later), feed.where(later)
+    cut = settings.last_month_end + timedelta(days=1)
+    return feed.where(booked_between(None, cut)), feed.where(booked_between(cut, None))

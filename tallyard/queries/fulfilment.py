@@ -11,7 +11,7 @@ from tallyard.plans import fulfilment
 from tallyard.queries.common import DEFAULTS, run_once
 from tallyard.reports.document_audits import transfer_listing
 from tallyard.settings import RunSettings
-from tallyard.sources.schemas import LEDGER, conform
+from tallyard.sources.schemas import LEDGER, SHIPMENT_LINE, conform
 from tallyard.sources.tables import Tables
 
 
@@ -69,6 +69,14 @@ def receive_transfers(
     return _balances(run_once(spark, data_dir, fulfilment.receive_transfers, settings))
 
 
+def receive_shipments(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
+    """All shipment lines after those of the shipped transfers have been received."""
+    tables = run_once(spark, data_dir, fulfilment.receive_transfers, settings)
+    return conform(tables["shipment_lines"], SHIPMENT_LINE)
+
+
 def close_transfers(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:

@@ -8,6 +8,12 @@ from tallyard.plans import ledger_drain
 from tallyard.queries.common import DEFAULTS, run_once
 from tallyard.settings import RunSettings
 from tallyard.sources.schemas import FEED, HISTORY, LEDGER, conform
+from tallyard.sources.tables import Tables
+
+
+def select_ledger_to_move(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the ledger rows that the next drain would move."""
+    return ledger_drain.marked_ledger(Tables(spark, data_dir)).where("moves").select(*LEDGER)
 
 
 def move_ledger_rows(

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.operators import chains, packs
 from tallyard.plans import valuation
 from tallyard.queries.common import DEFAULTS, with_scratch
-from tallyard.reports import cost_audits, document_audits, feed_audits, sketches, statements
+from tallyard.reports import (
+    cost_audits,
+    document_audits,
+    feed_audits,
+    input_audits,
+    sketches,
+    statements,
+)
 from tallyard.settings import RunSettings
 from tallyard.sources.tables import Tables
 
@@ -94,6 +101,11 @@ def unit_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_scratch(spark, partial(cost_audits.unit_cost_outliers, feed))
 
 
+def input_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many delivered rows break each rule on required columns and unique keys."""
+    return input_audits.input_integrity(Tables(spark, data_dir))
+
+
 def feed_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every feed row, whether the settlement takes it and, if not, why."""
     return feed_audits.feed_row_outcomes(*_netting_inputs(spark, data_dir))

@@ -12,6 +12,7 @@ from tallyard.functions.decimals import AMOUNT, sum_or_zero
 from tallyard.plans.settlement import Settlement, run_settlement
 from tallyard.plans.validation import SettlementAborted
 from tallyard.queries.common import DEFAULTS, RUN_ID, new_store, split_at_month_end
+from tallyard.reports import run_audits
 from tallyard.reports.statements import history_totals
 from tallyard.settings import RunSettings
 from tallyard.sources.store import TableStore
@@ -40,6 +41,12 @@ def settlement_run(
     )
 
 
+def run_counts(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+    """Settle the whole feed, then count and cross-check what was published for each transfer."""
+    tables = run_settlement(new_store(spark, data_dir), RUN_ID, settings)
+    return run_audits.run_counts(tables, RUN_ID, settings)
+
+
 def settlement_all_or_nothing(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:

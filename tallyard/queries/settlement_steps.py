@@ -17,6 +17,22 @@ from tallyard.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 
+def eligible_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed row that counts, with how often and what it adds to its position."""
+    tables = Tables(spark, data_dir)
+    eligible = netting.eligible_transactions(
+        tables["tran_feed"], tables["item_catalog"], tables["code_rules"]
+    )
+    return netting.signed_measures(eligible).select(
+        "tran_id",
+        *netting.POSITION,
+        "tran_code",
+        netting.times_counted().alias("times_counted"),
+        "signed_units",
+        "signed_cost",
+    )
+
+
 def net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commission transactions netted to one signed quantity and amount per position."""
     tables = Tables(spark, data_dir)
@@ -30,7 +46,7 @@ def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settlement_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work groups of a settlement, with the control counts that each must produce."""
-    return transfers.run_counts(valuation.supplied_positions(Tables(spark, data_dir)))
+    return transfers.control_counts(valuation.supplied_positions(Tables(spark, data_dir)))
 
 
 def settlement_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +57,14 @@ def settlement_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdict.violations
 
 
+def route_transfers(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
+    """A preview of the virtual transfers: both ends and the size of each, before any is numbered."""
+    groups = transfers.work_groups(valuation.supplied_positions(Tables(spark, data_dir)))
+    return transfers.route_transfers(groups.select(*transfers.GROUP, "n_lines"), settings)
+
+
 def virtual_transfer_headers(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:

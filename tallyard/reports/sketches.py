@@ -69,7 +69,8 @@ def approx_busiest_items(feed: DataFrame, share: float = 0.001) -> DataFrame:
             F.count("*").alias("n_rows"),
         )
     )
-    merged = summaries.agg(
+    # Grouping by a constant keeps tasks without rows from offering a summary, which would fail.
+    merged = summaries.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("summary"), counters).alias("summary"),
         F.sum("n_rows").alias("total_rows"),
     )

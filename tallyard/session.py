@@ -14,6 +14,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A settlement generates more classes than the default cache holds, and they can be shared
+    # between its sessions, since the jobs bring no JVM code of their own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -11,22 +11,23 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.sources.schemas import FEED, ddl
+from tallyard.sources.schemas import FEED, REQUIRED, ddl
 
 # Line breaks inside fields make a file unsplittable, so none may grow beyond one task's worth.
 RECORDS_PER_FILE = 1_000_000
-REQUIRED_FIELDS = ("tran_id", "loc_type", "loc", "tran_code")
 
 _FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 _DECIMALS = {name: kind for name, kind in FEED.items() if kind.startswith("decimal")}
+_FINEST_DECIMAL = "decimal(38,22)"
 
 # Decimals are read as text, because the parser would silently round digits that do not fit.
 RECORD_SCHEMA = ddl({**FEED, **dict.fromkeys(_DECIMALS, "string"), "malformed": "string"})
@@ -64,7 +65,7 @@ def check_records(records: DataFrame) -> DataFrame:
     )
     reason = F.coalesce(
         F.when(F.isnotnull("malformed"), "malformed record"),
-        *(F.when(F.isnull(name), f"{name} is missing") for name in REQUIRED_FIELDS),
+        *(F.when(F.isnull(name), f"{name} is missing") for name in REQUIRED["tran_feed"]),
         *(F.when(_misfit(name), f"{name} is not a {FEED[name]}") for name in _DECIMALS),
     )
     record = F.coalesce("malformed", F.to_json(F.struct(*FEED))).alias("record")
@@ -75,7 +76,6 @@ def check_records(records: DataFrame) -> DataFrame:
 
 
 def _misfit(name: str) -> Column:
-    """Whether a decimal field is no plain number, or has digits that its column would lose."""
-    scale = FEED[name].removesuffix(")").partition(",")[2]
-    plain = F.col(name).rlike(rf"^[-+]?[0-9]*(\.[0-9]{{0,{scale}}}0*)?$")
-    return F.isnotnull(name) & (F.isnull(f"parsed_{name}") | ~plain)
+    """Whether a decimal field is no number, or has digits that its column would lose."""
+    fits = F.col(f"parsed_{name}") == F.col(name).try_cast(_FINEST_DECIMAL)
+    return F.isnotnull(name) & ~fits.eqNullSafe(True)

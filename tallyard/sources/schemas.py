@@ -199,6 +199,30 @@ INPUTS: Mapping[str, Columns] = {
     "item_stock": STOCK,
 }
 
+# All that the jobs rely on: these columns are never null, and these keys are never repeated.
+REQUIRED: Mapping[str, tuple[str, ...]] = {
+    "tran_feed": ("tran_id", *_LOCATION, "tran_code"),
+    "stock_ledger": ("tran_id", *_LOCATION, "tran_code"),
+    "code_rules": ("code",),
+    "item_catalog": ("item", *_HIERARCHY),
+    "item_sources": tuple(_SOURCE),
+    "cost_history": (*_SOURCE, "loc", "active_date"),
+    "price_events": ("item",),
+    "item_expenses": ("item", "supplier"),
+    "fx_rates": ("from_currency", "to_currency"),
+    "transfer_docs": ("tsf_no", *_ROUTE, "status", "create_date"),
+    "shipment_lines": ("shipment", "item"),
+    "item_stock": ("item", *_LOCATION),
+}
+UNIQUE: Mapping[str, tuple[str, ...]] = {
+    "tran_feed": ("tran_id",),
+    "stock_ledger": ("tran_id",),
+    "item_catalog": ("item",),
+    "item_sources": tuple(_SOURCE),
+    "transfer_docs": ("tsf_no",),
+    "item_stock": ("item", "loc"),
+}
+
 
 @dataclass(frozen=True)
 class Output:

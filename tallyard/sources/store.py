@@ -81,6 +81,10 @@ class Run:
             raise ValueError(f"{name} is not kept by day")
         self._start(name, rows, days=sorted(day.isoformat() for day in days))
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table unchanged, so that readers open one folder instead of one per run."""
+        self.replace(name, self.tables[name])
+
     def written(self, name: str) -> DataFrame:
         """Wait for this run's rows of a table and read them back, to build on them."""
         return scan(self.tables.spark, name, [self._writes[name].result()])

@@ -24,8 +24,13 @@ def load_extracts(inbox: Inbox, store: TableStore) -> StreamingQuery:
 
     def load(run: Run, records: DataFrame) -> None:
         rejected = F.isnotnull("rejection")
-        run.append("tran_feed", records.where(~rejected))
-        run.append("rejected_records", records.where(rejected).select("rejection.*"))
+        records.persist()
+        try:
+            run.append("tran_feed", records.where(~rejected))
+            run.append("rejected_records", records.where(rejected).select("rejection.*"))
+            run.wait()
+        finally:
+            records.unpersist()
 
     reader = inbox.reader(store.spark).schema(extracts.RECORD_SCHEMA)
     records = reader.options(**extracts.read_options()).csv(inbox.folder)

@@ -54,10 +54,7 @@ class Inbox:
         """Start running `job(run, batch)` on every micro-batch of a stream of rows."""
 
         def publish(batch: DataFrame, batch_id: int) -> None:
-            try:
-                store.publish(f"{name}-{batch_id}", job, batch.persist())
-            finally:
-                batch.unpersist()
+            store.publish(f"{name}-{batch_id}", job, batch)
 
         return self._writer(rows, store, name).foreachBatch(publish).start()
 

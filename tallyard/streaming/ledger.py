@@ -39,8 +39,9 @@ def pair_transfer_rows(inbox: Inbox, store: TableStore) -> StreamingQuery:
     streaming state. A batch only reads back those booked within a day of its own rows.
     """
 
-    def pair(run: Run, new: DataFrame) -> None:
-        run.append("transfer_sides", new)
+    def pair(run: Run, batch: DataFrame) -> None:
+        run.append("transfer_sides", batch)
+        new = run.written("transfer_sides")
         days = days_in(new, "booking_day")
         nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
         waiting = run.tables["transfer_sides"].where(on_days("booking_day", nearby))

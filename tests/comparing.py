@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from decimal import Decimal
 
 import duckdb
 import pyarrow as pa
@@ -13,18 +14,21 @@ from tallyard.queries.expected import sql_for
 from tallyard.sources.schemas import INPUTS
 
 
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view on every input table."""
-    connection = duckdb.connect()
-    for name in INPUTS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-    return connection
+def sql_table(data_dir: str, statement: str) -> pa.Table:
+    """Run a statement in an in-memory DuckDB that has a view on every input table."""
+    with duckdb.connect() as connection:
+        for name in INPUTS:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return connection.sql(statement).to_arrow_table()
+
+
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in sql_table(data_dir, statement).columns)))
 
 
 def expected(data_dir: str, name: str) -> pa.Table:
     """The result of one of the library's SQL statements."""
-    with database(data_dir) as connection:
-        return connection.sql(sql_for(name)).to_arrow_table()
+    return sql_table(data_dir, sql_for(name))
 
 
 def bag(table: pa.Table, columns: Sequence[str]) -> Counter:
@@ -48,6 +52,12 @@ def assert_same_rows(actual: pa.Table, wanted: pa.Table, ignoring: Sequence[str]
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
-    """Some or all columns of a small result as sorted tuples, nulls last."""
-    found = [tuple(row) for row in frame.select(*columns or "*").collect()]
+    """Some or all columns of a small result as sorted tuples, nulls last.
+
+    Decimals come as the floats that are written the same, so that tests can use plain literals.
+    """
+    found = [
+        tuple(float(value) if isinstance(value, Decimal) else value for value in row)
+        for row in frame.select(*columns or "*").collect()
+    ]
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
