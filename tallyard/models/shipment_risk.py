@@ -1,7 +1,8 @@
 """The chance that a transfer line ships short, from what is known when it is created.
 
-The model is a logistic regression on hashed features. Hashing keeps its size fixed however many
-locations there are, and scores a location that training never saw by its other features.
+The model is a logistic regression on the sender, the kind of transfer and the number of cases
+asked for. Hashing the features keeps its size fixed however many locations there are, and
+scores a location that training never saw by its other features.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard import codes
+from tallyard.functions.decimals import or_zero
 from tallyard.models.quality import Evaluated
 from tallyard.operators.joins import join_lookup
 from tallyard.operators.transfers import has_status, unshipped_qty
 from tallyard.sources.scratch import Scratch, materialize
 
-HEADER_FEATURES = ("freight_code", "tsf_type", "context_type")
-FEATURES = (*HEADER_FEATURES, "from_loc", "from_loc_type", "to_loc_type", "log_qty")
+HEADER_FEATURES = ("freight_code", "tsf_type")
+FEATURES = (*HEADER_FEATURES, "from_loc", "from_loc_type", "log_cases")
 _HASHED_SIZE = 2**16
 # The penalty amounts to a normal prior with this precision on every coefficient, which pulls
 # locations with few lines toward the average and fades as evidence grows.
@@ -37,22 +39,25 @@ def short_shipment_risk(
     The score is the area under the ROC curve; guessing reaches one half.
     """
     outcomes = lines.where(has_status(codes.SHIPPED, codes.CLOSED) & (F.col("tsf_qty") > 0))
+    log_cases = F.round(F.log("tsf_qty") - or_zero(F.log("supp_pack_size")), 1)
     examples = join_lookup(
-        outcomes, headers.select("tsf_no", "create_date", *HEADER_FEATURES), ["tsf_no"]
-    ).withColumns({"is_short": unshipped_qty() > 0, "log_qty": F.round(F.log("tsf_qty"), 1)})
+        outcomes.withColumns({"is_short": unshipped_qty() > 0, "log_cases": log_cases}),
+        headers.select("tsf_no", "create_date", *HEADER_FEATURES),
+        ["tsf_no"],
+    )
     earlier = F.col("create_date") < F.lit(train_before)
 
-    # Lines with equal features are trained on as one weighted case.
-    cases = scratch.keep(examples.where(earlier).groupBy(*FEATURES, "is_short").count())
-    risks = _score(examples.where(~earlier), cases).select(
+    # Lines with equal features are trained on as one weighted row.
+    training = scratch.keep(examples.where(earlier).groupBy(*FEATURES, "is_short").count())
+    risks = _score(examples.where(~earlier), training).select(
         "tsf_no", "tsf_seq_no", "item", "tsf_qty", "is_short", "risk"
     )
     scored = materialize(risks, "risks")
     return Evaluated(scored, "area under the ROC curve", area_under_roc(scored), 0.5)
 
 
-def _score(examples: DataFrame, cases: DataFrame) -> DataFrame:
-    counts = dict(cases.groupBy("is_short").agg(F.sum("count")).collect())
+def _score(examples: DataFrame, training: DataFrame) -> DataFrame:
+    counts = dict(training.groupBy("is_short").agg(F.sum("count")).collect())
     n_lines = sum(counts.values())
     if len(counts) < 2:
         return examples.withColumn("risk", F.lit((counts.get(True, 0) + 1) / (n_lines + 2)))
@@ -66,7 +71,7 @@ def _score(examples: DataFrame, cases: DataFrame) -> DataFrame:
     regression = LogisticRegression(
         weightCol="count", regParam=_PRIOR_PRECISION / n_lines, standardization=False, tol=1e-4
     )
-    labelled = cases.withColumn("label", F.col("is_short").cast("double"))
+    labelled = training.withColumn("label", F.col("is_short").cast("double"))
     model = regression.fit(hasher.transform(labelled))
     predicted = model.transform(hasher.transform(examples))
     return predicted.withColumn("risk", vector_to_array("probability")[1])

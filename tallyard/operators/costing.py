@@ -14,7 +14,7 @@ from tallyard.operators.expenses import total_expenses
 from tallyard.operators.items import primary_supplier_rows
 from tallyard.operators.joins import first_match, join_lookup
 from tallyard.operators.rates import join_rates, last_price_date
-from tallyard.operators.supplier_costs import supplier_cost_asof, supplier_cost_periods
+from tallyard.operators.supplier_costs import SOURCE, supplier_cost_asof, supplier_cost_periods
 from tallyard.settings import RunSettings
 
 _ITEM_SUPPLIER = ("item", "supplier")
@@ -113,11 +113,14 @@ def _first_on_days(periods: DataFrame, days: Column) -> DataFrame:
 def landed_cost_by_day(rows: DataFrame, tables: CostingTables, settings: RunSettings) -> DataFrame:
     """The `landed_cost` of each item and tran_date of the rows, as if that were the business date.
 
-    The history is valued once, not once per day. An item's list of days is bounded by the
-    calendar.
+    The history is valued once, not once per day. The calendar bounds both an item's list of
+    days and the versions of a source that meet it.
     """
     traded = rows.groupBy("item").agg(F.collect_set("tran_date").alias("days"))
-    periods = join_lookup(_candidate_periods(tables, settings), traded, ["item"])
+    versions = first_match(
+        _candidate_periods(tables, settings), [*SOURCE, "active_date"], _PRECEDENCE
+    )
+    periods = join_lookup(versions, traded, ["item"])
     return _first_on_days(periods, F.col("days")).withColumnRenamed("day", "tran_date")
 
 

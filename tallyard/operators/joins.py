@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.ordering import nulls_last
 
-HOT_KEY_ROWS = 100_000
-MAX_BROADCAST_KEYS = 1000
+ROWS_PER_SALT = 100_000
+MAX_SALTED_KEYS = 1000
 _KEY_HASH = "_key_hash"
 
 
@@ -34,16 +34,26 @@ def join_lookup(
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
-def join_counted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """An inner join to a lookup with one row per key, whose column `size` counts the key's rows.
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str, spread_by: str
+) -> DataFrame:
+    """An inner `join_lookup` that spreads hot keys by itself, because it knows their sizes.
+
+    A hot key's rows are dealt to as many salts as they need, and its lookup row is repeated for
+    each. Only a fixed number of keys is ever broadcast to the rows; any further hot keys keep
+    salt 0 and are left to adaptive execution.
 
-    The rows of the hottest keys are never shuffled: the lookup rows for these, of which there
-    is a fixed number at most, are broadcast to them. All others go through `join_lookup`.
+    Args:
+        lookup: One row per key, whose column `size` says how many rows have the key.
+        spread_by: A column of the rows with many different values.
     """
-    large = lookup.where(F.col(size) > HOT_KEY_ROWS)
-    hot = large.orderBy(F.desc(size), *keys).limit(MAX_BROADCAST_KEYS)
-    others = rows.join(F.broadcast(hot.select(*keys)), list(keys), "anti")
-    return rows.join(F.broadcast(hot), list(keys)).unionByName(join_lookup(others, lookup, keys))
+    n_salts = F.greatest(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(1))
+    hottest = lookup.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), *keys)
+    hot = hottest.limit(MAX_SALTED_KEYS).select(*keys, n_salts.alias("_n_salts"))
+    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_n_salts", F.lit(1)))
+    salted = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join_lookup(salted, repeated, [*keys, "_salt"]).drop("_salt", "_n_salts")
 
 
 def first_match(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -56,13 +66,6 @@ def first_match(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return first.select(*keys, "_first.*")
 
 
-def unseen_rows(rows: DataFrame, seen: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that no seen row equals in all of the columns, where null equals null."""
-    content = F.struct(*columns).alias("_content")
-    known = seen.select(content.cast(rows.select(content).schema[0].dataType).alias("_content"))
-    return join_lookup(rows.select("*", content), known, ["_content"], "anti").drop("_content")
-
-
 def add_to_stored(
     stored: DataFrame, increments: DataFrame, keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:

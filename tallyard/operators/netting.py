@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyard import codes
 from tallyard.functions.decimals import AMOUNT, or_zero, sign_of
 from tallyard.operators.items import HIERARCHY, commission_items
-from tallyard.operators.joins import add_to_stored, join_counted, join_lookup
+from tallyard.operators.joins import add_to_stored, join_lookup, join_salted
 from tallyard.operators.numbering import number_rows
 
 LOCATION = ("loc", "loc_type")
@@ -79,7 +79,8 @@ def transactions_of(positions: DataFrame, feed: DataFrame, code_rules: DataFrame
     The positions are read more than once, so they should come from a written table.
     """
     rows = feed.select("tran_id", *NETTED_COLUMNS).where(moves_units())
-    return join_counted(match_code_rules(rows, code_rules), positions, BOOKED_POSITION, "n_rows")
+    ruled = match_code_rules(rows, code_rules)
+    return join_salted(ruled, positions, BOOKED_POSITION, size="n_rows", spread_by="tran_id")
 
 
 def times_counted() -> Column:

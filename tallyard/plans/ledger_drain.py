@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators import items, ledger, violations
-from tallyard.operators.joins import unseen_rows
+from tallyard.operators.copies import not_yet_stored
+from tallyard.operators.days import days_in, on_days
 from tallyard.settings import RunSettings
 from tallyard.sources.store import Run
 from tallyard.sources.tables import Tables
@@ -14,22 +15,21 @@ from tallyard.sources.tables import Tables
 
 def move_ledger_rows(run: Run, settings: RunSettings) -> None:
     """Move the rows to the feed, archive them and remove them from the ledger, all or nothing."""
-    marked = run.keep(marked_ledger(run.tables))
-    moved, sources = marked.where("moves"), run.tables["item_sources"]
+    purge_ledger(run)
+    moved, sources = run.keep(rows_to_move(run.tables)), run.tables["item_sources"]
     append_to_history(run, settings, moved, sources)
     _append_to_feed(run, moved)
-    run.replace("stock_ledger", marked.where(~F.col("moves")))
     run.replace("document_violations", violations.supplier_violations(moved, sources))
 
 
 def append_to_interface(run: Run) -> None:
     """Only copy the moving rows to the feed; rows that an earlier run copied are skipped."""
-    _append_to_feed(run, marked_ledger(run.tables).where("moves"))
+    _append_to_feed(run, rows_to_move(run.tables))
 
 
 def purge_ledger(run: Run) -> None:
     """Only remove the moving rows from the ledger."""
-    run.replace("stock_ledger", marked_ledger(run.tables).where(~F.col("moves")))
+    run.replace("stock_ledger", _marked_ledger(run.tables).where(~F.col("moves")))
 
 
 def append_to_history(
@@ -40,8 +40,12 @@ def append_to_history(
     run.append("history", ledger.history_rows(supplied, settings))
 
 
-def marked_ledger(tables: Tables) -> DataFrame:
-    """The stored ledger with the flag `moves` and the destination of its virtual transfers."""
+def rows_to_move(tables: Tables) -> DataFrame:
+    """The stored ledger rows that move, each with the to_loc of its virtual transfer, if any."""
+    return _marked_ledger(tables).where("moves").drop("moves")
+
+
+def _marked_ledger(tables: Tables) -> DataFrame:
     transfers = ledger.virtual_transfers(tables["transfer_headers"])
     return ledger.select_ledger_to_move(tables["stock_ledger"], transfers)
 
@@ -49,5 +53,6 @@ def marked_ledger(tables: Tables) -> DataFrame:
 def _append_to_feed(run: Run, moved: DataFrame) -> None:
     rows = ledger.feed_rows(moved)
     if run.tables.current_parts("tran_feed"):
-        rows = unseen_rows(rows, run.tables.published("tran_feed"), rows.columns)
+        same_days = on_days("tran_date", days_in(rows, "tran_date"))
+        rows = not_yet_stored(rows, run.tables.published("tran_feed").where(same_days))
     run.append("tran_feed", rows)

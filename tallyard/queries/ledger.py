@@ -13,7 +13,7 @@ from tallyard.sources.tables import Tables
 
 def select_ledger_to_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the ledger rows that the next drain would move."""
-    return ledger_drain.marked_ledger(Tables(spark, data_dir)).where("moves").select(*LEDGER)
+    return ledger_drain.rows_to_move(Tables(spark, data_dir)).select(*LEDGER)
 
 
 def move_ledger_rows(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from typing import Any
 
@@ -23,8 +22,6 @@ from tallyard.streaming import costs, feed, ledger
 from tallyard.streaming.inbox import Inbox
 from tallyard.streaming.replay import replay
 
-log = logging.getLogger(__name__)
-
 
 def _replayed(
     rows: DataFrame, job: Callable[..., StreamingQuery], *args: Any, deal_by: str = "tran_id"
@@ -42,10 +39,7 @@ def load_feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         inbox = Inbox(scratch.new_path())
         write_extract(Tables(spark, data_dir)["tran_feed"], inbox.folder)
         feed.load_extracts(inbox, store).awaitTermination()
-    tables = store.snapshot()
-    if n_rejected := tables["rejected_records"].count():
-        log.warning("rejected %d records; see rejected_records in %s", n_rejected, store.output_dir)
-    return conform(tables["tran_feed"], FEED)
+    return conform(store.snapshot()["tran_feed"], FEED)
 
 
 def stream_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

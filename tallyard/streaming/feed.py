@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.decimals import or_zero, sum_or_zero
 from tallyard.operators import ledger, netting
+from tallyard.operators.copies import first_arrivals
 from tallyard.operators.days import days_in, on_days
-from tallyard.operators.joins import add_to_stored, unseen_rows
+from tallyard.operators.joins import add_to_stored
 from tallyard.plans import valuation
 from tallyard.settings import RunSettings
 from tallyard.sources import extracts
-from tallyard.sources.schemas import OUTPUTS, TRANSACTION_CONTENT
+from tallyard.sources.schemas import OUTPUTS
 from tallyard.sources.store import Run, TableStore
 from tallyard.sources.tables import Tables
 from tallyard.streaming.inbox import Inbox
 
+log = logging.getLogger(__name__)
+
 
 def load_extracts(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Append text extracts to `tran_feed`, each file once; misfits go to `rejected_records`."""
 
     def load(run: Run, records: DataFrame) -> None:
-        rejected = F.isnotnull("rejection")
-        records.persist()
-        try:
-            run.append("tran_feed", records.where(~rejected))
+        rejected, found = F.isnotnull("rejection"), Observation()
+        counted = records.observe(found, F.count_if(rejected).alias("n_rejected"))
+        run.append("tran_feed", counted.where(~rejected))
+        run.wait()
+        # Parsing again, and only when needed, is cheaper than caching every record.
+        if n_rejected := found.get["n_rejected"]:
+            log.warning("run %s rejected %d records", run.run_id, n_rejected)
             run.append("rejected_records", records.where(rejected).select("rejection.*"))
-            run.wait()
-        finally:
-            records.unpersist()
 
     reader = inbox.reader(store.spark).schema(extracts.RECORD_SCHEMA)
     records = reader.options(**extracts.read_options()).csv(inbox.folder)
@@ -45,11 +50,10 @@ def drop_resent_transactions(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """
 
     def append_new(run: Run, batch: DataFrame) -> None:
-        rows = batch.dropDuplicates(list(TRANSACTION_CONTENT))
+        stored = run.tables["tran_feed"]
         if "tran_feed" in run.tables:
-            seen = run.tables["tran_feed"].where(on_days("tran_date", days_in(batch, "tran_date")))
-            rows = unseen_rows(rows, seen, TRANSACTION_CONTENT)
-        run.append("tran_feed", rows)
+            stored = stored.where(on_days("tran_date", days_in(batch, "tran_date")))
+        run.append("tran_feed", first_arrivals(batch, stored))
 
     return inbox.publish_rows(inbox.rows(store.spark, "tran_feed"), store, "dedup", append_new)
 

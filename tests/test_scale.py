@@ -17,6 +17,7 @@ from tests.building import RULES, SETTINGS, catalog_item, movement, source
 from tests.comparing import assert_same_rows, expected, rows
 
 QUERIES = all_queries()
+MANY_TASKS = {"spark.sql.shuffle.partitions": "32"}
 NOTHING_FITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -48,17 +49,17 @@ def largest_share(frame: DataFrame) -> float:
 
 
 def test_a_hot_key_is_split_even_if_the_lookup_was_just_grouped_by_it(skewed, set_conf):
-    set_conf({**NOTHING_FITS, "spark.sql.shuffle.partitions": "32"})
+    set_conf({**NOTHING_FITS, **MANY_TASKS})
     lookup = skewed.groupBy("key").count()
     assert largest_share(skewed.join(lookup, "key")) > 1 / 3
     assert largest_share(joins.join_lookup(skewed, lookup, ["key"])) < 0.1
 
 
-def test_a_counted_hot_key_is_spread_without_adaptive_execution(skewed, set_conf, monkeypatch):
-    set_conf({**NOTHING_FITS, "spark.sql.adaptive.enabled": "false"})
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
-    joined = joins.join_counted(skewed, skewed.groupBy("key").count(), ["key"], "count")
+def test_a_salted_hot_key_is_spread_without_adaptive_execution(skewed, set_conf, monkeypatch):
+    set_conf({**NOTHING_FITS, **MANY_TASKS, "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 3)
+    joined = joins.join_salted(skewed, skewed.groupBy("key").count(), ["key"], "count", "id")
     assert largest_share(joined) < 0.1
     assert joined.agg(F.count("*"), F.count_distinct("id")).first() == (120_000, 120_000)
 
@@ -96,8 +97,8 @@ def test_the_paths_for_hot_groups_give_the_same_settlement(
 ):
     set_conf(NOTHING_FITS)
     monkeypatch.setattr(numbering, "ROWS_PER_SLICE", 4)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 5)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 5)
 
     staged = QUERIES["stage_transactions"](spark, awkward_dir)
     assert_same_rows(staged.toArrow(), expected(awkward_dir, "staged_rows"), ignoring=["row_no"])
