@@ -130,7 +130,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             )
         )
         merges.append(merged)
-        links = scratch.keep(_contract(links, merged))
+        links = scratch.keep(_links_between(links, merged))
         if links.isEmpty():
             break
 
@@ -143,7 +143,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return labels
 
 
-def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
+def _links_between(links: DataFrame, merged: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         links = join_lookup(links, merged.toDF(end, f"new_{end}"), [end])
     ends = ("new_a", "new_b")

@@ -24,7 +24,9 @@ def ship_lines(lines: DataFrame, shipping: Column) -> DataFrame:
     return lines.withColumn("ship_qty", ship_qty)
 
 
-def create_shipments(lines: DataFrame, first_tsf_no: Column | int, first_shipment: int) -> DataFrame:
+def create_shipments(
+    lines: DataFrame, first_tsf_no: Column | int, first_shipment: int
+) -> DataFrame:
     """One awaited shipment for the shippable lines of each transfer, with one line per item.
 
     Shipments are numbered like their transfers, shifted so that `first_tsf_no`, which none of

@@ -55,7 +55,9 @@ def transfer_changes(lines: DataFrame, quantity: Column, *steps: Step) -> DataFr
     return lines.select("item", F.inline(F.array(source, destination)))
 
 
-def virtual_transfer_changes(positions: DataFrame, settings: RunSettings, *steps: Step) -> DataFrame:
+def virtual_transfer_changes(
+    positions: DataFrame, settings: RunSettings, *steps: Step
+) -> DataFrame:
     """The `transfer_changes` of both legs, which move each position once per primary source."""
     legs = route_transfers(positions.where(F.col("n_sources") > 0), settings)
     return transfer_changes(legs, F.abs("net_units") * F.col("n_sources"), *steps)

@@ -129,10 +129,9 @@ def goods_to_transfer(open_positions: DataFrame, sources: DataFrame) -> DataFram
     Transfers move goods at the transactions' own cost, and neither figure is ever negative.
     """
     quantity = F.abs("net_units")
-    goods = open_positions.withColumns(
+    return primary_pack_size(open_positions, sources).withColumns(
         {"tsf_qty": quantity, "tsf_cost": per_unit(F.abs("net_amount"), quantity)}
     )
-    return primary_pack_size(goods.drop("net_units", "net_amount"), sources)
 
 
 def number_lines(goods: DataFrame, groups: DataFrame) -> DataFrame:
@@ -143,8 +142,7 @@ def number_lines(goods: DataFrame, groups: DataFrame) -> DataFrame:
     sized = join_lookup(goods, groups.select(*GROUP, "first_tsf_no", "n_lines", "line_item"), GROUP)
     order = ["item", "supplier", "origin_country_id"]
     last = F.col("item") == F.col("line_item")
-    numbered = number_rows(sized, ["first_tsf_no"], order, "n_lines", "line_no", last)
-    return numbered.drop("supplier", "origin_country_id", "n_lines", "line_item")
+    return number_rows(sized, ["first_tsf_no"], order, "n_lines", "line_no", last)
 
 
 def create_transfer_lines(numbered_goods: DataFrame, settings: RunSettings) -> DataFrame:

@@ -13,12 +13,13 @@ the virtual warehouses, and stock changes add up in any order.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators import items, ledger, lineage, netting, shipping, stock, transfers
+from tallyard.operators.violations import settlement_violations
 from tallyard.plans import validation, valuation
 from tallyard.plans.counters import read_counters
 from tallyard.settings import RunSettings
@@ -51,17 +52,20 @@ def run_settlement(
     """
 
     def settle(run: Run) -> None:
-        for step in Settlement(run, settings, batch, hold_back).steps(strict):
+        for step in Settlement(run, settings, batch, strict, hold_back).steps():
             step()
 
     return store.publish(run_id, settle)
 
 
 class Settlement:
-    """The steps that settle one batch within a run, and the results that they share.
+    """The steps that settle one batch within a run.
 
-    Netting starts at once. Its result is kept as a table of this run, so nothing staged by one
-    run reaches the next.
+    A step only starts the writes of its tables. Each is planned and written in the background
+    as soon as the tables it builds on are there, so independent ones share the cluster.
+
+    Netting starts at once. Whatever is staged is a table of this run, so nothing that one run
+    stages reaches the next.
     """
 
     def __init__(
@@ -69,6 +73,7 @@ class Settlement:
         run: Run,
         settings: RunSettings,
         batch: DataFrame | None = None,
+        strict: bool = False,
         hold_back: bool = False,
     ) -> None:
         self._run = run
@@ -76,138 +81,139 @@ class Settlement:
         self._settings = settings
         self._batch = run.tables["tran_feed"] if batch is None else batch
         self._sources = run.tables["item_sources"]
+        self._strict = strict
         self._hold_back = hold_back
-
-        positions = valuation.supplied_positions(run.tables, self._batch)
-        if hold_back:
-            positions = positions.where(F.col("n_sources") > 0)
-        run.replace("staged_positions", positions)
+        run.replace("staged_positions", self._net)
         self._next = read_counters(run.tables)
 
-    def steps(self, strict: bool = False) -> list[Callable[[], None]]:
-        """A whole settlement.
+    def steps(self) -> list[Callable[[], None]]:
+        """The steps of a whole settlement, in their order."""
+        return [self.validate, self.group, self.transfer, self.post, self.archive, self.link]
 
-        Steps only start their writes, so they are ordered by what they have to wait for: the
-        positions, then the work groups, then the numbered lines.
-        """
-        validate = self.abort_on_violations if strict else self.report_violations
-        return [
-            *([validate, self.fix_costs] if strict else [self.fix_costs, validate]),
-            *([self.quarantine] if self._hold_back else []),
-            self.change_stock,
-            self.purge_ledger,
-            self.link_lineage,
-            self.post_commission,
-            self.complete_transfers,
-            self.move_to_feed_and_history,
-        ]
-
-    def report_violations(self) -> None:
-        """Write everything on which a strict settlement aborts."""
-        validation.report_violations(self._run, self._positions, self._leftovers)
-
-    def abort_on_violations(self) -> None:
-        """Write the violations, and stop the run if there are any."""
-        self.report_violations()
-        validation.abort_on_violations(self._run)
-
-    def quarantine(self) -> None:
-        """Copy the held-back feed and ledger rows to the quarantine."""
-        stored = ledger.feed_rows(self._tables["stock_ledger"])
-        both = self._batch.withColumn("held_from", F.lit("tran_feed")).unionByName(
-            stored.withColumn("held_from", F.lit("stock_ledger"))
-        )
-        self._run.append("quarantine", items.without_source(both, self._sources))
+    def validate(self) -> None:
+        """Report violations and held-back rows. A strict run stops here on any violation."""
+        self._run.replace("settlement_violations", self._violations)
+        if self._strict:
+            validation.abort_on_violations(self._run)
+        if self._hold_back:
+            self._run.append("quarantine", self._held_rows)
 
-    def fix_costs(self) -> None:
-        """Write the landed costs at which this run posts."""
-        self._run.replace("landed_costs", valuation.landed_costs(self._tables, self._settings))
+    def group(self) -> None:
+        """Find the locations and directions that need transfers, and reserve their numbers."""
+        self._run.append("work_groups", self._numbered_groups)
 
-    def post_commission(self) -> None:
-        """Value the positions at the costs of `fix_costs`."""
-        costs = self._run.written("landed_costs")
-        postings = ledger.commission_postings(self._positions, costs, self._settings)
-        self._run.append("commission_postings", postings)
+    def transfer(self) -> None:
+        """Write the transfers as shipped, received and closed, with their effect on the stock.
 
-    def change_stock(self, journey: tuple[stock.Step, ...] = WHOLE_JOURNEY) -> None:
-        """Apply the transfers to the stock. Inserting the missing rows ranges their items."""
-        changes = stock.virtual_transfer_changes(self._positions, self._settings, *journey)
-        self._run.replace("item_stock", stock.apply_changes(self._tables["item_stock"], changes))
-
-    def open_transfers(self) -> None:
-        """Write the transfers as approved, to be shipped by a later run."""
+        Inserting the missing stock rows ranges the items at the virtual warehouses.
+        """
+        self._run.replace("staged_goods", self._numbered_goods)
+        self._run.append("transfer_headers", self._closed_headers)
+        self._run.append("transfer_lines", self._closed_lines)
+        self._run.append("shipment_lines", self._received_shipments)
+        self._run.replace("item_stock", partial(self._stock_after, *WHOLE_JOURNEY))
+
+    def reserve(self) -> None:
+        """Instead of `transfer`: leave the transfers approved and reserved for a later run."""
+        self._run.replace("staged_goods", self._numbered_goods)
         self._run.append("transfer_headers", self._headers)
         self._run.append("transfer_lines", self._lines)
+        self._run.replace("item_stock", partial(self._stock_after, stock.RESERVE))
 
-    def complete_transfers(self) -> None:
-        """Write the transfers and their shipments as shipped, received and closed."""
-        run, settings, every = self._run, self._settings, F.lit(True)
-        run.append("transfer_headers", transfers.close_headers(self._headers, every, settings))
-        shipments = shipping.create_shipments(self._lines, self._next.transfer, self._next.shipment)
-        run.append("shipment_lines", shipping.mark_received(shipments, every, settings))
-        shipped = shipping.ship_lines(self._lines, every)
-        run.append("transfer_lines", transfers.close_lines(shipped, every, settings))
+    def post(self) -> None:
+        """Value the positions, and keep the landed costs that they were valued at."""
+        costs = partial(valuation.landed_costs, self._tables, self._settings)
+        self._run.replace("landed_costs", costs)
+        self._run.append("commission_postings", self._postings)
 
-    def move_to_feed_and_history(self) -> None:
-        """Book transfers and postings, and pass the rows on together with the leftovers.
+    def archive(self) -> None:
+        """Pass the new ledger rows and the leftovers on to the feed and the history.
 
         The new rows would leave the ledger within the run, so they are never stored in it.
         """
-        run, settings, serial = self._run, self._settings, self._next.serial
-        booked = ledger.post_transfer_ledger(self._lines.drop(*netting.LOCATION), settings, serial)
-        posted = ledger.post_commission_ledger(run.written("commission_postings"), settings, serial)
-        leftovers = items.attach_primary_supplier(self._leftovers, self._sources)
-
-        columns = [*LEDGER, "supplier_id"]
-        postings = posted.select(*columns).union(leftovers.select(*columns))
-        moved = booked.select(*columns, "to_loc").unionByName(postings, allowMissingColumns=True)
-        run.append("history", ledger.history_rows(moved, settings))
-        run.append("tran_feed", ledger.feed_rows(moved))
-
-    def purge_ledger(self) -> None:
-        """Remove the leftovers from the ledger; held-back ones stay."""
-        stored = self._tables["stock_ledger"]
-        remaining = stored.where(~self._is_swept)
-        if self._hold_back:
-            held = items.without_source(stored.where(self._is_swept), self._sources)
-            remaining = remaining.unionByName(held)
-        self._run.replace("stock_ledger", remaining)
+        self._run.append("history", lambda: ledger.history_rows(self._moved(), self._settings))
+        self._run.append("tran_feed", lambda: ledger.feed_rows(self._moved()))
+        self._run.replace("stock_ledger", self._remaining_ledger)
 
-    def link_lineage(self) -> None:
+    def link(self) -> None:
         """Link the batch's transactions to their transfers and ledger rows."""
-        settled = netting.transactions_of(self._positions, self._batch, self._tables["code_rules"])
-        slots = lineage.link_slots(self._legs, self._next.serial)
-        self._run.append("lineage", lineage.link_lineage(settled, slots))
+        self._run.append("lineage", self._lineage)
+
+    def _net(self) -> DataFrame:
+        positions = valuation.supplied_positions(self._tables, self._batch)
+        return positions.where(F.col("n_sources") > 0) if self._hold_back else positions
 
-    @cached_property
     def _positions(self) -> DataFrame:
         return self._run.written("staged_positions")
 
-    @cached_property
-    def _is_swept(self) -> Column:
-        return validation.is_swept(self._positions)
+    def _violations(self) -> DataFrame:
+        return settlement_violations(self._positions(), self._leftovers(), self._sources)
 
-    @cached_property
-    def _leftovers(self) -> DataFrame:
-        swept = self._tables["stock_ledger"].where(self._is_swept)
-        return items.with_source(swept, self._sources) if self._hold_back else swept
+    def _held_rows(self) -> DataFrame:
+        stored = ledger.feed_rows(self._tables["stock_ledger"])
+        both = self._batch.withColumn("held_from", F.lit("tran_feed")).unionByName(
+            stored.withColumn("held_from", F.lit("stock_ledger"))
+        )
+        return items.without_source(both, self._sources)
 
-    @cached_property
-    def _groups(self) -> DataFrame:
-        groups = transfers.work_groups(self._positions)
-        self._run.append("work_groups", transfers.number_transfers(groups, self._next.transfer))
-        return self._run.written("work_groups")
+    def _numbered_groups(self) -> DataFrame:
+        groups = transfers.work_groups(self._positions())
+        return transfers.number_transfers(groups, self._next.transfer)
 
-    @cached_property
     def _legs(self) -> DataFrame:
-        return transfers.numbered_legs(self._groups, self._settings)
+        return transfers.numbered_legs(self._run.written("work_groups"), self._settings)
+
+    def _numbered_goods(self) -> DataFrame:
+        goods = transfers.goods_to_transfer(self._positions(), self._sources)
+        return transfers.number_lines(goods, self._run.written("work_groups"))
 
-    @cached_property
     def _headers(self) -> DataFrame:
-        return transfers.create_transfer_headers(self._legs, self._settings)
+        return transfers.create_transfer_headers(self._legs(), self._settings)
 
-    @cached_property
     def _lines(self) -> DataFrame:
-        goods = transfers.goods_to_transfer(self._positions, self._sources)
-        numbered = self._run.keep(transfers.number_lines(goods, self._groups))
-        return transfers.create_transfer_lines(numbered, self._settings)
+        return transfers.create_transfer_lines(self._run.written("staged_goods"), self._settings)
+
+    def _closed_headers(self) -> DataFrame:
+        return transfers.close_headers(self._headers(), F.lit(True), self._settings)
+
+    def _closed_lines(self) -> DataFrame:
+        shipped = shipping.ship_lines(self._lines(), F.lit(True))
+        return transfers.close_lines(shipped, F.lit(True), self._settings)
+
+    def _received_shipments(self) -> DataFrame:
+        shipped = shipping.create_shipments(self._lines(), self._next.transfer, self._next.shipment)
+        return shipping.mark_received(shipped, F.lit(True), self._settings)
+
+    def _stock_after(self, *journey: stock.Step) -> DataFrame:
+        changes = stock.virtual_transfer_changes(self._positions(), self._settings, *journey)
+        return stock.apply_changes(self._tables["item_stock"], changes)
+
+    def _postings(self) -> DataFrame:
+        costs = self._run.written("landed_costs")
+        return ledger.commission_postings(self._positions(), costs, self._settings)
+
+    def _leftovers(self) -> DataFrame:
+        swept = self._tables["stock_ledger"].where(validation.is_swept(self._positions()))
+        return items.with_source(swept, self._sources) if self._hold_back else swept
+
+    def _remaining_ledger(self) -> DataFrame:
+        stored, swept = self._tables["stock_ledger"], validation.is_swept(self._positions())
+        if not self._hold_back:
+            return stored.where(~swept)
+        held = items.without_source(stored.where(swept), self._sources)
+        return stored.where(~swept).unionByName(held)
+
+    def _moved(self) -> DataFrame:
+        settings, serial = self._settings, self._next.serial
+        columns = [*LEDGER, "supplier_id"]
+        leftovers = items.attach_primary_supplier(self._leftovers(), self._sources).select(columns)
+        postings = self._run.written("commission_postings")
+        posted = ledger.post_commission_ledger(postings, settings, serial).select(columns)
+        lines = self._lines().drop(*netting.LOCATION)
+        booked = ledger.post_transfer_ledger(lines, settings, serial).select(*columns, "to_loc")
+        return booked.unionByName(posted.union(leftovers), allowMissingColumns=True)
+
+    def _lineage(self) -> DataFrame:
+        rules = self._tables["code_rules"]
+        settled = netting.transactions_of(self._positions(), self._batch, rules)
+        return lineage.link_lineage(settled, lineage.link_slots(self._legs(), self._next.serial))

@@ -24,8 +24,8 @@ def stage_transactions(run: Run) -> None:
 def create_virtual_transfers(run: Run, settings: RunSettings) -> None:
     """Create the virtual transfers, approved, ranged and reserved but not yet shipped."""
     settlement = Settlement(run, settings)
-    settlement.change_stock((stock.RESERVE,))
-    settlement.open_transfers()
+    settlement.group()
+    settlement.reserve()
 
 
 def range_items(run: Run, settings: RunSettings) -> None:
@@ -55,7 +55,9 @@ def post_commission(run: Run, settings: RunSettings) -> None:
 
 def trace_lineage(run: Run, settings: RunSettings) -> None:
     """Write only the lineage, with the numbers and ids that a whole settlement would issue."""
-    Settlement(run, settings).link_lineage()
+    settlement = Settlement(run, settings)
+    settlement.group()
+    settlement.link()
 
 
 def item_lineage(tables: Tables, settings: RunSettings) -> DataFrame:

@@ -50,7 +50,9 @@ def check_settlement(store: TableStore, run_id: str, batch: DataFrame | None = N
 
     def check(run: Run) -> None:
         positions = run.keep(valuation.supplied_positions(run.tables, batch))
-        report_violations(run, positions, run.tables["stock_ledger"].where(is_swept(positions)))
+        leftovers = run.tables["stock_ledger"].where(is_swept(positions))
+        found = settlement_violations(positions, leftovers, run.tables["item_sources"])
+        run.replace("settlement_violations", found)
 
     return Verdict.of(store.publish(run_id, check).written_by(run_id, "settlement_violations"))
 
@@ -63,12 +65,6 @@ def is_swept(open_positions: DataFrame) -> Column:
     return is_commission_posting() & F.lit(not open_positions.isEmpty())
 
 
-def report_violations(run: Run, open_positions: DataFrame, leftovers: DataFrame) -> None:
-    """Write the run's violations report."""
-    found = settlement_violations(open_positions, leftovers, run.tables["item_sources"])
-    run.replace("settlement_violations", found)
-
-
 def abort_on_violations(run: Run) -> None:
     """Raise `SettlementAborted` unless the run's violations report is empty."""
     found = run.written("settlement_violations")

@@ -42,7 +42,7 @@ def landed_cost_estimate(
 def short_shipment_risk(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """The risk of shipping short for the transfer lines created since the last closed month began."""
+    """The risk of shipping short for the lines created since the last closed month began."""
     tables, cut_off = Tables(spark, data_dir), settings.last_month_end.replace(day=1)
     with Scratch(spark) as scratch:
         return shipment_risk.short_shipment_risk(

@@ -74,15 +74,15 @@ def _strict_attempt(
         "n_history": "history",
         "n_lineage": "lineage",
     }
-    found = reduce(
-        DataFrame.union,
-        (tables.written_by(run_id, name).select(F.lit(name).alias("in")) for name in counted.values()),
+    found = (
+        tables.written_by(run_id, name).select(F.lit(count).alias("counted_as"))
+        for count, name in counted.items()
     )
-    return found.agg(
+    return reduce(DataFrame.union, found).agg(
         F.lit(attempt).alias("attempt"),
         F.lit("published" if run_id in tables.run_ids else "aborted").alias("status"),
         F.lit(n_violations).cast("bigint").alias("n_violations"),
-        *(F.count_if(F.col("in") == name).alias(count) for count, name in counted.items()),
+        *(F.count_if(F.col("counted_as") == count).alias(count) for count in counted),
     )
 
 

@@ -60,7 +60,7 @@ def settlement_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_transfers(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """A preview of the virtual transfers: both ends and the size of each, before any is numbered."""
+    """A preview of the virtual transfers: both ends and the size of each, as yet unnumbered."""
     groups = transfers.work_groups(valuation.supplied_positions(Tables(spark, data_dir)))
     return transfers.route_transfers(groups.select(*transfers.GROUP, "n_lines"), settings)
 

@@ -1,6 +1,8 @@
 WITH kept AS (
     SELECT *, (item, supplier, origin_country_id, loc) AS series FROM cost_history
-    QUALIFY row_number() OVER (PARTITION BY series, active_date ORDER BY net_cost, currency_code) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY series, active_date ORDER BY net_cost, currency_code
+    ) = 1
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY series ORDER BY active_date)
         - row_number() OVER (PARTITION BY series, net_cost, currency_code ORDER BY active_date)

@@ -14,7 +14,8 @@ SELECT item, supplier,
     sum(if(code SIMILAR TO '[MN]CFEE1', charge, 0))::DECIMAL(24, 8) AS est_fee1,
     sum(if(code SIMILAR TO '[MN]CFEE2', charge, 0))::DECIMAL(24, 8) AS est_fee2
 FROM (
-    SELECT p.item, supplier, expense_code AS code, est_exp_value::DECIMAL(20, 4) * pack_qty AS charge
+    SELECT p.item, supplier, expense_code AS code,
+        est_exp_value::DECIMAL(20, 4) * pack_qty AS charge
     FROM explode_packs p JOIN item_expenses e ON e.item = p.exp_item
 )
 GROUP BY item, supplier

@@ -27,7 +27,8 @@ WITH filled AS (
     FROM (SELECT from_currency, to_currency FROM fx_rates)
     UNION ALL BY NAME
     SELECT 'transfer_docs' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
-    FROM (SELECT create_date, from_loc, from_loc_type, status, to_loc, to_loc_type, tsf_no FROM transfer_docs)
+    FROM (SELECT create_date, from_loc, from_loc_type, status, to_loc, to_loc_type, tsf_no
+        FROM transfer_docs)
     UNION ALL BY NAME
     SELECT 'shipment_lines' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
     FROM (SELECT item, shipment FROM shipment_lines)

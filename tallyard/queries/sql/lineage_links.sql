@@ -5,5 +5,6 @@ FROM staged_rows
 JOIN routed_legs USING (loc, loc_type, net_sign)
 JOIN (SELECT loc, loc_type, net_sign, max(item) AS posting_item FROM net_positions GROUP BY ALL)
     USING (loc, loc_type, net_sign)
-LEFT JOIN (SELECT loc, loc_type, net_sign, max(item) AS line_item FROM unnumbered_lines GROUP BY ALL)
-    USING (loc, loc_type, net_sign)
+LEFT JOIN (
+    SELECT loc, loc_type, net_sign, max(item) AS line_item FROM unnumbered_lines GROUP BY ALL
+) USING (loc, loc_type, net_sign)

@@ -7,7 +7,8 @@ WITH positions AS (
     FROM counted_transactions GROUP BY ALL HAVING net_units <> 0
 ), lines AS (
     SELECT p.*, abs(net_units) AS qty,
-        round(qty * (((20000 * a + u) // (2 * u))::DECIMAL(20, 0) * 0.0001)::DECIMAL(20, 4), 4) AS cost
+        round(qty * (((20000 * a + u) // (2 * u))::DECIMAL(20, 0) * 0.0001)::DECIMAL(20, 4), 4)
+            AS cost
     FROM positions p JOIN primary_sources USING (item)
 ), history(run_no, loc, loc_type, tran_code, units, total_cost) AS (
     SELECT run_no, loc, loc_type, unnest([30, 32]), qty, cost FROM lines

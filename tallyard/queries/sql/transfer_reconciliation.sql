@@ -7,7 +7,8 @@ SELECT tsf_no, item,
     shipped_qty = manifest_qty AND manifest_qty = ledger_out AND ledger_out = ledger_in AS balanced
 FROM (
     SELECT tsf_no, item, 'line' AS record, ship_qty AS qty FROM stored_lines
-    UNION ALL SELECT distro_no, item, 'shipment', qty_expected FROM shipment_lines WHERE distro_type = 'T'
+    UNION ALL SELECT distro_no, item, 'shipment', qty_expected
+    FROM shipment_lines WHERE distro_type = 'T'
     UNION ALL SELECT ref_no_1, item, 'out', units FROM stock_ledger WHERE tran_code = 32
     UNION ALL SELECT ref_no_1, item, 'in', units FROM stock_ledger WHERE tran_code = 30
 )

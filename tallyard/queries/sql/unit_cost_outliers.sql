@@ -17,6 +17,7 @@ WITH priced AS (
 SELECT tran_id, item, unit_cost, median_cost, mad
 FROM deviations
 JOIN (
-    SELECT item, list_sort(list(deviation))[(count(*) + 1) // 2] AS mad FROM deviations GROUP BY item
+    SELECT item, list_sort(list(deviation))[(count(*) + 1) // 2] AS mad
+    FROM deviations GROUP BY item
 ) USING (item)
 WHERE deviation > 6 * mad AND 2 * deviation > abs(median_cost)

@@ -2,7 +2,8 @@
 -- DuckDB divides decimals as doubles.
 -- uses: routed_legs, net_positions, primary_sources
 SELECT l.*, item, abs(net_units) AS tsf_qty,
-    (((20000 * amount + units) // (2 * units))::DECIMAL(20, 0) * 0.0001)::DECIMAL(20, 4) AS tsf_cost,
+    (((20000 * amount + units) // (2 * units))::DECIMAL(20, 0) * 0.0001)::DECIMAL(20, 4)
+        AS tsf_cost,
     supp_pack_size
 FROM routed_legs l
 JOIN (

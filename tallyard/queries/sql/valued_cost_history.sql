@@ -1,4 +1,4 @@
--- Every primary cost that has a primary supplier and a rate, valued, with its item's first VAT date.
+-- Every primary cost that has a primary supplier and a rate, valued, with its first VAT date.
 -- uses: fx_rate_asof, expense_buckets
 WITH totals AS (
     SELECT item, supplier, sum(charge) AS total

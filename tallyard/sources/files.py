@@ -21,6 +21,11 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's entries; none if there is no such folder."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -277,6 +277,19 @@ OUTPUTS: Mapping[str, Output] = {
             "n_sources": "bigint",
         }
     ),
+    "staged_goods": Output(
+        {
+            **_GROUP,
+            "first_tsf_no": "bigint",
+            "line_no": "int",
+            "item": "string",
+            **_HIERARCHY,
+            "supplier_id": "bigint",
+            "tsf_qty": AMOUNT,
+            "tsf_cost": AMOUNT,
+            "supp_pack_size": QUANTITY,
+        }
+    ),
     "landed_costs": Output(
         {
             **_SOURCE,

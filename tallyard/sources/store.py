@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 # Readers merge the parts of an upserted table; at this many, the next upsert folds them into one.
 MAX_UPSERT_PARTS = 8
 
+Rows = DataFrame | Callable[[], DataFrame]
+
 
 class ConcurrentRunError(RuntimeError):
     """Another run was published meanwhile, so this one worked on outdated tables."""
@@ -44,6 +46,9 @@ class Run:
 
     Writes start at once and proceed side by side in the background. `tables` does not show
     them; `written` does. A run writes each table at most once.
+
+    Rows that build on `written` can be given as a function, which is then called in the
+    background too, so that waiting for one table does not hold up the others.
     """
 
     def __init__(
@@ -56,11 +61,11 @@ class Run:
         self._pool = pool
         self._writes: dict[str, Future[Part]] = {}
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: Rows) -> None:
         """Add rows to a table."""
         self._start(name, rows)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: Rows) -> None:
         """Make the rows the table's whole next state."""
         self._start(name, rows, replaces=True)
 
@@ -97,28 +102,30 @@ class Run:
         """Wait for all writes, and raise if one failed."""
         return [write.result() for write in self._writes.values()]
 
-    def _start(self, name: str, rows: DataFrame, **effect: Any) -> None:
+    def _start(self, name: str, rows: Rows, **effect: Any) -> None:
         if name in self._writes:
             raise ValueError(f"run {self.run_id} writes {name} twice")
-        output = OUTPUTS[name]
         part = Part(name, self.run_id, f"{self.path}/{name}", **effect)
-        rows = conform(rows, output.columns)
-        if output.day:
-            # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-            writer = rows.hint("rebalance", output.day).write.partitionBy(output.day)
-        else:
-            writer = rows.write
 
         @inheritable_thread_target(self.tables.spark)
         def write() -> Part:
             self.tables.spark.sparkContext.setJobDescription(f"{self.run_id}: {name}")
-            writer.parquet(part.path)
-            log.debug("run %s wrote %s", self.run_id, name)
+            _write_part(rows() if callable(rows) else rows, part)
             return part
 
         self._writes[name] = self._pool.submit(write)
 
 
+def _write_part(rows: DataFrame, part: Part) -> None:
+    output = OUTPUTS[part.table]
+    rows = conform(rows, output.columns)
+    if output.day:
+        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+        rows = rows.hint("rebalance", output.day)
+    rows.write.parquet(part.path, partitionBy=output.day)
+    log.debug("run %s wrote %s", part.run_id, part.table)
+
+
 class TableStore:
     """The runs published under `output_dir`, on top of the tables delivered in `source_dir`."""
 
@@ -180,5 +187,22 @@ class TableStore:
             raise ConcurrentRunError(f"run {run.run_id} was overtaken; submit it again") from taken
         log.info("run %s published %s", run.run_id, ", ".join(tables) or "nothing")
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the current tables do not need, for their owner to archive or delete.
+
+        These are the parts that were replaced and the attempts that were never published, among
+        which is any run that is still under way.
+        """
+        tables, runs = self.snapshot(), f"{self.output_dir}/runs"
+        current = {part.path for name in OUTPUTS for part in tables.current_parts(name)}
+        replaced = [part.path for part in tables.parts if part.path not in current]
+        published = {part.path.rpartition("/")[0] for part in tables.parts}
+        attempts = {
+            f"{runs}/{run_id}/{attempt}"
+            for run_id in self._files.names_in(runs)
+            for attempt in self._files.names_in(f"{runs}/{run_id}")
+        }
+        return sorted([*replaced, *(attempts - published)])
+
     def _record_path(self, sequence: int) -> str:
         return f"{self.output_dir}/published/{sequence:010d}.json"

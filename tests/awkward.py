@@ -30,10 +30,12 @@ MOMENTS = [
     datetime(2024, 7, 1) + timedelta(hours=hours, microseconds=micro)
     for hours, micro in product((-2205, -24, 0, 5, 24, 48), (-1, 0, 0, 1))
 ]
-QUANTITIES = [Decimal(text) for text in "1 1 1 2 3 -1 -2 0 0.5 0.0001 0.3333 7.0005".split()]
-AMOUNTS = [Decimal(text) for text in "1 1 2 10 0 -3 0.0001 0.4995 1.0005 33.3333 98765.4321".split()]
-RATES = [Decimal(text) for text in "1 0.5 0.9123456789 0.0000500000 7.5345 0".split()]
-TEXTS = ["", " ", "till", ' a, "b" ', "x\\", "two\nlines", "\r", "\r\n", "größe", "null", "\\N", "#"]
+QUANTITIES = [*map(Decimal, "1 1 1 2 3 -1 -2 0 0.5 0.0001 0.3333 7.0005".split())]
+AMOUNTS = [*map(Decimal, "1 1 2 10 0 -3 0.0001 0.4995 1.0005 33.3333 98765.4321".split())]
+RATES = [*map(Decimal, "1 0.5 0.9123456789 0.0000500000 7.5345 0".split())]
+TEXTS = [
+    "", " ", "till", ' a, "b" ', "x\\", "two\nlines", "\r", "\r\n", "größe", "null", "\\N", "#"
+]
 
 
 class _Dice(Random):
@@ -76,7 +78,8 @@ def _movements(dice: _Dice, count: int, codes: list[int], timestamp: str) -> lis
         vat_rate=RATES,
         **{timestamp: MOMENTS},
     )
-    return [{**row, "tran_id": f"{dice.choice(['T', 'CS', 'CS1-'])}{n}"} for n, row in enumerate(rows)]
+    prefixes = ["T", "CS", "CS1-"]
+    return [{**row, "tran_id": f"{dice.choice(prefixes)}{n}"} for n, row in enumerate(rows)]
 
 
 def _catalog_item(dice: _Dice, item: str) -> Row:
@@ -84,7 +87,8 @@ def _catalog_item(dice: _Dice, item: str) -> Row:
     components = later * 8 + ITEMS[:3]
     return {
         "item": item,
-        **dice.row({"dept": [1] * 9 + [2]}, pack_type="BBBVb", item_desc=TEXTS, standard_uom=["EA"]),
+        **dice.row({"dept": [1] * 9 + [2]}),
+        **dice.row({}, pack_type="BBBVb", item_desc=TEXTS, standard_uom=["EA"]),
         "item_class": 1,
         "subclass": 1,
         "comm_flags": dice.entries(3, lambda: dice.choice(FLAGS)),

@@ -49,7 +49,9 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Row]]) -> str:
     return str(folder)
 
 
-def movement(tran_id: str, item: str | None, code: int, units: Any, cost: Any = None, **more) -> Row:
+def movement(
+    tran_id: str, item: str | None, code: int, units: Any, cost: Any = None, **more
+) -> Row:
     """A feed or ledger row at store 100."""
     place = {"loc": 100, "loc_type": "S", "tran_date": TODAY, **HIERARCHY}
     values = {"tran_code": code, "units": units, "total_cost": cost}

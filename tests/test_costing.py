@@ -119,7 +119,8 @@ def test_each_gap_is_explained(spark, folder):
 
 
 def test_a_missing_cost_posts_zero_but_a_null_cost_posts_null(spark, folder):
-    posted = dict(rows(settlement_steps.post_commission_ledger(spark, folder), "item", "total_cost"))
+    postings = settlement_steps.post_commission_ledger(spark, folder)
+    posted = dict(rows(postings, "item", "total_cost"))
     assert (posted["duty"], posted["demoted"], posted["null cost"]) == (-22, 0, None)
 
 

@@ -56,12 +56,13 @@ def assert_busiest(found: list[tuple], counts: dict[str, int]) -> None:
 
 
 def test_busiest_items(spark, data_dir):
-    counts = sql_rows(data_dir, "SELECT item, count(*) FROM tran_feed WHERE item NOTNULL GROUP BY 1")
+    exact = "SELECT item, count(*) FROM tran_feed WHERE item IS NOT NULL GROUP BY item"
+    counts = sql_rows(data_dir, exact)
     assert_busiest(rows(reports.approx_busiest_items(spark, data_dir)), dict(counts))
 
 
 def test_busiest_items_among_far_more_items_than_counters(spark):
-    item = "CAST(CASE WHEN id % 10 = 0 THEN -1 - FLOOR(SQRT(id % 50000)) ELSE id END AS string) item"
+    item = "CAST(IF(id % 10 = 0, -1 - FLOOR(SQRT(id % 50000)), id) AS string) AS item"
     feed = spark.range(0, 400_000, numPartitions=4).selectExpr(item)
     found = rows(approx_busiest_items(feed))
     assert found

@@ -46,7 +46,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_dir):
     repeated = dict(sql_rows(large_dir, last_week))
     forecast = rows(models.commission_sales_forecast(spark, large_dir))
     error = sum(abs(actual - units) for _, _, actual, units in forecast)
-    assert error <= 0.8 * sum(abs(actual - repeated.get(item, 0)) for item, _, actual, _ in forecast)
+    baseline = sum(abs(actual - repeated.get(item, 0)) for item, _, actual, _ in forecast)
+    assert error <= 0.8 * baseline
 
 
 def test_the_forecast_ignores_the_weeks_that_it_predicts(spark, sample_dir, sample, make_dir):

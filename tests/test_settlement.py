@@ -187,7 +187,7 @@ def test_the_separate_jobs_add_up_to_a_whole_run(make_store, settled):
     assert rows(tables["history"].drop("tran_id")) == rows(settled["history"].drop("tran_id"))
 
 
-@pytest.mark.parametrize("steps_done", [3, 7])
+@pytest.mark.parametrize("steps_done", [3, 5])
 def test_a_stopped_run_is_invisible_and_can_be_restarted(make_store, settled, steps_done):
     store = make_store(**BATCH)
     with store.attempt("day-1") as stopped:

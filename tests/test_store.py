@@ -103,6 +103,14 @@ def test_compacting_keeps_the_rows(store):
     assert len(tables.current_parts("close_queue")) == 1
 
 
+def test_replaced_parts_and_killed_attempts_are_listed_as_unused(store):
+    with store.attempt("b") as killed:
+        enqueue(killed, 9)
+    replaced = store.publish("a", enqueue, 2).parts[0].path
+    store.publish("b", Run.compact, "close_queue")
+    assert store.unused_folders() == [replaced, killed.path]
+
+
 def test_scratch_removes_its_own_tables_only(spark):
     with Scratch(spark) as outer:
         kept = outer.keep(spark.range(3))
