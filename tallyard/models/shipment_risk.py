@@ -24,7 +24,7 @@ from tallyard.sources.scratch import Scratch, materialize
 
 HEADER_FEATURES = ("freight_code", "tsf_type")
 FEATURES = (*HEADER_FEATURES, "from_loc", "from_loc_type", "log_cases")
-_HASHED_SIZE = 2**16
+_HASHED_SIZE = 2**14
 # The penalty amounts to a normal prior with this precision on every coefficient, which pulls
 # locations with few lines toward the average and fades as evidence grows.
 _PRIOR_PRECISION = 2.0

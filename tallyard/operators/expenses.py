@@ -51,31 +51,36 @@ def explode_packs(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _carried(catalog: DataFrame, expenses: DataFrame, *by: str) -> DataFrame:
-    """What each item is charged per carried item and supplier; repeats are added up first."""
-    summed = expenses.groupBy(F.col("item").alias("exp_item"), "supplier", *by).agg(
-        F.sum("est_exp_value").alias("per_unit")
-    )
-    carried = join_lookup(explode_packs(catalog), summed, ["exp_item"])
-    return carried.withColumn("charge", F.col("per_unit") * F.col("pack_qty"))
+def _carried(catalog: DataFrame, expenses: DataFrame, *totals: Column) -> DataFrame:
+    """Each `explode_packs` row with totals of its exp_item's expenses, one row per supplier.
 
+    Totalling first keeps a component of many packs from meeting each of them once per expense.
+    """
+    per_unit = expenses.groupBy(F.col("item").alias("exp_item"), "supplier").agg(*totals)
+    return join_lookup(explode_packs(catalog), per_unit, ["exp_item"])
 
-def expense_buckets(catalog: DataFrame, expenses: DataFrame) -> DataFrame:
-    """Each item's expenses per supplier, unrounded, in one column per bucket."""
 
-    def bucket_total(members: tuple[str, ...]) -> Column:
-        charge = F.when(F.col("expense_code").isin(*members), F.col("charge")).otherwise(0)
-        return F.sum(charge).cast(UNROUNDED)
+def expense_buckets(catalog: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Each item's expenses per supplier, unrounded, in one column per bucket.
 
-    totals = [bucket_total(members).alias(name) for name, members in BUCKETS.items()]
-    return _carried(catalog, expenses, "expense_code").groupBy("item", "supplier").agg(*totals)
+    An expense adds its value times the quantity to its own bucket and 0 to all others. A bucket
+    is therefore null only if it holds all of the expenses and none has both figures.
+    """
+    per_unit, totals = [], []
+    for name, members in BUCKETS.items():
+        inside = F.col("expense_code").isin(*members).eqNullSafe(True)
+        per_unit.append(F.sum(F.when(inside, F.col("est_exp_value")).otherwise(0)).alias(name))
+        per_unit.append(F.max(F.when(~inside, 0)).alias(f"{name}_from_others"))
+        charge = F.coalesce(F.col(name) * F.col("pack_qty"), f"{name}_from_others")
+        totals.append(F.sum(charge).cast(UNROUNDED).alias(name))
+    return _carried(catalog, expenses, *per_unit).groupBy("item", "supplier").agg(*totals)
 
 
 def total_expenses(catalog: DataFrame, expenses: DataFrame) -> DataFrame:
     """The sum of all `expense_buckets` per item and supplier, without working out each one."""
     counted = expenses.where(F.col("expense_code").isin(COUNTED_CODES))
     return (
-        _carried(catalog, counted)
+        _carried(catalog, counted, F.sum("est_exp_value").alias("per_unit"))
         .groupBy("item", "supplier")
-        .agg(F.sum("charge").cast(UNROUNDED).alias("expenses"))
+        .agg(F.sum(F.col("per_unit") * F.col("pack_qty")).cast(UNROUNDED).alias("expenses"))
     )

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard import codes
 from tallyard.functions.decimals import UNROUNDED, or_zero, sum_or_zero
+from tallyard.operators.components import connected_components
 from tallyard.operators.joins import join_lookup
 from tallyard.operators.netting import LOCATION
 from tallyard.sources.scratch import Scratch
@@ -107,45 +106,3 @@ def pack_families(catalog: DataFrame, scratch: Scratch) -> DataFrame:
         F.min("item").alias("family_id"), F.count("*").alias("family_size")
     )
     return join_lookup(members, families, ["label"]).drop("label")
-
-
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give each node that a link (a, b) ties to another node a label shared by its component.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    merges into whichever of itself and its neighbours has the lowest hash. That shrinks the
-    graph by a constant factor, so the passes are logarithmic in number even for a long chain.
-    """
-    merges = []
-    for pass_no in count():
-        links = links.where(F.col("a") != F.col("b"))
-        neighbours = links.union(links.select("b", "a"))
-        ranked = [
-            F.struct(F.xxhash64(F.lit(pass_no), end).alias("rank"), F.col(end).alias("label"))
-            for end in ("a", "b")
-        ]
-        merged = scratch.keep(
-            neighbours.groupBy(F.col("a").alias("node")).agg(
-                F.min(F.least(*ranked))["label"].alias("label")
-            )
-        )
-        merges.append(merged)
-        links = scratch.keep(_links_between(links, merged))
-        if links.isEmpty():
-            break
-
-    labels = merges.pop()
-    for merged in reversed(merges):
-        later = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        labels = join_lookup(merged, later, ["label"], "left").select(
-            "node", F.coalesce("final", "label").alias("label")
-        )
-    return labels
-
-
-def _links_between(links: DataFrame, merged: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        links = join_lookup(links, merged.toDF(end, f"new_{end}"), [end])
-    ends = ("new_a", "new_b")
-    between = links.where(F.col("new_a") != F.col("new_b"))
-    return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
