@@ -64,10 +64,11 @@ def join_rates(
     """
 
     def month_of(column: str) -> Column:
-        return F.trunc(F.least(column, F.lit(settings.business_date)), "month")
+        capped = F.least(column, F.lit(settings.business_date))
+        return F.year(capped) * 12 + F.month(capped)
 
     next_date = F.lead("rate_date").over(Window.partitionBy("currency_code").orderBy("rate_date"))
-    months = F.sequence(month_of("rate_date"), month_of("_next_date"), F.expr("INTERVAL 1 MONTH"))
+    months = F.sequence(month_of("rate_date"), month_of("_next_date"))
     periods = home_rates(fx_rates, settings).withColumn("_next_date", next_date)
     calendar = periods.withColumn("_rate_month", F.explode(months))
 

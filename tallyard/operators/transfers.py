@@ -30,8 +30,7 @@ LEG = (*GROUP, "leg")
 LEGS_PER_GROUP = 2
 LEDGER_ROWS_PER_LINE = 2
 
-# What every virtual transfer says in its header and on its lines. Downstream systems know the
-# comment in this spelling.
+# What every virtual transfer says in its header and on its lines. The comment is spelt so.
 HEADER_VALUES = {
     "inventory_type": "A",
     "tsf_type": "MR",
@@ -77,25 +76,18 @@ def control_counts(open_positions: DataFrame) -> DataFrame:
 
 def route_transfers(rows: DataFrame, settings: RunSettings) -> DataFrame:
     """Turn each row of a work group into its two legs, with both ends of each."""
-
-    def leg(name: str, warehouse: int, leaves_location: Column) -> Column:
-        here = F.struct(F.col("loc_type"), F.col("loc"))
-        there = F.struct(
-            F.lit(codes.WAREHOUSE).alias("loc_type"), F.lit(warehouse).cast("bigint").alias("loc")
-        )
-        source = F.when(leaves_location, here).otherwise(there)
-        destination = F.when(leaves_location, there).otherwise(here)
-        return F.struct(
-            F.lit(name).alias("leg"),
-            source["loc_type"].alias("from_loc_type"),
-            source["loc"].alias("from_loc"),
-            destination["loc_type"].alias("to_loc_type"),
-            destination["loc"].alias("to_loc"),
-        )
-
-    gained = F.col("net_sign") > 0
-    legs = [leg("in", settings.in_warehouse, gained), leg("out", settings.out_warehouse, ~gained)]
-    return rows.select("*", F.inline(F.array(*legs)))
+    is_in_leg = F.col("leg") == "in"
+    leaves_location = is_in_leg == (F.col("net_sign") > 0)
+    warehouse = {
+        "loc_type": F.lit(codes.WAREHOUSE),
+        "loc": F.when(is_in_leg, settings.in_warehouse).otherwise(settings.out_warehouse),
+    }
+    ends = [
+        F.when(at_location, F.col(name)).otherwise(warehouse[name]).alias(f"{end}_{name}")
+        for end, at_location in (("from", leaves_location), ("to", ~leaves_location))
+        for name in warehouse
+    ]
+    return rows.withColumn("leg", F.explode(F.lit(["in", "out"]))).select("*", *ends)
 
 
 def number_transfers(groups: DataFrame, first_free: int) -> DataFrame:

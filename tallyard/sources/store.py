@@ -168,6 +168,7 @@ class TableStore:
             raise ValueError(f"a run id consists of letters, digits, '_', '.' and '-': {run_id!r}")
         folder = OwnFolder(self.spark, f"{self.output_dir}/runs/{run_id}", "attempt")
         try:
+            # With a thread for every table, writes that wait for others can never block them.
             with Scratch(self.spark) as scratch, ThreadPoolExecutor(len(OUTPUTS)) as pool:
                 run = Run(run_id, self.snapshot(), folder.path, scratch, pool)
                 yield run

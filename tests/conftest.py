@@ -63,7 +63,7 @@ def empty_dir(make_dir: Callable[..., str]) -> str:
     return make_dir()
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Ordinary, hostile and empty tables in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from decimal import Decimal
 
 import pyarrow as pa
@@ -19,12 +20,25 @@ GROUP = ("loc", "loc_type", "net_sign")
 POSITION = ("loc", "loc_type", "item")
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> Iterator[dict[str, Future[pa.Table]]]:
+    """The selected queries, run side by side, since one alone leaves most cores idle."""
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = " ".join(test.name for test in request.session.items if test.path == request.path)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in QUERIES if name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def checked(spark, data_dir) -> Callable[..., pa.Table]:
-    """Run a query and compare all but its freely numbered columns with a statement."""
+def checked(results, data_dir) -> Callable[..., pa.Table]:
+    """Compare all but the freely numbered columns of a query's result with a statement."""
 
     def check(query: str, statement: str, *free: str) -> pa.Table:
-        result = QUERIES[query](spark, data_dir).toArrow()
+        result = results[query].result()
         assert_same_rows(result, expected(data_dir, statement), ignoring=free)
         return result
 
@@ -71,8 +85,8 @@ def assert_numbered(result: pa.Table, keys: tuple[str, ...], column: str) -> Non
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_whole_result(spark, data_dir, name):
-    result, wanted = QUERIES[name](spark, data_dir).toArrow(), expected(data_dir, name)
+def test_whole_result(results, data_dir, name):
+    result, wanted = results[name].result(), expected(data_dir, name)
     assert result.column_names == wanted.column_names
     assert_same_rows(result, wanted)
 
