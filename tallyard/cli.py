@@ -29,6 +29,9 @@ from tallyard.streaming.inbox import Inbox
 
 log = logging.getLogger(__name__)
 
+WRONG_ARGUMENTS = 2
+VIOLATIONS = 3
+
 JOBS = {
     "stage-transactions": settlement_parts.stage_transactions,
     "create-virtual-transfers": settlement_parts.create_virtual_transfers,
@@ -57,7 +60,7 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 for violations and 2 for wrong arguments."""
+    """Run one command. The exit status is 2 for wrong arguments and 3 for violations."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyard").setLevel(logging.DEBUG if args.debug else logging.INFO)
@@ -65,10 +68,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.command(args) or 0
     except SettlementAborted as aborted:
         log.error("%s", aborted)
-        return 1
+        return VIOLATIONS
     except SettingsError as error:
         log.error("%s", error)
-        return 2
+        return WRONG_ARGUMENTS
 
 
 def _settle(args: argparse.Namespace) -> None:
@@ -88,7 +91,7 @@ def _check(args: argparse.Namespace) -> int:
     store = _store(args)
     verdict = check_settlement(store, args.run_id, _batch(args, store))
     log.info("%s", verdict.message)
-    return 0 if verdict.may_proceed else 1
+    return 0 if verdict.may_proceed else VIOLATIONS
 
 
 def _job(args: argparse.Namespace) -> None:
@@ -138,8 +141,11 @@ def _batch(args: argparse.Namespace, store: TableStore) -> DataFrame:
 
 
 def _settings(args: argparse.Namespace) -> RunSettings:
-    text = args.settings.read_text(encoding="utf-8") if args.settings else ""
-    return RunSettings.from_mapping(tomllib.loads(text))
+    try:
+        values = tomllib.loads(args.settings.read_text(encoding="utf-8")) if args.settings else {}
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise SettingsError(f"cannot read {args.settings}: {error}") from error
+    return RunSettings.from_mapping(values)
 
 
 def _taken_by(function: Callable, args: argparse.Namespace, **offered: Any) -> dict[str, Any]:

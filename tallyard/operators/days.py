@@ -14,11 +14,11 @@ def days_in(rows: DataFrame, column: str) -> set[date | None]:
     return {day for (day,) in rows.select(column).distinct().collect()}
 
 
-def on_days(column: str, days: Collection[date | None]) -> Column:
-    """Whether a date column holds one of the days, as a filter that reaches the Parquet scan."""
+def on_days(column: str, days: Collection[date | None]) -> str:
+    """The SQL condition that a date column holds one of the days; it reaches the Parquet scan."""
     listed = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, days)))
-    dated = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
-    return dated | F.isnull(column) if None in days else dated
+    dated = f"{column} IN ({listed})" if listed else "false"
+    return f"{dated} OR {column} IS NULL" if None in days else dated
 
 
 def booked_between(start: date | None, end: date | None) -> Column:

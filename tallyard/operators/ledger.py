@@ -15,6 +15,9 @@ from tallyard.operators.netting import POSITION
 from tallyard.settings import RunSettings
 from tallyard.sources.schemas import FEED, HISTORY, LEDGER, pad
 
+# Whether a ledger row is a commission posting; never null, so that it can be negated.
+IS_POSTING = f"tran_code <=> {codes.COMMISSION_POSTING} AND gl_ref_no <=> {codes.COMMISSION_REASON}"
+
 
 def commission_postings(
     open_positions: DataFrame, landed_costs: DataFrame, settings: RunSettings
@@ -69,12 +72,6 @@ def post_transfer_ledger(lines: DataFrame, settings: RunSettings, serial: int) -
     return _booked(sides, tran_id, settings)
 
 
-def is_commission_posting() -> Column:
-    """Whether a ledger row is a commission posting; never null, so that it can be negated."""
-    has_code = F.col("tran_code").eqNullSafe(codes.COMMISSION_POSTING)
-    return has_code & F.col("gl_ref_no").eqNullSafe(codes.COMMISSION_REASON)
-
-
 def is_archived() -> Column:
     """Whether a ledger row is copied to the history when it moves."""
     return F.col("tran_code").isin(*codes.ARCHIVED_CODES)
@@ -98,7 +95,7 @@ def select_ledger_to_move(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
     A row moves if it names one of the transfers, whatever its code, or if it is a commission
     posting, whatever its age.
     """
-    moves = F.isnotnull("to_loc") | is_commission_posting()
+    moves = F.isnotnull("to_loc") | F.expr(IS_POSTING)
     return attach_transfer_destination(ledger, transfers).withColumn("moves", moves)
 
 

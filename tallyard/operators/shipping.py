@@ -12,16 +12,19 @@ from tallyard.operators.joins import join_lookup
 from tallyard.settings import RunSettings
 from tallyard.sources.schemas import SHIPMENT_LINE, pad
 
+# Whether a shipment line waits to be received; one without a status does not.
+IS_PENDING = f"status_code != '{codes.RECEIVED}'"
+
 
 def is_shippable() -> Column:
     """Whether a transfer line names an item and a quantity to move."""
     return F.isnotnull("item") & (F.col("tsf_qty") > 0)
 
 
-def ship_lines(lines: DataFrame, shipping: Column) -> DataFrame:
-    """Set the ship_qty of the chosen transfer lines to their full quantity."""
-    ship_qty = F.when(shipping & is_shippable(), F.col("tsf_qty")).otherwise(F.col("ship_qty"))
-    return lines.withColumn("ship_qty", ship_qty)
+def ship_lines(lines: DataFrame) -> DataFrame:
+    """Mark transfer lines as shipped, the shippable ones with their full quantity."""
+    ship_qty = F.when(is_shippable(), F.col("tsf_qty")).otherwise(F.col("ship_qty"))
+    return lines.withColumns({"status": F.lit(codes.SHIPPED), "ship_qty": ship_qty})
 
 
 def create_shipments(
@@ -63,11 +66,6 @@ def shipment_for_transfer(transfers: DataFrame, shipment_lines: DataFrame) -> Da
     return transfers.select("tsf_no").join(latest, "tsf_no", "left")
 
 
-def _is_pending() -> Column:
-    """Whether a shipment line waits to be received; one without a status does not."""
-    return F.col("status_code") != codes.RECEIVED
-
-
 def receipt_lines(shipments: DataFrame, shipment_lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """The pending lines of catalog items on the shipments of `shipment_for_transfer`.
 
@@ -75,7 +73,7 @@ def receipt_lines(shipments: DataFrame, shipment_lines: DataFrame, catalog: Data
     was recorded twice.
     """
     destinations = shipments.groupBy("shipment").agg(F.max("to_loc").alias("to_loc"))
-    pending = shipment_lines.where(_is_pending()).select(
+    pending = shipment_lines.where(IS_PENDING).select(
         "shipment",
         "item",
         "carton",
@@ -104,24 +102,30 @@ def receipt_lines(shipments: DataFrame, shipment_lines: DataFrame, catalog: Data
     )
 
 
-def mark_received(shipment_lines: DataFrame, arrived: Column, settings: RunSettings) -> DataFrame:
-    """Record the chosen pending lines as received as expected, on the business date."""
-    values = {
+def _as_received(settings: RunSettings) -> dict[str, Column]:
+    return {
         "status_code": F.lit(codes.RECEIVED),
         "qty_received": F.col("qty_expected"),
         "receive_date": F.lit(settings.business_date),
     }
-    receives = arrived & _is_pending()
-    return shipment_lines.withColumns(
-        {name: F.when(receives, value).otherwise(F.col(name)) for name, value in values.items()}
-    )
 
 
-def receive_shipments(
-    shipment_lines: DataFrame, receipts: DataFrame, settings: RunSettings
-) -> DataFrame:
-    """All shipment lines after the `receipt_lines` are in, every copy of a line marked."""
-    keys = ["shipment", "item"]
-    arrived = receipts.select(*keys).distinct().withColumn("_arrived", F.lit(True))
-    matched = join_lookup(shipment_lines, arrived, keys, "left")
-    return mark_received(matched, F.col("_arrived"), settings).select(*shipment_lines.columns)
+def mark_received(shipment_lines: DataFrame, settings: RunSettings) -> DataFrame:
+    """Record shipment lines as received as expected, on the business date."""
+    return shipment_lines.withColumns(_as_received(settings))
+
+
+def receive_matching(pending: DataFrame, arrived: DataFrame, settings: RunSettings) -> DataFrame:
+    """`mark_received` for those pending lines that match one of the distinct rows of `arrived`."""
+    marker = arrived.withColumn("_arrived", F.lit(True))
+    values = {
+        name: F.when(F.col("_arrived"), value).otherwise(F.col(name))
+        for name, value in _as_received(settings).items()
+    }
+    matched = join_lookup(pending, marker, arrived.columns, "left")
+    return matched.withColumns(values).select(*pending.columns)
+
+
+def receive_shipments(pending: DataFrame, receipts: DataFrame, settings: RunSettings) -> DataFrame:
+    """The pending shipment lines after the `receipt_lines` are in, every copy of a line marked."""
+    return receive_matching(pending, receipts.select("shipment", "item").distinct(), settings)

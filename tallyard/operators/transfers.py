@@ -146,9 +146,9 @@ def create_transfer_lines(numbered_goods: DataFrame, settings: RunSettings) -> D
     return pad(lines, {**HEADER_ON_LINE, **TRANSFER_LINE})
 
 
-def set_status(rows: DataFrame, chosen: Column, status: str) -> DataFrame:
-    """Move the chosen headers or lines on to a status."""
-    return rows.withColumn("status", F.when(chosen, status).otherwise(F.col("status")))
+def set_status(rows: DataFrame, status: str) -> DataFrame:
+    """Move headers or lines on to a status."""
+    return rows.withColumn("status", F.lit(status))
 
 
 def unshipped_qty() -> Column:
@@ -156,20 +156,18 @@ def unshipped_qty() -> Column:
     return F.col("tsf_qty") - or_zero("ship_qty")
 
 
-def close_headers(headers: DataFrame, closing: Column, settings: RunSettings) -> DataFrame:
-    """Close the chosen transfers on the business date."""
-    close_date = F.when(closing, F.lit(settings.business_date)).otherwise(F.col("close_date"))
-    return set_status(headers.withColumn("close_date", close_date), closing, codes.CLOSED)
+def close_headers(headers: DataFrame, settings: RunSettings) -> DataFrame:
+    """Close transfers on the business date."""
+    return set_status(headers, codes.CLOSED).withColumn("close_date", F.lit(settings.business_date))
 
 
-def close_lines(lines: DataFrame, closing: Column, settings: RunSettings) -> DataFrame:
-    """Close the chosen lines and cancel what they did not ship.
+def close_lines(lines: DataFrame, settings: RunSettings) -> DataFrame:
+    """Close lines and cancel what they did not ship.
 
     A line that shipped exactly its quantity keeps whatever cancelled_qty it had.
     """
-    cancels = closing & (unshipped_qty() != 0)
-    cancelled = F.when(cancels, unshipped_qty()).otherwise(F.col("cancelled_qty"))
-    return close_headers(lines.withColumn("cancelled_qty", cancelled), closing, settings)
+    cancelled = F.when(unshipped_qty() != 0, unshipped_qty()).otherwise(F.col("cancelled_qty"))
+    return close_headers(lines.withColumn("cancelled_qty", cancelled), settings)
 
 
 def purge_close_queue(queue: DataFrame, closed: DataFrame) -> DataFrame:

@@ -40,13 +40,12 @@ def backfill_postings(
     """
     tables, feed = run.tables, run.tables["tran_feed"]
     run.replace("undated_transactions", feed.where(F.isnull("tran_date")))
-    days = days_in(feed, "tran_date") - {None} if days is None else days
-    dated = feed.where(on_days("tran_date", days))
+    chosen = on_days("tran_date", days_in(feed, "tran_date") - {None} if days is None else days)
     netted = netting.net_positions(
-        dated, tables["item_catalog"], tables["code_rules"], by=["tran_date"]
+        feed.where(chosen), tables["item_catalog"], tables["code_rules"], by=["tran_date"]
     )
     positions = run.keep(netting.open_positions(netted))
     costs = costing.landed_cost_by_day(positions, costing_tables(tables), settings)
     valued = costing.value_positions(positions, costs, ["item", "tran_date"])
     postings = valued.withColumnsRenamed({"net_units": "units", "posted_cost": "total_cost"})
-    run.replace_days("daily_postings", postings, days)
+    run.replace("daily_postings", postings, where=chosen)

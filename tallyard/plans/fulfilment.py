@@ -1,26 +1,32 @@
-"""Jobs that take stored transfers through their life: entered, approved, shipped, closed."""
+"""Jobs that take stored transfers through their life: entered, approved, shipped, closed.
+
+Each writes only the documents that it moves on, not the ever-growing rest.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard import codes
 from tallyard.operators import items, ledger, shipping, stock, transfers, violations
-from tallyard.operators.joins import join_lookup
 from tallyard.operators.transfers import has_status
 from tallyard.plans import counters
 from tallyard.settings import RunSettings
 from tallyard.sources.store import Run
 from tallyard.sources.tables import Tables
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 def approve_transfers(run: Run) -> None:
     """Reserve the stock of all entered transfers and approve them."""
     reserve_stock(run)
-    entered = has_status(codes.ENTERED)
-    for name in ("transfer_headers", "transfer_lines"):
-        run.replace(name, transfers.set_status(run.tables[name], entered, codes.APPROVED))
+    approve = partial(transfers.set_status, status=codes.APPROVED)
+    _update_transfers(run, codes.ENTERED, approve, approve)
 
 
 def reserve_stock(run: Run) -> None:
@@ -39,13 +45,10 @@ def post_transfer_ledger(run: Run, settings: RunSettings) -> None:
 
 def ship_transfers(run: Run) -> None:
     """Ship all approved transfers in full and put their goods in transit."""
-    tables, approved = run.tables, has_status(codes.APPROVED)
-    headers = tables["transfer_headers"]
-    lines = shipping.ship_lines(tables["transfer_lines"], approved)
-    run.replace("transfer_headers", transfers.set_status(headers, approved, codes.SHIPPED))
-    run.replace("transfer_lines", transfers.set_status(lines, approved, codes.SHIPPED))
-    _change_stock(run, _shipping_changes(tables))
-    run.append("shipment_lines", _new_shipments(tables))
+    ship_headers = partial(transfers.set_status, status=codes.SHIPPED)
+    _update_transfers(run, codes.APPROVED, ship_headers, shipping.ship_lines)
+    _change_stock(run, _shipping_changes(run.tables))
+    run.append("shipment_lines", _new_shipments(run.tables))
 
 
 def shipments_to_receive(tables: Tables) -> DataFrame:
@@ -68,15 +71,21 @@ def receive_transfers(run: Run, settings: RunSettings) -> None:
         stock.receipt_changes(arrived), tables["item_stock"], tables["transfer_headers"]
     )
     _change_stock(run, changes)
-    marked = shipping.receive_shipments(tables["shipment_lines"], arrived, settings)
-    run.replace("shipment_lines", marked)
+    receive = partial(shipping.receive_shipments, receipts=arrived, settings=settings)
+    run.update("shipment_lines", shipping.IS_PENDING, receive)
     run.replace("document_violations", violations.receiving_violations(shipments, arrived))
 
 
 def close_transfers(run: Run, settings: RunSettings) -> None:
     """Close all shipped transfers: cancel and release what they did not ship."""
     release_stock(run)
-    _close_documents(run, settings, codes.SHIPPED, run.tables["transfer_lines"])
+    _update_transfers(
+        run,
+        codes.SHIPPED,
+        lambda headers: transfers.close_headers(headers, settings),
+        lambda lines: transfers.close_lines(lines, settings),
+    )
+    purge_close_queue(run)
 
 
 def release_stock(run: Run) -> None:
@@ -99,13 +108,15 @@ def fulfil_transfers(run: Run, settings: RunSettings) -> None:
     Items that the catalog does not know cannot be received, and stay in transit.
     """
     tables = run.tables
-    known = tables["item_catalog"].select("item", F.lit(True).alias("known"))
-    shipments = join_lookup(_new_shipments(tables), known, ["item"], "left")
-    run.append("shipment_lines", shipping.mark_received(shipments, F.col("known"), settings))
-
-    lines = shipping.ship_lines(tables["transfer_lines"], has_status(codes.APPROVED))
-    _close_documents(run, settings, codes.APPROVED, lines)
-
+    known = tables["item_catalog"].select("item")
+    run.append("shipment_lines", shipping.receive_matching(_new_shipments(tables), known, settings))
+    _update_transfers(
+        run,
+        codes.APPROVED,
+        lambda headers: transfers.close_headers(headers, settings),
+        lambda lines: transfers.close_lines(shipping.ship_lines(lines), settings),
+    )
+    purge_close_queue(run, codes.APPROVED)
     received = stock.receipt_changes(run.written("shipment_lines"))
     _change_stock(run, _shipping_changes(tables).unionByName(received, allowMissingColumns=True))
 
@@ -140,8 +151,6 @@ def _change_stock(run: Run, changes: DataFrame) -> None:
     run.replace("item_stock", stock.apply_changes(run.tables["item_stock"], changes))
 
 
-def _close_documents(run: Run, settings: RunSettings, status: str, lines: DataFrame) -> None:
-    closing, headers = has_status(status), run.tables["transfer_headers"]
-    run.replace("transfer_headers", transfers.close_headers(headers, closing, settings))
-    run.replace("transfer_lines", transfers.close_lines(lines, closing, settings))
-    purge_close_queue(run, status)
+def _update_transfers(run: Run, status: str, headers: Change, lines: Change) -> None:
+    for name, change in (("transfer_headers", headers), ("transfer_lines", lines)):
+        run.update(name, f"status = '{status}'", change)

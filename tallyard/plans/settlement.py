@@ -133,7 +133,7 @@ class Settlement:
         """
         self._run.append("history", lambda: ledger.history_rows(self._moved(), self._settings))
         self._run.append("tran_feed", lambda: ledger.feed_rows(self._moved()))
-        self._run.replace("stock_ledger", self._remaining_ledger)
+        self._run.replace("stock_ledger", self._staying_postings, where=ledger.IS_POSTING)
 
     def link(self) -> None:
         """Link the batch's transactions to their transfers and ledger rows."""
@@ -174,15 +174,14 @@ class Settlement:
         return transfers.create_transfer_lines(self._run.written("staged_goods"), self._settings)
 
     def _closed_headers(self) -> DataFrame:
-        return transfers.close_headers(self._headers(), F.lit(True), self._settings)
+        return transfers.close_headers(self._headers(), self._settings)
 
     def _closed_lines(self) -> DataFrame:
-        shipped = shipping.ship_lines(self._lines(), F.lit(True))
-        return transfers.close_lines(shipped, F.lit(True), self._settings)
+        return transfers.close_lines(shipping.ship_lines(self._lines()), self._settings)
 
     def _received_shipments(self) -> DataFrame:
         shipped = shipping.create_shipments(self._lines(), self._next.transfer, self._next.shipment)
-        return shipping.mark_received(shipped, F.lit(True), self._settings)
+        return shipping.mark_received(shipped, self._settings)
 
     def _stock_after(self, *journey: stock.Step) -> DataFrame:
         changes = stock.virtual_transfer_changes(self._positions(), self._settings, *journey)
@@ -193,15 +192,14 @@ class Settlement:
         return ledger.commission_postings(self._positions(), costs, self._settings)
 
     def _leftovers(self) -> DataFrame:
-        swept = self._tables["stock_ledger"].where(validation.is_swept(self._positions()))
-        return items.with_source(swept, self._sources) if self._hold_back else swept
-
-    def _remaining_ledger(self) -> DataFrame:
-        stored, swept = self._tables["stock_ledger"], validation.is_swept(self._positions())
-        if not self._hold_back:
-            return stored.where(~swept)
-        held = items.without_source(stored.where(swept), self._sources)
-        return stored.where(~swept).unionByName(held)
+        leftovers = validation.leftovers(self._tables, self._positions())
+        return items.with_source(leftovers, self._sources) if self._hold_back else leftovers
+
+    def _staying_postings(self) -> DataFrame:
+        stored = self._tables["stock_ledger"].where(ledger.IS_POSTING)
+        if self._positions().isEmpty():
+            return stored
+        return items.without_source(stored, self._sources) if self._hold_back else stored.limit(0)
 
     def _moved(self) -> DataFrame:
         settings, serial = self._settings, self._next.serial

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.ledger import is_commission_posting
+from tallyard.operators.ledger import IS_POSTING
 from tallyard.operators.violations import settlement_violations
 from tallyard.plans import valuation
 from tallyard.sources.scratch import materialize
 from tallyard.sources.store import Run, TableStore
+from tallyard.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -49,20 +50,21 @@ def check_settlement(store: TableStore, run_id: str, batch: DataFrame | None = N
     """Publish only the violations report of a batch, and say whether it may be settled."""
 
     def check(run: Run) -> None:
-        positions = run.keep(valuation.supplied_positions(run.tables, batch))
-        leftovers = run.tables["stock_ledger"].where(is_swept(positions))
-        found = settlement_violations(positions, leftovers, run.tables["item_sources"])
+        tables, sources = run.tables, run.tables["item_sources"]
+        positions = run.keep(valuation.supplied_positions(tables, batch))
+        found = settlement_violations(positions, leftovers(tables, positions), sources)
         run.replace("settlement_violations", found)
 
     return Verdict.of(store.publish(run_id, check).written_by(run_id, "settlement_violations"))
 
 
-def is_swept(open_positions: DataFrame) -> Column:
-    """Whether a stored ledger row is a leftover, which moves along with a settlement's own rows.
+def leftovers(tables: Tables, open_positions: DataFrame) -> DataFrame:
+    """The stored ledger rows that move along with a settlement's own rows.
 
-    That holds for every commission posting, unless there is nothing to settle.
+    These are all commission postings, unless there is nothing to settle.
     """
-    return is_commission_posting() & F.lit(not open_positions.isEmpty())
+    postings = tables["stock_ledger"].where(IS_POSTING)
+    return postings.where(F.lit(not open_positions.isEmpty()))
 
 
 def abort_on_violations(run: Run) -> None:

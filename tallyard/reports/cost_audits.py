@@ -9,7 +9,7 @@ from tallyard.functions.decimals import AMOUNT, convert, or_zero, per_unit, sum_
 from tallyard.operators import costing
 from tallyard.operators.costing import CostingTables
 from tallyard.operators.joins import join_lookup
-from tallyard.operators.ledger import is_commission_posting
+from tallyard.operators.ledger import IS_POSTING
 from tallyard.operators.medians import lower_median
 from tallyard.operators.netting import POSITION, moves_units
 from tallyard.operators.rates import current_rates, last_price_date
@@ -93,7 +93,7 @@ def fx_revaluation(
 
 def recost_postings(ledger: DataFrame, landed_costs: DataFrame) -> DataFrame:
     """The commission postings in the ledger whose value changes at today's landed cost."""
-    waiting = ledger.where(is_commission_posting() & F.isnotnull("units"))
+    waiting = ledger.where(IS_POSTING).dropna(subset="units")
     new_cost = value_at("units", "unit_cost")
     return (
         _with_known_cost(waiting, landed_costs)

@@ -7,7 +7,7 @@ A run writes plain Parquet into a folder of its own and never touches earlier ou
 
 The small JSON record is written last, and readers only follow such records. That hides an
 unfinished run, makes a finished one recognisable when it is submitted again, and lets rows be
-appended to a huge table without copying it.
+added to or changed in a huge table without copying the rest.
 """
 
 from __future__ import annotations
@@ -15,19 +15,19 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import date
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.settings import SettingsError
 from tallyard.sources.files import Files, OwnFolder
 from tallyard.sources.schemas import OUTPUTS, conform
 from tallyard.sources.scratch import Scratch
-from tallyard.sources.tables import Part, Tables, latest_rows, scan
+from tallyard.sources.tables import EVERYTHING, Part, Tables, latest_rows, scan
 
 log = logging.getLogger(__name__)
 
@@ -65,9 +65,18 @@ class Run:
         """Add rows to a table."""
         self._start(name, rows)
 
-    def replace(self, name: str, rows: Rows) -> None:
-        """Make the rows the table's whole next state."""
-        self._start(name, rows, replaces=True)
+    def replace(self, name: str, rows: Rows, where: str = EVERYTHING) -> None:
+        """Put the rows in place of the table, or only of its rows that meet a SQL condition.
+
+        The other rows stay where they are and are not written again.
+        """
+        if OUTPUTS[name].key and where != EVERYTHING:
+            raise ValueError(f"{name} is changed by its key, not by a condition")
+        self._start(name, rows, where)
+
+    def update(self, name: str, where: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows that meet a SQL condition with what `change` makes of them."""
+        self.replace(name, lambda: change(self.tables[name].where(where)), where)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert rows into a keyed table, in place of stored rows with the same key."""
@@ -80,12 +89,6 @@ class Run:
             versions = [self.tables[name], conform(rows, output.columns)]
             self.replace(name, latest_rows(versions, output.key))
 
-    def replace_days(self, name: str, rows: DataFrame, days: Iterable[date]) -> None:
-        """Replace the given days of a table kept by day, even those that now have no rows."""
-        if not OUTPUTS[name].day:
-            raise ValueError(f"{name} is not kept by day")
-        self._start(name, rows, days=sorted(day.isoformat() for day in days))
-
     def compact(self, name: str) -> None:
         """Rewrite a table unchanged, so that readers open one folder instead of one per run."""
         self.replace(name, self.tables[name])
@@ -102,10 +105,10 @@ class Run:
         """Wait for all writes, and raise if one failed."""
         return [write.result() for write in self._writes.values()]
 
-    def _start(self, name: str, rows: Rows, **effect: Any) -> None:
+    def _start(self, name: str, rows: Rows, replaces: str | None = None) -> None:
         if name in self._writes:
             raise ValueError(f"run {self.run_id} writes {name} twice")
-        part = Part(name, self.run_id, f"{self.path}/{name}", **effect)
+        part = Part(name, self.run_id, f"{self.path}/{name}", replaces)
 
         @inheritable_thread_target(self.tables.spark)
         def write() -> Part:
@@ -143,8 +146,8 @@ class TableStore:
             record = json.loads(self._files.read_text(path))
             folder = f"{self.output_dir}/{record['folder']}"
             run_ids.append(record["run_id"])
-            for name, effect in record["tables"].items():
-                parts.append(Part(name, record["run_id"], f"{folder}/{name}", **effect))
+            for name, replaces in record["tables"].items():
+                parts.append(Part(name, record["run_id"], f"{folder}/{name}", replaces))
         self._latest = Tables(self.spark, self.source_dir, tuple(run_ids), tuple(parts))
         return self._latest
 
@@ -165,7 +168,7 @@ class TableStore:
     def attempt(self, run_id: str) -> Iterator[Run]:
         """Write a run without publishing it. If it fails, what it wrote is removed."""
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", run_id or ""):
-            raise ValueError(f"a run id consists of letters, digits, '_', '.' and '-': {run_id!r}")
+            raise SettingsError(f"a run id takes letters, digits, '_', '.' and '-': {run_id!r}")
         folder = OwnFolder(self.spark, f"{self.output_dir}/runs/{run_id}", "attempt")
         try:
             # With a thread for every table, writes that wait for others can never block them.
@@ -179,7 +182,7 @@ class TableStore:
 
     def commit(self, run: Run) -> None:
         """Record a written run as complete, which shows all of its tables at once."""
-        tables = {part.table: {"replaces": part.replaces, "days": part.days} for part in run.wait()}
+        tables = {part.table: part.replaces for part in run.wait()}
         folder = run.path.removeprefix(f"{self.output_dir}/")
         record = json.dumps({"run_id": run.run_id, "folder": folder, "tables": tables})
         try:

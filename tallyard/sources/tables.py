@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +13,22 @@ from tallyard.sources.files import Files
 from tallyard.sources.inputs import input_path, is_input, read_input
 from tallyard.sources.schemas import OUTPUTS, ddl, pad
 
+EVERYTHING = "true"
+
 
 @dataclass(frozen=True)
 class Part:
     """The Parquet folder that one run wrote for one table.
 
     Attributes:
-        replaces: Whether it supersedes everything before it, delivered rows included.
-        days: For a table kept by day, the days that it supersedes, in ISO format.
+        replaces: A SQL condition. The part takes the place of all earlier rows that meet it,
+            delivered ones included; without one it only adds rows.
     """
 
     table: str
     run_id: str
     path: str
-    replaces: bool = False
-    days: Sequence[str] = ()
+    replaces: str | None = None
 
 
 @dataclass(frozen=True)
@@ -47,9 +47,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         """All current rows of a table."""
         parts = self.current_parts(name)
-        if self.source_dir is None or not is_input(name) or (parts and parts[0].replaces):
+        replaced = {part.replaces for part in parts}
+        if self.source_dir is None or not is_input(name) or EVERYTHING in replaced:
             return self.published(name)
-        delivered = read_input(self.spark, self.source_dir, name)
+        delivered = _without(read_input(self.spark, self.source_dir, name), replaced)
         return delivered.unionByName(self.published(name)) if parts else delivered
 
     def __contains__(self, name: str) -> bool:
@@ -62,12 +63,20 @@ class Tables:
 
     def published(self, name: str) -> DataFrame:
         """The current rows of a table that come from runs rather than from the source system."""
-        output, parts = OUTPUTS[name], self.current_parts(name)
-        if len(parts) > 1 and output.key:
-            return latest_rows([scan(self.spark, name, [part]) for part in parts], output.key)
-        if len(parts) > 1 and output.day:
-            return self._latest_days(name, parts)
-        return scan(self.spark, name, parts)
+        key, parts = OUTPUTS[name].key, self.current_parts(name)
+        if len(parts) < 2:
+            return scan(self.spark, name, parts)
+        if key:
+            return latest_rows([scan(self.spark, name, [part]) for part in parts], key)
+
+        # Daily jobs repeat the same few conditions, so most parts can share a scan.
+        alike: dict[frozenset[str | None], list[Part]] = {}
+        replaced = frozenset({None})
+        for part in reversed(parts):
+            alike.setdefault(replaced, []).append(part)
+            replaced |= {part.replaces}
+        pieces = (_without(scan(self.spark, name, alike[gone]), gone) for gone in alike)
+        return reduce(DataFrame.unionByName, pieces)
 
     def written_by(self, run_id: str, name: str) -> DataFrame:
         """The rows that one run wrote to a table; none if the run did not finish."""
@@ -75,19 +84,16 @@ class Tables:
         return scan(self.spark, name, parts)
 
     def current_parts(self, name: str) -> list[Part]:
-        """The parts of a table since it was last replaced, oldest first."""
+        """The parts of a table since it was last replaced as a whole, oldest first."""
         parts = [part for part in self.parts if part.table == name]
-        start = max((at for at, part in enumerate(parts) if part.replaces), default=0)
-        return parts[start:]
+        starts = (at for at, part in enumerate(parts) if part.replaces == EVERYTHING)
+        return parts[max(starts, default=0) :]
 
-    def _latest_days(self, name: str, parts: Sequence[Part]) -> DataFrame:
-        day = F.col(OUTPUTS[name].day)
-        superseded: set[date] = set()
-        pieces = []
-        for part in reversed(parts):
-            pieces.append(scan(self.spark, name, [part]).where(~day.isin(sorted(superseded))))
-            superseded.update(map(date.fromisoformat, part.days))
-        return reduce(DataFrame.unionByName, pieces)
+
+def _without(rows: DataFrame, conditions: Iterable[str | None]) -> DataFrame:
+    for condition in sorted(filter(None, conditions)):
+        rows = rows.where(f"({condition}) IS NOT TRUE")
+    return rows
 
 
 def scan(spark: SparkSession, name: str, parts: Sequence[Part]) -> DataFrame:
@@ -95,7 +101,11 @@ def scan(spark: SparkSession, name: str, parts: Sequence[Part]) -> DataFrame:
     columns = OUTPUTS[name].columns
     if not parts:
         return pad(spark.range(0).limit(0), columns).select(*columns)
-    return spark.read.schema(ddl(columns)).parquet(*(part.path for part in parts)).select(*columns)
+    reader, paths = spark.read.schema(ddl(columns)), [part.path for part in parts]
+    if not OUTPUTS[name].day:
+        return reader.parquet(*paths)
+    # Spark discovers the partitions of only one root folder at a time, and lists them last.
+    return reduce(DataFrame.union, map(reader.parquet, paths)).select(*columns)
 
 
 def latest_rows(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

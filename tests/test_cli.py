@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tallyard import RunSettings, SettingsError, TableStore
-from tallyard.cli import main
+from tallyard.cli import VIOLATIONS, WRONG_ARGUMENTS, main
 from tests.building import RULES, SETTINGS, catalog_item, movement, source, write_table
 from tests.comparing import rows
 
@@ -50,18 +50,19 @@ def call(store: TableStore, *arguments: str) -> int:
 
 def test_a_strict_settlement_fails_or_succeeds_by_its_batch(store):
     settle = ("settle", "--run-id", "a", "--settings", SETTINGS_FILE, "--strict")
-    assert call(store, *settle) == 1
+    assert call(store, *settle) == VIOLATIONS
     assert call(store, *settle, "--booked-before", "2024-07-01") == 0
     assert rows(store.snapshot()["commission_postings"], "item", "units") == [("A", -2)]
 
 
 def test_checking_reports_through_the_exit_status(store):
-    assert call(store, "check", "--run-id", "a", "--booked-from", "2024-07-01") == 1
+    assert call(store, "check", "--run-id", "a", "--booked-from", "2024-07-01") == VIOLATIONS
 
 
 def test_a_job_that_needs_settings_is_refused_without_them(store, capsys):
     job = ("job", "range-items", "--run-id", "a")
-    assert call(store, *job) == 2
+    assert call(store, *job) == WRONG_ARGUMENTS
+    assert call(store, *job, "--settings", f"{store.source_dir}/none.toml") == WRONG_ARGUMENTS
     assert call(store, *job, "--settings", SETTINGS_FILE) == 0
     assert call(store, "compact", "item_stock", "--run-id", "b") == 0
     assert call(store, "table", "item_stock") == 0

@@ -40,6 +40,19 @@ def test_appends_add_to_the_delivered_rows_and_a_replacement_ends_both(store):
     assert docs(store.publish("c", enqueue, 4)) == [3, 4]
 
 
+def test_an_update_writes_only_its_rows_and_spares_later_ones(make_store):
+    def renumber(run: Run) -> None:
+        run.update("close_queue", "doc_type = 'P'", lambda q: q.withColumn("doc", q.doc * 10))
+
+    store = make_store(transfer_docs=[transfer(1, "S", close_queue=["P", "T", None])])
+    assert docs(store.publish("a", renumber)) == [1, 1, 10]
+    assert docs(store.publish("b", enqueue, 2)) == [1, 1, 2, 10]
+    assert docs(store.publish("c", renumber)) == [1, 1, 20, 100]
+    tables = store.publish("d", enqueue, 3)
+    assert docs(tables) == [1, 1, 3, 20, 100]
+    assert tables.written_by("c", "close_queue").count() == 2
+
+
 def test_a_snapshot_is_not_changed_by_later_runs(store):
     before = store.publish("a", enqueue, 2)
     store.publish("b", lambda run: run.replace("close_queue", queue(run, 3)))
