@@ -1,11 +1,19 @@
-"""Sort keys that let an aggregate pick one row of a group."""
+"""Testing for nulls, and sorting them last within an aggregate."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def filled(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter reaches the scan."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
 def nulls_last(*keys: Column | str) -> Column:
     """A struct that sorts by the keys in turn, each ascending with nulls last."""
     parts = []

@@ -147,10 +147,13 @@ def value_positions(
     """Add unit_cost and posted_cost, the value of each position's net units.
 
     An item without a landed cost is valued at 0, but a landed cost that is null stays null.
+
+    Even a best seller has just one position per location. A plain join is therefore safe, and
+    later steps by item can reuse its partitioning.
     """
     costs = landed_costs.select(*keys, "unit_cost", F.lit(True).alias("_costed"))
     return (
-        join_lookup(positions, costs, keys, "left")
+        positions.join(costs, list(keys), "left")
         .withColumn("unit_cost", F.when(F.col("_costed"), F.col("unit_cost")).otherwise(0))
         .withColumn("posted_cost", value_at("net_units", "unit_cost"))
         .drop("_costed")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.ordering import nulls_last
+from tallyard.functions.nulls import nulls_last
 
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 1000

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard import codes
 from tallyard.functions.decimals import AMOUNT
+from tallyard.functions.nulls import filled
 from tallyard.operators.joins import join_lookup
 
 _MEETING_POINT = ("tsf_no", "item", "booking_day")
@@ -15,7 +16,7 @@ _MEETING_POINT = ("tsf_no", "item", "booking_day")
 def transfer_sides(ledger: DataFrame) -> DataFrame:
     """The transfer rows of the ledger, or of a stream of it, that are complete enough to pair."""
     sides = ledger.where(F.col("tran_code").isin(*codes.TRANSFER_CODES))
-    return sides.dropna(subset=["ref_no_1", "item", "ledger_timestamp"]).select(
+    return sides.where(filled("ref_no_1", "item", "ledger_timestamp")).select(
         "tran_id",
         "tran_code",
         F.col("ref_no_1").alias("tsf_no"),

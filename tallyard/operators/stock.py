@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyard import codes
 from tallyard.functions.decimals import AMOUNT, QUANTITY, or_zero
+from tallyard.functions.nulls import filled
 from tallyard.operators.joins import join_lookup
 from tallyard.operators.transfers import route_transfers
 from tallyard.settings import RunSettings
@@ -65,7 +66,7 @@ def virtual_transfer_changes(
 
 def receipt_changes(receipts: DataFrame) -> DataFrame:
     """The stock changes of those received lines that have a quantity and a destination."""
-    return receipts.dropna(subset=["qty_received", "to_loc"]).select(
+    return receipts.where(filled("qty_received", "to_loc")).select(
         "item",
         F.col("to_loc").alias("loc"),
         *_balance_changes(F.col("qty_received"), [RECEIVE.destination]),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyard import codes
 from tallyard.functions.decimals import convert
-from tallyard.functions.ordering import nulls_last
+from tallyard.functions.nulls import filled, nulls_last
 from tallyard.operators.joins import first_match, join_lookup
 from tallyard.operators.rates import join_rates
 from tallyard.settings import RunSettings
@@ -121,7 +121,7 @@ def transaction_cost_asof(
     """Price every transaction at the primary cost and the rate in force on its own date."""
     item_day = ["item", "tran_date"]
     primary_costs = _chain_costs(cost_history, settings).where(_is_primary())
-    costs = _costs_on_days(feed.select(*item_day).dropna(), primary_costs)
+    costs = _costs_on_days(feed.select(*item_day).where(filled(*item_day)), primary_costs)
     prices = join_rates(costs, fx_rates, settings, "tran_date", "left")
     prices = prices.drop("rate_date").withColumn("home_cost", convert("net_cost", "exchange_rate"))
     return join_lookup(feed.select("tran_id", *item_day), prices, item_day, "left").drop(*item_day)

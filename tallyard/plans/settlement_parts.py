@@ -44,11 +44,8 @@ def settle_stock(run: Run, settings: RunSettings) -> None:
 
 def post_commission(run: Run, settings: RunSettings) -> None:
     """Post the net movements at landed cost, and leave the postings in the ledger."""
-    tables = run.tables
-    postings = valuation.postings(tables, settings)
-    supplied = items.attach_primary_supplier(postings, tables["item_sources"])
-    run.append("commission_postings", supplied)
-    serial = counters.next_serial(tables)
+    run.append("commission_postings", valuation.postings(run.tables, settings))
+    serial = counters.next_serial(run.tables)
     booked = ledger.post_commission_ledger(run.written("commission_postings"), settings, serial)
     run.append("stock_ledger", booked)
 

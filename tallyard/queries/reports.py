@@ -30,9 +30,8 @@ def supplier_commission_statement(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Per supplier, the consigned stock that went out and came back, and the amount due."""
-    tables = Tables(spark, data_dir)
-    postings = valuation.postings(tables, settings)
-    return statements.supplier_commission_statement(postings, tables["item_sources"])
+    postings = valuation.postings(Tables(spark, data_dir), settings)
+    return statements.supplier_commission_statement(postings)
 
 
 def commission_rollup(

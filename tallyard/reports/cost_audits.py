@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.decimals import AMOUNT, convert, or_zero, per_unit, sum_amount, value_at
+from tallyard.functions.nulls import filled
 from tallyard.operators import costing
 from tallyard.operators.costing import CostingTables
 from tallyard.operators.joins import join_lookup
@@ -18,8 +19,8 @@ from tallyard.settings import RunSettings
 from tallyard.sources.scratch import Scratch
 
 
-def _with_known_cost(rows: DataFrame, landed_costs: DataFrame) -> DataFrame:
-    return join_lookup(rows, landed_costs.where(F.isnotnull("unit_cost")), ["item"])
+def _known(landed_costs: DataFrame) -> DataFrame:
+    return landed_costs.where(F.isnotnull("unit_cost"))
 
 
 def cost_variance(open_positions: DataFrame, landed_costs: DataFrame) -> DataFrame:
@@ -28,7 +29,8 @@ def cost_variance(open_positions: DataFrame, landed_costs: DataFrame) -> DataFra
     booked = sum_amount(F.abs(amount) * sign)
     posted = sum_amount(value_at("net_units", "unit_cost"))
     return (
-        _with_known_cost(open_positions.where(amount.isNotNull()), landed_costs)
+        open_positions.where(amount.isNotNull())
+        .join(_known(landed_costs), "item")
         .groupBy("item")
         .agg(
             F.count("*").alias("n_positions"),
@@ -75,7 +77,7 @@ def fx_revaluation(
     """Per purchase currency: the settled goods' value at the rates used and at today's rate."""
     foreign_amount = value_at("net_units", "net_cost")
     exposure = (
-        _with_known_cost(open_positions, landed_costs)
+        open_positions.join(_known(landed_costs), "item")
         .groupBy("currency_code")
         .agg(
             F.count("*").alias("n_positions"),
@@ -93,10 +95,10 @@ def fx_revaluation(
 
 def recost_postings(ledger: DataFrame, landed_costs: DataFrame) -> DataFrame:
     """The commission postings in the ledger whose value changes at today's landed cost."""
-    waiting = ledger.where(IS_POSTING).dropna(subset="units")
+    waiting = ledger.where(IS_POSTING).where(filled("units"))
     new_cost = value_at("units", "unit_cost")
     return (
-        _with_known_cost(waiting, landed_costs)
+        join_lookup(waiting, _known(landed_costs), ["item"])
         .select(
             "tran_id",
             *POSITION,

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.nulls import filled
 from tallyard.operators.items import of_commission_items
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
@@ -21,7 +22,7 @@ _MERGE_FAN_IN = 256
 def approx_active_items(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct commission items that move per month and loc, and per month (null loc) overall."""
     per_location = (
-        of_commission_items(feed.dropna(subset="tran_date"), catalog)
+        of_commission_items(feed.where(filled("tran_date")), catalog)
         .groupBy(F.trunc("tran_date", "month").alias("month_start"), "loc")
         .agg(
             F.count("*").alias("n_rows"),
@@ -43,7 +44,7 @@ def approx_movement_value_quantiles(feed: DataFrame) -> DataFrame:
     value = F.abs("total_cost")
     estimates = F.percentile_approx(value, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        feed.dropna(subset="total_cost")
+        feed.where(filled("total_cost"))
         .groupBy("dept", "tran_code")
         .agg(
             F.count("*").alias("n_rows"),
@@ -62,7 +63,7 @@ def approx_busiest_items(feed: DataFrame, share: float = 0.001) -> DataFrame:
     """
     counters, most_reported = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
     summaries = (
-        feed.dropna(subset="item")
+        feed.where(filled("item"))
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_FAN_IN)))
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("item"), counters).alias("summary"),

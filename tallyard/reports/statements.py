@@ -7,32 +7,29 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import in_open_month, post_date
 from tallyard.functions.decimals import AMOUNT, or_zero, sign_of, sum_amount, sum_or_zero
-from tallyard.operators.items import HIERARCHY, attach_primary_supplier
+from tallyard.functions.nulls import filled
+from tallyard.operators.items import HIERARCHY
 from tallyard.operators.netting import LOCATION, POSITION, net_positions
 from tallyard.settings import RunSettings
 
 _RANKING_SLICES = 256
 
 
-def supplier_commission_statement(postings: DataFrame, sources: DataFrame) -> DataFrame:
+def supplier_commission_statement(postings: DataFrame) -> DataFrame:
     """Per primary supplier: the consigned goods that went out and came back, and the amount due."""
     out, back = F.col("units") < 0, F.col("units") > 0
     cost_out = sum_or_zero(F.when(out, -F.col("total_cost")))
     cost_in = sum_or_zero(F.when(back, F.col("total_cost")))
-    return (
-        attach_primary_supplier(postings, sources)
-        .groupBy("supplier_id")
-        .agg(
-            F.count("*").alias("n_postings"),
-            F.count_distinct("item").alias("n_items"),
-            F.count_distinct(*LOCATION).alias("n_locations"),
-            sum_or_zero(F.when(out, -F.col("units"))).alias("units_out"),
-            cost_out.alias("cost_out"),
-            sum_or_zero(F.when(back, F.col("units"))).alias("units_in"),
-            cost_in.alias("cost_in"),
-            (cost_out - cost_in).cast(AMOUNT).alias("amount_due"),
-            F.count_if(or_zero("unit_cost") == 0).alias("n_unvalued"),
-        )
+    return postings.groupBy("supplier_id").agg(
+        F.count("*").alias("n_postings"),
+        F.count_distinct("item").alias("n_items"),
+        F.count_distinct(*LOCATION).alias("n_locations"),
+        sum_or_zero(F.when(out, -F.col("units"))).alias("units_out"),
+        cost_out.alias("cost_out"),
+        sum_or_zero(F.when(back, F.col("units"))).alias("units_in"),
+        cost_in.alias("cost_in"),
+        (cost_out - cost_in).cast(AMOUNT).alias("amount_due"),
+        F.count_if(or_zero("unit_cost") == 0).alias("n_unvalued"),
     )
 
 
@@ -91,7 +88,7 @@ def running_positions(feed: DataFrame, catalog: DataFrame, code_rules: DataFrame
 
     Days are netted first, so the window holds one row per day however busy the position is.
     """
-    daily = net_positions(feed.dropna(subset="tran_date"), catalog, code_rules, by=["tran_date"])
+    daily = net_positions(feed.where(filled("tran_date")), catalog, code_rules, by=["tran_date"])
     so_far = Window.partitionBy(*POSITION).orderBy("tran_date")
     running = F.sum("net_units").over(so_far)
     turned = sign_of(running) != sign_of(running - F.col("net_units"))

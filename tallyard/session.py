@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # These rows compress so well that the default of 1 MB leaves cores idle on a small batch.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # An amount that outgrows its column must stop the job rather than turn into null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -1,7 +1,8 @@
-"""The transaction feed as comma-separated UTF-8 text with header lines (RFC 4180).
+"""The transaction feed as comma-separated UTF-8 text with header lines.
 
-Null is an empty field and empty text is "". Text that holds commas, quotes or line breaks is
-quoted, with its quotes doubled. Timestamps are ISO 8601 with microseconds and no time zone.
+Records end with a line feed. Null is an empty field and empty text is "". Text that holds commas,
+quotes or line breaks is quoted, with its quotes doubled. Timestamps are ISO 8601 with
+microseconds and no time zone.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.decimals import or_zero, sum_or_zero
+from tallyard.functions.nulls import filled
 from tallyard.operators import ledger, netting
 from tallyard.operators.copies import first_arrivals
 from tallyard.operators.days import days_in, on_days
@@ -115,7 +116,7 @@ def keep_daily_commission(inbox: Inbox, store: TableStore, lookups: Tables) -> S
         run.upsert("daily_commission", add_to_stored(stored, days, key, list(measures)))
 
     booking_day = F.col("tran_data_timestamp").cast("date")
-    booked = inbox.rows(store.spark, "tran_feed").dropna(subset="tran_data_timestamp")
+    booked = inbox.rows(store.spark, "tran_feed").where(filled("tran_data_timestamp"))
     rows = booked.select(
         *netting.NETTED_COLUMNS,
         booking_day.alias("booking_day"),
