@@ -128,8 +128,8 @@ def _table(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite a table that many runs have added to as a single part."""
-    _store(args).publish(args.run_id, Run.compact, args.name)
+    """Fold the parts that many runs have added to a table into one."""
+    TableStore(build_session(), args.output).publish(args.run_id, Run.compact, args.name)
 
 
 def _store(args: argparse.Namespace) -> TableStore:
@@ -200,5 +200,5 @@ def _parser() -> argparse.ArgumentParser:
     add(_query, "source", "settings save", all_queries())
     add(_list)
     add(_table, "output", "source save", OUTPUTS)
-    add(_compact, "output run-id", "source", OUTPUTS)
+    add(_compact, "output run-id", names=OUTPUTS)
     return parser

@@ -23,14 +23,9 @@ Change = Callable[[DataFrame], DataFrame]
 
 
 def approve_transfers(run: Run) -> None:
-    """Reserve the stock of all entered transfers and approve them."""
-    reserve_stock(run)
+    """Approve all entered transfers: reserve at the source and expect at the destination."""
     approve = partial(transfers.set_status, status=codes.APPROVED)
     _update_transfers(run, codes.ENTERED, approve, approve)
-
-
-def reserve_stock(run: Run) -> None:
-    """The stock part of approving: reserve at the source and expect at the destination."""
     lines = _shippable_lines(run.tables, codes.ENTERED)
     _change_stock(run, stock.transfer_changes(lines, F.col("tsf_qty"), stock.RESERVE))
 

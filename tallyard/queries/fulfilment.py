@@ -20,8 +20,8 @@ def _balances(tables: Tables) -> DataFrame:
 
 
 def reserve_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stock after the entered transfers have reserved theirs."""
-    return _balances(run_once(spark, data_dir, fulfilment.reserve_stock))
+    """All stock after the entered transfers have reserved theirs and been approved."""
+    return _balances(run_once(spark, data_dir, fulfilment.approve_transfers))
 
 
 def ship_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

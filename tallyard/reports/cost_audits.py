@@ -133,7 +133,8 @@ def unit_cost_outliers(
     )
     deviation = F.abs(F.col("unit_cost") - F.col("median_cost")).cast(AMOUNT)
     deviations = join_lookup(histogram, medians, ["item"]).withColumn("deviation", deviation)
-    usual = medians.join(lower_median(deviations, "item", "deviation", "count", "mad"), "item")
+    mads = lower_median(deviations, "item", "deviation", "count", "mad")
+    usual = scratch.keep(medians.join(mads, "item"))
 
     far = (deviation > F.col("mad") * max_deviations) & (deviation * 2 > F.abs("median_cost"))
     outliers = join_lookup(priced, usual, ["item"]).where(far)

@@ -90,8 +90,11 @@ class Run:
             self.replace(name, latest_rows(versions, output.key))
 
     def compact(self, name: str) -> None:
-        """Rewrite a table unchanged, so that readers open one folder instead of one per run."""
-        self.replace(name, self.tables[name])
+        """Fold what runs have published of a table into one part; delivered rows are not copied."""
+        replaced = {part.replaces for part in self.tables.current_parts(name)} - {None}
+        any_of = " OR ".join(f"({condition})" for condition in sorted(replaced))
+        replaces = EVERYTHING if EVERYTHING in replaced else any_of or None
+        self._start(name, self.tables.published(name), replaces, compacts=True)
 
     def written(self, name: str) -> DataFrame:
         """Wait for this run's rows of a table and read them back, to build on them."""
@@ -105,10 +108,12 @@ class Run:
         """Wait for all writes, and raise if one failed."""
         return [write.result() for write in self._writes.values()]
 
-    def _start(self, name: str, rows: Rows, replaces: str | None = None) -> None:
+    def _start(
+        self, name: str, rows: Rows, replaces: str | None = None, compacts: bool = False
+    ) -> None:
         if name in self._writes:
             raise ValueError(f"run {self.run_id} writes {name} twice")
-        part = Part(name, self.run_id, f"{self.path}/{name}", replaces)
+        part = Part(name, self.run_id, f"{self.path}/{name}", replaces, compacts)
 
         @inheritable_thread_target(self.tables.spark)
         def write() -> Part:
@@ -146,8 +151,8 @@ class TableStore:
             record = json.loads(self._files.read_text(path))
             folder = f"{self.output_dir}/{record['folder']}"
             run_ids.append(record["run_id"])
-            for name, replaces in record["tables"].items():
-                parts.append(Part(name, record["run_id"], f"{folder}/{name}", replaces))
+            for name, effect in record["tables"].items():
+                parts.append(Part(name, record["run_id"], f"{folder}/{name}", **effect))
         self._latest = Tables(self.spark, self.source_dir, tuple(run_ids), tuple(parts))
         return self._latest
 
@@ -182,7 +187,10 @@ class TableStore:
 
     def commit(self, run: Run) -> None:
         """Record a written run as complete, which shows all of its tables at once."""
-        tables = {part.table: part.replaces for part in run.wait()}
+        tables = {
+            part.table: {"replaces": part.replaces, "compacts": part.compacts}
+            for part in run.wait()
+        }
         folder = run.path.removeprefix(f"{self.output_dir}/")
         record = json.dumps({"run_id": run.run_id, "folder": folder, "tables": tables})
         try:

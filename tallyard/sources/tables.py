@@ -23,12 +23,14 @@ class Part:
     Attributes:
         replaces: A SQL condition. The part takes the place of all earlier rows that meet it,
             delivered ones included; without one it only adds rows.
+        compacts: Whether it holds all that was left of the earlier parts, which it thus ends.
     """
 
     table: str
     run_id: str
     path: str
     replaces: str | None = None
+    compacts: bool = False
 
 
 @dataclass(frozen=True)
@@ -45,21 +47,19 @@ class Tables:
     parts: Sequence[Part] = ()
 
     def __getitem__(self, name: str) -> DataFrame:
-        """All current rows of a table."""
+        """All current rows of a table. An input must have been delivered or published."""
         parts = self.current_parts(name)
         replaced = {part.replaces for part in parts}
         if self.source_dir is None or not is_input(name) or EVERYTHING in replaced:
             return self.published(name)
+        if parts and not self._is_delivered(name):
+            return self.published(name)
         delivered = _without(read_input(self.spark, self.source_dir, name), replaced)
         return delivered.unionByName(self.published(name)) if parts else delivered
 
     def __contains__(self, name: str) -> bool:
         """Whether the table has been delivered or published at all."""
-        if self.current_parts(name):
-            return True
-        if self.source_dir is None or not is_input(name):
-            return False
-        return Files(self.spark, self.source_dir).exists(input_path(self.source_dir, name))
+        return bool(self.current_parts(name)) or self._is_delivered(name)
 
     def published(self, name: str) -> DataFrame:
         """The current rows of a table that come from runs rather than from the source system."""
@@ -84,11 +84,16 @@ class Tables:
         return scan(self.spark, name, parts)
 
     def current_parts(self, name: str) -> list[Part]:
-        """The parts of a table since it was last replaced as a whole, oldest first."""
+        """The parts of a table since it was last compacted or wholly replaced, oldest first."""
         parts = [part for part in self.parts if part.table == name]
-        starts = (at for at, part in enumerate(parts) if part.replaces == EVERYTHING)
+        starts = (n for n, part in enumerate(parts) if part.compacts or part.replaces == EVERYTHING)
         return parts[max(starts, default=0) :]
 
+    def _is_delivered(self, name: str) -> bool:
+        if self.source_dir is None or not is_input(name):
+            return False
+        return Files(self.spark, self.source_dir).exists(input_path(self.source_dir, name))
+
 
 def _without(rows: DataFrame, conditions: Iterable[str | None]) -> DataFrame:
     for condition in sorted(filter(None, conditions)):

@@ -1,4 +1,4 @@
-"""Playing a stored table through a streaming job, to seed its output or to rehearse restarts."""
+"""Playing a stored table through a streaming job, to try it on past data with restarts."""
 
 from __future__ import annotations
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import asdict, replace
 from datetime import datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 
 from tallyard import RunSettings, SettingsError, TableStore
 from tallyard.cli import VIOLATIONS, WRONG_ARGUMENTS, main
+from tallyard.sources.extracts import write_extract
 from tests.building import RULES, SETTINGS, catalog_item, movement, source, write_table
 from tests.comparing import rows
 
@@ -64,7 +66,7 @@ def test_a_job_that_needs_settings_is_refused_without_them(store, capsys):
     assert call(store, *job) == WRONG_ARGUMENTS
     assert call(store, *job, "--settings", f"{store.source_dir}/none.toml") == WRONG_ARGUMENTS
     assert call(store, *job, "--settings", SETTINGS_FILE) == 0
-    assert call(store, "compact", "item_stock", "--run-id", "b") == 0
+    assert main(["compact", "item_stock", "--run-id", "b", "--output", store.output_dir]) == 0
     assert call(store, "table", "item_stock") == 0
     assert "9009" in capsys.readouterr().out
 
@@ -75,6 +77,17 @@ def test_a_stream_works_off_its_inbox(store, tmp_path):
     assert rows(store.snapshot()["net_positions"], "net_units") == [(3,)]
 
 
+def test_a_feed_that_only_comes_as_extracts_can_be_settled(store, tmp_path):
+    inbox, others = str(tmp_path / "inbox"), str(tmp_path / "others")
+    write_extract(store.snapshot()["tran_feed"], inbox)
+    shutil.copytree(store.source_dir, others, ignore=shutil.ignore_patterns("tran_feed.*"))
+    store = TableStore(store.spark, store.output_dir, others)
+
+    assert call(store, "stream", "load-extracts", "--inbox", inbox) == 0
+    assert call(store, "settle", "--run-id", "a", "--settings", SETTINGS_FILE) == 0
+    assert rows(store.snapshot()["commission_postings"], "units") == [(-5,), (-2,)]
+
+
 def test_a_query_can_be_listed_and_saved(spark, store, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "net_positions: " in capsys.readouterr().out

@@ -108,12 +108,16 @@ def test_upserts_keep_the_latest_row_and_fold_their_parts(store, monkeypatch):
         assert len(tables.current_parts("net_positions")) <= 2
 
 
-def test_compacting_keeps_the_rows(store):
+@pytest.mark.parametrize(
+    ("where", "left"), [("doc = 2", [1, 3]), ("doc = 1", [2, 3]), ("true", [3])]
+)
+def test_compacting_keeps_the_rows_and_brings_none_back(store, where, left):
     store.publish("a", enqueue, 2)
-    store.publish("b", enqueue, 3)
-    tables = store.publish("compact", Run.compact, "close_queue")
-    assert docs(tables) == [1, 2, 3]
-    assert len(tables.current_parts("close_queue")) == 1
+    store.publish("b", lambda run: run.replace("close_queue", queue(run, 3), where))
+    for run_id in ("once", "again"):
+        TableStore(store.spark, store.output_dir).publish(run_id, Run.compact, "close_queue")
+        assert docs(store.snapshot()) == left
+        assert len(store.snapshot().current_parts("close_queue")) == 1
 
 
 def test_replaced_parts_and_killed_attempts_are_listed_as_unused(store):
