@@ -17,7 +17,7 @@ _KEY_HASH = "_key_hash"
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot keys Spark can always split over many tasks.
+    """An equi-join whose hot keys Spark can split over many tasks.
 
     Spark broadcasts the lookup if its size allows. Otherwise adaptive execution splits skewed
     partitions, but only where both sides come straight out of a shuffle and no later step
