@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.nulls import nulls_last
+from tallyard.session import shuffle_partitions
 
-ROWS_PER_SALT = 100_000
-MAX_SALTED_KEYS = 1000
+SALTS_PER_PARTITION = 8
 _KEY_HASH = "_key_hash"
 
 
@@ -40,20 +40,33 @@ def join_salted(
     """An inner `join_lookup` that spreads hot keys by itself, because it knows their sizes.
 
     A hot key's rows are dealt to as many salts as they need, and its lookup row is repeated for
-    each. Only a fixed number of keys is ever broadcast to the rows; any further hot keys keep
-    salt 0 and are left to adaptive execution.
+    each. A salt takes a fixed share of all rows. However many rows there are, fewer than
+    `SALTS_PER_PARTITION` keys per shuffle partition can exceed that share, which bounds the list
+    of hot keys that is broadcast without leaving any out.
 
     Args:
-        lookup: One row per key, whose column `size` says how many rows have the key.
+        lookup: One row per key, whose column `size` says how many rows have the key. It is read
+            more than once, so it should come from a written table.
         spread_by: A column of the rows with many different values.
     """
-    n_salts = F.greatest(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(1))
-    hottest = lookup.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), *keys)
-    hot = hottest.limit(MAX_SALTED_KEYS).select(*keys, n_salts.alias("_n_salts"))
-    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_n_salts", F.lit(1)))
-    salted = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_lookup(salted, repeated, [*keys, "_salt"]).drop("_salt", "_n_salts")
+    all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    share = F.try_divide(size, lookup.agg(F.sum(size)).scalar())
+    key_hash = F.xxhash64(*keys)
+    hot = (
+        lookup.select(key_hash.alias(_KEY_HASH), F.ceil(share * all_salts).alias("_n_salts"))
+        .where(F.col("_n_salts") > 1)
+        .groupBy(_KEY_HASH)
+        .agg(F.max("_n_salts").alias("_n_salts"))
+    )
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn(_KEY_HASH, key_hash).join(F.broadcast(hot), _KEY_HASH, "left")
+        return marked.withColumn("_salt", salt).drop(_KEY_HASH, "_n_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join_lookup(dealt, repeated, [*keys, "_salt"]).drop("_salt")
 
 
 def first_match(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -9,55 +9,70 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 100_000
 NUMBER_LANES = 64
+_DRAW_BITS = 31
 
 
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    identity: Sequence[str],
     group_size: str,
     name: str,
     last: Column | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1 without gaps, in a new column `name`.
 
-    A large group is cut into slices by hash. Each slice is numbered on its own, in `order`,
-    and shifted by the sizes of the slices before it. A small group is a single slice.
+    Rows are numbered in the order of a hash of their identity. A group is cut into equal ranges
+    of that hash, each numbered on its own and shifted by the sizes of the ranges before it. The
+    numbers are therefore the same however finely a group is cut.
 
     Args:
-        keys: The columns that form a group; they hold no nulls.
-        order: Columns that tell the rows of a group apart, so that the numbers are repeatable.
+        keys: The columns that form a group.
+        identity: Columns that tell the rows of a group apart.
         group_size: A column with the size of the row's group, equal within it. It only decides
             how finely the group is cut, so an estimate will do.
-        last: Marks the rows that come last in `order` if they must also be numbered last.
+        last: Marks a few rows that are numbered after all others, in the order of `identity`.
     """
+    draw = F.shiftrightunsigned(F.xxhash64(*identity), 64 - _DRAW_BITS)
+    turn = [draw]
+    if last is not None:
+        draw = F.when(last, 2**_DRAW_BITS - 1).otherwise(draw)
+        turn = [draw, last]
     n_slices = F.greatest(F.ceil(F.col(group_size) / ROWS_PER_SLICE), F.lit(1))
-    spread = F.xxhash64(*order) if last is None else F.when(last, -1).otherwise(F.xxhash64(*order))
-    sliced = rows.withColumn("_slice", F.pmod(spread, n_slices))
     slice_keys = [*keys, "_slice"]
+    # Breaking ties by every column keeps all of them in the shuffle under the slice sizes too.
+    # It is then the very shuffle that the rows go through, and Spark computes the input once.
+    ties = [*identity, *(column for column in rows.columns if column not in (*keys, *identity))]
+    placed = rows.withColumn("_slice", F.shiftright(draw * n_slices, _DRAW_BITS)).withColumn(
+        name, F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*turn, *ties))
+    )
 
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offset_keys = [f"_of_{key}" for key in slice_keys]
     offsets = (
-        sliced.where(F.col(group_size) > ROWS_PER_SLICE)
-        .groupBy(*slice_keys)
-        .count()
-        .select(*slice_keys, F.sum("count").over(earlier).alias("_offset"))
+        placed.groupBy(*slice_keys)
+        .agg(F.max(name).alias("_size"), F.max(n_slices).alias("_n_slices"))
+        .where(F.col("_n_slices") > 1)
+        .select(*slice_keys, F.sum("_size").over(earlier))
+        .toDF(*offset_keys, "_offset")
     )
-    place = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*order))
+    same_slice = [F.col(key).eqNullSafe(F.col(of)) for key, of in zip(slice_keys, offset_keys)]
     return (
-        sliced.withColumn(name, place)
-        .join(offsets, slice_keys, "left")
+        placed.join(offsets, same_slice, "left")
         .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
-        .drop("_slice", "_offset")
+        .drop("_slice", "_offset", *offset_keys)
     )
 
 
-def issue_numbers(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def issue_numbers(
+    rows: DataFrame, keys: Sequence[str], name: str, lanes: int = NUMBER_LANES
+) -> DataFrame:
     """Give each row, identified by its keys, a number of its own, from 0 on.
 
     The rows are dealt into lanes, and lane k takes the numbers that leave remainder k, so the
-    lanes need to know nothing of each other. Like a cached database sequence this leaves gaps.
+    lanes need to know nothing of each other. Like a cached database sequence this leaves gaps:
+    more lanes allow more tasks, and skip more numbers.
     """
-    lane = F.pmod(F.xxhash64(*keys), F.lit(NUMBER_LANES))
+    lane = F.pmod(F.xxhash64(*keys), F.lit(lanes))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("bigint") - 1
-    return rows.withColumn(name, turn * NUMBER_LANES + lane)
+    return rows.withColumn(name, turn * lanes + lane)

@@ -30,3 +30,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -67,3 +67,7 @@ class OwnFolder(Files):
 
     def remove(self) -> None:
         self._system.delete(self._path(self.path), True)
+
+    def remove_at_exit(self) -> None:
+        self.make_folder(self.path)
+        self._system.deleteOnExit(self._path(self.path))

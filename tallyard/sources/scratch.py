@@ -1,10 +1,15 @@
-"""Intermediate results, written to shared storage so that they outlive any executor."""
+"""Intermediate results, written to shared storage so that they outlive any executor.
+
+Every such table has an owner that removes it: a `Scratch` for the steps of one computation, and
+the session for results that are handed to a caller.
+"""
 
 from __future__ import annotations
 
 import tempfile
 from itertools import count
-from uuid import uuid4
+from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,30 +21,22 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a local session may leave it unset; that one gets a temporary folder.
+    Only a local session may leave it unset; that one uses the machine's temporary folder.
     """
-    folder = spark.conf.get(CHECKPOINT_DIR, None)
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyard-"))
-    return context.getCheckpointDir()
-
-
-def new_shared_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_dir(spark)}/{label}-{uuid4().hex}"
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 class Scratch:
     """Room for intermediate tables. Used as a context manager, it removes them on exit."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._folder = OwnFolder(spark, shared_dir(spark), "scratch")
+        self._folder = OwnFolder(spark, shared_dir(spark), "tallyard")
         self._numbers = count()
 
     def __enter__(self) -> Scratch:
@@ -48,22 +45,47 @@ class Scratch:
     def __exit__(self, *failure: object) -> None:
         self._folder.remove()
 
-    def new_path(self) -> str:
+    def remove_at_exit(self) -> None:
+        """Remove the tables when the process ends, for a scratch that is never left."""
+        self._folder.remove_at_exit()
+
+    def new_path(self, label: str = "step") -> str:
         """An unused path within the scratch."""
-        return f"{self._folder.path}/{next(self._numbers)}"
+        return f"{self._folder.path}/{label}-{next(self._numbers)}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and return a scan of them, valid until the scratch is left."""
-        return _write_and_scan(self._spark, rows, self.new_path())
+    def keep(self, rows: DataFrame, label: str = "step") -> DataFrame:
+        """Compute the rows once and return a scan of them, valid until the scratch is left.
 
+        Cutting the lineage with a Parquet table also tells the optimizer the true size.
+        """
+        path = self.new_path(label)
+        rows.write.parquet(path, compression="zstd")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once and return a scan of them that stays valid for the caller."""
-    spark = rows.sparkSession
-    return _write_and_scan(spark, rows, new_shared_path(spark, label))
+
+_RESULTS: dict[tuple[str, str], Scratch] = {}
+_RESULTS_LOCK = Lock()
 
 
-def _write_and_scan(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Cut the lineage with a Parquet table, which also tells the optimizer the true size."""
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def session_results(spark: SparkSession) -> Scratch:
+    """The scratch that holds what this application has handed to its callers.
+
+    It is removed when the process ends. A long-lived application frees it earlier by working
+    inside `with session_results(spark):`.
+    """
+    owner = (spark.sparkContext.applicationId, shared_dir(spark))
+    with _RESULTS_LOCK:
+        if owner not in _RESULTS:
+            _RESULTS[owner] = Scratch(spark)
+            _RESULTS[owner].remove_at_exit()
+        return _RESULTS[owner]
+
+
+def new_shared_path(spark: SparkSession, label: str) -> str:
+    """An unused path among the `session_results`."""
+    return session_results(spark).new_path(label)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows once and return a scan of them among the `session_results`."""
+    return session_results(rows.sparkSession).keep(rows, label)
