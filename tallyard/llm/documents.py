@@ -8,6 +8,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyard.llm.prefilter import split_by_keys
+
 
 def whole_text() -> Column:
     """A row's text, with null as empty."""
@@ -28,12 +30,19 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), whole_text().alias("text"))
 
 
-def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of the findings, which hold at most one row per doc; else they are null."""
+def attach(docs: DataFrame, findings: DataFrame, rare: bool = False) -> DataFrame:
+    """Add the columns of the findings, which hold at most one row per doc; else they are null.
+
+    Args:
+        rare: Few documents have findings. The others then go around the join, which takes a
+            second scan but spares their texts the shuffle.
+    """
     added = [name for name in findings.columns if name != "doc"]
     rows, names = _with_neutral_names(docs)
     own = [F.col(neutral).alias(name) for neutral, name in names if name.lower() not in added]
-    return rows.join(findings, "doc", "left").select(*own, *added)
+    likely, others = split_by_keys(rows, findings, "doc") if rare else (rows, rows.limit(0))
+    joined = likely.join(findings, "doc", "left").unionByName(others, allowMissingColumns=True)
+    return joined.select(*own, *added)
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.documents import attach, keyed_texts, without_documents
+from tallyard.llm.prefilter import likely_among
 from tallyard.operators.joins import join_salted
 from tallyard.sources.scratch import Scratch, materialize
 
@@ -78,14 +79,17 @@ def _copies(
     """The marks of those documents that share their hash with another row."""
     text = F.col("text")
     rank = F.struct((prefer(text) if prefer else F.lit(0)).alias("preference"), "doc")
+    # A join tests a key that could be null in the scan, which would hash every text twice.
+    never_null = F.coalesce(content_hash(F.col("content")), F.lit(b""))
     hashed = (
         keyed_texts(docs)
         .select("doc", rank.alias("rank"), normalise(text).cast("binary").alias("content"))
-        .withColumn("hash", content_hash(F.col("content")))
+        .withColumn("hash", never_null)
     )
     with Scratch(docs.sparkSession) as scratch:
         shared = scratch.keep(hashed.groupBy("hash").count().where(F.col("count") > 1))
-        suspects = scratch.keep(join_salted(hashed, shared, ["hash"], "count", spread_by="doc"))
+        likely = likely_among(hashed, shared, "hash")
+        suspects = scratch.keep(join_salted(likely, shared, ["hash"], "count", spread_by="doc"))
         groups = suspects.groupBy("hash", "content").agg(
             F.min("rank")["doc"].alias("keeper"), F.count("*").alias("group_size")
         )

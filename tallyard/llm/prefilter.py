@@ -1,0 +1,31 @@
+"""Keeping texts out of a shuffle when only few of them are wanted.
+
+The wanted keys set bits in a bitmap of fixed size, which is broadcast. A row whose bit is clear
+is certainly not wanted. The fuller the bitmap, the more rows it lets through to the exact join
+that must follow, so it changes the cost of a job but never its result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The broadcast has at most one row for each word of 64 bits.
+BITMAP_WORDS = 2**21
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the wanted ones, and those whose key is not."""
+    hashed = F.xxhash64(key)
+    word = F.pmod(hashed, F.lit(BITMAP_WORDS)).alias("_word")
+    bit = F.shiftrightunsigned(hashed, 58).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = wanted.groupBy(word).agg(F.bit_or(flag).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.bit_get("_bits", bit).eqNullSafe(1)
+    return probed.where(is_set).drop("_word", "_bits"), probed.where(~is_set).drop("_word", "_bits")
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows with one of the wanted keys, and a few others."""
+    return split_by_keys(rows, wanted, key)[0]

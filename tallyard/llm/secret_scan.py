@@ -90,8 +90,8 @@ def scan_secrets(
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     indexed = {kind: query for kind, query in queries.items() if query != ANY_TEXT}
     candidates = search_index(build_index(docs) if index is None else index, indexed)
-    # Once it is written, Spark knows the size of the list and moves no texts if it is short.
-    suspected = attach(docs, materialize(candidates.toDF("doc", name), "secret-candidates"))
+    kinds = materialize(candidates.toDF("doc", name), "secret-candidates")
+    suspected = attach(docs, kinds, rare=True)
 
     def verified(order: int, rule: SecretRule) -> Column:
         possible = F.array_contains(name, rule.kind) if rule.kind in indexed else F.lit(True)
