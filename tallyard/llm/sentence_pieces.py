@@ -67,7 +67,7 @@ def decode_pieces(rows: DataFrame, model: TokenizerFile) -> DataFrame:
     return rows.withColumn("text", decoded(F.coalesce("ids", F.array())))
 
 
-class _Codec:
+class PieceCodec:
     """A model applied to whole arrays."""
 
     def __init__(self, file: TokenizerFile) -> None:
@@ -100,9 +100,9 @@ class _Codec:
 
 
 @lru_cache(maxsize=1)
-def _codec(file: TokenizerFile) -> _Codec:
+def _codec(file: TokenizerFile) -> PieceCodec:
     """A worker process keeps its codec from task to task."""
-    return _Codec(file)
+    return PieceCodec(file)
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
