@@ -16,18 +16,20 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def document_key() -> Column:
-    """A document's identity even where ids are null or repeated. It sorts by id, nulls last."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.col("doc_id").alias("id"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-    )
+def document_key(docs: DataFrame) -> Column:
+    """A document's identity even where ids are null or repeated. It sorts by id, nulls last.
+
+    It is cast to the very type that it has when read from Parquet. A join would otherwise cast it,
+    and the next step by document would shuffle the texts again.
+    """
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text()))
+    [(_, id_type)] = docs.select("doc_id").dtypes
+    return key.cast(f"struct<unnamed boolean, id {id_type}, text_hash bigint>").alias("doc")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only the `document_key`, as doc, and the text of each row."""
-    return docs.select(document_key().alias("doc"), whole_text().alias("text"))
+    return docs.select(document_key(docs), whole_text().alias("text"))
 
 
 def attach(docs: DataFrame, findings: DataFrame, rare: bool = False) -> DataFrame:
@@ -79,4 +81,5 @@ def literal_table(spark: SparkSession, rows: Iterable[Mapping], columns: str) ->
 def _with_neutral_names(docs: DataFrame) -> tuple[DataFrame, list[tuple[str, str]]]:
     """The rows with their key, under names that cannot clash, and (neutral, own) name pairs."""
     neutral = [f"_{place}" for place in range(len(docs.columns))]
-    return docs.select("*", document_key()).toDF(*neutral, "doc"), list(zip(neutral, docs.columns))
+    keyed = docs.select("*", document_key(docs)).toDF(*neutral, "doc")
+    return keyed, list(zip(neutral, docs.columns))

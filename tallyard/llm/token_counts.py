@@ -40,7 +40,7 @@ def count_tokens(
     """
     spark = docs.sparkSession
     content = normalise(whole_text()) if normalise else whole_text()
-    contents = docs.select(document_key().alias("doc"), content.alias("text"))
+    contents = docs.select(document_key(docs), content.alias("text"))
 
     def lengths(texts: pa.Array) -> pa.Array:
         return pc.list_value_length(tokenizer.encode(texts)).cast(pa.int64())
