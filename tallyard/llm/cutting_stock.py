@@ -5,6 +5,7 @@ It works on a histogram of lengths, so its size depends on the capacity and neve
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -61,50 +62,67 @@ def solve_relaxation(
     """
     # A trace of extra demand, different for each size, keeps the method from cycling.
     uneven = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(sizes))
-    basis, usage = _starting_basis(sizes, uneven, capacity)
-    inverse = np.linalg.inv(basis.T)
-    bound = sizes @ demand.astype(float) / capacity
+    program = _Basis(uneven)
+    for row, pattern in _greedy_patterns(sizes, uneven, capacity):
+        program.bring_in(pattern, row)
+
+    bound = np.sum(sizes * demand.astype(float)) / capacity
     for _ in range(_MAX_PRICINGS):
-        prices = inverse.sum(axis=0)
-        columns = _best_patterns(sizes, prices, capacity).astype(float)
-        bound = max(bound, usage.sum() / np.max(columns @ prices))
-        if usage.sum() <= bound * (1 + _GAP):
+        columns = _best_patterns(sizes, program.prices(), capacity)
+        bound = max(bound, program.usage.sum() / _times(columns, program.prices()).max())
+        if program.usage.sum() <= bound * (1 + _GAP):
             break
         for _ in sizes:
-            worth = columns @ inverse.sum(axis=0)
+            worth = _times(columns, program.prices())
             if worth.max() <= 1 + _TOLERANCE:
                 break
-            _pivot(basis, inverse, usage, columns[worth.argmax()])
-    return basis, usage
+            program.bring_in(columns[worth.argmax()])
+    return program.patterns, program.usage
+
+
+class _Basis:
+    """As many patterns as sizes, whose usage meets the demand; at first, one item to a bin."""
+
+    def __init__(self, demand: np.ndarray) -> None:
+        self.patterns = np.eye(len(demand), dtype=np.int64)
+        self.usage = demand.copy()
+        self._inverse = np.eye(len(demand))
+
+    def prices(self) -> np.ndarray:
+        return self._inverse.sum(axis=0)
 
+    def bring_in(self, pattern: np.ndarray, row: int | None = None) -> None:
+        """Put a pattern in place of a row's, by default the one whose usage it exhausts first."""
+        direction = _times(self._inverse, pattern)
+        if row is None:
+            limiting = np.flatnonzero(direction > _TOLERANCE)
+            row = limiting[np.argmin(self.usage[limiting] / direction[limiting])]
+        step, pivot_row = self.usage[row] / direction[row], self._inverse[row] / direction[row]
+        self.usage = np.maximum(self.usage - step * direction, 0)
+        self._inverse -= np.outer(direction, pivot_row)
+        self.patterns[row], self._inverse[row], self.usage[row] = pattern, pivot_row, step
 
-def _starting_basis(
+
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Unlike `@`, this starts no threads, which on a busy machine cost far more than they save."""
+    return np.einsum("ij,j", matrix, vector)
+
+
+def _greedy_patterns(
     sizes: np.ndarray, demand: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy patterns, each used until it exhausts a size, which makes them independent."""
-    basis, usage = np.zeros((len(sizes), len(sizes)), dtype=np.int64), np.zeros(len(sizes))
+) -> Iterator[tuple[int, np.ndarray]]:
+    """A good start: patterns filled from the largest size down, each with the size it exhausts."""
     left, wanted = demand.copy(), np.ones(len(sizes), dtype=bool)
-    for row, pattern in enumerate(basis):
-        room = capacity
+    while wanted.any():
+        pattern, room = np.zeros(len(sizes), dtype=np.int64), capacity
         while (fitting := np.flatnonzero(wanted & (sizes <= room))).size:
             item = fitting[np.argmax(sizes[fitting])]
             pattern[item], room = divmod(room, sizes[item])
         held = np.flatnonzero(pattern)
         exhausted = held[np.argmin(left[held] / pattern[held])]
-        usage[row], wanted[exhausted] = max(left[exhausted] / pattern[exhausted], 0), False
-        left -= usage[row] * pattern
-    return basis, usage
-
-
-def _pivot(basis: np.ndarray, inverse: np.ndarray, usage: np.ndarray, pattern: np.ndarray) -> None:
-    """Bring a pattern into the basis, in place of the one whose usage it exhausts first."""
-    direction = inverse @ pattern
-    limiting = np.flatnonzero(direction > _TOLERANCE)
-    row = limiting[np.argmin(usage[limiting] / direction[limiting])]
-    step, pivot_row = usage[row] / direction[row], inverse[row] / direction[row]
-    np.maximum(usage - step * direction, 0, out=usage)
-    inverse -= np.outer(direction, pivot_row)
-    basis[row], inverse[row], usage[row] = pattern, pivot_row, step
+        left -= left[exhausted] / pattern[exhausted] * pattern
+        wanted[exhausted] = False
+        yield exhausted, pattern
 
 
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
