@@ -93,14 +93,14 @@ class ChainCrf:
             emissions = np.clip(weights[places].sum(axis=1) + bias, -_MAX_SCORE, _MAX_SCORE)
             transition = np.clip(transition, -_MAX_SCORE, _MAX_SCORE)
             posterior = forward_backward(emissions, transition * linked)
-            loss = importance @ (posterior.log_partition - labels * emissions - pairs * transition)
+            surprise = posterior.log_partition - labels * emissions - pairs * transition
             excess = importance * (posterior.single - labels)
             by_feature = sum(np.bincount(column, excess, len(weights)) for column in places.T)
-            by_pair = importance @ (posterior.pair * linked - pairs)
-            return loss, np.append(by_feature[:-1], [excess.sum(), by_pair])
+            by_pair = np.sum(importance * (posterior.pair * linked - pairs))
+            return np.sum(importance * surprise), np.append(by_feature[:-1], [excess.sum(), by_pair])
 
         start = np.zeros(len(known) + 2)
-        start[-2] = np.log((importance @ labels + 1) / (importance.sum() + 1))
+        start[-2] = np.log((importance[labels].sum() + 1) / (importance.sum() + 1))
         theta = minimise(objective, start, l2)
         return cls(known, theta[:-2], *theta[-2:])
 

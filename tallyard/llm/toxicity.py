@@ -24,8 +24,8 @@ from tallyard.llm.words import TextBytes, Words, byte_class, hash_strings, split
 
 THRESHOLD = 0.3
 
-# A token's features are the whole word and its beginnings, which carry over to inflected forms.
-PREFIX_LENGTHS = (4, 5, 6, 7)
+# A token's features are its beginnings, which carry over to inflected forms, and the whole word.
+PREFIX_LENGTHS = (3, 4, 5, 6, 7, 8)
 
 _IN_WORD = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100)))
 # First bytes of the blocks of signs and punctuation beyond ASCII, with their characters' lengths.
@@ -49,7 +49,7 @@ class Tokens(NamedTuple):
             in_word[np.flatnonzero(lowered.data == first_byte)[:, None] + np.arange(length)] = False
         words = split_words(lowered, in_word)
         prefixes = (pc.utf8_slice_codeunits(words.vocabulary, 0, n) for n in PREFIX_LENGTHS)
-        kinds = enumerate([words.vocabulary, *prefixes])
+        kinds = enumerate([*prefixes, words.vocabulary])
         features = np.column_stack([hash_strings(part) + np.uint64(kind) for kind, part in kinds])
         opens = np.zeros(len(words.entries) + 1, dtype=bool)
         opens[words.bounds] = True

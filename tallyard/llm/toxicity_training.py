@@ -1,7 +1,7 @@
 """Fitting a toxicity model when only whole documents are labelled.
 
 1. A bounded sample of the labelled documents is drawn, and thinned of near copies.
-2. Features that far more toxic than clean documents have become cues.
+2. Features that are far more frequent in toxic than in clean documents become cues.
 3. A token with a cue in a toxic document is labelled toxic, and every other token clean.
 4. The tagger is fitted to windows of these labelled tokens, and its evidence is calibrated
    against the documents' labels.
@@ -15,9 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyard.functions.decimals import or_zero
 from tallyard.llm.batches import map_batches, of_text, slices
 from tallyard.llm.crf import ChainCrf, minimise
 from tallyard.llm.documents import literal_table, whole_text
@@ -28,15 +29,18 @@ from tallyard.sources.scratch import Scratch
 
 _MIN_CUE_DOCUMENTS = 3
 _MIN_CUE_LIFT = 8
+_MAX_VOTES_PER_DOCUMENT = 3
 _WINDOW_TOKENS = 8
 _COPY_KEYS = 4
+_FEATURES_PER_TOKEN = 1 + len(PREFIX_LENGTHS)
+_MEASURES = ("toxic_docs", "toxic_votes", "clean_votes", "toxic_tokens", "clean_tokens")
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     docs_per_class: int = 4000,
-    windows_per_class: int = 8000,
+    windows_per_class: int = 12_000,
     max_cues: int = 20_000,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (doc_id, toxic) marks with 1 or 0.
@@ -47,7 +51,7 @@ def fit_toxicity(
 
     Args:
         docs_per_class: At most so many toxic and so many clean documents are learnt from.
-        windows_per_class: The tagger sees about so many windows with a cue, and without one.
+        windows_per_class: The tagger sees up to about so many windows with a cue, and without.
         max_cues: Only so many of the most significant cues are used.
     """
     verdicts = (
@@ -64,15 +68,17 @@ def fit_toxicity(
             return _NOTHING_IS_TOXIC
 
         counts = scratch.keep(_feature_counts(sample))
-        n_tests, n_features = counts.agg(
-            F.count_if(F.col("n_toxic") >= _MIN_CUE_DOCUMENTS), F.sum("n_tokens")
+        totals = counts.agg(
+            F.count_if(F.col("toxic_votes") + F.col("clean_votes") >= _MIN_CUE_DOCUMENTS).alias("tests"),
+            *(or_zero(F.sum(name)).alias(name) for name in _MEASURES),
         ).first()
-        cues = _cues(counts, sampled[True], sampled[False], n_tests, max_cues)
-        if not len(cues):
+        cues = _cues(counts, totals, max_cues)
+        if not cues:
             return _NOTHING_IS_TOXIC
-        n_windows = n_features / (1 + len(PREFIX_LENGTHS)) / _WINDOW_TOKENS
-        rates = np.minimum(windows_per_class / np.array([n_windows, np.sum(cues["n_tokens"])]), 1)
-        tagger = _fit_tagger(sample, cues["feature"].to_numpy(), rates)
+        n_tokens = (totals.toxic_tokens + totals.clean_tokens) / _FEATURES_PER_TOKEN
+        n_windows = np.array([n_tokens / _WINDOW_TOKENS, sum(cues.values())])
+        rates = np.minimum(windows_per_class / n_windows, 1)
+        tagger = _fit_tagger(sample, np.array(list(cues)), rates)
         stands_for = np.array([labelled[kind] / sampled[kind] for kind in (False, True)])
         return ToxicityModel(tagger, _calibrate(sample, tagger, stands_for))
 
@@ -121,36 +127,58 @@ def _tokenised(batch: pa.RecordBatch) -> Iterator[tuple[Tokens, np.ndarray, np.n
 
 
 def _feature_counts(sample: DataFrame) -> DataFrame:
-    """For each feature, its number of tokens and of toxic and clean documents."""
+    """The `_MEASURES` of each feature, and its stem: the next shorter feature of its words.
+
+    A document has a vote for each different word with the feature, up to a few. Unlike its tokens,
+    which come in bursts, these can be taken for independent observations.
+    """
 
     def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for tokens, toxic, _ in _tokenised(batch):
             features, codes = np.unique(tokens.features, return_inverse=True)
-            seen = codes[tokens.words.entries] * len(toxic) + tokens.owners()[:, None]
-            seen, n_tokens = np.unique(seen, return_counts=True)
-            code, owner = np.divmod(seen, len(toxic))
-            parts = (n_tokens, toxic[owner], ~toxic[owner])
+            used = tokens.words.entries.astype(np.int64) * len(toxic) + tokens.owners()
+            used, repeats = np.unique(used, return_counts=True)
+            entry, owner = np.divmod(used, len(toxic))
+            seen = (codes[entry] * len(toxic) + owner[:, None]).ravel()
+            seen, pair, n_words = np.unique(seen, return_inverse=True, return_counts=True)
+
+            code, is_toxic = seen // len(toxic), toxic[seen % len(toxic)]
+            votes = np.minimum(n_words, _MAX_VOTES_PER_DOCUMENT)
+            n_tokens = np.bincount(pair, np.repeat(repeats, _FEATURES_PER_TOKEN))
+            parts = [is_toxic, *(n * kind for n in (votes, n_tokens) for kind in (is_toxic, ~is_toxic))]
             sums = (np.bincount(code, part, len(features)).astype(np.int64) for part in parts)
-            yield pa.record_batch([features, *sums], ["feature", *measures])
+            stems = np.zeros_like(features)
+            stems[codes[:, 1:]] = tokens.features[:, :-1]
+            yield pa.record_batch([features, stems, *sums], columns)
 
-    measures = ["n_tokens", "n_toxic", "n_clean"]
-    partial = map_batches(sample, kernel, ", ".join(f"{c} bigint" for c in ["feature", *measures]))
-    return partial.groupBy("feature").agg(*(F.sum(name).alias(name) for name in measures))
+    columns = ["feature", "stem", *_MEASURES]
+    partial = map_batches(sample, kernel, ", ".join(f"{name} bigint" for name in columns))
+    return partial.groupBy("feature", "stem").agg(*(F.sum(name).alias(name) for name in _MEASURES))
 
 
-def _cues(counts: DataFrame, n_toxic: int, n_clean: int, n_tests: int, most: int) -> pa.Table:
-    """The features whose likelihood ratio would be unlikely even among so many tests."""
-    found = F.col("n_toxic") + F.col("n_clean")
+def _cues(counts: DataFrame, totals: Row, most: int) -> dict[int, int]:
+    """The features with a high lift whose votes would be unlikely even among so many tests.
 
-    def surprise(column: str, class_size: int) -> Column:
-        expected = found * class_size / (n_toxic + n_clean)
-        return F.when(F.col(column) > 0, F.col(column) * F.log(F.col(column) / expected)).otherwise(0)
+    Each comes with its number of toxic tokens. A stem that owes most of them to one longer cue is
+    left out, as its other words are innocent.
+    """
 
-    ratio = surprise("n_toxic", n_toxic) + surprise("n_clean", n_clean)
-    lifted = F.col("n_toxic") * n_clean >= _MIN_CUE_LIFT * F.col("n_clean") * n_toxic
-    supported = F.col("n_toxic") >= _MIN_CUE_DOCUMENTS
-    cues = counts.where(supported & lifted & (ratio >= math.log(n_tests + 1)))
-    return cues.orderBy(ratio.desc(), "feature").limit(most).toArrow()
+    def surprise(votes: str) -> Column:
+        share = totals[votes] / max(totals.toxic_votes + totals.clean_votes, 1)
+        expected = (F.col("toxic_votes") + F.col("clean_votes")) * share
+        return F.when(F.col(votes) > 0, F.col(votes) * F.log(F.col(votes) / expected)).otherwise(0)
+
+    toxic_rate, clean_rate = (F.col(n) / (totals[n] + 1) for n in ("toxic_tokens", "clean_tokens"))
+    ratio = surprise("toxic_votes") + surprise("clean_votes")
+    cues = counts.where(
+        (F.col("toxic_docs") >= _MIN_CUE_DOCUMENTS)
+        & (toxic_rate >= _MIN_CUE_LIFT * clean_rate)
+        & (ratio > math.log(totals.tests + 1))
+    )
+    best = cues.orderBy(ratio.desc(), "feature").limit(most).collect()
+    n_tokens = {cue.feature: cue.toxic_tokens for cue in best}
+    explained = {cue.stem for cue in best if cue.toxic_tokens > 0.7 * n_tokens.get(cue.stem, 0)}
+    return {feature: n for feature, n in n_tokens.items() if feature not in explained}
 
 
 def _fit_tagger(sample: DataFrame, cues: np.ndarray, rates: np.ndarray) -> ChainCrf:
@@ -182,7 +210,7 @@ def _fit_tagger(sample: DataFrame, cues: np.ndarray, rates: np.ndarray) -> Chain
     tokens = map_batches(sample, kernel, columns).toArrow()
     tokens = tokens.sort_by([("draw", "ascending"), ("place", "ascending")])
     return ChainCrf.fit(
-        pc.list_flatten(tokens["features"]).to_numpy().reshape(-1, 1 + len(PREFIX_LENGTHS)),
+        pc.list_flatten(tokens["features"]).to_numpy().reshape(-1, _FEATURES_PER_TOKEN),
         tokens["label"].to_numpy(),
         tokens["place"].to_numpy() % _WINDOW_TOKENS == 0,
         tokens["importance"].to_numpy(),
