@@ -7,6 +7,7 @@ and its normalisation.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -73,7 +74,11 @@ class PieceCodec:
     def __init__(self, file: TokenizerFile) -> None:
         self._model = PieceModel(file.content)
         self._surfaces = pa.array(self._model.surfaces(), pa.binary())
-        self._added_prefix = " " if self._model.processor.normalize("a").startswith(MARK) else ""
+        # Decoding drops the mark that a model puts before a text, and all there if it trims texts.
+        bare, indented = map(self._model.processor.normalize, ("a", " a"))
+        at_most = "" if bare == indented else int(bare.startswith(MARK))
+        unknown = re.escape(self._model.processor.decode([self._model.processor.unk_id()]))
+        self._added_spaces = re.compile(f"(?:(?!{unknown}) ){{,{at_most}}}")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalised = (self._model.processor.normalize(text.as_py()) for text in texts)
@@ -87,7 +92,8 @@ class PieceCodec:
         offsets = ids.offsets.to_numpy()
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], surfaces), b"")
         texts = (text.as_py().decode(errors="replace") for text in joined)
-        return pa.array((text.removeprefix(self._added_prefix) for text in texts), pa.string())
+        trimmed = (text[self._added_spaces.match(text).end() :] for text in texts)
+        return pa.array(trimmed, pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         order = pc.sort_indices(words)
