@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ def transfer_chain_roots(headers: DataFrame, scratch: Scratch) -> DataFrame:
 
     Each unfinished walk takes over the whole progress of the walk from the transfer it would
     visit next, so the distance covered doubles with every pass. A pass in which no walk ends
-    proves that the remaining ones never will.
+    proves that the remaining ones never will. Walks that have ended are not written again.
     """
     walks = headers.select(
         "tsf_no",
@@ -26,13 +28,14 @@ def transfer_chain_roots(headers: DataFrame, scratch: Scratch) -> DataFrame:
         F.col("tsf_parent_no").alias("next_no"),
         F.when(F.isnull("tsf_parent_no"), "complete").alias("chain_state"),
     )
-    unfinished, before = walks.where(F.isnull("chain_state")).count(), None
-    while unfinished not in (0, before):
-        walks = scratch.keep(_jump(walks))
-        unfinished, before = walks.where(F.isnull("chain_state")).count(), unfinished
-
     ended = F.isnotnull("chain_state")
-    return walks.select(
+    finished, before = [], None
+    while (remaining := walks.where(~ended).count()) not in (0, before):
+        known = reduce(DataFrame.unionByName, finished, walks)
+        finished.append(walks.where(ended))
+        walks, before = scratch.keep(_jump(walks.where(~ended), known)), remaining
+
+    return reduce(DataFrame.unionByName, finished, walks).select(
         "tsf_no",
         F.when(ended, F.col("reached.root_no")).alias("root_no"),
         F.when(ended, F.col("reached.origin_loc")).alias("origin_loc"),
@@ -41,15 +44,13 @@ def transfer_chain_roots(headers: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _jump(walks: DataFrame) -> DataFrame:
+def _jump(walking: DataFrame, walks: DataFrame) -> DataFrame:
     onward = walks.select(F.col("tsf_no").alias("next_no"), F.struct("*").alias("onward"))
-    walking = walks.where(F.isnull("chain_state"))
     state = F.when(F.isnull("onward"), "broken").otherwise(F.col("onward.chain_state"))
-    advanced = join_lookup(walking, onward, ["next_no"], "left").select(
+    return join_lookup(walking, onward, ["next_no"], "left").select(
         "tsf_no",
         F.coalesce("onward.reached", "reached").alias("reached"),
         (F.col("hops") + or_zero(F.col("onward.hops") + 1)).alias("hops"),
         F.col("onward.next_no").alias("next_no"),
         state.alias("chain_state"),
     )
-    return walks.where(F.isnotnull("chain_state")).unionByName(advanced)

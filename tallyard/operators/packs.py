@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from tallyard.operators.joins import join_lookup
 from tallyard.operators.netting import LOCATION
 from tallyard.sources.scratch import Scratch
 
+# While cycles are sought, a pack with more inner packs than this is not looked through.
+_WIDEST_SHORTCUT = 32
+
 
 def pack_edges(catalog: DataFrame) -> DataFrame:
     """The distinct, complete entries of buyer packs: pack_no holds pack_qty of component."""
@@ -36,28 +41,30 @@ def component_movements(open_positions: DataFrame, catalog: DataFrame) -> DataFr
 def nested_pack_explosion(catalog: DataFrame, scratch: Scratch) -> DataFrame:
     """Open buyer packs down to their leaves; a pack that reaches a cycle gets one cyclic row.
 
-    Each pass replaces an inner pack by its contents, provided that these name at most one
-    further pack. A chain of packs thus halves with every pass, while the number of links
-    between packs never grows, not even within cycles. A pass that finishes no pack proves that
-    all unfinished ones reach a cycle.
+    Which packs those are is settled first, without quantities. In all others, each pass replaces
+    every inner pack by its contents so far, which doubles the depth reached. Packs without inner
+    packs left are set aside and not written again.
     """
     edges = pack_edges(catalog)
     packs = edges.select(F.col("pack_no").alias("component"), F.lit(True).alias("nested"))
-    direct = join_lookup(edges, packs.distinct(), ["component"], "left").select(
+    entries = join_lookup(edges, packs.distinct(), ["component"], "left").select(
         "pack_no",
         "component",
         F.isnotnull("nested").alias("nested"),
         F.col("pack_qty").cast("double").alias("qty"),
         F.lit(1).alias("depth"),
     )
-    contents = scratch.keep(_merge_paths(direct))
-    unfinished, before = _inner_pack_counts(contents).count(), None
-    while unfinished not in (0, before):
-        contents = scratch.keep(_open_inner_packs(contents))
-        unfinished, before = _inner_pack_counts(contents).count(), unfinished
-
-    cyclic = _inner_pack_counts(contents).select("pack_no")
-    leaves = join_lookup(contents, cyclic, ["pack_no"], "anti").select(
+    direct = scratch.keep(_merge_paths(entries))
+    cyclic = _cyclic_packs(direct.where("nested").select("pack_no", "component"), scratch)
+
+    contents, finished = join_lookup(direct, cyclic, ["pack_no"], "anti"), []
+    while not (holding_packs := contents.where("nested").select("pack_no").distinct()).isEmpty():
+        known = reduce(DataFrame.unionByName, finished, contents)
+        finished.append(join_lookup(contents, holding_packs, ["pack_no"], "anti"))
+        unfinished = join_lookup(contents, holding_packs, ["pack_no"], "semi")
+        contents = scratch.keep(_open_inner_packs(unfinished, known))
+
+    leaves = reduce(DataFrame.unionByName, finished, contents).select(
         "pack_no",
         F.col("component").alias("leaf_item"),
         F.col("qty").alias("total_qty"),
@@ -67,28 +74,41 @@ def nested_pack_explosion(catalog: DataFrame, scratch: Scratch) -> DataFrame:
     return leaves.unionByName(cyclic.withColumn("cyclic", F.lit(True)), allowMissingColumns=True)
 
 
+def _cyclic_packs(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The packs from which the links between packs lead on for ever.
+
+    Each pass replaces a link by the links of the pack that it leads to, so links span twice the
+    distance and those to a dead end vanish. Links to a very wide pack stay until that is a dead
+    end too, or else a tangle of cycles would link everything to everything. A pass in which no
+    pack loses its last link proves that none ever will.
+    """
+    widths, before = links.groupBy("pack_no").count(), None
+    while (remaining := widths.count()) not in (0, before):
+        wide = widths.where(F.col("count") > _WIDEST_SHORTCUT).select("pack_no")
+        onward = join_lookup(links, wide, ["pack_no"], "anti").union(wide.select("*", "pack_no"))
+        longer = join_lookup(links, onward.toDF("component", "inner"), ["component"])
+        links = scratch.keep(longer.select("pack_no", F.col("inner").alias("component")).distinct())
+        widths, before = links.groupBy("pack_no").count(), remaining
+    return widths.select("pack_no")
+
+
 def _merge_paths(paths: DataFrame) -> DataFrame:
     return paths.groupBy("pack_no", "component", "nested").agg(
         F.sum("qty").alias("qty"), F.max("depth").alias("depth")
     )
 
 
-def _inner_pack_counts(contents: DataFrame) -> DataFrame:
-    return contents.where("nested").groupBy("pack_no").count()
-
-
-def _open_inner_packs(contents: DataFrame) -> DataFrame:
-    forks = _inner_pack_counts(contents).where(F.col("count") > 1)
-    openable = join_lookup(contents, forks, ["pack_no"], "anti").select(
+def _open_inner_packs(contents: DataFrame, known: DataFrame) -> DataFrame:
+    inside = known.select(
         F.col("pack_no").alias("component"),
         F.struct("component", "nested", "qty", "depth").alias("inner"),
     )
-    opened = join_lookup(contents.where("nested"), openable, ["component"], "left").select(
+    opened = join_lookup(contents.where("nested"), inside, ["component"]).select(
         "pack_no",
-        F.coalesce("inner.component", "component").alias("component"),
-        F.coalesce("inner.nested", "nested").alias("nested"),
-        (F.col("qty") * F.coalesce("inner.qty", F.lit(1.0))).alias("qty"),
-        (F.col("depth") + or_zero("inner.depth")).alias("depth"),
+        "inner.component",
+        "inner.nested",
+        (F.col("qty") * F.col("inner.qty")).alias("qty"),
+        (F.col("depth") + F.col("inner.depth")).alias("depth"),
     )
     return _merge_paths(contents.where(~F.col("nested")).unionByName(opened))
 

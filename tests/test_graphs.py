@@ -21,9 +21,9 @@ LENGTH = 300
 class CountingScratch(Scratch):
     n_tables = 0
 
-    def new_path(self) -> str:
+    def new_path(self, label: str) -> str:
         self.n_tables += 1
-        return super().new_path()
+        return super().new_path(label)
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,7 @@ def long_dir(make_dir) -> str:
 @pytest.mark.parametrize(
     ("operator", "table", "tables_per_halving"),
     [
-        (nested_pack_explosion, "item_catalog", 1),
+        (nested_pack_explosion, "item_catalog", 2),
         (transfer_chain_roots, "transfer_headers", 1),
         (pack_families, "item_catalog", 3),
     ],
@@ -52,6 +52,30 @@ def test_long_chains_take_few_passes(spark, long_dir, operator, table, tables_pe
     assert scratch.n_tables <= tables_per_halving * (math.log2(LENGTH) + 3)
 
 
+def test_a_forked_ladder_beside_a_cycle_takes_few_passes(spark, make_dir):
+    rungs = [pack(f"{s}{n}", [(f"a{n + 1}", 1), (f"b{n + 1}", 1)]) for n in range(70) for s in "ab"]
+    catalog = Tables(spark, make_dir(item_catalog=[*rungs, pack("self", [("self", 2)])]))["item_catalog"]
+    with CountingScratch(spark) as scratch:
+        found = rows(nested_pack_explosion(catalog, scratch))
+    ladder = [
+        (f"{side}{n}", f"{leaf}70", 2.0 ** (69 - n), 70 - n, False)
+        for n in range(70)
+        for side, leaf in ("aa", "ab", "ba", "bb")
+    ]
+    assert found == [*sorted(ladder), ("self", None, None, None, True)]
+    assert scratch.n_tables <= 2 * (math.log2(70) + 3)
+
+
+def test_wide_packs_are_told_apart_from_wide_tangles(spark, make_dir):
+    inner = [pack(f"inner {n}", [("core", 1)]) for n in range(40)]
+    wide = [pack("wide", [(p["item"], 1) for p in inner]), pack("outer", [("wide", 2)])]
+    tangle = [pack(f"knot {n}", [(f"knot {m}", 1) for m in range(40)]) for n in range(40)]
+    folder = make_dir(item_catalog=[*inner, *wide, *tangle, pack("core", [("nut", 1)])])
+    found = reports.nested_pack_explosion(spark, folder)
+    assert rows(found.where("pack_no = 'outer'")) == [("outer", "nut", 80, 4, False)]
+    assert rows(found.where("cyclic"), "pack_no") == sorted((p["item"],) for p in tangle)
+
+
 def test_quantities_add_up_over_all_paths_and_cycles_are_reported(spark, make_dir):
     catalog = [
         pack("crate", [("box", 2), ("bag", 3), ("nut", 1), ("nut", 1), ("nut", 5)]),
