@@ -1,10 +1,14 @@
-"""Landed cost: an item's supplier cost in the home currency, plus its expenses."""
+"""Landed cost: an item's supplier cost in the home currency, plus its expenses.
+
+All that an item needs beside its costs is gathered into one row, in a single shuffle by item.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,11 +17,10 @@ from tallyard.functions.decimals import AMOUNT, or_zero, value_at
 from tallyard.operators.expenses import total_expenses
 from tallyard.operators.items import primary_supplier_rows
 from tallyard.operators.joins import first_match, join_lookup
-from tallyard.operators.rates import join_rates, last_price_date
-from tallyard.operators.supplier_costs import SOURCE, supplier_cost_asof, supplier_cost_periods
+from tallyard.operators.rates import join_rates, price_settings
+from tallyard.operators.supplier_costs import SOURCE, costs_in_force, supplier_cost_periods
 from tallyard.settings import RunSettings
 
-_ITEM_SUPPLIER = ("item", "supplier")
 _COST_COLUMNS = (
     "supplier",
     "origin_country_id",
@@ -29,6 +32,8 @@ _COST_COLUMNS = (
 )
 # Where an item has several candidate costs, the first in this order is its landed cost.
 _PRECEDENCE = ("supplier", "origin_country_id", "unit_cost", "net_cost", "currency_code")
+# What can keep a cost in force from being a landed cost, in the order of checking.
+GAPS = ("no_primary_supplier", "no_vat", "no_price_date", "no_rate")
 
 
 @dataclass(frozen=True)
@@ -59,30 +64,47 @@ def vat_rate_asof(catalog: DataFrame, settings: RunSettings) -> DataFrame:
     return rated.select("item", "vat.active_date", "vat.vat_rate")
 
 
-def from_primary_suppliers(costs: DataFrame, sources: DataFrame) -> DataFrame:
-    """The costs whose supplier is a primary one for the item."""
-    suppliers = primary_supplier_rows(sources).select(*_ITEM_SUPPLIER)
-    return join_lookup(costs, suppliers, _ITEM_SUPPLIER, "semi")
+def _item_facts(tables: CostingTables, settings: RunSettings) -> DataFrame:
+    """One row per item: its primary suppliers, expenses by supplier, price_date and vat_from."""
+    vat_from = F.array_min(_regional_vat(settings).active_date).alias("vat_from")
+    charge = F.struct("supplier", "expenses").alias("charge")
+    ingredients = [
+        tables.item_catalog.select("item", vat_from),
+        price_settings(tables.price_events, settings),
+        primary_supplier_rows(tables.item_sources).select("item", "supplier"),
+        total_expenses(tables.item_catalog, tables.item_expenses).select("item", charge),
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ingredients)
+    return stacked.groupBy("item").agg(
+        F.min("vat_from").alias("vat_from"),
+        F.max("price_date").alias("price_date"),
+        F.collect_set("supplier").alias("primary_suppliers"),
+        F.map_from_entries(F.collect_list("charge")).alias("charges"),
+    )
 
 
-def _candidates(costs: DataFrame, tables: CostingTables, settings: RunSettings) -> DataFrame:
-    """Value the supplier costs that have a primary supplier and an exchange rate.
+def _candidates(costs: DataFrame, fx_rates: DataFrame, settings: RunSettings) -> DataFrame:
+    """Value supplier costs that carry their `_item_facts`, at the rate of the last price date."""
+    expenses = or_zero(F.try_element_at("charges", "supplier"))
+    unit_cost = F.col("net_cost") * F.col("exchange_rate") + F.col("expenses")
+    supplied = F.array_contains("primary_suppliers", F.col("supplier")).eqNullSafe(True)
+    own = costs.withColumns({"expenses": expenses, "supplied": supplied})
+    rated = join_rates(own, fx_rates, settings, "price_date", "left")
+    return rated.withColumn("unit_cost", unit_cost.cast(AMOUNT))
 
-    VAT is not part of the cost, but an item has no landed cost before vat_from, the day of its
-    first VAT rate. The exchange rate is that of the item's last price date.
-    """
-    vat_from = F.array_min(_regional_vat(settings).active_date).alias("vat_from")
-    item_dates = tables.item_catalog.select("item", vat_from).join(
-        last_price_date(tables.price_events, settings), "item"
-    )
-    expenses = total_expenses(tables.item_catalog, tables.item_expenses)
 
-    dated = join_lookup(from_primary_suppliers(costs, tables.item_sources), item_dates, ["item"])
-    rated = join_rates(dated, tables.fx_rates, settings, "price_date")
-    unit_cost = F.col("net_cost") * F.col("exchange_rate") + or_zero("expenses")
-    return join_lookup(rated, expenses, _ITEM_SUPPLIER, "left").withColumns(
-        {"expenses": or_zero("expenses"), "unit_cost": unit_cost.cast(AMOUNT)}
-    )
+def judged_costs(tables: CostingTables, settings: RunSettings) -> DataFrame:
+    """The valued costs in force, each with `gap`: the first thing that it lacks, or else null.
+
+    VAT is not part of the cost, but an item has no landed cost before its first VAT rate. An item
+    has only a few costs in force, so they can safely join its facts where those already lie.
+    """
+    in_force = costs_in_force(tables.cost_history, settings)
+    costs = in_force.join(_item_facts(tables, settings), "item", "left")
+    taxed = (F.col("vat_from") <= F.lit(settings.business_date)).eqNullSafe(True)
+    lacking = (~F.col("supplied"), ~taxed, F.isnull("price_date"), F.isnull("rate_date"))
+    gap = F.coalesce(*map(F.when, lacking, GAPS))
+    return _candidates(costs, tables.fx_rates, settings).withColumn("gap", gap)
 
 
 def landed_cost(tables: CostingTables, settings: RunSettings) -> DataFrame:
@@ -90,13 +112,22 @@ def landed_cost(tables: CostingTables, settings: RunSettings) -> DataFrame:
 
     unit_cost is computed exactly and rounded once. It is null if the cost or the rate is.
     """
-    candidates = _candidates(supplier_cost_asof(tables.cost_history, settings), tables, settings)
-    taxed = candidates.where(F.col("vat_from") <= F.lit(settings.business_date))
-    return first_match(taxed.select("item", *_COST_COLUMNS), ["item"], _PRECEDENCE)
+    usable = judged_costs(tables, settings).where(F.isnull("gap"))
+    return first_match(usable.select("item", *_COST_COLUMNS), ["item"], _PRECEDENCE)
+
+
+def cost_outcomes(tables: CostingTables, settings: RunSettings) -> DataFrame:
+    """Per item with a cost in force: the `landed_cost`, or the gap of the cost that got furthest."""
+    judged = judged_costs(tables, settings).select("item", "gap", *_COST_COLUMNS)
+    steps_short = or_zero(F.array_position(F.lit(list(GAPS[::-1])), F.col("gap")))
+    return first_match(judged, ["item"], [steps_short, *_PRECEDENCE])
 
 
 def _candidate_periods(tables: CostingTables, settings: RunSettings) -> DataFrame:
-    return _candidates(supplier_cost_periods(tables.cost_history, settings), tables, settings)
+    periods = supplier_cost_periods(tables.cost_history, settings)
+    costs = join_lookup(periods, _item_facts(tables, settings), ["item"])
+    usable = F.col("supplied") & F.isnotnull("rate_date")
+    return _candidates(costs, tables.fx_rates, settings).where(usable)
 
 
 def _first_on_days(periods: DataFrame, days: Column) -> DataFrame:
@@ -147,13 +178,10 @@ def value_positions(
     """Add unit_cost and posted_cost, the value of each position's net units.
 
     An item without a landed cost is valued at 0, but a landed cost that is null stays null.
-
-    Even a best seller has just one position per location. A plain join is therefore safe, and
-    later steps by item can reuse its partitioning.
     """
     costs = landed_costs.select(*keys, "unit_cost", F.lit(True).alias("_costed"))
     return (
-        positions.join(costs, list(keys), "left")
+        join_lookup(positions, costs, keys, "left")
         .withColumn("unit_cost", F.when(F.col("_costed"), F.col("unit_cost")).otherwise(0))
         .withColumn("posted_cost", value_at("net_units", "unit_cost"))
         .drop("_costed")

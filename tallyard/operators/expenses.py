@@ -36,18 +36,22 @@ def explode_packs(catalog: DataFrame) -> DataFrame:
     component twice and is charged twice.
     """
     is_pack = F.col("pack_type").eqNullSafe(codes.BUYER_PACK)
-    flagged = F.col("attribute.uda_value").isin(*codes.FLAGGED_ATTRIBUTE_VALUES)
+
+    def flag(attribute: Column) -> Column:
+        flagged = ~is_pack | attribute["uda_value"].isin(*codes.FLAGGED_ATTRIBUTE_VALUES)
+        return F.when(flagged, codes.YES).otherwise(codes.NO)
+
+    # An item has one catalog row, so its lists can be made distinct without a shuffle.
+    admitting = F.filter("item_attributes", lambda entry: entry["uda_id"] == codes.EXPENSE_ATTRIBUTE)
     return (
-        catalog.withColumn("attribute", F.explode("item_attributes"))
-        .where(F.col("attribute.uda_id") == codes.EXPENSE_ATTRIBUTE)
-        .withColumn("part", F.explode_outer(F.when(is_pack, F.col("pack_components"))))
+        catalog.withColumn("flag", F.explode(F.array_distinct(F.transform(admitting, flag))))
+        .withColumn("part", F.explode_outer(F.when(is_pack, F.array_distinct("pack_components"))))
         .select(
             "item",
             F.when(is_pack, F.col("part.item")).otherwise(F.col("item")).alias("exp_item"),
             F.when(is_pack, F.col("part.pack_qty")).otherwise(1).cast(QUANTITY).alias("pack_qty"),
-            F.when(~is_pack | flagged, codes.YES).otherwise(codes.NO).alias("flag"),
+            "flag",
         )
-        .distinct()
     )
 
 

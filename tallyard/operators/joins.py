@@ -49,11 +49,30 @@ def join_salted(
             more than once, so it should come from a written table.
         spread_by: A column of the rows with many different values.
     """
+    return _join_on_salts(rows, lookup, keys, lookup.withColumn("_size", F.col(size)), spread_by)
+
+
+def join_measured(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A `join_salted` that first counts the keys of the rows, which reads only those columns."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    return _join_on_salts(rows, lookup, keys, sizes, spread_by, how)
+
+
+def _join_on_salts(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame,
+    spread_by: str,
+    how: str = "inner",
+) -> DataFrame:
     all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    share = F.try_divide(size, lookup.agg(F.sum(size)).scalar())
+    share = F.try_divide("_size", sizes.agg(F.sum("_size")).scalar())
     key_hash = F.xxhash64(*keys)
     hot = (
-        lookup.select(key_hash.alias(_KEY_HASH), F.ceil(share * all_salts).alias("_n_salts"))
+        sizes.select(key_hash.alias(_KEY_HASH), F.ceil(share * all_salts).alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .groupBy(_KEY_HASH)
         .agg(F.max("_n_salts").alias("_n_salts"))
@@ -66,7 +85,7 @@ def join_salted(
 
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_lookup(dealt, repeated, [*keys, "_salt"]).drop("_salt")
+    return join_lookup(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def first_match(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -79,18 +98,7 @@ def first_match(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return first.select(*keys, "_first.*")
 
 
-def add_to_stored(
-    stored: DataFrame, increments: DataFrame, keys: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
-    """The new totals of the keys that have an increment. Both sides hold one row per key.
-
-    As in a sum, nulls are skipped, and a total is null only if both of its parts are.
-    """
-    before = stored.select(*keys, F.struct(*measures).alias("_before"))
-    types = dict(increments.dtypes)
-
-    def total(name: str) -> Column:
-        old, new = F.col(f"_before.{name}"), F.col(name)
-        return F.coalesce(old + new, old, new).cast(types[name]).alias(name)
-
-    return increments.join(before, list(keys), "left").select(*keys, *map(total, measures))
+def add_up(stored: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the totals of all other stored columns over both sides. Nulls are skipped."""
+    totals = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
+    return stored.unionByName(increments.select(*stored.columns)).groupBy(*keys).agg(*totals)

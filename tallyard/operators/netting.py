@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyard import codes
 from tallyard.functions.decimals import AMOUNT, or_zero, sign_of
 from tallyard.operators.items import HIERARCHY, commission_items
-from tallyard.operators.joins import add_to_stored, join_lookup, join_salted
+from tallyard.operators.joins import add_up, join_lookup, join_measured, join_salted
 from tallyard.operators.numbering import number_rows
 
 LOCATION = ("loc", "loc_type")
@@ -70,7 +70,8 @@ def match_item_hierarchy(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def eligible_transactions(feed: DataFrame, catalog: DataFrame, code_rules: DataFrame) -> DataFrame:
     """The feed rows that count, each once, with their flag and rule multipliers."""
-    return match_item_hierarchy(match_code_rules(feed.where(moves_units()), code_rules), catalog)
+    ruled = match_code_rules(feed.where(moves_units()), code_rules)
+    return join_measured(ruled, commission_items(catalog), ["item", *HIERARCHY], "tran_id")
 
 
 def transactions_of(positions: DataFrame, feed: DataFrame, code_rules: DataFrame) -> DataFrame:
@@ -173,8 +174,8 @@ def representative_rows(staged: DataFrame) -> DataFrame:
 
 
 def merge_positions(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """The new state of those positions that a further load of `net_positions` touches."""
-    merged = add_to_stored(stored, load, POSITION, ["n_rows", "net_units", "net_amount"])
+    """The stored positions after a further load of `net_positions` has been added to them."""
+    merged = add_up(stored.drop("net_sign"), load, POSITION)
     return merged.withColumn("net_sign", sign_of("net_units"))
 
 
@@ -183,15 +184,16 @@ def position_changes(stored: DataFrame, merged: DataFrame) -> DataFrame:
 
     Args:
         stored: The positions before the merge.
-        merged: The result of `merge_positions`.
+        merged: The positions after it. Those that the load touched have more rows than before.
     """
     net = F.struct("net_units", "net_amount", "net_sign")
-    both = stored.select(*POSITION, net.alias("old")).join(
-        merged.select(*POSITION, net.alias("new")), list(POSITION), "full"
+    both = stored.select(*POSITION, net.alias("old"), F.col("n_rows").alias("old_rows")).join(
+        merged.select(*POSITION, net.alias("now"), "n_rows"), list(POSITION), "right"
     )
-    kind = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("updated")
+    untouched = F.col("n_rows") == F.col("old_rows")
+    kind = F.when(F.isnull("old"), "inserted").when(untouched, "kept").otherwise("updated")
     before = or_zero("old.net_units")
-    return both.withColumn("now", F.coalesce("new", "old")).select(
+    return both.select(
         *POSITION,
         kind.alias("change_kind"),
         before.alias("units_before"),

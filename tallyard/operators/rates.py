@@ -9,14 +9,17 @@ from tallyard import codes
 from tallyard.settings import RunSettings
 
 
+def price_settings(price_events: DataFrame, settings: RunSettings) -> DataFrame:
+    """The item and price_date of every event that sets a price at the costing location."""
+    at_costing_location = price_events.where(F.col("loc") == settings.costing_location)
+    setting = at_costing_location.where(F.col("tran_type").isin(*codes.PRICE_SETTING_EVENTS))
+    return setting.select("item", F.col("action_date").alias("price_date"))
+
+
 def last_price_date(price_events: DataFrame, settings: RunSettings) -> DataFrame:
     """Each item's latest price setting at the costing location, even one in the future."""
-    at_costing_location = price_events.where(F.col("loc") == settings.costing_location)
-    return (
-        at_costing_location.where(F.col("tran_type").isin(*codes.PRICE_SETTING_EVENTS))
-        .groupBy("item")
-        .agg(F.max("action_date").alias("price_date"))
-    )
+    latest = F.max("price_date").alias("price_date")
+    return price_settings(price_events, settings).groupBy("item").agg(latest)
 
 
 def home_rates(fx_rates: DataFrame, settings: RunSettings) -> DataFrame:
@@ -29,9 +32,10 @@ def home_rates(fx_rates: DataFrame, settings: RunSettings) -> DataFrame:
         & (F.col("to_currency") == settings.home_currency)
         & F.isnotnull("effective_date")
     )
-    return usable.groupBy(
-        F.col("from_currency").alias("currency_code"), F.col("effective_date").alias("rate_date")
-    ).agg(F.max("exchange_rate").alias("exchange_rate"))
+    # A currency has about one row a day, and every later step works by currency as well.
+    named = usable.withColumnsRenamed({"from_currency": "currency_code", "effective_date": "rate_date"})
+    daily = named.repartition("currency_code").groupBy("currency_code", "rate_date")
+    return daily.agg(F.max("exchange_rate").alias("exchange_rate"))
 
 
 def current_rates(fx_rates: DataFrame, settings: RunSettings) -> DataFrame:

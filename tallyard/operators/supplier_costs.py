@@ -45,6 +45,14 @@ def supplier_cost_asof(cost_history: DataFrame, settings: RunSettings) -> DataFr
     return in_force.select(*SOURCE, "active_date", *PRICE)
 
 
+def costs_in_force(cost_history: DataFrame, settings: RunSettings) -> DataFrame:
+    """The distinct prices of `supplier_cost_asof`, which take a single scan and no join."""
+    prices = F.collect_set(F.when(_is_primary(), F.struct(*PRICE))).alias("prices")
+    versions = _active_costs(cost_history, settings).groupBy(*SOURCE, "active_date").agg(prices)
+    latest = versions.groupBy(*SOURCE).agg(F.max_by("prices", "active_date").alias("prices"))
+    return latest.select(*SOURCE, F.inline("prices"))
+
+
 def supplier_cost_periods(cost_history: DataFrame, settings: RunSettings) -> DataFrame:
     """`supplier_cost_asof` for all days at once.
 

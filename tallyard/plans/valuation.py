@@ -41,6 +41,4 @@ def supplied_positions(tables: Tables, batch: DataFrame | None = None) -> DataFr
 def postings(tables: Tables, settings: RunSettings) -> DataFrame:
     """The commission postings that settling the whole feed would make, with their supplier_id."""
     costs = landed_costs(tables, settings)
-    suppliers = items.primary_supply(tables["item_sources"]).select("item", "supplier_id")
-    valued = ledger.commission_postings(open_positions(tables), costs, settings)
-    return valued.join(suppliers, "item", "left")
+    return ledger.commission_postings(supplied_positions(tables), costs, settings)

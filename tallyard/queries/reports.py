@@ -168,7 +168,7 @@ def approx_active_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_movement_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of transaction value per department and code."""
+    """Percentiles of transaction value per department and code."""
     return sketches.approx_movement_value_quantiles(Tables(spark, data_dir)["tran_feed"])
 
 

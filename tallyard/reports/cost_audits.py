@@ -9,12 +9,11 @@ from tallyard.functions.decimals import AMOUNT, convert, or_zero, per_unit, sum_
 from tallyard.functions.nulls import filled
 from tallyard.operators import costing
 from tallyard.operators.costing import CostingTables
-from tallyard.operators.joins import join_lookup
+from tallyard.operators.joins import join_lookup, join_salted
 from tallyard.operators.ledger import IS_POSTING
-from tallyard.operators.medians import lower_median
 from tallyard.operators.netting import POSITION, moves_units
-from tallyard.operators.rates import current_rates, last_price_date
-from tallyard.operators.supplier_costs import supplier_cost_asof
+from tallyard.operators.quantiles import lower_median
+from tallyard.operators.rates import current_rates
 from tallyard.settings import RunSettings
 from tallyard.sources.scratch import Scratch
 
@@ -29,8 +28,7 @@ def cost_variance(open_positions: DataFrame, landed_costs: DataFrame) -> DataFra
     booked = sum_amount(F.abs(amount) * sign)
     posted = sum_amount(value_at("net_units", "unit_cost"))
     return (
-        open_positions.where(amount.isNotNull())
-        .join(_known(landed_costs), "item")
+        join_lookup(open_positions.where(amount.isNotNull()), _known(landed_costs), ["item"])
         .groupBy("item")
         .agg(
             F.count("*").alias("n_positions"),
@@ -47,28 +45,14 @@ def costing_gaps(
     open_positions: DataFrame, tables: CostingTables, settings: RunSettings
 ) -> DataFrame:
     """The settled items without a usable landed cost, each with the first thing that it lacks."""
-    costs = supplier_cost_asof(tables.cost_history, settings)
-    prerequisites = {
-        "no_cost": costs,
-        "no_primary_supplier": costing.from_primary_suppliers(costs, tables.item_sources),
-        "no_vat": costing.vat_rate_asof(tables.item_catalog, settings),
-        "no_price_date": last_price_date(tables.price_events, settings).dropna(),
-    }
-    landed = costing.landed_cost(tables, settings).select("item", "supplier", "unit_cost")
-    gaps = (
+    reason = F.when(F.isnull("supplier"), "no_cost").otherwise(F.coalesce("gap", F.lit("null_cost")))
+    return (
         open_positions.groupBy("item")
         .agg(F.count("*").alias("n_positions"), sum_amount(F.abs("net_units")).alias("abs_units"))
-        .join(landed, "item", "left")
-        .where(F.isnull("unit_cost"))
-    )
-    for reason, having in prerequisites.items():
-        met = having.select("item").distinct().withColumn(f"passes_{reason}", F.lit(True))
-        gaps = gaps.join(met, "item", "left")
-    first_reason = F.coalesce(
-        *(F.when(F.isnull(f"passes_{reason}"), reason) for reason in prerequisites),
-        F.when(F.isnull("supplier"), "no_rate").otherwise("null_cost"),
+        .join(costing.cost_outcomes(tables, settings), "item", "left")
+        .where(F.isnotnull("gap") | F.isnull("unit_cost"))
+        .select("item", reason.alias("reason"), "n_positions", "abs_units")
     )
-    return gaps.select("item", first_reason.alias("reason"), "n_positions", "abs_units")
 
 
 def fx_revaluation(
@@ -77,7 +61,7 @@ def fx_revaluation(
     """Per purchase currency: the settled goods' value at the rates used and at today's rate."""
     foreign_amount = value_at("net_units", "net_cost")
     exposure = (
-        open_positions.join(_known(landed_costs), "item")
+        join_lookup(open_positions, _known(landed_costs), ["item"])
         .groupBy("currency_code")
         .agg(
             F.count("*").alias("n_positions"),
@@ -128,7 +112,7 @@ def unit_cost_outliers(
     sizes = histogram.groupBy("item").agg(F.sum("count").alias("n_rows"))
     medians = scratch.keep(
         lower_median(histogram, "item", "unit_cost", "count", "median_cost").join(
-            sizes.where(F.col("n_rows") >= min_rows), "item", "semi"
+            sizes.where(F.col("n_rows") >= min_rows), "item"
         )
     )
     deviation = F.abs(F.col("unit_cost") - F.col("median_cost")).cast(AMOUNT)
@@ -137,5 +121,5 @@ def unit_cost_outliers(
     usual = scratch.keep(medians.join(mads, "item"))
 
     far = (deviation > F.col("mad") * max_deviations) & (deviation * 2 > F.abs("median_cost"))
-    outliers = join_lookup(priced, usual, ["item"]).where(far)
+    outliers = join_salted(priced, usual, ["item"], size="n_rows", spread_by="tran_id").where(far)
     return outliers.select("tran_id", "item", "unit_cost", "median_cost", "mad")

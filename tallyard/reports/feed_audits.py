@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallyard.functions.decimals import AMOUNT, sign_of
 from tallyard.operators import netting
 from tallyard.operators.items import HIERARCHY, flag_count
-from tallyard.operators.joins import join_lookup
+from tallyard.operators.joins import join_lookup, join_salted
 from tallyard.operators.netting import BOOKED_POSITION, LOCATION, POSITION
 from tallyard.sources.schemas import TRANSACTION_CONTENT
+from tallyard.sources.scratch import materialize
 
 
 def feed_row_outcomes(feed: DataFrame, catalog: DataFrame, code_rules: DataFrame) -> DataFrame:
@@ -18,9 +19,19 @@ def feed_row_outcomes(feed: DataFrame, catalog: DataFrame, code_rules: DataFrame
     known_items = catalog.select(
         "item", F.struct(*HIERARCHY).alias("hierarchy"), flag_count().alias("n_flags")
     )
-    rows = netting.match_code_rules(
-        join_lookup(feed, known_items, ["item"], "left"), code_rules, "left"
+    balanced = (
+        netting.net_positions(feed, catalog, code_rules)
+        .where(F.col("net_sign") == 0)
+        .select(*POSITION, F.lit("nets_to_zero").alias("balance"))
     )
+    # Both lookups are made per position, so that the rows are joined just once, and salted.
+    position = F.struct(*POSITION).alias("position")
+    sizes = join_lookup(feed.groupBy(*POSITION).count(), known_items, ["item"], "left")
+    facts = sizes.join(balanced, list(POSITION), "left").select(position, "*").drop(*POSITION)
+    described = join_salted(
+        feed.select(position, "*"), materialize(facts, "positions"), ["position"], "count", "tran_id"
+    )
+    rows = netting.match_code_rules(described, code_rules, "left")
     exclusion = (
         F.when(F.isnull("hierarchy"), "unknown_item")
         .when(F.struct(*HIERARCHY) != F.col("hierarchy"), "other_hierarchy")
@@ -29,19 +40,8 @@ def feed_row_outcomes(feed: DataFrame, catalog: DataFrame, code_rules: DataFrame
         .when(~netting.moves_units().eqNullSafe(True), "no_units")
     )
     times = F.when(exclusion.isNull(), netting.times_counted()).otherwise(0)
-    judged = rows.select(
-        "tran_id", *POSITION, exclusion.alias("exclusion"), times.alias("times_counted")
-    )
-
-    balanced = (
-        netting.net_positions(feed, catalog, code_rules)
-        .where(F.col("net_sign") == 0)
-        .select(*POSITION, F.lit("nets_to_zero").alias("balance"))
-    )
-    outcome = F.coalesce("exclusion", "balance", F.lit("settled"))
-    return join_lookup(judged, balanced, POSITION, "left").select(
-        "tran_id", outcome.alias("outcome"), "times_counted"
-    )
+    outcome = F.coalesce(exclusion, "balance", F.lit("settled"))
+    return rows.select("tran_id", outcome.alias("outcome"), times.alias("times_counted"))
 
 
 def double_counting_audit(feed: DataFrame, catalog: DataFrame, code_rules: DataFrame) -> DataFrame:
@@ -86,10 +86,13 @@ def audit_sample(
     The rows with the lowest seeded hashes are drawn. Spark applies the limit to each input
     split before the shuffle, so even the busiest location sends only a few rows on.
     """
-    population = netting.eligible_transactions(feed, catalog, code_rules)
+    ruled = netting.match_code_rules(feed.where(netting.moves_units()), code_rules, "semi")
+    counted = netting.match_item_hierarchy(ruled.groupBy(*BOOKED_POSITION).count(), catalog)
+    positions = materialize(counted, "positions")
+    population = join_salted(ruled, positions, BOOKED_POSITION, "count", "tran_id")
     lottery = Window.partitionBy(*LOCATION).orderBy(F.xxhash64(F.lit(seed), "tran_id"), "tran_id")
     drawn = population.withColumn("draw_no", F.row_number().over(lottery))
-    sizes = population.groupBy(*LOCATION).agg(F.count("*").alias("n_population"))
+    sizes = positions.groupBy(*LOCATION).agg(F.sum("count").alias("n_population"))
     return (
         drawn.where(F.col("draw_no") <= size)
         .join(sizes, list(LOCATION))

@@ -1,4 +1,4 @@
-"""Estimates of the feed's shape, from summaries of fixed size that are merged across tasks."""
+"""Estimates of the feed's shape, from summaries that are merged across tasks."""
 
 from __future__ import annotations
 
@@ -9,23 +9,25 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.nulls import filled
 from tallyard.operators.items import of_commission_items
+from tallyard.operators.quantiles import percentiles
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
-# A quantile is off by at most 1/2000 of the rows.
-_QUANTILE_ACCURACY = 2000
-_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_PERCENTS = {"p50": 50, "p90": 90, "p99": 99}
 # Summaries are merged in two steps, so that the last task gets this many and not one per split.
 _MERGE_FAN_IN = 256
 
 
 def approx_active_items(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct commission items that move per month and loc, and per month (null loc) overall."""
+    # A best seller meets the catalog once per month and location, not once per row.
+    month_start = F.trunc("tran_date", "month").alias("month_start")
+    moved = feed.where(filled("tran_date")).groupBy(month_start, "loc", "item").count()
     per_location = (
-        of_commission_items(feed.where(filled("tran_date")), catalog)
-        .groupBy(F.trunc("tran_date", "month").alias("month_start"), "loc")
+        of_commission_items(moved, catalog)
+        .groupBy("month_start", "loc")
         .agg(
-            F.count("*").alias("n_rows"),
+            F.sum("count").alias("n_rows"),
             F.hll_sketch_agg(F.xxhash64("item"), _DISTINCT_PRECISION).alias("items"),
         )
     )
@@ -40,18 +42,19 @@ def approx_active_items(feed: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def approx_movement_value_quantiles(feed: DataFrame) -> DataFrame:
-    """Percentiles of the absolute transaction value per department and code, as booked."""
-    value = F.abs("total_cost")
-    estimates = F.percentile_approx(value, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        feed.where(filled("total_cost"))
-        .groupBy("dept", "tran_code")
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(estimates[at].alias(name) for at, name in enumerate(_QUANTILES)),
-            F.max(value).alias("max_value"),
-        )
+    """Percentiles of the absolute transaction value per department and code, as booked.
+
+    Spark's quantile sketch works in doubles, which cannot hold every amount. These are stored
+    values at their exact ranks.
+    """
+    group = F.struct("dept", "tran_code").alias("group")
+    valued = feed.where(filled("total_cost")).select(group, F.abs("total_cost").alias("value"))
+    histogram = valued.groupBy("group", "value").count()
+    totals = histogram.groupBy("group").agg(
+        F.sum("count").alias("n_rows"), F.max("value").alias("max_value")
     )
+    found = percentiles(histogram, "group", "value", "count", _PERCENTS).join(totals, "group")
+    return found.select("group.*", "n_rows", *_PERCENTS, "max_value")
 
 
 def approx_busiest_items(feed: DataFrame, share: float = 0.001) -> DataFrame:

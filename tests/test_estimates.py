@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -11,6 +12,7 @@ from tallyard import Tables
 from tallyard.queries import reports
 from tallyard.reports.feed_audits import audit_sample
 from tallyard.reports.sketches import approx_busiest_items
+from tests.building import movement
 from tests.comparing import expected, rows, sql_rows
 
 
@@ -45,6 +47,13 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     assert not groups
 
 
+def test_quantiles_keep_every_digit_of_large_amounts(spark, make_dir):
+    amounts = [Decimal("1234567890123.4567"), Decimal("9999999999999999.9999")]
+    feed = [movement(str(code), "A", code, 1, -amount) for code, amount in enumerate(amounts)]
+    found = reports.approx_movement_value_quantiles(spark, make_dir(tran_feed=feed)).collect()
+    assert sorted(row[3:] for row in found) == [(amount,) * 4 for amount in amounts]
+
+
 def assert_busiest(found: list[tuple], counts: dict[str, int]) -> None:
     total = sum(counts.values())
     reported = {item for item, _, _ in found}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard import Tables, TableStore, run_settlement
 from tallyard.operators import joins, numbering
-from tallyard.operators.medians import lower_median
+from tallyard.operators.quantiles import lower_median
 from tallyard.queries.catalog import all_queries
 from tallyard.reports.run_audits import run_counts
 from tests.building import RULES, SETTINGS, catalog_item, movement, source
@@ -55,15 +55,41 @@ def test_a_hot_key_is_split_even_if_the_lookup_was_just_grouped_by_it(skewed, se
     assert largest_share(joins.join_lookup(skewed, lookup, ["key"])) < 0.1
 
 
-def test_a_salted_hot_key_is_spread_without_adaptive_execution(skewed, set_conf, monkeypatch):
+def test_a_salted_hot_key_is_spread_without_adaptive_execution(skewed, set_conf):
     set_conf({**NOTHING_FITS, **MANY_TASKS, "spark.sql.adaptive.enabled": "false"})
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
-    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 3)
     joined = joins.join_salted(skewed, skewed.groupBy("key").count(), ["key"], "count", "id")
     assert largest_share(joined) < 0.1
     assert joined.agg(F.count("*"), F.count_distinct("id")).first() == (120_000, 120_000)
 
 
+def test_no_hot_key_stays_unsalted_however_many_there_are(spark, set_conf):
+    set_conf({**NOTHING_FITS, **MANY_TASKS, "spark.sql.adaptive.enabled": "false"})
+    hot = spark.range(32_000).withColumn("key", F.col("id") % 32)
+    joined = joins.join_salted(hot, hot.groupBy("key").count(), ["key"], "count", "id")
+    tasks = joined.select("key", F.spark_partition_id().alias("task")).toPandas()
+    assert tasks.groupby("key")["task"].nunique().min() > 3
+
+
+@pytest.mark.parametrize("name", ["eligible_transactions", "feed_row_outcomes"])
+def test_a_best_seller_is_spread_in_the_queries_on_raw_rows(spark, make_dir, set_conf, name):
+    items = [str(n % 500) if n % 3 else "hot" for n in range(9000)]
+    folder = make_dir(
+        tran_feed=[movement(str(n), item, 1, 1) for n, item in enumerate(items)],
+        item_catalog=map(catalog_item, set(items)),
+        code_rules=RULES,
+    )
+    # The rules fit into a broadcast, but nothing that grows does.
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "2k", "spark.sql.adaptive.enabled": "false"}
+    set_conf({**MANY_TASKS, **conf})
+    assert largest_share(QUERIES[name](spark, folder)) < 0.1
+
+
+def test_ledger_rows_without_a_reference_are_not_shuffled(spark, sample_dir, set_conf, plan_of):
+    set_conf(NOTHING_FITS)
+    plan = plan_of(QUERIES["select_ledger_to_move"](spark, sample_dir))
+    assert "IsNull(ref_no_1)" in plan and "IsNotNull(ref_no_1)" in plan
+
+
 def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
     with pytest.raises(TypeError, match="bigint to int"):
         joins.join_lookup(spark.range(1), spark.sql("SELECT 0 AS id"), ["id"])
@@ -81,6 +107,24 @@ def test_a_large_group_is_numbered_in_many_tasks(skewed, set_conf, monkeypatch):
     assert all(low == 1 and high == distinct == n for _, low, high, distinct, n in rows(groups))
 
 
+def test_numbers_are_the_same_at_any_slice_size_and_take_one_pass(skewed, monkeypatch):
+    n_read = skewed.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    sized = skewed.mapInArrow(counting, skewed.schema).selectExpr("*", "40000 size", "-id other")
+    numbers = []
+    for rows_per_slice in (100_000, 700):
+        monkeypatch.setattr(numbering, "ROWS_PER_SLICE", rows_per_slice)
+        numbered = numbering.number_rows(sized, ["key"], ["id"], "size", "no", F.col("id") == 3)
+        numbers.append(numbered.toArrow().sort_by("id")["no"].to_pylist())
+    assert numbers[0] == numbers[1] and numbers[0][3] == 40_000
+    assert n_read.value == 2 * 120_000
+
+
 def test_medians_are_exact_across_signs_magnitudes_and_weights(spark):
     values = [(-1) ** n * 1.7 ** (n % 60) for n in range(500)] + [5 + n / 1e4 for n in range(99)]
     histogram = [(n % 7, round(value, 4), n % 3 + 1) for n, value in enumerate(values)]
@@ -97,8 +141,6 @@ def test_the_paths_for_hot_groups_give_the_same_settlement(
 ):
     set_conf(NOTHING_FITS)
     monkeypatch.setattr(numbering, "ROWS_PER_SLICE", 4)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
-    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 5)
 
     staged = QUERIES["stage_transactions"](spark, awkward_dir)
     assert_same_rows(staged.toArrow(), expected(awkward_dir, "staged_rows"), ignoring=["row_no"])
@@ -137,6 +179,13 @@ def test_netting_reads_only_what_it_needs(spark, sample_dir, plan_of):
     assert not re.search("tran_id|total_retail|vat_rates", plan)
 
 
+def test_costing_takes_few_shuffles_and_one_scan_of_the_history(spark, sample_dir, set_conf, plan_of):
+    set_conf(NOTHING_FITS)
+    costs, gaps = (plan_of(QUERIES[name](spark, sample_dir)) for name in ("landed_cost", "costing_gaps"))
+    assert len(re.findall(r"^\(\d+\) Exchange", costs, re.MULTILINE)) <= 12
+    assert costs.count("cost_history.parquet") == gaps.count("cost_history.parquet") == 1
+
+
 def test_flat_transfer_lines_are_filtered_before_they_are_unpacked(spark, sample_dir, plan_of):
     lines = Tables(spark, sample_dir)["transfer_lines"].where("status = 'A'").select("item")
     plan = plan_of(lines)
