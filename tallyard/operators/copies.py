@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from tallyard.sources.schemas import FEED, TRANSACTION_CONTENT
 
 
+def with_content_hash(feed: DataFrame) -> DataFrame:
+    """Add content_hash, which the copies of a transaction share."""
+    return feed.withColumn("content_hash", F.xxhash64(*TRANSACTION_CONTENT))
+
+
 def first_arrivals(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """One row, under its lowest tran_id, for each transaction of the batch that is not stored.
 
-    A single aggregation does both, so any number of copies collapses before the shuffle.
+    Both sides carry their content_hash. A single aggregation does the work, so any number of
+    copies collapses before the shuffle.
     """
     both = batch.withColumn("known", F.lit(False)).unionByName(
         stored.withColumns({"tran_id": F.lit(None), "known": F.lit(True)})
     )
     # The leading hash spares the sort from comparing the two dozen columns one by one.
-    transactions = both.groupBy(F.xxhash64(*TRANSACTION_CONTENT), *TRANSACTION_CONTENT).agg(
+    transactions = both.groupBy("content_hash", *TRANSACTION_CONTENT).agg(
         F.min("tran_id").alias("tran_id"), F.max("known").alias("known")
     )
     return transactions.where(~F.col("known")).select(*FEED)
-
-
-def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The feed rows that no stored row equals in every column, tran_id included."""
-    return rows.select(*FEED).subtract(stored.select(*FEED))

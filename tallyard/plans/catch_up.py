@@ -9,22 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators import costing, netting
-from tallyard.operators.days import days_in, on_days
 from tallyard.plans.valuation import costing_tables
 from tallyard.settings import RunSettings
 from tallyard.sources.store import Run
+from tallyard.sources.tables import day_bucket
 
 
 def merge_positions(run: Run, load: DataFrame) -> None:
-    """Add a load of feed rows to the stored net positions, writing only those that it touches.
+    """Add a load of feed rows to the stored net positions, rewriting only the buckets touched.
 
     Earlier loads are not read again. Name the run after the load, so that it is applied once.
     """
     tables = run.tables
     netted = netting.net_positions(load, tables["item_catalog"], tables["code_rules"])
-    if "net_positions" in tables:
-        netted = netting.merge_positions(tables["net_positions"], netted)
-    run.upsert("net_positions", netted)
+    run.upsert("net_positions", netted, netting.merge_positions)
 
 
 def backfill_postings(
@@ -40,12 +38,16 @@ def backfill_postings(
     """
     tables, feed = run.tables, run.tables["tran_feed"]
     run.replace("undated_transactions", feed.where(F.isnull("tran_date")))
-    chosen = on_days("tran_date", days_in(feed, "tran_date") - {None} if days is None else days)
+    dated = F.isnotnull("tran_date") if days is None else F.col("tran_date").isin(list(days))
     netted = netting.net_positions(
-        feed.where(chosen), tables["item_catalog"], tables["code_rules"], by=["tran_date"]
+        feed.where(dated), tables["item_catalog"], tables["code_rules"], by=["tran_date"]
     )
     positions = run.keep(netting.open_positions(netted))
     costs = costing.landed_cost_by_day(positions, costing_tables(tables), settings)
     valued = costing.value_positions(positions, costs, ["item", "tran_date"])
     postings = valued.withColumnsRenamed({"net_units": "units", "posted_cost": "total_cost"})
-    run.replace("daily_postings", postings, where=chosen)
+    if days is None:
+        buckets = tables.buckets_of("daily_postings", feed.where(dated))
+    else:
+        buckets = set(map(day_bucket, days))
+    run.replace_buckets("daily_postings", postings, buckets)

@@ -147,6 +147,7 @@ _POSTING = {
     "unit_cost": AMOUNT,
     "total_cost": AMOUNT,
 }
+_FINDING = {"check_name": "string", "tsf_no": "bigint", "tran_id": "string"}
 _NET = {"n_rows": "bigint", "net_units": AMOUNT, "net_amount": AMOUNT}
 
 INPUTS: Mapping[str, Columns] = {
@@ -230,8 +231,8 @@ class Output:
 
     Attributes:
         columns: Its schema.
-        key: The columns by which rows are upserted, for tables that are maintained that way.
-        day: The date column by which it is partitioned, for tables rewritten day by day.
+        key: The columns by which rows are upserted. A hash of them divides it into buckets.
+        day: The date column that divides it into buckets instead; part of the key, if it has one.
     """
 
     columns: Columns
@@ -245,7 +246,7 @@ OUTPUTS: Mapping[str, Output] = {
     "tran_feed": Output(_widen(FEED, "units")),
     "stock_ledger": Output(_widen(LEDGER, "units")),
     "history": Output(_widen(HISTORY, "units")),
-    "item_stock": Output(_widen(STOCK, *STOCK_BALANCES)),
+    "item_stock": Output(_widen(STOCK, *STOCK_BALANCES), key=UNIQUE["item_stock"]),
     "transfer_headers": Output(TRANSFER_HEADER),
     "transfer_lines": Output(
         {
@@ -332,8 +333,16 @@ OUTPUTS: Mapping[str, Output] = {
     "settlement_violations": Output(
         {"check_name": "string", **_GROUP, "item": "string", "tran_id": "string"}
     ),
-    "document_violations": Output(
-        {"check_name": "string", "tsf_no": "bigint", "tran_id": "string"}
+    "document_violations": Output(_FINDING),
+    "held_documents": Output(_FINDING),
+    "assumed_locations": Output(_LOCATION),
+    "transfer_outcomes": Output({"tsf_no": "bigint", "outcome": "string"}),
+    # What jobs remember, so that they do nothing twice.
+    "booked_transfers": Output({"tsf_no": "bigint"}),
+    "copied_ledger_rows": Output({"tran_id": "string"}),
+    "reversed_runs": Output({"run_id": "string"}),
+    "seen_transactions": Output(
+        {"content_hash": "bigint", **pick(FEED, *TRANSACTION_CONTENT)}, day="tran_date"
     ),
     "quarantine": Output({"held_from": "string", **_widen(FEED, "units")}),
     "undated_transactions": Output(_widen(FEED, "units")),
@@ -346,6 +355,7 @@ OUTPUTS: Mapping[str, Output] = {
     "daily_commission": Output(
         {"booking_day": "date", **_LOCATION, **_NET, "n_backdated": "bigint"},
         key=("booking_day", *_LOCATION),
+        day="booking_day",
     ),
     "current_costs": Output({**_SOURCE, **_COST, "is_primary": "boolean"}, key=tuple(_SOURCE)),
     "transfer_sides": Output(
@@ -354,7 +364,8 @@ OUTPUTS: Mapping[str, Output] = {
             "tsf_no": "bigint",
             "units": AMOUNT,
             "booking_day": "date",
-        }
+        },
+        day="booking_day",
     ),
     "transfer_pairs": Output(
         {

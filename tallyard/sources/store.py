@@ -3,38 +3,38 @@
 A run writes plain Parquet into a folder of its own and never touches earlier output:
 
     <output_dir>/runs/<run id>/attempt-<random>/<table>/
-    <output_dir>/published/<sequence number>.json
 
-The small JSON record is written last, and readers only follow such records. That hides an
-unfinished run, makes a finished one recognisable when it is submitted again, and lets rows be
-added to or changed in a huge table without copying the rest.
+Its small record is written last, and readers only follow records. That hides an unfinished run,
+makes a finished one recognisable when it is submitted again, and lets rows be added to or
+changed in a huge table without copying the rest.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from dataclasses import replace
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.settings import SettingsError
 from tallyard.sources.files import Files, OwnFolder
+from tallyard.sources.records import BUCKET, DEFAULT_BUCKETS, EVERYTHING, Change, Part, Record, RunLog
 from tallyard.sources.schemas import OUTPUTS, conform
 from tallyard.sources.scratch import Scratch
-from tallyard.sources.tables import EVERYTHING, Part, Tables, latest_rows, scan
+from tallyard.sources.tables import Tables, scan
 
 log = logging.getLogger(__name__)
 
-# Readers merge the parts of an upserted table; at this many, the next upsert folds them into one.
-MAX_UPSERT_PARTS = 8
-
+Result = TypeVar("Result")
 Rows = DataFrame | Callable[[], DataFrame]
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class ConcurrentRunError(RuntimeError):
@@ -49,6 +49,9 @@ class Run:
 
     Rows that build on `written` can be given as a function, which is then called in the
     background too, so that waiting for one table does not hold up the others.
+
+    Attributes:
+        counters: The `Record.counters`, which a job that issues numbers moves on.
     """
 
     def __init__(
@@ -57,13 +60,17 @@ class Run:
         self.run_id = run_id
         self.tables = tables
         self.path = path
+        self.counters = dict(tables.record.counters)
         self._scratch = scratch
         self._pool = pool
-        self._writes: dict[str, Future[Part]] = {}
+        self._started: list[Future] = []
+        self._changes: dict[str, Future[Change]] = {}
 
     def append(self, name: str, rows: Rows) -> None:
-        """Add rows to a table."""
-        self._start(name, rows)
+        """Add rows to a table without a key."""
+        if OUTPUTS[name].key:
+            raise ValueError(f"{name} is changed by its key")
+        self._change(name, lambda: Change(self._write(name, rows)))
 
     def replace(self, name: str, rows: Rows, where: str = EVERYTHING) -> None:
         """Put the rows in place of the table, or only of its rows that meet a SQL condition.
@@ -72,96 +79,129 @@ class Run:
         """
         if OUTPUTS[name].key and where != EVERYTHING:
             raise ValueError(f"{name} is changed by its key, not by a condition")
-        self._start(name, rows, where)
+        self._change(name, lambda: Change(self._write(name, rows), where=where))
 
     def update(self, name: str, where: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows that meet a SQL condition with what `change` makes of them."""
         self.replace(name, lambda: change(self.tables[name].where(where)), where)
 
-    def upsert(self, name: str, rows: DataFrame) -> None:
-        """Insert rows into a keyed table, in place of stored rows with the same key."""
-        output = OUTPUTS[name]
-        if not output.key:
+    def replace_buckets(self, name: str, rows: Rows, buckets: set[int]) -> None:
+        """Put the rows in place of some of the table's buckets, in which they must belong."""
+        self._change(name, lambda: Change(self._write(name, rows), buckets=frozenset(buckets)))
+
+    def upsert(self, name: str, rows: Rows, merge: Merge | None = None) -> None:
+        """Merge rows into a keyed table. Only the buckets of their keys are read and written.
+
+        Args:
+            merge: Makes those buckets' next rows of their stored rows and the new ones. By
+                default, a new row takes the place of the stored row with its key.
+        """
+        if not OUTPUTS[name].key:
             raise ValueError(f"{name} has no key to upsert by")
-        if len(self.tables.current_parts(name)) < MAX_UPSERT_PARTS:
-            self._start(name, rows)
-        else:
-            versions = [self.tables[name], conform(rows, output.columns)]
-            self.replace(name, latest_rows(versions, output.key))
 
-    def compact(self, name: str) -> None:
-        """Fold what runs have published of a table into one part; delivered rows are not copied."""
-        replaced = {part.replaces for part in self.tables.current_parts(name)} - {None}
-        any_of = " OR ".join(f"({condition})" for condition in sorted(replaced))
-        replaces = EVERYTHING if EVERYTHING in replaced else any_of or None
-        self._start(name, self.tables.published(name), replaces, compacts=True)
+        def change() -> Change:
+            new = self.keep(rows() if callable(rows) else rows)
+            touched = self.tables.buckets_of(name, new)
+            stored = self.tables.in_buckets(name, touched)
+            merged = merge(stored, new) if merge else _newer_rows(name, stored, new)
+            return Change(self._write(name, merged), buckets=frozenset(touched))
+
+        self._change(name, change)
+
+    def compact(self, name: str, newest: int | None = None) -> None:
+        """Fold a table's published parts, or the newest so many, into one."""
+        parts = tuple(self.tables.current_parts(name)[-(newest or 0) :])
+        rows = scan(self.tables.spark, name, parts)
+        self._change(name, lambda: Change(self._write(name, rows), parts=parts))
 
     def written(self, name: str) -> DataFrame:
         """Wait for this run's rows of a table and read them back, to build on them."""
-        return scan(self.tables.spark, name, [self._writes[name].result()])
+        return scan(self.tables.spark, name, [self._changes[name].result().part])
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several steps need once; they are removed when the run ends."""
         return self._scratch.keep(rows)
 
-    def wait(self) -> list[Part]:
-        """Wait for all writes, and raise if one failed."""
-        return [write.result() for write in self._writes.values()]
-
-    def _start(
-        self, name: str, rows: Rows, replaces: str | None = None, compacts: bool = False
-    ) -> None:
-        if name in self._writes:
-            raise ValueError(f"run {self.run_id} writes {name} twice")
-        part = Part(name, self.run_id, f"{self.path}/{name}", replaces, compacts)
+    def start(self, label: str, work: Callable[[], Result]) -> Future[Result]:
+        """Begin some work in the background. The run is only published if it succeeds."""
 
         @inheritable_thread_target(self.tables.spark)
-        def write() -> Part:
-            self.tables.spark.sparkContext.setJobDescription(f"{self.run_id}: {name}")
-            _write_part(rows() if callable(rows) else rows, part)
-            return part
+        def labelled() -> Result:
+            self.tables.spark.sparkContext.setJobDescription(f"{self.run_id}: {label}")
+            return work()
 
-        self._writes[name] = self._pool.submit(write)
+        self._started.append(started := self._pool.submit(labelled))
+        return started
 
+    def wait(self) -> list[Change]:
+        """Wait for all that was started, and raise if any of it failed."""
+        for started in self._started:
+            started.result()
+        return [change.result() for change in self._changes.values()]
 
-def _write_part(rows: DataFrame, part: Part) -> None:
-    output = OUTPUTS[part.table]
-    rows = conform(rows, output.columns)
-    if output.day:
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        rows = rows.hint("rebalance", output.day)
-    rows.write.parquet(part.path, partitionBy=output.day)
-    log.debug("run %s wrote %s", part.run_id, part.table)
+    def _change(self, name: str, make: Callable[[], Change]) -> None:
+        if name in self._changes:
+            raise ValueError(f"run {self.run_id} writes {name} twice")
+        self._changes[name] = self.start(name, make)
+
+    def _write(self, name: str, rows: Rows) -> Part:
+        path, bucket = f"{self.path}/{name}", self.tables.bucket(name)
+        rows = conform(rows() if callable(rows) else rows, OUTPUTS[name].columns)
+        log.debug("run %s writes %s", self.run_id, name)
+        if bucket is None:
+            rows.write.parquet(path)
+            return Part(name, path)
+
+        rows = rows.withColumn(BUCKET, bucket)
+        if OUTPUTS[name].day:
+            # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+            rows = rows.hint("rebalance", BUCKET)
+        rows.write.parquet(path, partitionBy=BUCKET)
+        folders = (entry.partition("=") for entry in Files(self.tables.spark, path).names_in(path))
+        return Part(name, path, tuple(sorted(int(n) for column, _, n in folders if column == BUCKET)))
+
+
+def _newer_rows(name: str, stored: DataFrame, new: DataFrame) -> DataFrame:
+    columns, key = OUTPUTS[name].columns, OUTPUTS[name].key
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(
+        conform(new, columns).withColumn("is_new", F.lit(True))
+    )
+    values = F.struct(*(column for column in columns if column not in key))
+    return both.groupBy(*key).agg(F.max_by(values, "is_new").alias("row")).select(*key, "row.*")
 
 
 class TableStore:
-    """The runs published under `output_dir`, on top of the tables delivered in `source_dir`."""
+    """The runs published under `output_dir`, on top of the tables delivered in `source_dir`.
+
+    Args:
+        n_buckets: How finely a new store divides its keyed tables; a store keeps its first choice.
+            A gigabyte or so of the stock table per bucket is a good size.
+    """
 
-    def __init__(self, spark: SparkSession, output_dir: str, source_dir: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        source_dir: str | None = None,
+        n_buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
         self.spark = spark
         self.output_dir = output_dir
         self.source_dir = source_dir
-        self._files = Files(spark, output_dir)
-        self._latest = Tables(spark, source_dir)
+        self._log = RunLog(spark, output_dir)
+        self._newest = Record(n_buckets=n_buckets)
 
     def snapshot(self) -> Tables:
         """The tables after the last finished run."""
-        run_ids, parts = list(self._latest.run_ids), list(self._latest.parts)
-        while self._files.exists(path := self._record_path(len(run_ids))):
-            record = json.loads(self._files.read_text(path))
-            folder = f"{self.output_dir}/{record['folder']}"
-            run_ids.append(record["run_id"])
-            for name, effect in record["tables"].items():
-                parts.append(Part(name, record["run_id"], f"{folder}/{name}", **effect))
-        self._latest = Tables(self.spark, self.source_dir, tuple(run_ids), tuple(parts))
-        return self._latest
+        self._newest = self._log.newest(self._newest)
+        return Tables(self.spark, self.source_dir, self._log, self._newest)
 
     def publish(self, run_id: str, job: Callable[..., object], *args: Any, **kwargs: Any) -> Tables:
         """Call `job(run, *args, **kwargs)`, publish what it writes, and return the new tables.
 
         A run id that is already published is not run again.
         """
-        if run_id in self.snapshot().run_ids:
+        if self.snapshot().find_run(_checked(run_id)):
             log.info("run %s is already published", run_id)
         else:
             with self.attempt(run_id) as run:
@@ -172,12 +212,10 @@ class TableStore:
     @contextmanager
     def attempt(self, run_id: str) -> Iterator[Run]:
         """Write a run without publishing it. If it fails, what it wrote is removed."""
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", run_id or ""):
-            raise SettingsError(f"a run id takes letters, digits, '_', '.' and '-': {run_id!r}")
-        folder = OwnFolder(self.spark, f"{self.output_dir}/runs/{run_id}", "attempt")
+        folder = OwnFolder(self.spark, f"{self.output_dir}/runs/{_checked(run_id)}", "attempt")
         try:
-            # With a thread for every table, writes that wait for others can never block them.
-            with Scratch(self.spark) as scratch, ThreadPoolExecutor(len(OUTPUTS)) as pool:
+            # With more threads than tables, work that waits for other work can never block it.
+            with Scratch(self.spark) as scratch, ThreadPoolExecutor(2 * len(OUTPUTS)) as pool:
                 run = Run(run_id, self.snapshot(), folder.path, scratch, pool)
                 yield run
                 run.wait()
@@ -187,34 +225,42 @@ class TableStore:
 
     def commit(self, run: Run) -> None:
         """Record a written run as complete, which shows all of its tables at once."""
-        tables = {
-            part.table: {"replaces": part.replaces, "compacts": part.compacts}
-            for part in run.wait()
-        }
-        folder = run.path.removeprefix(f"{self.output_dir}/")
-        record = json.dumps({"run_id": run.run_id, "folder": folder, "tables": tables})
+        changes, before = run.wait(), run.tables.record
+        record = replace(
+            before, sequence=before.sequence + 1, run_id=run.run_id, wrote=(), counters=run.counters
+        )
+        for change in changes:
+            record = record.with_change(change)
         try:
-            self._files.create_text(self._record_path(len(run.tables.run_ids)), record)
+            self._log.append(record)
         except FileExistsError as taken:
             raise ConcurrentRunError(f"run {run.run_id} was overtaken; submit it again") from taken
-        log.info("run %s published %s", run.run_id, ", ".join(tables) or "nothing")
+        names = ", ".join(part.table for part in record.wrote)
+        log.info("run %s published %s", run.run_id, names or "nothing")
 
     def unused_folders(self) -> list[str]:
         """The folders that the current tables do not need, for their owner to archive or delete.
 
-        These are the parts that were replaced and the attempts that were never published, among
-        which is any run that is still under way.
+        These are the parts and buckets that were replaced, and the attempts that were never
+        published, among which is any run that is still under way.
         """
         tables, runs = self.snapshot(), f"{self.output_dir}/runs"
-        current = {part.path for name in OUTPUTS for part in tables.current_parts(name)}
-        replaced = [part.path for part in tables.parts if part.path not in current]
-        published = {part.path.rpartition("/")[0] for part in tables.parts}
+        files = Files(self.spark, runs)
+        wrote = [part for run in self._log.history(tables.record.sequence) for part in run.wrote]
+        written, current = (
+            {folder for part in parts for folder in part.folders()} for parts in (wrote, tables.parts)
+        )
         attempts = {
-            f"{runs}/{run_id}/{attempt}"
-            for run_id in self._files.names_in(runs)
-            for attempt in self._files.names_in(f"{runs}/{run_id}")
+            f"{runs}/{run_id}/{name}"
+            for run_id in files.names_in(runs)
+            for name in files.names_in(f"{runs}/{run_id}")
+            if name.startswith("attempt-")
         }
-        return sorted([*replaced, *(attempts - published)])
+        published = {part.path.rpartition("/")[0] for part in wrote}
+        return sorted((written - current) | (attempts - published))
+
 
-    def _record_path(self, sequence: int) -> str:
-        return f"{self.output_dir}/published/{sequence:010d}.json"
+def _checked(run_id: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", run_id or ""):
+        raise SettingsError(f"a run id takes letters, digits, '_', '.' and '-': {run_id!r}")
+    return run_id

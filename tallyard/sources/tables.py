@@ -3,34 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.sources.files import Files
 from tallyard.sources.inputs import input_path, is_input, read_input
+from tallyard.sources.records import EVERYTHING, Part, Record, RunLog
 from tallyard.sources.schemas import OUTPUTS, ddl, pad
 
-EVERYTHING = "true"
-
-
-@dataclass(frozen=True)
-class Part:
-    """The Parquet folder that one run wrote for one table.
-
-    Attributes:
-        replaces: A SQL condition. The part takes the place of all earlier rows that meet it,
-            delivered ones included; without one it only adds rows.
-        compacts: Whether it holds all that was left of the earlier parts, which it thus ends.
-    """
-
-    table: str
-    run_id: str
-    path: str
-    replaces: str | None = None
-    compacts: bool = False
+_UNDATED = -(2**31)
 
 
 @dataclass(frozen=True)
@@ -43,51 +28,89 @@ class Tables:
 
     spark: SparkSession
     source_dir: str | None
-    run_ids: Sequence[str] = ()
-    parts: Sequence[Part] = ()
+    log: RunLog | None = None
+    record: Record = field(default_factory=Record)
 
     def __getitem__(self, name: str) -> DataFrame:
         """All current rows of a table. An input must have been delivered or published."""
-        parts = self.current_parts(name)
-        replaced = {part.replaces for part in parts}
-        if self.source_dir is None or not is_input(name) or EVERYTHING in replaced:
-            return self.published(name)
-        if parts and not self._is_delivered(name):
-            return self.published(name)
-        delivered = _without(read_input(self.spark, self.source_dir, name), replaced)
-        return delivered.unionByName(self.published(name)) if parts else delivered
+        return self.in_buckets(name, None)
 
     def __contains__(self, name: str) -> bool:
         """Whether the table has been delivered or published at all."""
         return bool(self.current_parts(name)) or self._is_delivered(name)
 
-    def published(self, name: str) -> DataFrame:
-        """The current rows of a table that come from runs rather than from the source system."""
-        key, parts = OUTPUTS[name].key, self.current_parts(name)
-        if len(parts) < 2:
-            return scan(self.spark, name, parts)
-        if key:
-            return latest_rows([scan(self.spark, name, [part]) for part in parts], key)
-
-        # Daily jobs repeat the same few conditions, so most parts can share a scan.
-        alike: dict[frozenset[str | None], list[Part]] = {}
-        replaced = frozenset({None})
-        for part in reversed(parts):
-            alike.setdefault(replaced, []).append(part)
-            replaced |= {part.replaces}
-        pieces = (_without(scan(self.spark, name, alike[gone]), gone) for gone in alike)
-        return reduce(DataFrame.unionByName, pieces)
+    @property
+    def parts(self) -> Sequence[Part]:
+        return self.record.parts
+
+    @property
+    def run_ids(self) -> tuple[str, ...]:
+        """All published runs in their order. Unlike `find_run`, this reads every record."""
+        records = self.log.history(self.record.sequence) if self.log else ()
+        return tuple(record.run_id for record in records)
+
+    def find_run(self, run_id: str) -> Record | None:
+        """The record of a run; none if the run did not finish."""
+        if run_id == self.record.run_id:
+            return self.record
+        return self.log.find(run_id, self.record.sequence) if self.log else None
+
+    def as_of(self, run_id: str) -> Tables:
+        """The tables right after an earlier run."""
+        if not (record := self.find_run(run_id)):
+            raise KeyError(f"run {run_id} has not been published")
+        return replace(self, record=record)
 
     def written_by(self, run_id: str, name: str) -> DataFrame:
         """The rows that one run wrote to a table; none if the run did not finish."""
-        parts = [part for part in self.parts if (part.run_id, part.table) == (run_id, name)]
-        return scan(self.spark, name, parts)
+        wrote = (self.find_run(run_id) or Record()).wrote
+        return scan(self.spark, name, [part for part in wrote if part.table == name])
 
     def current_parts(self, name: str) -> list[Part]:
-        """The parts of a table since it was last compacted or wholly replaced, oldest first."""
-        parts = [part for part in self.parts if part.table == name]
-        starts = (n for n, part in enumerate(parts) if part.compacts or part.replaces == EVERYTHING)
-        return parts[max(starts, default=0) :]
+        """The parts that a table consists of, oldest first."""
+        return [part for part in self.parts if part.table == name]
+
+    def published(self, name: str) -> DataFrame:
+        """The current rows of a table that runs wrote, rather than the source system."""
+        return scan(self.spark, name, self.current_parts(name))
+
+    def bucket(self, name: str) -> Column | None:
+        """The bucket of a row: its day's number, or else a hash of its key, if the table has one.
+
+        The hash is the one by which Spark shuffles, so a task that merged keys writes few buckets.
+        """
+        output = OUTPUTS[name]
+        if output.day:
+            return F.coalesce(F.unix_date(output.day), F.lit(_UNDATED))
+        key = [F.col(column).cast(output.columns[column]) for column in output.key]
+        return F.pmod(F.hash(*key), F.lit(self.record.n_buckets)) if key else None
+
+    def buckets_of(self, name: str, rows: DataFrame) -> set[int]:
+        """The buckets that rows belong in. The calendar or the store bounds their number."""
+        return {bucket for (bucket,) in rows.select(self.bucket(name)).distinct().collect()}
+
+    def in_buckets(self, name: str, buckets: set[int] | None) -> DataFrame:
+        """The current rows of some buckets, or of all. The others' files are not even listed."""
+        parts, delivered = self.current_parts(name), self._delivered(name)
+        if buckets is not None:
+            parts = [part.keeping(buckets) for part in parts]
+        written = {bucket for part in parts for bucket in part.buckets or ()}
+        if delivered is not None and (written or buckets is not None):
+            wanted = set(range(self.record.n_buckets)) if buckets is None else buckets
+            unwritten = sorted(wanted - written)
+            delivered = delivered.where(self.bucket(name).isin(unwritten)) if unwritten else None
+        if delivered is None:
+            return scan(self.spark, name, parts)
+        return delivered.unionByName(scan(self.spark, name, parts)) if parts else delivered
+
+    def _delivered(self, name: str) -> DataFrame | None:
+        """The delivered rows that no condition hides, unless the table has none to offer."""
+        hidden = self.record.hidden.get(name, ())
+        if self.source_dir is None or not is_input(name) or EVERYTHING in hidden:
+            return None
+        if self.current_parts(name) and not self._is_delivered(name):
+            return None
+        return _without(read_input(self.spark, self.source_dir, name), hidden)
 
     def _is_delivered(self, name: str) -> bool:
         if self.source_dir is None or not is_input(name):
@@ -95,31 +118,27 @@ class Tables:
         return Files(self.spark, self.source_dir).exists(input_path(self.source_dir, name))
 
 
-def _without(rows: DataFrame, conditions: Iterable[str | None]) -> DataFrame:
-    for condition in sorted(filter(None, conditions)):
-        rows = rows.where(f"({condition}) IS NOT TRUE")
-    return rows
+def day_bucket(day: date) -> int:
+    """The `Tables.bucket` of a day."""
+    return (day - date(1970, 1, 1)).days
 
 
-def scan(spark: SparkSession, name: str, parts: Sequence[Part]) -> DataFrame:
+def scan(spark: SparkSession, name: str, parts: Iterable[Part]) -> DataFrame:
     """Read parts of a published table with its declared schema."""
     columns = OUTPUTS[name].columns
-    if not parts:
-        return pad(spark.range(0).limit(0), columns).select(*columns)
-    reader, paths = spark.read.schema(ddl(columns)), [part.path for part in parts]
-    if not OUTPUTS[name].day:
-        return reader.parquet(*paths)
-    # Spark discovers the partitions of only one root folder at a time, and lists them last.
-    return reduce(DataFrame.union, map(reader.parquet, paths)).select(*columns)
-
-
-def latest_rows(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """For each key, the row of the last version that has one."""
-    columns = versions[0].columns
-    values = F.struct(*(name for name in columns if name not in key))
-    stacked = reduce(
-        DataFrame.unionByName,
-        (rows.withColumn("version", F.lit(version)) for version, rows in enumerate(versions)),
-    )
-    latest = stacked.groupBy(*key).agg(F.max_by(values, "version").alias("latest"))
-    return latest.select(*key, "latest.*").select(*columns)
+    # Daily jobs repeat the same few conditions, so most parts can share a scan.
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for part in parts:
+        alike.setdefault(part.hidden, []).extend(part.folders())
+    pieces = [
+        _without(spark.read.schema(ddl(columns)).parquet(*folders), hidden)
+        for hidden, folders in alike.items()
+        if folders
+    ]
+    return reduce(DataFrame.union, pieces or [pad(spark.range(0).limit(0), columns).drop("id")])
+
+
+def _without(rows: DataFrame, conditions: Iterable[str]) -> DataFrame:
+    for condition in conditions:
+        rows = rows.where(f"({condition}) IS NOT TRUE")
+    return rows

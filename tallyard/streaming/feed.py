@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,13 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyard.functions.decimals import or_zero, sum_or_zero
 from tallyard.functions.nulls import filled
 from tallyard.operators import ledger, netting
-from tallyard.operators.copies import first_arrivals
-from tallyard.operators.days import days_in, on_days
-from tallyard.operators.joins import add_to_stored
+from tallyard.operators.copies import first_arrivals, with_content_hash
+from tallyard.operators.joins import add_up
 from tallyard.plans import valuation
 from tallyard.settings import RunSettings
 from tallyard.sources import extracts
-from tallyard.sources.schemas import OUTPUTS
+from tallyard.sources.schemas import FEED, OUTPUTS, conform
 from tallyard.sources.store import Run, TableStore
 from tallyard.sources.tables import Tables
 from tallyard.streaming.inbox import Inbox
@@ -46,15 +46,25 @@ def load_extracts(inbox: Inbox, store: TableStore) -> StreamingQuery:
 def drop_resent_transactions(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Append each transaction to `tran_feed` once, however far apart its copies arrive.
 
-    The stored table is the memory of what was seen, so no state grows with the feed. Copies
-    share their date, and a batch is only compared with the stored rows of its own dates.
+    The table `seen_transactions` is the memory, so no state grows with the feed. Copies share
+    their date, so a batch reads only its own days, and of those at first only the hashes. Whole
+    rows are read just for the days on which a hash has been seen before.
     """
 
     def append_new(run: Run, batch: DataFrame) -> None:
-        stored = run.tables["tran_feed"]
-        if "tran_feed" in run.tables:
-            stored = stored.where(on_days("tran_date", days_in(batch, "tran_date")))
-        run.append("tran_feed", first_arrivals(batch, stored))
+        tables, arrived = run.tables, with_content_hash(batch)
+        seen = tables.in_buckets("seen_transactions", set())
+        if "seen_transactions" in tables:
+            hashes = run.keep(arrived.select("content_hash", "tran_date").distinct())
+
+            def seen_alike(on_days_of: DataFrame) -> DataFrame:
+                days = tables.buckets_of("seen_transactions", on_days_of)
+                stored = tables.in_buckets("seen_transactions", days)
+                return stored.join(hashes, "content_hash", "semi")
+
+            seen = seen_alike(on_days_of=seen_alike(on_days_of=hashes))
+        run.append("tran_feed", first_arrivals(arrived, seen))
+        run.append("seen_transactions", with_content_hash(conform(run.written("tran_feed"), FEED)))
 
     return inbox.publish_rows(inbox.rows(store.spark, "tran_feed"), store, "dedup", append_new)
 
@@ -95,9 +105,9 @@ def settle_batches(
 def keep_daily_commission(inbox: Inbox, store: TableStore, lookups: Tables) -> StreamingQuery:
     """Keep `daily_commission` current: movement per booking day and location, late rows included.
 
-    Each batch is totalled as a plain DataFrame and added to the stored days. Within a stateful
-    stream the rows would have to meet the catalog before being aggregated, with no adaptive
-    execution to split a best seller.
+    Each batch is totalled as a plain DataFrame and added to the days that it touches. Within a
+    stateful stream the rows would have to meet the catalog before being aggregated, with no
+    adaptive execution to split a best seller.
     """
     key = OUTPUTS["daily_commission"].key
 
@@ -112,8 +122,7 @@ def keep_daily_commission(inbox: Inbox, store: TableStore, lookups: Tables) -> S
             "n_backdated": or_zero(F.sum(F.when(F.col("backdated"), F.col("n_rows")))),
         }
         days = positions.groupBy(*key).agg(*(measures[name].alias(name) for name in measures))
-        stored = run.tables["daily_commission"]
-        run.upsert("daily_commission", add_to_stored(stored, days, key, list(measures)))
+        run.upsert("daily_commission", days, partial(add_up, keys=key))
 
     booking_day = F.col("tran_data_timestamp").cast("date")
     booked = inbox.rows(store.spark, "tran_feed").where(filled("tran_data_timestamp"))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from tallyard.sources.schemas import INPUTS, ddl
+from tallyard.sources.schemas import INPUTS, OUTPUTS, ddl
 from tallyard.sources.scratch import Scratch
 from tallyard.sources.store import Run, TableStore
 
@@ -32,11 +32,17 @@ class Inbox:
         poll_interval: How often to look for new files, such as "5 minutes". Without one, a job
             works off what has arrived and stops; started again, it resumes from there.
         bytes_per_batch: A larger backlog is worked off in several micro-batches.
+        parts_per_fold: So many parts of a table that batches append to are folded into one.
     """
 
     folder: str
     poll_interval: str | None = None
     bytes_per_batch: int = 256 * 2**30
+    parts_per_fold: int = 32
+
+    def __post_init__(self) -> None:
+        if self.parts_per_fold < 2:
+            raise ValueError("folding takes at least two parts")
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader for the folder and its subfolders."""
@@ -54,7 +60,7 @@ class Inbox:
         """Start running `job(run, batch)` on every micro-batch of a stream of rows."""
 
         def publish(batch: DataFrame, batch_id: int) -> None:
-            store.publish(f"{name}-{batch_id}", job, batch)
+            self._publish(store, name, batch_id, job, batch)
 
         return self._writer(rows, store, name).foreachBatch(publish).start()
 
@@ -66,12 +72,32 @@ class Inbox:
         def publish(batch: DataFrame, batch_id: int) -> None:
             # Writing the batch out advances the state even if its run is already published.
             with Scratch(store.spark) as scratch:
-                store.publish(f"{name}-{batch_id}", job, scratch.keep(batch))
+                self._publish(store, name, batch_id, job, scratch.keep(batch))
 
         writer = self._writer(aggregate, store, name).outputMode("update").foreachBatch(publish)
         with _defaults(aggregate.sparkSession, _STATE_ON_DISK):
             return writer.start()
 
+    def _publish(
+        self, store: TableStore, name: str, batch_id: int, job: BatchJob, batch: DataFrame
+    ) -> None:
+        """Publish a batch, and fold its tables' parts the way a counter carries its digits.
+
+        The parts of a table, and the rewrites of a row, so grow with the logarithm of the batches.
+        """
+        run_id = f"{name}-{batch_id}"
+        wrote = store.publish(run_id, job, batch).find_run(run_id).wrote
+        appended = [part.table for part in wrote if not OUTPUTS[part.table].key]
+
+        def fold(run: Run) -> None:
+            for table in appended:
+                run.compact(table, newest=self.parts_per_fold)
+
+        span = self.parts_per_fold
+        while appended and (batch_id + 1) % span == 0:
+            store.publish(f"{run_id}-fold-{span}", fold)
+            span *= self.parts_per_fold
+
     def _writer(self, stream: DataFrame, store: TableStore, name: str) -> DataStreamWriter:
         # The checkpoint lies within the store, since batch numbers only have meaning with both.
         checkpoint = f"{store.output_dir}/streams/{name}"

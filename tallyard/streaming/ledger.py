@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.operators import ledger, pairing
-from tallyard.operators.days import days_in, on_days
 from tallyard.plans.ledger_drain import append_to_history
 from tallyard.settings import RunSettings
 from tallyard.sources.store import Run, TableStore
@@ -36,15 +33,15 @@ def pair_transfer_rows(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Append to `transfer_pairs` each pair of goods out and goods in, when its later side arrives.
 
     A partner may come at any time, so both sides wait in `transfer_sides` rather than in
-    streaming state. A batch only reads back those booked within a day of its own rows.
+    streaming state. That table is kept by day, and a batch only reads back the days next to its own.
     """
 
     def pair(run: Run, batch: DataFrame) -> None:
         run.append("transfer_sides", batch)
         new = run.written("transfer_sides")
-        days = days_in(new, "booking_day")
-        nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
-        waiting = run.tables["transfer_sides"].where(on_days("booking_day", nearby))
+        days = run.tables.buckets_of("transfer_sides", new)
+        nearby = {day + shift for day in days for shift in (-1, 0, 1)}
+        waiting = run.tables.in_buckets("transfer_sides", nearby)
         run.append("transfer_pairs", pairing.new_pairs(waiting, new))
 
     sides = pairing.transfer_sides(inbox.rows(store.spark, "stock_ledger"))

@@ -10,8 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyard import TableStore
-from tallyard.sources import store as store_module
-from tallyard.sources.scratch import Scratch, shared_dir
+from tallyard.sources.files import Files
+from tallyard.sources.scratch import Scratch, materialize, session_results, shared_dir
 from tallyard.sources.store import ConcurrentRunError, Run
 from tests.building import transfer
 from tests.comparing import rows
@@ -85,6 +85,7 @@ def test_a_run_that_was_overtaken_is_refused(store):
     with pytest.raises(ConcurrentRunError):
         store.commit(slow)
     assert docs(store.snapshot()) == [1, 3]
+    assert docs(store.publish("slow", enqueue, 2)) == [1, 2, 3]
 
 
 @pytest.mark.parametrize("run_id", ["", None, "..", "../up", "a/b", "a*"])
@@ -93,19 +94,32 @@ def test_a_run_id_cannot_lead_out_of_the_store(store, run_id):
         store.publish(run_id, enqueue, 2)
 
 
-def test_upserts_keep_the_latest_row_and_fold_their_parts(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 2)
-
+def test_upserts_keep_the_latest_row_and_rewrite_only_its_bucket(store):
     def set_units(run: Run, item: str, units: int | None) -> None:
         columns = "1 loc, 'S' loc_type, ? item, 1 n_rows, ? net_units, 0 net_amount, 1 net_sign"
         run.upsert("net_positions", store.spark.sql(f"SELECT {columns}", args=[item, units]))
 
-    current = {}
-    for number, (item, units) in enumerate([("A", 1), ("A", None), ("B", 3), ("B", 4)]):
+    current, folders = {}, set()
+    for number in range(20):
+        item, units = "ABCDEFGH"[number % 8], number % 3 or None
         tables = store.publish(str(number), set_units, item, units)
-        current[item] = units
-        assert rows(tables["net_positions"], "item", "net_units") == list(current.items())
-        assert len(tables.current_parts("net_positions")) <= 2
+        current[item], before = units, folders
+        folders = {folder for part in tables.parts for folder in part.folders()}
+        assert dict(rows(tables["net_positions"], "item", "net_units")) == current
+        assert len(folders - before) == 1 and len(before - folders) <= 1
+    assert tables["net_positions"].count() == 8 and len(folders) > 4
+
+
+def test_opening_a_store_reads_only_the_newest_record(spark, store, monkeypatch):
+    store.publish("first", enqueue, 2)
+    for number in range(36):
+        store.publish(str(number), lambda run: None)
+    read, read_text = [], Files.read_text
+    monkeypatch.setattr(Files, "read_text", lambda *args: read.append(args) or read_text(*args))
+
+    other = TableStore(spark, store.output_dir, store.source_dir)
+    assert docs(other.snapshot()) == [1, 2] and len(read) == 1
+    assert other.publish("first", enqueue, 9).record.sequence == 37 and len(read) == 2
 
 
 @pytest.mark.parametrize(
@@ -137,6 +151,15 @@ def test_scratch_removes_its_own_tables_only(spark):
         assert kept.count() == 3
 
 
+def test_results_are_removed_with_their_owner(spark):
+    setting = spark.sparkContext.getCheckpointDir()
+    with session_results(spark):
+        [file, *_] = materialize(spark.range(3), "numbers").inputFiles()
+        assert Path(file.removeprefix("file://")).exists()
+    assert not Path(file.removeprefix("file://")).exists()
+    assert spark.sparkContext.getCheckpointDir() == setting
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(**conf: str) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

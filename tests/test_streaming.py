@@ -161,3 +161,47 @@ def test_a_polling_job_takes_up_files_while_it_runs(spark, tmp_path, lookups):
             assert rows(store.snapshot()["net_positions"], "net_units") == [(number,)]
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "memory"),
+    [
+        (feed.drop_resent_transactions, "tran_feed", "seen_transactions"),
+        (feed.keep_daily_commission, "tran_feed", "daily_commission"),
+        (ledger.pair_transfer_rows, "stock_ledger", "transfer_sides"),
+    ],
+)
+def test_a_batch_never_opens_the_files_of_other_days(spark, tmp_path, lookups, job, table, memory):
+    folder, store = tmp_path / "inbox", TableStore(spark, str(tmp_path / "store"))
+    folder.mkdir()
+
+    def deliver(name: str, *days: int) -> None:
+        times = [NOON + timedelta(days=day) for day in days]
+        stamps = [dict(tran_date=t.date(), tran_data_timestamp=t, ledger_timestamp=t) for t in times]
+        code = 32 if table == "stock_ledger" else 1
+        arrived = [movement(f"{name}{n}", "A", code, 1, ref_no_1=1, **s) for n, s in enumerate(stamps)]
+        write_table(folder / f"{name}.parquet", table, arrived)
+        arguments = [lookups] if job is feed.keep_daily_commission else []
+        job(Inbox(str(folder)), store, *arguments).awaitTermination()
+
+    deliver("first", 0, 10)
+    [part] = store.snapshot().current_parts(memory)
+    # The damage is made up for the test: any reader of the first day would now fail.
+    [file] = Path(part.folders()[0]).glob("*.parquet")
+    file.write_bytes(b"damaged")
+    deliver("second", 10)
+    assert store.snapshot().record.sequence == 2
+
+
+def test_a_long_running_stream_folds_its_parts(spark, tmp_path):
+    folder, store = tmp_path / "inbox", TableStore(spark, str(tmp_path / "store"))
+    folder.mkdir()
+    inbox, n_parts = Inbox(str(folder), parts_per_fold=2), []
+    for number in range(5):
+        write_table(folder / f"{number}.parquet", "tran_feed", [movement(str(number), "A", 1, 1)])
+        stream = inbox.rows(spark, "tran_feed")
+        copy = inbox.publish_rows(stream, store, "copy", lambda run, new: run.append("tran_feed", new))
+        copy.awaitTermination()
+        n_parts.append(len(store.snapshot().parts))
+    assert n_parts == [1, 1, 2, 1, 2]
+    assert rows(store.snapshot()["tran_feed"], "tran_id") == [(str(n),) for n in range(5)]
