@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -26,3 +27,12 @@ class Evaluated:
         """Log the quality and return the rows."""
         log.info("%s: %s (baseline %s)", self.measure, self.score, self.baseline)
         return self.rows
+
+    def summary(self, model: str) -> DataFrame:
+        """The quality as one row: model, measure, score and baseline."""
+        return self.rows.sparkSession.range(1).select(
+            F.lit(model).alias("model"),
+            F.lit(self.measure).alias("measure"),
+            F.lit(self.score).cast("double").alias("score"),
+            F.lit(self.baseline).cast("double").alias("baseline"),
+        )

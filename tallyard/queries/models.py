@@ -1,13 +1,14 @@
-"""Predictions over the delivered tables. Each model logs its quality beside a baseline."""
+"""Predictions over the delivered tables. `model_quality` says how good they are."""
 
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.models import cost_estimate, sales_forecast, segments, shipment_risk
+from tallyard.models.quality import Evaluated
 from tallyard.plans import valuation
 from tallyard.queries.common import DEFAULTS, with_scratch
 from tallyard.settings import RunSettings
@@ -19,35 +20,33 @@ def commission_sales_forecast(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, n_weeks: int = 4
 ) -> DataFrame:
     """Each commission item's sales in the last whole weeks, forecast from the weeks before."""
-    tables, today = Tables(spark, data_dir), settings.business_date
-    first_monday = today - timedelta(days=today.weekday(), weeks=n_weeks)
-    with Scratch(spark) as scratch:
-        return sales_forecast.commission_sales_forecast(
-            tables["tran_feed"], tables["item_catalog"], scratch, first_monday, n_weeks
-        ).reported()
+    return _forecast(Tables(spark, data_dir), settings, n_weeks).reported()
 
 
 def landed_cost_estimate(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """A learned stand-in for every item's landed cost, beside the true one where it is known."""
-    tables = Tables(spark, data_dir)
-    costs = valuation.landed_costs(tables, settings)
-    with Scratch(spark) as scratch:
-        return cost_estimate.landed_cost_estimate(
-            tables["tran_feed"], tables["item_catalog"], costs, scratch
-        ).reported()
+    return _estimate(Tables(spark, data_dir), settings).reported()
 
 
 def short_shipment_risk(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """The risk of shipping short for the lines created since the last closed month began."""
-    tables, cut_off = Tables(spark, data_dir), settings.last_month_end.replace(day=1)
-    with Scratch(spark) as scratch:
-        return shipment_risk.short_shipment_risk(
-            tables["transfer_headers"], tables["transfer_lines"], scratch, cut_off
-        ).reported()
+    return _risk(Tables(spark, data_dir), settings).reported()
+
+
+def model_quality(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+    """Each predicting model's score on data that it has not seen, beside a naive baseline's."""
+    tables = Tables(spark, data_dir)
+    models = {
+        "commission_sales_forecast": _forecast,
+        "landed_cost_estimate": _estimate,
+        "short_shipment_risk": _risk,
+    }
+    summaries = (evaluate(tables, settings).summary(name) for name, evaluate in models.items())
+    return reduce(DataFrame.union, summaries)
 
 
 def location_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +54,28 @@ def location_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     cluster = partial(segments.location_segments, tables["tran_feed"], tables["item_catalog"])
     return with_scratch(spark, cluster)
+
+
+def _forecast(tables: Tables, settings: RunSettings, n_weeks: int = 4) -> Evaluated:
+    today = settings.business_date
+    first_monday = today - timedelta(days=today.weekday(), weeks=n_weeks)
+    with Scratch(tables.spark) as scratch:
+        return sales_forecast.commission_sales_forecast(
+            tables["tran_feed"], tables["item_catalog"], scratch, first_monday, n_weeks
+        )
+
+
+def _estimate(tables: Tables, settings: RunSettings) -> Evaluated:
+    costs = valuation.landed_costs(tables, settings)
+    with Scratch(tables.spark) as scratch:
+        return cost_estimate.landed_cost_estimate(
+            tables["tran_feed"], tables["item_catalog"], costs, scratch
+        )
+
+
+def _risk(tables: Tables, settings: RunSettings) -> Evaluated:
+    cut_off = settings.last_month_end.replace(day=1)
+    with Scratch(tables.spark) as scratch:
+        return shipment_risk.short_shipment_risk(
+            tables["transfer_headers"], tables["transfer_lines"], scratch, cut_off
+        )

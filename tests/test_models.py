@@ -162,3 +162,9 @@ def test_segments_explain_much_of_the_difference_between_locations(spark, large_
 def test_a_single_location_is_a_segment_of_its_own(spark, make_dir):
     folder = make_dir(tran_feed=[movement("1", "A", 1, 1)], item_catalog=[catalog_item("A")])
     assert rows(models.location_segments(spark, folder)) == [(100, 1, 1, 0)]
+
+
+def test_the_quality_of_all_models_comes_as_a_table(spark, sample_dir):
+    found = models.model_quality(spark, sample_dir).collect()
+    assert len({row.model for row in found}) == 3
+    assert all(row.measure and row.score != row.baseline for row in found)
