@@ -7,6 +7,7 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
 from typing import Any
@@ -15,13 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.days import booked_between
-from tallyard.plans import catch_up, fulfilment, ledger_drain, settlement_parts
+from tallyard.plans import catch_up, chosen_transfers, fulfilment, ledger_drain, settlement_parts
+from tallyard.plans.day_end import run_day_end
+from tallyard.plans.reversal import reverse_settlement
 from tallyard.plans.settlement import run_settlement
-from tallyard.plans.validation import SettlementAborted, Verdict, check_settlement
+from tallyard.plans.validation import RunAborted, Verdict, check_settlement
 from tallyard.queries.catalog import all_queries
 from tallyard.session import build_session
 from tallyard.settings import RunSettings, SettingsError
+from tallyard.sources.records import DEFAULT_BUCKETS
 from tallyard.sources.schemas import OUTPUTS
+from tallyard.sources.scratch import session_results
 from tallyard.sources.store import Run, TableStore
 from tallyard.sources.tables import Tables
 from tallyard.streaming import costs, feed, ledger
@@ -43,9 +48,11 @@ JOBS = {
     "receive-transfers": fulfilment.receive_transfers,
     "close-transfers": fulfilment.close_transfers,
     "fulfil-transfers": fulfilment.fulfil_transfers,
+    "fulfil-chosen-transfers": chosen_transfers.fulfil_chosen_transfers,
     "check-documents": fulfilment.check_documents,
     "move-ledger-rows": ledger_drain.move_ledger_rows,
     "backfill-postings": catch_up.backfill_postings,
+    "reverse-settlement": reverse_settlement,
 }
 STREAMS = {
     "load-extracts": feed.load_extracts,
@@ -65,8 +72,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyard").setLevel(logging.DEBUG if args.debug else logging.INFO)
     try:
-        return args.command(args) or 0
-    except SettlementAborted as aborted:
+        with nullcontext() if args.command is _list else session_results(build_session()):
+            return args.command(args) or 0
+    except RunAborted as aborted:
         log.error("%s", aborted)
         return VIOLATIONS
     except SettingsError as error:
@@ -86,6 +94,12 @@ def _settle(args: argparse.Namespace) -> None:
     tables.written_by(args.run_id, "work_groups").agg(*counts).show()
 
 
+def _day_end(args: argparse.Namespace) -> None:
+    """Finish the open transfers, drain the ledger and settle a batch of the feed."""
+    settled = booked_between(args.booked_from, args.booked_before)
+    _name_findings(run_day_end(_store(args), args.run_id, _settings(args), settled))
+
+
 def _check(args: argparse.Namespace) -> int:
     """Publish the violations of a batch without settling it."""
     store = _store(args)
@@ -96,9 +110,21 @@ def _check(args: argparse.Namespace) -> int:
 
 def _job(args: argparse.Namespace) -> None:
     """Publish one run of a batch job."""
-    job = JOBS[args.name]
-    arguments = _taken_by(job, args, days=args.day)
-    _store(args).publish(args.run_id, job, **arguments)
+    job, store = JOBS[args.name], _store(args)
+    offered = {
+        "days": args.day,
+        "chosen": _chosen(args, store),
+        "strict": args.strict or None,
+        "hold_back": args.hold_back or None,
+        "settlement_id": args.settlement,
+    }
+    given = {name: value for name, value in offered.items() if value is not None}
+    arguments = {**_taken_by(job, args), **given}
+    try:
+        inspect.signature(job).bind("run", **arguments)
+    except TypeError as error:
+        raise SettingsError(f"{args.name}: {error}") from error
+    _name_findings(store.publish(args.run_id, job, **arguments))
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -106,7 +132,7 @@ def _stream(args: argparse.Namespace) -> None:
     job, spark = STREAMS[args.name], build_session()
     arguments = _taken_by(job, args, lookups=Tables(spark, args.source))
     inbox = Inbox(args.inbox, args.poll)
-    job(inbox, TableStore(spark, args.output), **arguments).awaitTermination()
+    job(inbox, TableStore(spark, args.output, n_buckets=args.buckets), **arguments).awaitTermination()
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -133,7 +159,25 @@ def _compact(args: argparse.Namespace) -> None:
 
 
 def _store(args: argparse.Namespace) -> TableStore:
-    return TableStore(build_session(), args.output, args.source)
+    return TableStore(build_session(), args.output, args.source, args.buckets)
+
+
+def _chosen(args: argparse.Namespace, store: TableStore) -> DataFrame | None:
+    """The transfers named on the command line or in a table; None if there is no such choice."""
+    if not args.transfer and not args.transfers:
+        return None
+    numbers = F.lit(args.transfer or []).cast("array<bigint>")
+    named = store.spark.range(1).select(F.explode(numbers).alias("tsf_no"))
+    if args.transfers:
+        return named.union(store.spark.read.parquet(args.transfers).select("tsf_no"))
+    return named
+
+
+def _name_findings(tables: Tables) -> None:
+    if "document_violations" in tables:
+        verdict = Verdict.of(tables["document_violations"])
+        if not verdict.may_proceed:
+            log.warning("unresolved in document_violations: %s", verdict.message)
 
 
 def _batch(args: argparse.Namespace, store: TableStore) -> DataFrame:
@@ -173,7 +217,10 @@ def _parser() -> argparse.ArgumentParser:
         "booked-from": {**day, "help": "leave out rows booked before this day"},
         "booked-before": {**day, "help": "leave out rows booked from this day on, or at no time"},
         "strict": {"action": "store_true", "help": "publish nothing if there is a violation"},
-        "hold-back": {"action": "store_true", "help": "quarantine items without a primary source"},
+        "hold-back": {"action": "store_true", "help": "set aside what would be a violation"},
+        "transfer": {"type": int, "action": "append", "help": "act only on this transfer"},
+        "transfers": {"help": "act only on the transfers whose tsf_no this Parquet table lists"},
+        "settlement": {"help": "the run id of the settlement to reverse"},
         "day": {**day, "action": "append", "help": "a day to backfill, by default all"},
         "inbox": {"help": "folder in which files arrive"},
         "poll": {"help": "keep running and look for files this often, such as '5 minutes'"},
@@ -181,10 +228,14 @@ def _parser() -> argparse.ArgumentParser:
     }
     parser = argparse.ArgumentParser(prog="tallyard", description="Settle commission trade.")
     parser.add_argument("--debug", action="store_true", help="log every table that is written")
+    parser.add_argument(
+        "--buckets", type=int, default=DEFAULT_BUCKETS, help="per keyed table of a new store"
+    )
     commands = parser.add_subparsers(required=True)
 
     def add(command: Callable, required: str = "", optional: str = "", names: Any = None) -> None:
-        sub = commands.add_parser(command.__name__.strip("_"), help=command.__doc__)
+        spelt = command.__name__.strip("_").replace("_", "-")
+        sub = commands.add_parser(spelt, help=command.__doc__)
         sub.set_defaults(command=command)
         if names:
             sub.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
@@ -195,7 +246,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_settle, "source output run-id settings", "booked-from booked-before strict hold-back")
     add(_check, "source output run-id", "booked-from booked-before")
-    add(_job, "source output run-id", "settings day", JOBS)
+    add(_day_end, "source output run-id settings", "booked-from booked-before")
+    job_options = "settings day strict hold-back transfer transfers settlement"
+    add(_job, "source output run-id", job_options, JOBS)
     add(_stream, "inbox source output", "settings poll", STREAMS)
     add(_query, "source", "settings save", all_queries())
     add(_list)

@@ -29,6 +29,7 @@ RECEIVED = "R"
 AVAILABLE_TO_SELL = "ATS"
 
 # Kinds of location, document, transfer context and pack.
+STORE = "S"
 WAREHOUSE = "W"
 TRANSFER_DOCUMENT = "T"
 COMMISSION_CONTEXT = "COMM"

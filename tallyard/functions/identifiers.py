@@ -2,7 +2,7 @@
 
 They are computed from business keys, so a task that is run again after an executor is lost
 issues the same ones. Each carries a number that can be read back from stored identifiers;
-starting above the highest stored number guarantees that a new identifier is unused.
+taking one that none of them has guarantees that a new identifier is unused.
 """
 
 from __future__ import annotations
@@ -30,6 +30,21 @@ def posting_id(serial: int, loc: Column, loc_type: Column, item: Column) -> Colu
     return F.concat(F.concat_ws("-", prefix, loc, F.url_encode(loc_type)), F.lit("/"), item)
 
 
+def reversal_id(serial: int, tran_id: Column) -> Column:
+    """The tran_id of the counter-entry to a row, such as CS5-R-CS3-95-100-S/4711."""
+    return F.concat(F.lit(f"{ROW_ID_PREFIX}{serial}-R-"), tran_id)
+
+
+def reversed_id(tran_id: Column | str) -> Column:
+    """The tran_id of the row that a counter-entry reverses."""
+    return F.regexp_replace(tran_id, f"^{ROW_ID_PREFIX}[0-9]+-R-", "")
+
+
+def has_serial(serial: int) -> Column:
+    """Whether a row's tran_id was issued with the serial."""
+    return F.col("tran_id").startswith(f"{ROW_ID_PREFIX}{serial}-")
+
+
 def bill_of_lading(shipment: Column) -> Column:
     """The bol_no of a new shipment."""
     return F.concat(F.lit(BILL_PREFIX), shipment.cast("string"))
@@ -38,4 +53,4 @@ def bill_of_lading(shipment: Column) -> Column:
 def number_after(prefix: str, identifier: str) -> Column:
     """The number that follows the prefix in an identifier column, null if there is none."""
     digits = F.regexp_extract(identifier, f"^{prefix}([0-9]+)", 1)
-    return F.when(digits != "", digits).try_cast("bigint")
+    return F.when(F.col(identifier).startswith(prefix) & (digits != ""), digits).try_cast("bigint")

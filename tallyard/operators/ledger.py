@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyard import codes
 from tallyard.functions.dates import post_date
 from tallyard.functions.decimals import value_at
-from tallyard.functions.identifiers import posting_id, transfer_row_id
+from tallyard.functions.identifiers import posting_id, reversal_id, transfer_row_id
 from tallyard.operators.costing import value_positions
 from tallyard.operators.joins import join_lookup
 from tallyard.operators.netting import POSITION
@@ -84,9 +84,13 @@ def virtual_transfers(headers: DataFrame) -> DataFrame:
 
 
 def attach_transfer_destination(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Add the to_loc of the transfer that ref_no_1 names, null if it is none of the given."""
+    """Add the to_loc of the transfer that ref_no_1 names, null if it is none of the given.
+
+    The many rows without a reference go around the join, where they would all meet in one task.
+    """
     destinations = transfers.select(F.col("tsf_no").alias("ref_no_1"), "to_loc")
-    return join_lookup(ledger, destinations, ["ref_no_1"], "left")
+    joined = join_lookup(ledger.where(F.isnotnull("ref_no_1")), destinations, ["ref_no_1"], "left")
+    return joined.unionByName(ledger.where(F.isnull("ref_no_1")), allowMissingColumns=True)
 
 
 def select_ledger_to_move(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -118,3 +122,10 @@ def history_rows(moved: DataFrame, settings: RunSettings) -> DataFrame:
         }
     )
     return entries.select(*HISTORY)
+
+
+def counter_entries(history: DataFrame, settings: RunSettings, serial: int) -> DataFrame:
+    """The history entries that cancel the given ones, booked on the business date."""
+    negated = history.withColumns({name: -F.col(name) for name in ("units", "total_cost")})
+    tran_id = reversal_id(serial, F.col("tran_id"))
+    return history_rows(_booked(negated.drop("tran_data_timestamp"), tran_id, settings), settings)

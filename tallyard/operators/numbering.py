@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 100_000
-NUMBER_LANES = 64
 _DRAW_BITS = 31
 
 
@@ -64,9 +63,7 @@ def number_rows(
     )
 
 
-def issue_numbers(
-    rows: DataFrame, keys: Sequence[str], name: str, lanes: int = NUMBER_LANES
-) -> DataFrame:
+def issue_numbers(rows: DataFrame, keys: Sequence[str], name: str, lanes: int) -> DataFrame:
     """Give each row, identified by its keys, a number of its own, from 0 on.
 
     The rows are dealt into lanes, and lane k takes the numbers that leave remainder k, so the

@@ -27,21 +27,14 @@ def ship_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"status": F.lit(codes.SHIPPED), "ship_qty": ship_qty})
 
 
-def create_shipments(
-    lines: DataFrame, first_tsf_no: Column | int, first_shipment: int
-) -> DataFrame:
-    """One awaited shipment for the shippable lines of each transfer, with one line per item.
-
-    Shipments are numbered like their transfers, shifted so that `first_tsf_no`, which none of
-    them is below, becomes `first_shipment`. That takes neither a sort nor a join.
-    """
-    shipment = F.col("tsf_no") - first_tsf_no + first_shipment
-    manifest = lines.groupBy("tsf_no", "to_loc", "item").agg(
+def create_shipments(lines: DataFrame) -> DataFrame:
+    """The awaited shipments of shippable lines that carry their shipment's number, by item."""
+    manifest = lines.groupBy("shipment", "tsf_no", "to_loc", "item").agg(
         sum_amount("tsf_qty").alias("qty_expected")
     )
     shipped = manifest.select(
-        shipment.alias("shipment"),
-        bill_of_lading(shipment).alias("bol_no"),
+        "shipment",
+        bill_of_lading(F.col("shipment")).alias("bol_no"),
         "to_loc",
         F.col("tsf_no").alias("distro_no"),
         F.lit(codes.TRANSFER_DOCUMENT).alias("distro_type"),

@@ -21,6 +21,8 @@ from tallyard.operators.transfers import route_transfers
 from tallyard.settings import RunSettings
 from tallyard.sources.schemas import STOCK_BALANCES
 
+_PLACE = "struct<loc bigint, loc_type string>"
+
 
 @dataclass(frozen=True)
 class Step:
@@ -73,25 +75,47 @@ def receipt_changes(receipts: DataFrame) -> DataFrame:
     )
 
 
-def attach_location_type(changes: DataFrame, stock: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add the loc_type that a shipment does not state, as known from stock and transfers."""
-    known = stock.select("loc", "loc_type").union(headers.select("to_loc", "to_loc_type"))
-    types = known.distinct().groupBy("loc").agg(F.min("loc_type").alias("loc_type"))
-    return join_lookup(changes, types, ["loc"], "left")
+def booking_changes(ledger: DataFrame) -> DataFrame:
+    """The change of on_hand that each ledger row with a transfer code stands for."""
+    sides = ledger.where(F.col("tran_code").isin(*codes.TRANSFER_CODES))
+    gained = F.col("units") * F.when(F.col("tran_code") == codes.TRANSFER_IN, 1).otherwise(-1)
+    return sides.select("item", "loc", "loc_type", *_balance_changes(gained, [{"on_hand": +1}]))
 
 
-def apply_changes(stock: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stock table's next state. Missing rows start from zero, and so do null balances."""
-    totals = changes.groupBy("item", "loc").agg(
-        F.min("loc_type").alias("new_type"),
-        *(F.sum(name).alias(f"{name}_change") for name in STOCK_BALANCES),
-    )
-    balances = [
-        (or_zero(name) + or_zero(f"{name}_change")).cast(AMOUNT).alias(name)
+def location_types(changes: DataFrame, stock: DataFrame, headers: DataFrame) -> DataFrame:
+    """For each loc of the changes, the loc_type that a shipment does not state.
+
+    It is known from the stock or from either end of a transfer. Any other location is taken for
+    a store, and marked as `assumed`.
+    """
+    ends = (F.struct(f"{end}_loc", f"{end}_loc_type").cast(_PLACE) for end in ("from", "to"))
+    named = stock.select("loc", "loc_type").union(headers.select(F.inline(F.array(*ends))))
+    known = named.distinct().groupBy("loc").agg(F.min("loc_type").alias("known"))
+    loc_type = F.coalesce("known", F.lit(codes.STORE)).alias("loc_type")
+    places = changes.select("loc").distinct().join(known, "loc", "left")
+    return places.select("loc", loc_type, F.isnull("known").alias("assumed"))
+
+
+def total_changes(changes: DataFrame) -> DataFrame:
+    """The changes added up per item and location."""
+    totals = (F.sum(name).cast(AMOUNT).alias(name) for name in STOCK_BALANCES)
+    return changes.groupBy("item", "loc").agg(F.min("loc_type").alias("loc_type"), *totals)
+
+
+def apply_changes(stock: DataFrame, totals: DataFrame) -> DataFrame:
+    """The stock after `total_changes`. Missing rows start from zero, and so do null balances."""
+    changes = totals.select("item", "loc", F.struct("loc_type", *STOCK_BALANCES).alias("change"))
+    updated = [
+        (or_zero(name) + or_zero(f"change.{name}")).cast(AMOUNT).alias(name)
         for name in STOCK_BALANCES
     ]
-    loc_type = F.coalesce("loc_type", "new_type").alias("loc_type")
-    return stock.join(totals, ["item", "loc"], "full").select("item", "loc", loc_type, *balances)
+    loc_type = F.coalesce("loc_type", "change.loc_type").alias("loc_type")
+    return stock.join(changes, ["item", "loc"], "full").select("item", "loc", loc_type, *updated)
+
+
+def balances(stock: DataFrame) -> DataFrame:
+    """The four balances of each item and loc, with null read as 0."""
+    return stock.select("item", "loc", *(or_zero(b).cast(AMOUNT).alias(b) for b in STOCK_BALANCES))
 
 
 def range_items(stock: DataFrame, goods: DataFrame, settings: RunSettings) -> DataFrame:

@@ -13,6 +13,8 @@ The goods pass through the location without changing its stock.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from tallyard.operators.numbering import issue_numbers, number_rows
 from tallyard.settings import RunSettings
 from tallyard.sources.schemas import HEADER_ON_LINE, TRANSFER_HEADER, TRANSFER_LINE, pad
 
+Change = Callable[[DataFrame], DataFrame]
+
 GROUP = (*LOCATION, "net_sign")
 LEG = (*GROUP, "leg")
 LEGS_PER_GROUP = 2
@@ -90,9 +94,9 @@ def route_transfers(rows: DataFrame, settings: RunSettings) -> DataFrame:
     return rows.withColumn("leg", F.explode(F.lit(["in", "out"]))).select("*", *ends)
 
 
-def number_transfers(groups: DataFrame, first_free: int) -> DataFrame:
+def number_transfers(groups: DataFrame, first_free: int, settings: RunSettings) -> DataFrame:
     """Reserve two transfer numbers for each work group: first_tsf_no and the one after it."""
-    numbered = issue_numbers(groups, GROUP, "group_no")
+    numbered = issue_numbers(groups, GROUP, "group_no", settings.number_lanes)
     first_tsf_no = F.col("group_no") * LEGS_PER_GROUP + first_free
     return numbered.withColumn("first_tsf_no", first_tsf_no).drop("group_no")
 
@@ -132,9 +136,9 @@ def number_lines(goods: DataFrame, groups: DataFrame) -> DataFrame:
     The greatest item always has the last number, so lineage can name its line without a lookup.
     """
     sized = join_lookup(goods, groups.select(*GROUP, "first_tsf_no", "n_lines", "line_item"), GROUP)
-    order = ["item", "supplier", "origin_country_id"]
+    source = ["item", "supplier", "origin_country_id"]
     last = F.col("item") == F.col("line_item")
-    return number_rows(sized, ["first_tsf_no"], order, "n_lines", "line_no", last)
+    return number_rows(sized, ["first_tsf_no"], source, "n_lines", "line_no", last)
 
 
 def create_transfer_lines(numbered_goods: DataFrame, settings: RunSettings) -> DataFrame:
@@ -146,6 +150,23 @@ def create_transfer_lines(numbered_goods: DataFrame, settings: RunSettings) -> D
     return pad(lines, {**HEADER_ON_LINE, **TRANSFER_LINE})
 
 
+def among(rows: DataFrame, chosen: DataFrame | None) -> DataFrame:
+    """The headers or lines of the transfers whose tsf_no is chosen; None chooses all."""
+    return rows if chosen is None else join_lookup(rows, _numbers(chosen), ["tsf_no"], "semi")
+
+
+def change_chosen(rows: DataFrame, chosen: DataFrame | None, change: Change) -> DataFrame:
+    """All headers or lines, with those `among` the chosen transfers changed."""
+    if chosen is None:
+        return change(rows)
+    others = join_lookup(rows, _numbers(chosen), ["tsf_no"], "anti")
+    return change(among(rows, chosen)).unionByName(others)
+
+
+def _numbers(chosen: DataFrame) -> DataFrame:
+    return chosen.select(F.col("tsf_no").cast("bigint"))
+
+
 def set_status(rows: DataFrame, status: str) -> DataFrame:
     """Move headers or lines on to a status."""
     return rows.withColumn("status", F.lit(status))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyard import codes
 from tallyard.operators.items import primary_supplier_rows
 from tallyard.operators.joins import join_lookup
-from tallyard.operators.ledger import is_archived
+from tallyard.operators.ledger import attach_transfer_destination, is_archived
 from tallyard.operators.netting import POSITION
 from tallyard.operators.transfers import GROUP, control_counts
 from tallyard.sources.schemas import OUTPUTS, pad
@@ -65,6 +65,5 @@ def supplier_violations(ledger: DataFrame, sources: DataFrame) -> DataFrame:
 def transfer_violations(ledger: DataFrame, headers: DataFrame) -> DataFrame:
     """The ledger rows with a transfer code that name no stored transfer."""
     sides = ledger.where(F.col("tran_code").isin(*codes.TRANSFER_CODES))
-    numbers = headers.select(F.col("tsf_no").alias("ref_no_1"))
-    orphans = join_lookup(sides.select("tran_id", "ref_no_1"), numbers, ["ref_no_1"], "anti")
-    return _report("document_violations", no_transfer=orphans)
+    routed = attach_transfer_destination(sides.select("tran_id", "ref_no_1"), headers)
+    return _report("document_violations", no_transfer=routed.where(F.isnull("to_loc")))

@@ -1,87 +1,94 @@
-"""Where new numbers start: above every number that the tables hold or merely mention.
+"""Where new numbers start: in a free stretch behind the numbers that the tables hold or mention.
 
 A ledger row or shipment that names a transfer which was never stored must not become attached
-to a new transfer by accident, so dangling mentions count too.
+to a new transfer by accident, so dangling mentions count too. What earlier runs issued lies below
+the counters that they published, so only the rows that came from outside have to be read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.identifiers import BILL_PREFIX, ROW_ID_PREFIX, number_after
+from tallyard.sources.store import Run
 from tallyard.sources.tables import Tables
 
-
-class Counters(NamedTuple):
-    """The first free transfer number, shipment number and serial for ledger row ids."""
-
-    transfer: int
-    shipment: int
-    serial: int
-
-
-def read_counters(tables: Tables) -> Counters:
-    """All three counters, from one job."""
-    used = {
-        "transfer": _transfer_numbers(tables),
-        "shipment": _shipment_numbers(tables),
-        "serial": _serials(tables),
+TRANSFER, SHIPMENT, SERIAL = COUNTERS = ("transfer", "shipment", "serial")
+
+# A settlement takes about four transfer numbers per location.
+ROOM = 2**26
+
+# Reference columns are free-form. Values from here on are stepped around rather than followed.
+_IMPLAUSIBLE = 2**62
+
+
+def first_free(
+    tables: Tables, counters: Sequence[str], room: int = ROOM, batch: DataFrame | None = None
+) -> dict[str, int]:
+    """For each counter, the first of `room` free numbers; every table is read at most once.
+
+    Args:
+        batch: Feed rows whose mentions count beside those of the delivered tables.
+    """
+    delivered, mentions = Tables(tables.spark, tables.source_dir), _mentions()
+    floors = {counter: tables.record.counters.get(counter, 1) - 1 for counter in counters}
+    sources = [(delivered[name], mentions[name]) for name in mentions if name in delivered]
+    if batch is not None:
+        sources.append((batch, mentions["tran_feed"]))
+    issued = [(counter, F.lit(floor)) for counter, floor in floors.items()]
+    sources.append((tables.spark.range(1, numPartitions=1), issued))
+
+    listed = []
+    for rows, columns in sources:
+        entries = [
+            F.struct(F.lit(counter), F.when(number >= floors[counter], number.cast("bigint")))
+            for counter, number in columns
+            if counter in floors
+        ]
+        if entries:
+            listed.append(rows.select(F.inline(F.array(*entries))).toDF("counter", "number"))
+    numbers = reduce(DataFrame.union, listed).where(F.isnotnull("number"))
+    return {counter: last + 1 for counter, last in _last_before_gap(numbers, room).collect()}
+
+
+def take_numbers(run: Run, counter: str, count: int = 1) -> int:
+    """Reserve so many consecutive numbers for the run, and return the first."""
+    first = first_free(run.tables, [counter], max(count, ROOM))[counter]
+    run.counters[counter] = first + count
+    return first
+
+
+def _mentions() -> dict[str, list[tuple[str, Column]]]:
+    """For each table, the counters whose numbers it names."""
+    movement = [(TRANSFER, F.col("ref_no_1")), (SERIAL, number_after(ROW_ID_PREFIX, "tran_id"))]
+    return {
+        "tran_feed": movement,
+        "stock_ledger": movement,
+        "transfer_headers": [(TRANSFER, F.col("tsf_no")), (TRANSFER, F.col("tsf_parent_no"))],
+        "shipment_lines": [
+            (TRANSFER, F.col("distro_no")),
+            (SHIPMENT, F.col("shipment")),
+            (SHIPMENT, number_after(BILL_PREFIX, "bol_no")),
+        ],
     }
-    return Counters(**_first_free(used))
-
-
-def next_transfer_number(tables: Tables) -> int:
-    """The first number above all transfer numbers."""
-    return _first_free({"transfer": _transfer_numbers(tables)})["transfer"]
 
 
-def next_shipment_number(tables: Tables) -> int:
-    """The first number above those of all shipments and bills of lading."""
-    return _first_free({"shipment": _shipment_numbers(tables)})["shipment"]
-
-
-def next_serial(tables: Tables) -> int:
-    """The serial that makes a run's ledger row ids differ from all stored ones."""
-    return _first_free({"serial": _serials(tables)})["serial"]
-
-
-def _transfer_numbers(tables: Tables) -> list[DataFrame]:
-    mentions = {
-        "transfer_headers": F.greatest("tsf_no", "tsf_parent_no"),
-        "shipment_lines": "distro_no",
-        "stock_ledger": "ref_no_1",
-        "tran_feed": "ref_no_1",
-    }
-    return [tables[name].select(number) for name, number in mentions.items() if name in tables]
-
-
-def _shipment_numbers(tables: Tables) -> list[DataFrame]:
-    number = F.greatest("shipment", number_after(BILL_PREFIX, "bol_no"))
-    return [tables["shipment_lines"].select(number)] if "shipment_lines" in tables else []
-
-
-def _serials(tables: Tables) -> list[DataFrame]:
-    """The test of the prefix reaches the scan, which skips the files without generated ids."""
-    generated = F.col("tran_id").startswith(ROW_ID_PREFIX)
-    serial = number_after(ROW_ID_PREFIX, "tran_id")
-    names = [name for name in ("stock_ledger", "tran_feed", "history") if name in tables]
-    return [tables[name].where(generated).select(serial) for name in names]
-
-
-def _first_free(used: Mapping[str, list[DataFrame]]) -> dict[str, int]:
-    """Per counter, the lowest positive number above everything in its one-column frames."""
-    tagged = [
-        numbers.toDF("number").withColumn("counter", F.lit(counter))
-        for counter, frames in used.items()
-        for numbers in frames
-    ]
-    highest = {}
-    if tagged:
-        positive = reduce(DataFrame.union, tagged).where(F.col("number") > 0)
-        highest = dict(positive.groupBy("counter").max("number").collect())
-    return {counter: highest.get(counter, 0) + 1 for counter in used}
+def _last_before_gap(numbers: DataFrame, room: int) -> DataFrame:
+    """Per counter, a number with `room` free ones behind it: the greatest plausible one if any.
+
+    Numbers are grouped in blocks of that size. If the greatest number in a block and the next
+    lies in the former, the latter is free.
+    """
+    number, block = F.col("number"), F.expr(f"number div {room}")
+    greatest = (
+        numbers.withColumn("pair", F.explode(F.array(block, block - 1)))
+        .groupBy("counter", "pair")
+        .agg(F.max(number).alias("number"))
+    )
+    plausible = F.max(F.when(number < _IMPLAUSIBLE, number))
+    before_gaps = greatest.where(block == F.col("pair"))
+    return before_gaps.groupBy("counter").agg(F.coalesce(plausible, F.min(number)))

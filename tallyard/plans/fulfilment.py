@@ -1,11 +1,11 @@
 """Jobs that take stored transfers through their life: entered, approved, shipped, closed.
 
-Each writes only the documents that it moves on, not the ever-growing rest.
+Each rewrites only the open documents of one status and the stock buckets that it changes. A job
+with the argument `chosen` acts on the transfers whose tsf_no that table lists, or else on all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,42 +13,52 @@ from pyspark.sql import functions as F
 
 from tallyard import codes
 from tallyard.operators import items, ledger, shipping, stock, transfers, violations
-from tallyard.operators.transfers import has_status
-from tallyard.plans import counters
+from tallyard.operators.joins import join_lookup
+from tallyard.operators.numbering import number_rows
+from tallyard.operators.transfers import Change, among, change_chosen, has_status
+from tallyard.plans import counters, validation
 from tallyard.settings import RunSettings
-from tallyard.sources.store import Run
+from tallyard.sources.store import Rows, Run
 from tallyard.sources.tables import Tables
 
-Change = Callable[[DataFrame], DataFrame]
 
-
-def approve_transfers(run: Run) -> None:
-    """Approve all entered transfers: reserve at the source and expect at the destination."""
+def approve_transfers(run: Run, chosen: DataFrame | None = None) -> None:
+    """Approve entered transfers: reserve at the source and expect at the destination."""
     approve = partial(transfers.set_status, status=codes.APPROVED)
-    _update_transfers(run, codes.ENTERED, approve, approve)
-    lines = _shippable_lines(run.tables, codes.ENTERED)
-    _change_stock(run, stock.transfer_changes(lines, F.col("tsf_qty"), stock.RESERVE))
+    _update_transfers(run, codes.ENTERED, chosen, approve, approve)
+    lines = shippable_lines(run.tables, chosen, codes.ENTERED)
+    change_stock(run, stock.transfer_changes(lines, F.col("tsf_qty"), stock.RESERVE))
+
 
+def post_transfer_ledger(run: Run, settings: RunSettings, chosen: DataFrame | None = None) -> None:
+    """Book both sides of every approved line, which is about to ship, into the ledger once.
 
-def post_transfer_ledger(run: Run, settings: RunSettings) -> None:
-    """Book both sides of every approved line, which is about to ship, into the ledger."""
-    tables = run.tables
-    lines = items.classify_items(_shippable_lines(tables, codes.APPROVED), tables["item_catalog"])
-    serial = counters.next_serial(tables)
+    `booked_transfers` remembers a transfer for as long as it stays approved.
+    """
+    tables, earlier = run.tables, run.tables["booked_transfers"]
+    booked = among(_headers(tables, codes.APPROVED), earlier).select("tsf_no")
+    now = _headers(tables, codes.APPROVED, chosen).select("tsf_no")
+    run.replace("booked_transfers", booked.union(now).distinct())
+
+    unbooked = join_lookup(shippable_lines(tables, chosen), earlier, ["tsf_no"], "anti")
+    lines = items.classify_items(unbooked, tables["item_catalog"])
+    serial = counters.take_numbers(run, counters.SERIAL)
     run.append("stock_ledger", ledger.post_transfer_ledger(lines, settings, serial))
 
 
-def ship_transfers(run: Run) -> None:
-    """Ship all approved transfers in full and put their goods in transit."""
+def ship_transfers(run: Run, chosen: DataFrame | None = None) -> None:
+    """Ship approved transfers in full. One with nothing to ship stays approved."""
+    lines = shippable_lines(run.tables, chosen)
+    change_stock(run, shipping_changes(lines))
     ship_headers = partial(transfers.set_status, status=codes.SHIPPED)
-    _update_transfers(run, codes.APPROVED, ship_headers, shipping.ship_lines)
-    _change_stock(run, _shipping_changes(run.tables))
-    run.append("shipment_lines", _new_shipments(run.tables))
+    leaving = lines.select("tsf_no").distinct()
+    _update_transfers(run, codes.APPROVED, leaving, ship_headers, shipping.ship_lines)
+    run.append("shipment_lines", new_shipments(run, lines))
 
 
-def shipments_to_receive(tables: Tables) -> DataFrame:
+def shipments_to_receive(tables: Tables, chosen: DataFrame | None = None) -> DataFrame:
     """The shipment under which each shipped transfer is received."""
-    shipped = tables["transfer_headers"].where(has_status(codes.SHIPPED))
+    shipped = _headers(tables, codes.SHIPPED, chosen)
     return shipping.shipment_for_transfer(shipped, tables["shipment_lines"])
 
 
@@ -57,95 +67,140 @@ def receipts(tables: Tables, shipments: DataFrame) -> DataFrame:
     return shipping.receipt_lines(shipments, tables["shipment_lines"], tables["item_catalog"])
 
 
-def receive_transfers(run: Run, settings: RunSettings) -> None:
-    """Receive the shipments of all shipped transfers, and report those that cannot be."""
-    tables = run.tables
-    shipments = shipments_to_receive(tables)
-    arrived = run.keep(receipts(tables, shipments))
-    changes = stock.attach_location_type(
-        stock.receipt_changes(arrived), tables["item_stock"], tables["transfer_headers"]
-    )
-    _change_stock(run, changes)
+def receive_transfers(
+    run: Run,
+    settings: RunSettings,
+    chosen: DataFrame | None = None,
+    strict: bool = False,
+    hold_back: bool = False,
+) -> None:
+    """Receive the shipments of shipped transfers, and report those that cannot be.
+
+    Args:
+        strict: Raise `RunAborted` if a transfer has no shipment or nothing to receive.
+        hold_back: List such transfers, which stay as they are, in `held_documents` instead.
+    """
+    shipments = shipments_to_receive(run.tables, chosen)
+    arrived = run.keep(receipts(run.tables, shipments))
+    found = violations.receiving_violations(shipments, arrived)
+    validation.handle_findings(run, found, shipments.select("tsf_no"), strict, hold_back)
     receive = partial(shipping.receive_shipments, receipts=arrived, settings=settings)
     run.update("shipment_lines", shipping.IS_PENDING, receive)
-    run.replace("document_violations", violations.receiving_violations(shipments, arrived))
+    change_stock(run, receiving_changes(run, arrived))
 
 
-def close_transfers(run: Run, settings: RunSettings) -> None:
-    """Close all shipped transfers: cancel and release what they did not ship."""
-    release_stock(run)
+def close_transfers(run: Run, settings: RunSettings, chosen: DataFrame | None = None) -> None:
+    """Close shipped transfers: cancel and release what they did not ship."""
+    release_stock(run, chosen)
     _update_transfers(
         run,
         codes.SHIPPED,
+        chosen,
         lambda headers: transfers.close_headers(headers, settings),
         lambda lines: transfers.close_lines(lines, settings),
     )
-    purge_close_queue(run)
+    purge_close_queue(run, chosen)
 
 
-def release_stock(run: Run) -> None:
+def release_stock(run: Run, chosen: DataFrame | None = None) -> None:
     """The stock part of closing: give up what shipped transfers reserved but did not ship."""
-    remainder = transfers.unshipped_qty()
-    short = has_status(codes.SHIPPED) & F.isnotnull("item") & (remainder > 0)
-    lines = run.tables["transfer_lines"].where(short)
-    _change_stock(run, stock.transfer_changes(lines, remainder, stock.RELEASE))
+    lines = among(run.tables["transfer_lines"].where(has_status(codes.SHIPPED)), chosen)
+    change_stock(run, closing_changes(lines))
 
 
-def purge_close_queue(run: Run, status: str = codes.SHIPPED) -> None:
+def purge_close_queue(
+    run: Run, chosen: DataFrame | None = None, status: str = codes.SHIPPED
+) -> None:
     """The queue part of closing: drop the entries of the transfers with the status."""
-    closing = run.tables["transfer_headers"].where(has_status(status))
+    closing = _headers(run.tables, status, chosen)
     run.replace("close_queue", transfers.purge_close_queue(run.tables["close_queue"], closing))
 
 
-def fulfil_transfers(run: Run, settings: RunSettings) -> None:
-    """Ship, receive and close all approved transfers, writing each table once.
+def fulfil_transfers(run: Run, settings: RunSettings, chosen: DataFrame | None = None) -> None:
+    """Ship, receive and close approved transfers, writing each table once.
 
     Items that the catalog does not know cannot be received, and stay in transit.
     """
-    tables = run.tables
-    known = tables["item_catalog"].select("item")
-    run.append("shipment_lines", shipping.receive_matching(_new_shipments(tables), known, settings))
     _update_transfers(
         run,
         codes.APPROVED,
+        chosen,
         lambda headers: transfers.close_headers(headers, settings),
         lambda lines: transfers.close_lines(shipping.ship_lines(lines), settings),
     )
-    purge_close_queue(run, codes.APPROVED)
+    purge_close_queue(run, chosen, codes.APPROVED)
+    lines, known = shippable_lines(run.tables, chosen), run.tables["item_catalog"].select("item")
+    shipped = new_shipments(run, lines)
+    run.append("shipment_lines", shipping.receive_matching(shipped, known, settings))
     received = stock.receipt_changes(run.written("shipment_lines"))
-    _change_stock(run, _shipping_changes(tables).unionByName(received, allowMissingColumns=True))
+    change_stock(run, shipping_changes(lines).unionByName(received, allowMissingColumns=True))
 
 
 def check_documents(run: Run) -> None:
     """Report the transfers that cannot be received and the ledger rows that cannot be archived."""
-    tables = run.tables
+    tables, rows = run.tables, run.tables["stock_ledger"]
     shipments = shipments_to_receive(tables)
     unreceivable = violations.receiving_violations(shipments, receipts(tables, shipments))
-    unsupplied = violations.supplier_violations(tables["stock_ledger"], tables["item_sources"])
-    orphaned = violations.transfer_violations(tables["stock_ledger"], tables["transfer_headers"])
-    run.replace("document_violations", unreceivable.unionByName(unsupplied).unionByName(orphaned))
+    unsupplied = violations.supplier_violations(rows, tables["item_sources"])
+    orphaned = violations.transfer_violations(rows, tables["transfer_headers"])
+    found = unreceivable.unionByName(unsupplied).unionByName(orphaned)
+    validation.report_findings(run, found, shipments.select("tsf_no"), rows.select("tran_id"))
+
 
+def shippable_lines(
+    tables: Tables, chosen: DataFrame | None, status: str = codes.APPROVED
+) -> DataFrame:
+    """The lines with something to move of the chosen transfers that have the status."""
+    lines = tables["transfer_lines"].where(has_status(status) & shipping.is_shippable())
+    return among(lines, chosen)
 
-def _shippable_lines(tables: Tables, status: str) -> DataFrame:
-    return tables["transfer_lines"].where(has_status(status) & shipping.is_shippable())
 
+def new_shipments(run: Run, lines: DataFrame) -> DataFrame:
+    """One shipment, under a new number, for the `shippable_lines` of each approved transfer."""
+    at_most = _headers(run.tables, codes.APPROVED).count()
+    first = counters.take_numbers(run, counters.SHIPMENT, at_most)
+    leaving = lines.select("tsf_no", "status").distinct().withColumn("size", F.lit(at_most))
+    places = number_rows(leaving, ["status"], ["tsf_no"], "size", "place")
+    numbers = places.select("tsf_no", (F.col("place") + (first - 1)).alias("shipment"))
+    return shipping.create_shipments(join_lookup(lines, numbers, ["tsf_no"]))
 
-def _shipping_changes(tables: Tables) -> DataFrame:
-    lines = _shippable_lines(tables, codes.APPROVED)
+
+def shipping_changes(lines: DataFrame) -> DataFrame:
+    """The stock changes of shipping `shippable_lines` in full."""
     return stock.transfer_changes(lines, F.col("tsf_qty"), stock.SHIP)
 
 
-def _new_shipments(tables: Tables) -> DataFrame:
-    approved = tables["transfer_headers"].where(has_status(codes.APPROVED))
-    first_tsf_no = approved.agg(F.min("tsf_no")).scalar()
-    lines = _shippable_lines(tables, codes.APPROVED)
-    return shipping.create_shipments(lines, first_tsf_no, counters.next_shipment_number(tables))
+def receiving_changes(run: Run, arrived: DataFrame) -> DataFrame:
+    """The stock changes of `receipts`. Destinations of unknown type go to `assumed_locations`."""
+    tables, changes = run.tables, stock.receipt_changes(arrived)
+    types = stock.location_types(changes, tables["item_stock"], tables["transfer_headers"])
+    types = run.keep(types)
+    run.append("assumed_locations", types.where("assumed"))
+    return join_lookup(changes, types.drop("assumed"), ["loc"])
+
+
+def closing_changes(lines: DataFrame) -> DataFrame:
+    """The stock changes of closing shipped lines."""
+    remainder = transfers.unshipped_qty()
+    short = lines.where(F.isnotnull("item") & (remainder > 0))
+    return stock.transfer_changes(short, remainder, stock.RELEASE)
+
+
+def change_stock(run: Run, changes: Rows) -> None:
+    """Add changes to the stock, rewriting only the buckets that they fall into."""
+
+    def totals() -> DataFrame:
+        return stock.total_changes(changes() if callable(changes) else changes)
+
+    run.upsert("item_stock", totals, stock.apply_changes)
 
 
-def _change_stock(run: Run, changes: DataFrame) -> None:
-    run.replace("item_stock", stock.apply_changes(run.tables["item_stock"], changes))
+def _headers(tables: Tables, status: str, chosen: DataFrame | None = None) -> DataFrame:
+    return among(tables["transfer_headers"].where(has_status(status)), chosen)
 
 
-def _update_transfers(run: Run, status: str, headers: Change, lines: Change) -> None:
+def _update_transfers(
+    run: Run, status: str, chosen: DataFrame | None, headers: Change, lines: Change
+) -> None:
     for name, change in (("transfer_headers", headers), ("transfer_lines", lines)):
-        run.update(name, f"status = '{status}'", change)
+        run.update(name, f"status = '{status}'", partial(change_chosen, chosen=chosen, change=change))

@@ -6,25 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators import items, ledger, violations
-from tallyard.operators.copies import not_yet_stored
-from tallyard.operators.days import days_in, on_days
+from tallyard.plans.validation import handle_findings
 from tallyard.settings import RunSettings
 from tallyard.sources.store import Run
 from tallyard.sources.tables import Tables
 
 
-def move_ledger_rows(run: Run, settings: RunSettings) -> None:
-    """Move the rows to the feed, archive them and remove them from the ledger, all or nothing."""
-    purge_ledger(run)
-    moved, sources = run.keep(rows_to_move(run.tables)), run.tables["item_sources"]
+def move_ledger_rows(
+    run: Run, settings: RunSettings, strict: bool = False, hold_back: bool = False
+) -> None:
+    """Move the rows to the feed, archive them and remove them from the ledger, all or nothing.
+
+    Args:
+        strict: Raise `RunAborted` if a row would be archived without a supplier.
+        hold_back: Leave such rows in the ledger instead, and list them in `held_documents`.
+    """
+    marked, sources = run.keep(_marked_ledger(run.tables)), run.tables["item_sources"]
+    moved, staying = marked.where("moves"), marked.where(~F.col("moves"))
+    found = violations.supplier_violations(moved, sources)
+    handle_findings(run, found, moved.select("tran_id"), strict, hold_back)
+    if hold_back:
+        held = run.written("held_documents")
+        staying = staying.unionByName(moved.join(held, "tran_id", "semi"))
+        moved = moved.join(held, "tran_id", "anti")
+    run.replace("stock_ledger", staying)
     append_to_history(run, settings, moved, sources)
-    _append_to_feed(run, moved)
-    run.replace("document_violations", violations.supplier_violations(moved, sources))
+    run.append("tran_feed", not_yet_copied(run.tables, ledger.feed_rows(moved)))
 
 
 def append_to_interface(run: Run) -> None:
-    """Only copy the moving rows to the feed; rows that an earlier run copied are skipped."""
-    _append_to_feed(run, rows_to_move(run.tables))
+    """Only copy the moving rows to the feed, and note them so that no later run copies them too."""
+    moved = run.keep(ledger.feed_rows(rows_to_move(run.tables)))
+    run.append("tran_feed", not_yet_copied(run.tables, moved))
+    run.replace("copied_ledger_rows", moved)
 
 
 def purge_ledger(run: Run) -> None:
@@ -45,14 +59,11 @@ def rows_to_move(tables: Tables) -> DataFrame:
     return _marked_ledger(tables).where("moves").drop("moves")
 
 
+def not_yet_copied(tables: Tables, moved: DataFrame) -> DataFrame:
+    """The moving rows that `append_to_interface` has not already put into the feed."""
+    return moved.join(tables["copied_ledger_rows"], "tran_id", "anti")
+
+
 def _marked_ledger(tables: Tables) -> DataFrame:
     transfers = ledger.virtual_transfers(tables["transfer_headers"])
     return ledger.select_ledger_to_move(tables["stock_ledger"], transfers)
-
-
-def _append_to_feed(run: Run, moved: DataFrame) -> None:
-    rows = ledger.feed_rows(moved)
-    if run.tables.current_parts("tran_feed"):
-        same_days = on_days("tran_date", days_in(rows, "tran_date"))
-        rows = not_yet_stored(rows, run.tables.published("tran_feed").where(same_days))
-    run.append("tran_feed", rows)

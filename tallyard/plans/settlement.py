@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from tallyard.operators import items, ledger, lineage, netting, shipping, stock, transfers
 from tallyard.operators.violations import settlement_violations
-from tallyard.plans import validation, valuation
-from tallyard.plans.counters import read_counters
+from tallyard.plans import counters, validation, valuation
+from tallyard.plans.counters import SERIAL, SHIPMENT, TRANSFER
+from tallyard.plans.fulfilment import change_stock
+from tallyard.plans.ledger_drain import not_yet_copied
 from tallyard.settings import RunSettings
 from tallyard.sources.schemas import LEDGER
 from tallyard.sources.store import Run, TableStore
@@ -84,7 +86,11 @@ class Settlement:
         self._strict = strict
         self._hold_back = hold_back
         run.replace("staged_positions", self._net)
-        self._next = read_counters(run.tables)
+        self._settles_anything = run.start("emptiness", lambda: not self._positions().isEmpty())
+        # The delivered feed is read anyway, so the batch only matters if it may hold other rows.
+        loaded = self._batch if run.tables.current_parts("tran_feed") else None
+        free = partial(counters.first_free, run.tables, counters.COUNTERS, batch=loaded)
+        self._first_free = run.start("counters", free)
 
     def steps(self) -> list[Callable[[], None]]:
         """The steps of a whole settlement, in their order."""
@@ -94,13 +100,15 @@ class Settlement:
         """Report violations and held-back rows. A strict run stops here on any violation."""
         self._run.replace("settlement_violations", self._violations)
         if self._strict:
-            validation.abort_on_violations(self._run)
+            found = self._run.written("settlement_violations")
+            validation.abort_on(self._run, found, validation.SettlementAborted)
         if self._hold_back:
             self._run.append("quarantine", self._held_rows)
 
     def group(self) -> None:
         """Find the locations and directions that need transfers, and reserve their numbers."""
         self._run.append("work_groups", self._numbered_groups)
+        self._run.start("issued numbers", self._move_counters)
 
     def transfer(self) -> None:
         """Write the transfers as shipped, received and closed, with their effect on the stock.
@@ -111,14 +119,14 @@ class Settlement:
         self._run.append("transfer_headers", self._closed_headers)
         self._run.append("transfer_lines", self._closed_lines)
         self._run.append("shipment_lines", self._received_shipments)
-        self._run.replace("item_stock", partial(self._stock_after, *WHOLE_JOURNEY))
+        change_stock(self._run, partial(self._stock_changes, *WHOLE_JOURNEY))
 
     def reserve(self) -> None:
         """Instead of `transfer`: leave the transfers approved and reserved for a later run."""
         self._run.replace("staged_goods", self._numbered_goods)
         self._run.append("transfer_headers", self._headers)
         self._run.append("transfer_lines", self._lines)
-        self._run.replace("item_stock", partial(self._stock_after, stock.RESERVE))
+        change_stock(self._run, partial(self._stock_changes, stock.RESERVE))
 
     def post(self) -> None:
         """Value the positions, and keep the landed costs that they were valued at."""
@@ -129,10 +137,11 @@ class Settlement:
     def archive(self) -> None:
         """Pass the new ledger rows and the leftovers on to the feed and the history.
 
-        The new rows would leave the ledger within the run, so they are never stored in it.
+        The new rows would leave the ledger within the run, so they are never stored in it. All
+        moving rows have an archived code, so the feed gets them from the written history.
         """
         self._run.append("history", lambda: ledger.history_rows(self._moved(), self._settings))
-        self._run.append("tran_feed", lambda: ledger.feed_rows(self._moved()))
+        self._run.append("tran_feed", self._feed_rows)
         self._run.replace("stock_ledger", self._staying_postings, where=ledger.IS_POSTING)
 
     def link(self) -> None:
@@ -158,7 +167,18 @@ class Settlement:
 
     def _numbered_groups(self) -> DataFrame:
         groups = transfers.work_groups(self._positions())
-        return transfers.number_transfers(groups, self._next.transfer)
+        return transfers.number_transfers(groups, self._first(TRANSFER), self._settings)
+
+    def _first(self, counter: str) -> int:
+        return self._first_free.result()[counter]
+
+    def _move_counters(self) -> None:
+        end = F.max("first_tsf_no") + transfers.LEGS_PER_GROUP - self._first(TRANSFER)
+        issued = self._run.written("work_groups").agg(end).first()[0] or 0
+        if issued > counters.ROOM:
+            raise OverflowError(f"{issued} transfer numbers are more than were found to be free")
+        for counter, count in ((TRANSFER, issued), (SHIPMENT, issued), (SERIAL, 1)):
+            self._run.counters[counter] = self._first(counter) + count
 
     def _legs(self) -> DataFrame:
         return transfers.numbered_legs(self._run.written("work_groups"), self._settings)
@@ -180,29 +200,30 @@ class Settlement:
         return transfers.close_lines(shipping.ship_lines(self._lines()), self._settings)
 
     def _received_shipments(self) -> DataFrame:
-        shipped = shipping.create_shipments(self._lines(), self._next.transfer, self._next.shipment)
+        """Shipments are numbered like their transfers, which takes neither a sort nor a join."""
+        number = F.col("tsf_no") - self._first(TRANSFER) + self._first(SHIPMENT)
+        shipped = shipping.create_shipments(self._lines().withColumn("shipment", number))
         return shipping.mark_received(shipped, self._settings)
 
-    def _stock_after(self, *journey: stock.Step) -> DataFrame:
-        changes = stock.virtual_transfer_changes(self._positions(), self._settings, *journey)
-        return stock.apply_changes(self._tables["item_stock"], changes)
+    def _stock_changes(self, *journey: stock.Step) -> DataFrame:
+        return stock.virtual_transfer_changes(self._positions(), self._settings, *journey)
 
     def _postings(self) -> DataFrame:
         costs = self._run.written("landed_costs")
         return ledger.commission_postings(self._positions(), costs, self._settings)
 
     def _leftovers(self) -> DataFrame:
-        leftovers = validation.leftovers(self._tables, self._positions())
+        leftovers = validation.leftovers(self._tables, self._settles_anything.result())
         return items.with_source(leftovers, self._sources) if self._hold_back else leftovers
 
     def _staying_postings(self) -> DataFrame:
         stored = self._tables["stock_ledger"].where(ledger.IS_POSTING)
-        if self._positions().isEmpty():
+        if not self._settles_anything.result():
             return stored
         return items.without_source(stored, self._sources) if self._hold_back else stored.limit(0)
 
     def _moved(self) -> DataFrame:
-        settings, serial = self._settings, self._next.serial
+        settings, serial = self._settings, self._first(SERIAL)
         columns = [*LEDGER, "supplier_id"]
         leftovers = items.attach_primary_supplier(self._leftovers(), self._sources).select(columns)
         postings = self._run.written("commission_postings")
@@ -211,7 +232,10 @@ class Settlement:
         booked = ledger.post_transfer_ledger(lines, settings, serial).select(*columns, "to_loc")
         return booked.unionByName(posted.union(leftovers), allowMissingColumns=True)
 
+    def _feed_rows(self) -> DataFrame:
+        return not_yet_copied(self._tables, self._run.written("history"))
+
     def _lineage(self) -> DataFrame:
         rules = self._tables["code_rules"]
         settled = netting.transactions_of(self._positions(), self._batch, rules)
-        return lineage.link_lineage(settled, lineage.link_slots(self._legs(), self._next.serial))
+        return lineage.link_lineage(settled, lineage.link_slots(self._legs(), self._first(SERIAL)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyard.operators import costing, items, ledger, lineage, netting, stock
 from tallyard.plans import counters, valuation
+from tallyard.plans.fulfilment import change_stock
 from tallyard.plans.settlement import WHOLE_JOURNEY, Settlement
 from tallyard.settings import RunSettings
 from tallyard.sources.scratch import materialize
@@ -32,20 +33,19 @@ def range_items(run: Run, settings: RunSettings) -> None:
     """Add the stock rows that the transferred items lack at the virtual warehouses."""
     tables = run.tables
     goods = items.with_source(valuation.open_positions(tables), tables["item_sources"])
-    run.append("item_stock", stock.range_items(tables["item_stock"], goods, settings))
+    run.upsert("item_stock", stock.range_items(tables["item_stock"], goods, settings))
 
 
 def settle_stock(run: Run, settings: RunSettings) -> None:
     """Change the stock as a settlement would, without creating the documents."""
     positions = valuation.supplied_positions(run.tables)
-    changes = stock.virtual_transfer_changes(positions, settings, *WHOLE_JOURNEY)
-    run.replace("item_stock", stock.apply_changes(run.tables["item_stock"], changes))
+    change_stock(run, stock.virtual_transfer_changes(positions, settings, *WHOLE_JOURNEY))
 
 
 def post_commission(run: Run, settings: RunSettings) -> None:
     """Post the net movements at landed cost, and leave the postings in the ledger."""
     run.append("commission_postings", valuation.postings(run.tables, settings))
-    serial = counters.next_serial(run.tables)
+    serial = counters.take_numbers(run, counters.SERIAL)
     booked = ledger.post_commission_ledger(run.written("commission_postings"), settings, serial)
     run.append("stock_ledger", booked)
 
@@ -63,4 +63,5 @@ def item_lineage(tables: Tables, settings: RunSettings) -> DataFrame:
     valued = costing.value_positions(valuation.open_positions(tables), costs)
     positions = materialize(valued, "positions")
     settled = netting.transactions_of(positions, tables["tran_feed"], tables["code_rules"])
-    return lineage.item_lineage(settled, counters.next_serial(tables))
+    [serial] = counters.first_free(tables, [counters.SERIAL]).values()
+    return lineage.item_lineage(settled, serial)

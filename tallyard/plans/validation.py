@@ -1,4 +1,4 @@
-"""Checking a batch before its settlement is published."""
+"""Checking a batch or stored documents before a run is published."""
 
 from __future__ import annotations
 
@@ -34,42 +34,70 @@ class Verdict:
 
     @property
     def may_proceed(self) -> bool:
-        """Whether a strict settlement would go ahead."""
+        """Whether a strict run would go ahead."""
         return self.n_violations == 0
 
 
-class SettlementAborted(RuntimeError):
-    """A strict settlement found violations and published nothing."""
+class RunAborted(RuntimeError):
+    """A strict run found violations and published nothing."""
 
     def __init__(self, run_id: str, verdict: Verdict) -> None:
         super().__init__(f"run {run_id} aborted: {verdict.message}")
         self.verdict = verdict
 
 
+class SettlementAborted(RunAborted):
+    """The strict run was a settlement."""
+
+
 def check_settlement(store: TableStore, run_id: str, batch: DataFrame | None = None) -> Verdict:
     """Publish only the violations report of a batch, and say whether it may be settled."""
 
     def check(run: Run) -> None:
         tables, sources = run.tables, run.tables["item_sources"]
         positions = run.keep(valuation.supplied_positions(tables, batch))
-        found = settlement_violations(positions, leftovers(tables, positions), sources)
+        moving = leftovers(tables, settles_anything=not positions.isEmpty())
+        found = settlement_violations(positions, moving, sources)
         run.replace("settlement_violations", found)
 
     return Verdict.of(store.publish(run_id, check).written_by(run_id, "settlement_violations"))
 
 
-def leftovers(tables: Tables, open_positions: DataFrame) -> DataFrame:
+def leftovers(tables: Tables, settles_anything: bool) -> DataFrame:
     """The stored ledger rows that move along with a settlement's own rows.
 
     These are all commission postings, unless there is nothing to settle.
     """
-    postings = tables["stock_ledger"].where(IS_POSTING)
-    return postings.where(F.lit(not open_positions.isEmpty()))
+    return tables["stock_ledger"].where(IS_POSTING).where(F.lit(settles_anything))
 
 
-def abort_on_violations(run: Run) -> None:
-    """Raise `SettlementAborted` unless the run's violations report is empty."""
-    found = run.written("settlement_violations")
+def abort_on(run: Run, found: DataFrame, error: type[RunAborted] = RunAborted) -> None:
+    """Raise the error unless a report of violations is empty."""
     if not found.isEmpty():
         # The run's own folder is removed when it fails, so the caller gets a copy of the report.
-        raise SettlementAborted(run.run_id, Verdict.of(materialize(found, "violations")))
+        raise error(run.run_id, Verdict.of(materialize(found, "violations")))
+
+
+def report_findings(run: Run, found: DataFrame, *examined: DataFrame) -> None:
+    """Put a job's findings into `document_violations`, and keep those on other documents.
+
+    Args:
+        examined: The documents that the job checked, as one column tsf_no or tran_id.
+    """
+    others = run.tables["document_violations"]
+    for documents in examined:
+        [key] = documents.columns
+        unexamined = others.where(F.isnotnull(key)).join(documents, key, "anti")
+        others = others.where(F.isnull(key)).unionByName(unexamined)
+    run.replace("document_violations", others.unionByName(found))
+
+
+def handle_findings(
+    run: Run, found: DataFrame, examined: DataFrame, strict: bool, hold_back: bool
+) -> None:
+    """List held-back documents, or stop a strict run; report the findings of a run that goes on."""
+    if hold_back:
+        run.append("held_documents", found)
+    elif strict:
+        abort_on(run, found)
+    report_findings(run, found, examined)

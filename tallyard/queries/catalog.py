@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyard.queries import (
     costing,
+    day_end,
     fulfilment,
     ledger,
     models,
@@ -18,7 +19,17 @@ from tallyard.queries import (
     streams,
 )
 
-_MODULES = (costing, settlement_steps, fulfilment, ledger, settlement, reports, streams, models)
+_MODULES = (
+    costing,
+    settlement_steps,
+    fulfilment,
+    ledger,
+    settlement,
+    day_end,
+    reports,
+    streams,
+    models,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

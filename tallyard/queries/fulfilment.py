@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.decimals import QUANTITY
 from tallyard.operators.items import HIERARCHY
-from tallyard.plans import fulfilment
+from tallyard.operators.ledger import virtual_transfers
+from tallyard.operators.stock import balances
+from tallyard.plans import chosen_transfers, fulfilment
 from tallyard.queries.common import DEFAULTS, run_once
-from tallyard.reports.document_audits import transfer_listing
+from tallyard.reports.document_audits import transfer_listing, transfer_states
 from tallyard.settings import RunSettings
 from tallyard.sources.schemas import LEDGER, SHIPMENT_LINE, conform
 from tallyard.sources.tables import Tables
 
 
 def _balances(tables: Tables) -> DataFrame:
-    return tables["item_stock"].drop("loc_type")
+    return balances(tables["item_stock"])
 
 
 def reserve_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +106,17 @@ def fulfil_transfers(
     return _balances(run_once(spark, data_dir, fulfilment.fulfil_transfers, settings))
 
 
+def fulfil_chosen_transfers(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
+    """Finish the virtual transfers alone, and say what became of every transfer."""
+    chosen = virtual_transfers(Tables(spark, data_dir)["transfer_headers"])
+    tables = run_once(spark, data_dir, chosen_transfers.fulfil_chosen_transfers, settings, chosen)
+    names = ("transfer_headers", "transfer_lines", "shipment_lines", "close_queue")
+    states = transfer_states(*(tables[name] for name in names))
+    return tables["transfer_outcomes"].join(states, "tsf_no", "right").fillna("not_chosen", "outcome")
+
+
 def document_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of transfers that cannot be received and ledger rows that cannot be archived."""
     return run_once(spark, data_dir, fulfilment.check_documents)["document_violations"]

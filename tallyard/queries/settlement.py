@@ -1,4 +1,4 @@
-"""Whole settlement runs: once, strictly, interrupted, and one after the other."""
+"""Whole settlement runs: once, strictly, interrupted, one after the other, and backed out."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.decimals import AMOUNT, sum_or_zero
+from tallyard.functions.identifiers import reversed_id
+from tallyard.plans.reversal import reverse_settlement
 from tallyard.plans.settlement import Settlement, run_settlement
 from tallyard.plans.validation import SettlementAborted
 from tallyard.queries.common import DEFAULTS, RUN_ID, new_store, split_at_month_end
@@ -19,26 +21,27 @@ from tallyard.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+_HISTORY_DETAILS = (
+    "item",
+    "loc",
+    "loc_type",
+    "tran_code",
+    "units",
+    "total_cost",
+    "ref_no_1",
+    "tran_date",
+    "post_date",
+    "supplier_id",
+    "to_loc",
+)
+
 
 def settlement_run(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Settle the whole feed end to end, and return the history that the run publishes."""
     history = run_settlement(new_store(spark, data_dir), RUN_ID, settings)["history"]
-    return history.select(
-        "tran_id",
-        "item",
-        "loc",
-        "loc_type",
-        "tran_code",
-        "units",
-        "total_cost",
-        "ref_no_1",
-        "tran_date",
-        "post_date",
-        "supplier_id",
-        "to_loc",
-    )
+    return history.select("tran_id", *_HISTORY_DETAILS)
 
 
 def run_counts(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
@@ -80,7 +83,7 @@ def _strict_attempt(
     )
     return reduce(DataFrame.union, found).agg(
         F.lit(attempt).alias("attempt"),
-        F.lit("published" if run_id in tables.run_ids else "aborted").alias("status"),
+        F.lit("published" if tables.find_run(run_id) else "aborted").alias("status"),
         F.lit(n_violations).cast("bigint").alias("n_violations"),
         *(F.count_if(F.col("counted_as") == count).alias(count) for count in counted),
     )
@@ -122,14 +125,28 @@ def settlement_consecutive_runs(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Settle what was booked up to the month end and then the rest; total each run's history."""
-    store = new_store(spark, data_dir)
-    batches = split_at_month_end(store.snapshot()["tran_feed"], settings)
-    for run_no, batch in enumerate(batches, start=1):
-        run_settlement(store, f"run-{run_no}", settings, batch)
-
-    tables = store.snapshot()
+    tables = _settled_twice(spark, data_dir, settings).snapshot()
     histories = (
         tables.written_by(run_id, "history").withColumn("run_no", F.lit(run_no))
         for run_no, run_id in enumerate(tables.run_ids, start=1)
     )
     return history_totals(reduce(DataFrame.unionByName, histories), "run_no")
+
+
+def settlement_reversal(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
+    """Settle two batches, back out the first, and return its counter-entries in the history."""
+    store = _settled_twice(spark, data_dir, settings)
+    tables = store.publish("reversal", reverse_settlement, settings, "run-1")
+    return tables.written_by("reversal", "history").select(
+        "tran_id", reversed_id("tran_id").alias("reversed_id"), *_HISTORY_DETAILS
+    )
+
+
+def _settled_twice(spark: SparkSession, data_dir: str, settings: RunSettings) -> TableStore:
+    store = new_store(spark, data_dir)
+    batches = split_at_month_end(store.snapshot()["tran_feed"], settings)
+    for run_no, batch in enumerate(batches, start=1):
+        run_settlement(store, f"run-{run_no}", settings, batch)
+    return store

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators import netting, transfers
+from tallyard.operators import netting, stock, transfers
 from tallyard.operators.joins import join_lookup
 from tallyard.plans import catch_up, counters, settlement_parts, validation, valuation
 from tallyard.queries.common import DEFAULTS, RUN_ID, new_store, run_once, split_at_month_end
@@ -44,6 +44,11 @@ def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_once(spark, data_dir, settlement_parts.stage_transactions)["staged_transactions"]
 
 
+def representative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one staged transaction that stands for each position."""
+    return netting.representative_rows(stage_transactions(spark, data_dir))
+
+
 def settlement_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work groups of a settlement, with the control counts that each must produce."""
     return transfers.control_counts(valuation.supplied_positions(Tables(spark, data_dir)))
@@ -71,7 +76,8 @@ def virtual_transfer_headers(
     """The two routed, numbered and approved transfers of each location and direction."""
     tables = Tables(spark, data_dir)
     groups = valuation.open_positions(tables).select(*transfers.GROUP).distinct()
-    numbered = transfers.number_transfers(groups, counters.next_transfer_number(tables))
+    [first_free] = counters.first_free(tables, [counters.TRANSFER]).values()
+    numbered = transfers.number_transfers(groups, first_free, settings)
     return transfers.create_transfer_headers(transfers.numbered_legs(numbered, settings), settings)
 
 
@@ -97,7 +103,8 @@ def create_virtual_transfers(
 def range_items(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Range the transferred items at both virtual warehouses, and return the rows inserted."""
     tables = run_once(spark, data_dir, settlement_parts.range_items, settings)
-    return conform(tables.published("item_stock"), STOCK)
+    before = Tables(spark, data_dir)["item_stock"]
+    return conform(tables.published("item_stock").join(before, ["item", "loc"], "anti"), STOCK)
 
 
 def settlement_stock(
@@ -105,7 +112,7 @@ def settlement_stock(
 ) -> DataFrame:
     """All stock after the virtual transfers have been reserved, shipped, received and closed."""
     tables = run_once(spark, data_dir, settlement_parts.settle_stock, settings)
-    return tables["item_stock"].drop("loc_type")
+    return stock.balances(tables["item_stock"])
 
 
 def post_commission_ledger(
@@ -138,8 +145,7 @@ def incremental_position_merge(
     first, second = split_at_month_end(store.snapshot()["tran_feed"], settings)
     before = store.publish("load-1", catch_up.merge_positions, first)
     after = store.publish("load-2", catch_up.merge_positions, second)
-    merged = after.written_by("load-2", "net_positions")
-    return netting.position_changes(before["net_positions"], merged)
+    return netting.position_changes(before["net_positions"], after["net_positions"])
 
 
 def daily_settlement_backfill(

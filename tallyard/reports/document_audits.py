@@ -16,6 +16,7 @@ from tallyard.functions.decimals import sum_or_zero
 from tallyard.operators.joins import join_lookup
 from tallyard.operators.stock import RESERVE, transfer_changes
 from tallyard.operators.transfers import has_status, unshipped_qty
+from tallyard.sources.schemas import STOCK_BALANCES
 
 
 def _stack(*sources: DataFrame) -> DataFrame:
@@ -75,3 +76,41 @@ def stock_commitment_audit(lines: DataFrame, stock: DataFrame) -> DataFrame:
     return totals.where(
         (F.col("reserved") != F.col("due_reserved")) | (F.col("expected") != F.col("due_expected"))
     )
+
+
+def transfer_states(
+    headers: DataFrame, lines: DataFrame, shipment_lines: DataFrame, queue: DataFrame
+) -> DataFrame:
+    """Per transfer: its status, what it shipped, cancelled and received, and its queue entries."""
+    own_shipments = shipment_lines.where(F.col("distro_type") == codes.TRANSFER_DOCUMENT)
+    records = _stack(
+        headers.select("tsf_no", "status", "close_date"),
+        lines.select("tsf_no", "ship_qty", "cancelled_qty"),
+        own_shipments.select(F.col("distro_no").alias("tsf_no"), "qty_received"),
+        queue.select(F.col("doc").alias("tsf_no"), "doc"),
+    )
+    states = records.groupBy("tsf_no").agg(
+        *(F.max(name).alias(name) for name in ("status", "close_date")),
+        *(sum_or_zero(name).alias(name) for name in ("ship_qty", "cancelled_qty", "qty_received")),
+        F.count("doc").alias("n_queued"),
+    )
+    return states.where(F.isnotnull("status"))
+
+
+def item_location_totals(
+    stock: DataFrame, ledger: DataFrame, feed: DataFrame, history: DataFrame
+) -> DataFrame:
+    """Per item and loc: its stock, its rows in ledger, feed and history, and the history's sums."""
+    place = ("item", "loc")
+    records = _stack(
+        stock.select(*place, *STOCK_BALANCES),
+        ledger.select(*place, F.lit(True).alias("n_ledger")),
+        feed.select(*place, F.lit(True).alias("n_feed")),
+        history.select(*place, F.lit(True).alias("n_history"), "units", "total_cost"),
+    )
+    return records.groupBy(*place).agg(
+        *(sum_or_zero(name).alias(name) for name in STOCK_BALANCES),
+        *(F.count(name).alias(name) for name in ("n_ledger", "n_feed", "n_history")),
+        sum_or_zero("units").alias("history_units"),
+        sum_or_zero("total_cost").alias("history_cost"),
+    )

@@ -25,6 +25,7 @@ class RunSettings:
         home_currency: The currency in which the ledger is kept.
         user: Recorded as creator and approver of new transfers.
         vat_region: The region in which an item needs a VAT rate to have a landed cost.
+        number_lanes: How many tasks can number new transfers at once.
     """
 
     business_date: date
@@ -35,6 +36,7 @@ class RunSettings:
     home_currency: str
     user: str
     vat_region: int = 1000
+    number_lanes: int = 64
 
     def __post_init__(self) -> None:
         missing = [name for name, value in vars(self).items() if value in (None, "")]

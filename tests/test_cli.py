@@ -12,7 +12,16 @@ import pytest
 from tallyard import RunSettings, SettingsError, TableStore
 from tallyard.cli import VIOLATIONS, WRONG_ARGUMENTS, main
 from tallyard.sources.extracts import write_extract
-from tests.building import RULES, SETTINGS, catalog_item, movement, source, write_table
+from tests.building import (
+    RULES,
+    SETTINGS,
+    catalog_item,
+    line,
+    movement,
+    source,
+    transfer,
+    write_table,
+)
 from tests.comparing import rows
 
 SETTINGS_FILE = str(Path(__file__).parents[1] / "settings.example.toml")
@@ -71,6 +80,25 @@ def test_a_job_that_needs_settings_is_refused_without_them(store, capsys):
     assert "9009" in capsys.readouterr().out
 
 
+def test_single_jobs_can_be_strict_and_take_chosen_transfers(make_store, caplog):
+    store = make_store(
+        transfer_docs=[transfer(1, "S"), transfer(2, "A", line("A", 1)), transfer(3, "A")],
+        stock_ledger=[movement("unsupplied", "A", 95, 1, gl_ref_no=1)],
+        item_catalog=[catalog_item("A")],
+    )
+
+    def job(name: str, *options: str) -> int:
+        return call(store, "job", name, "--run-id", name, "--settings", SETTINGS_FILE, *options)
+
+    assert job("receive-transfers", "--strict") == job("move-ledger-rows", "--strict") == VIOLATIONS
+    assert "no_shipment" in caplog.text and "unsupplied" in caplog.text
+    assert job("range-items", "--strict") == job("fulfil-chosen-transfers") == WRONG_ARGUMENTS
+    assert job("reverse-settlement", "--settlement", "unknown") == WRONG_ARGUMENTS
+    assert store.snapshot().run_ids == ()
+    assert job("fulfil-chosen-transfers", "--transfer", "2") == 0
+    assert rows(store.snapshot()["transfer_headers"], "tsf_no", "status") == [*enumerate("SCA", 1)]
+
+
 def test_a_stream_works_off_its_inbox(store, tmp_path):
     write_table(tmp_path / "1.parquet", "tran_feed", [movement("1", "A", 4, 3)])
     assert call(store, "stream", "keep-net-positions", "--inbox", str(tmp_path)) == 0

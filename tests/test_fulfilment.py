@@ -107,6 +107,29 @@ def test_receiving_takes_copies_once_and_reports_stuck_transfers(make_store):
     ]
 
 
+def test_a_diverted_shipment_never_leaves_stock_without_a_location_type(make_store):
+    store = make_store(
+        transfer_docs=[transfer(1, "S"), transfer(2, "S", from_loc=300, from_loc_type="W")],
+        shipment_lines=[shipment_line(n, n, "A", 4, to_loc=loc) for n, loc in ((1, 300), (2, 400))],
+        item_catalog=[catalog_item("A")],
+    )
+    tables = store.publish("receive", fulfilment.receive_transfers, SETTINGS)
+    assert rows(tables["item_stock"], "loc", "loc_type") == [(300, "W"), (400, "S")]
+    assert rows(tables["assumed_locations"]) == [(400, "S")]
+
+
+def test_shipping_a_chosen_transfer_leaves_other_transfers_and_stock_buckets_alone(spark, make_store):
+    store = make_store(
+        transfer_docs=[transfer(1, "A", line("0", 5)), transfer(2, "A", line("1", 5)), transfer(3, "A")],
+        item_stock=[{"item": str(n), "loc": 100, "loc_type": "S", "on_hand": 9} for n in range(200)],
+    )
+    tables = store.publish("ship", fulfilment.ship_transfers, spark.range(1, 9, 2).toDF("tsf_no"))
+    assert rows(tables["transfer_headers"], "tsf_no", "status") == [(1, "S"), (2, "A"), (3, "A")]
+    [part] = tables.current_parts("item_stock")
+    assert len(part.buckets) <= 2 and tables["item_stock"].count() == 201
+    assert rows(tables["item_stock"].where("on_hand != 9"), "item", "on_hand") == [("0", 0), ("0", 4)]
+
+
 SALE = {
     "tran_feed": [movement("1", "A", 1, 3, 6)],
     "code_rules": RULES,

@@ -95,6 +95,11 @@ def test_stage_transactions(checked):
     assert_numbered(checked("stage_transactions", "staged_rows", "row_no"), POSITION, "row_no")
 
 
+def test_representative_rows(results, data_dir):
+    positions = results["representative_rows"].result().select([*POSITION, "net_sign"])
+    assert_same_rows(positions, expected(data_dir, "net_positions"))
+
+
 def test_virtual_transfer_headers(checked, data_dir):
     headers = checked("virtual_transfer_headers", "unnumbered_headers", "tsf_no")
     assert_new(headers["tsf_no"].to_pylist(), stored_transfer_numbers(data_dir))

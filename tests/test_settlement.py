@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard import SettlementAborted, Tables, check_settlement, run_settlement
 from tallyard.operators.netting import representative_rows
-from tallyard.plans import fulfilment, ledger_drain, settlement_parts
+from tallyard.plans import counters, fulfilment, ledger_drain, settlement_parts
 from tallyard.plans.settlement import Settlement
 from tests.building import (
     RULES,
@@ -164,12 +164,14 @@ def test_item_lineage_leads_to_the_own_posting(spark, settled):
 def test_one_staged_row_stands_for_each_position(make_store):
     staged = make_store(**BATCH).publish("stage", settlement_parts.stage_transactions)
     first = representative_rows(staged["staged_transactions"])
-    assert rows(first, "tran_id", "abs_units", "abs_cost", "net_sign") == [
-        ("t1", 8, 78, -1),
-        ("t3", 3, 45, 1),
-        ("t4", 0, 5, 0),
-        ("t8", 1, 4, -1),
+    assert rows(first, "item", "abs_units", "abs_cost", "net_sign") == [
+        ("A", 8, 78, -1),
+        ("B", 3, 45, 1),
+        ("C", 0, 5, 0),
+        ("D", 1, 4, -1),
     ]
+    staged_ids = rows(staged["staged_transactions"], "tran_id", "item")
+    assert set(rows(first, "tran_id", "item")) <= set(staged_ids)
 
 
 def test_the_separate_jobs_add_up_to_a_whole_run(make_store, settled):
@@ -224,6 +226,24 @@ def test_a_second_run_builds_on_the_first(make_store):
         assert tables[name].agg(F.count("*"), F.count_distinct(number)).first() == (count, count)
 
 
+def test_extreme_reference_numbers_are_stepped_around(make_store):
+    taken = [2**63 - 1, 2**62, 2**62 - 1, 77, -(2**63)]
+    purchases = [movement(f"CS{n}", "A", 20, 1, ref_no_1=n) for n in taken]
+    store = make_store(**{**BATCH, "tran_feed": [*BATCH["tran_feed"], *purchases]})
+    numbers = rows(run_settlement(store, "day-1", SETTINGS)["transfer_headers"], "tsf_no")
+    assert len(set(numbers)) == 4 and all(77 < number < 1000 for (number,) in numbers)
+
+
+def test_counters_do_not_read_what_earlier_runs_published(make_store):
+    tables = run_settlement(make_store(**BATCH), "day-1", SETTINGS)
+    highest = tables["transfer_headers"].agg(F.max("tsf_no")).first()[0]
+    # The damage is made up for the test: any reader of a published table would now fail.
+    for file in (file for part in tables.parts for file in Path(part.path).rglob("*.parquet")):
+        file.write_bytes(b"damaged")
+    free = counters.first_free(tables, counters.COUNTERS)
+    assert free == {"transfer": highest + 1, "shipment": highest + 1, "serial": 2}
+
+
 def test_violations_are_reported_but_do_not_stop_a_lenient_run(make_store):
     tables = run_settlement(make_store(**FLAWED), "day-1", SETTINGS)
     assert rows(tables["settlement_violations"]) == [
