@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.batches import map_batches
+from tallyard.llm.prefilter import likely_among
 from tallyard.llm.shingles import first_reachable
 from tallyard.sources.scratch import Scratch
 
@@ -80,14 +81,13 @@ class Forest:
         is_leaf = F.col("size") <= self.leaf_size
         is_crowd = ~is_leaf & (2 * F.col("size") > F.col("parent_size"))
 
-        strides = []
-        while True:
-            strides.append(scratch.keep(_shared_nodes(self._descend(paths), scratch)))
-            unfinished = strides[-1].where(~is_leaf & ~is_crowd)
-            if unfinished.isEmpty():
-                break
+        strides = [_shared_nodes(self._descend(paths), scratch)]
+        # Most sets are alone in all their nodes after one stride, and are not needed again.
+        sketches = scratch.keep(likely_among(sketches, strides[0], "set_id"))
+        while not (unfinished := strides[-1].where(~is_leaf & ~is_crowd)).isEmpty():
             parents = unfinished.select("set_id", "node", F.col("size").alias("parent_size"))
-            paths = parents.join(sketches, "set_id")
+            paths = scratch.keep(self._descend(parents.join(sketches, "set_id")))
+            strides.append(_shared_nodes(paths, scratch))
 
         members = reduce(DataFrame.unionByName, strides)
         crowds = members.where(is_crowd).select("first_id", "set_id").toDF("a", "b")
@@ -144,4 +144,5 @@ def _shared_nodes(paths: DataFrame, scratch: Scratch) -> DataFrame:
         F.min("set_id").alias("first_id"),
         F.min("parent_size").alias("parent_size"),
     )
-    return paths.drop("parent_size").join(scratch.keep(nodes.where(F.col("size") > 1)), "node")
+    shared = scratch.keep(nodes.where(F.col("size") > 1))
+    return scratch.keep(likely_among(paths.drop("parent_size"), shared, "node").join(shared, "node"))

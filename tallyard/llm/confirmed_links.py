@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.batches import map_batches, slices
+from tallyard.llm.prefilter import likely_among
 from tallyard.llm.shingles import ShingleSets, first_reachable
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import join_lookup
@@ -38,8 +39,8 @@ def confirmed_components(
     """
     sizes = candidates.groupBy("cluster").agg(_n_blocks().alias("n_blocks"))
     placed = scratch.keep(join_lookup(candidates, sizes, ["cluster"]))
-    fetched = texts.join(placed, "doc").dropDuplicates(["doc"]).drop("doc")
-    members = scratch.keep(fetched.withColumn("block", _dealt_to("n_blocks")))
+    fetched = likely_among(texts, placed, "doc").join(placed, "doc").dropDuplicates(["doc"])
+    members = scratch.keep(fetched.drop("doc").withColumn("block", _dealt_to("n_blocks")))
     is_large = F.col("n_blocks") > 1
 
     hosts = members.withColumn("n_parties", F.lit(1))
