@@ -28,7 +28,9 @@ from tallyard.sources.scratch import materialize
 SEQUENCE_LENGTH = 2048
 ID_BYTES = 4
 
-_SLOT_COLUMNS = "size bigint, first_rank bigint, n_slots bigint, share bigint, first_sequence bigint"
+_SLOT_COLUMNS = (
+    "size bigint, first_rank bigint, n_slots bigint, share bigint, first_sequence bigint"
+)
 
 
 def cut_documents(
@@ -72,7 +74,39 @@ def pack_pieces(
         max_sizes: The rows of the linear program. It plans with lengths rounded up to so many
             sizes; more of them save a little padding and take longer to solve.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    piece = F.struct("*")
+    stored = materialize(
+        pieces.drop("sequence_id", "offset").select(
+            F.monotonically_increasing_id().alias("piece_id"),
+            F.xxhash64(piece).alias("draw"),
+            "length",
+            piece.alias("piece"),
+        ),
+        "pieces",
+    )
+    places = _places(stored.drop("piece"), capacity, max_sizes)
+    return stored.join(places, "piece_id").select("piece.*", "sequence_id", "offset")
+
+
+def assemble_sequences(
+    packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH
+) -> DataFrame:
+    """One row per sequence: sequence_id, its padded ids, n_tokens, and where its pieces lie."""
+    piece = F.struct("offset", "length", "doc_id", "start", "ids")
+    sequences = packed.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
+    )
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
+    return sequences.select(
+        "sequence_id",
+        F.rpad(joined, capacity * ID_BYTES, _id(pad_id)).alias("ids"),
+        "n_tokens",
+        F.transform("pieces", lambda entry: entry.dropFields("ids")).alias("pieces"),
+    )
+
+
+def _places(pieces: DataFrame, capacity: int, max_sizes: int) -> DataFrame:
+    """The sequence_id and offset of each piece_id, worked out without moving any token ids."""
     # Lumping together the lengths that are out of range keeps the histogram within the capacity.
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = np.array(sorted(pieces.groupBy(length).count().collect()), dtype=np.int64)
@@ -87,36 +121,19 @@ def pack_pieces(
         {"length": int(length), "size": int(sizes[at]), "demand": int(demand[at])}
         for length, at in zip(lengths, np.searchsorted(sizes, lengths))
     )
-    sized = pieces.select(F.struct("*").alias("piece"), "length").join(
+    sized = pieces.join(
         F.broadcast(literal_table(spark, classes, "length bigint, size bigint, demand bigint")),
         "length",
     )
     slot = F.col("rank") - F.col("first_rank")
     placed = (
-        number_rows(sized, ["size"], ["piece"], "demand", "rank")
+        number_rows(sized, ["size"], ["draw"], "demand", "rank")
         .join(F.broadcast(literal_table(spark, slots, _SLOT_COLUMNS)), "size")
         .where((slot >= 0) & (slot < F.col("n_slots")))
         .withColumn("sequence_id", F.col("first_sequence") + F.floor(slot / F.col("share")))
     )
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank"))
-    return placed.select("piece.*", "sequence_id", (filled - F.col("length")).alias("offset"))
-
-
-def assemble_sequences(
-    packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH
-) -> DataFrame:
-    """One row per sequence: sequence_id, its padded ids, n_tokens, and where its pieces lie."""
-    piece = F.struct("offset", "length", "doc_id", "start", "ids")
-    sequences = packed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
-    )
-    joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
-    return sequences.select(
-        "sequence_id",
-        F.rpad(joined, capacity * ID_BYTES, _id(pad_id)).alias("ids"),
-        "n_tokens",
-        F.transform("pieces", lambda entry: entry.dropFields("ids")).alias("pieces"),
-    )
+    return placed.select("piece_id", "sequence_id", (filled - F.col("length")).alias("offset"))
 
 
 def _id(token_id: int) -> Column:
