@@ -12,7 +12,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import replace
 from functools import lru_cache
-from itertools import groupby, islice
+from itertools import compress, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -57,7 +57,8 @@ def format_chats(
         encoder, guarded = _with_markers(tokenizer, template)
         text, spans = guarded.render((turn["role"], turn["text"]) for turn in conversation)
         encoding = encoder.encode(text, add_special_tokens=False)
-        learnt = [(a, b + extra) for (a, b), turn in zip(spans, conversation) if turn["role"] in roles]
+        chosen = compress(spans, (turn["role"] in roles for turn in conversation))
+        learnt = [(start, end + extra) for start, end in chosen]
         return text, encoding.ids, loss_mask(encoding.offsets, learnt)
 
     def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -111,7 +112,9 @@ def read_chats(
             )
 
     measured = formatted.withColumn("formatted_chars", F.length("text").cast("bigint"))
-    added = "formatted_chars bigint, turns array<struct<role string, text string>>, loss_text string"
+    added = (
+        "formatted_chars bigint, turns array<struct<role string, text string>>, loss_text string"
+    )
     return map_batches(measured, kernel, f"{_key_columns(formatted)}, {added}")
 
 
@@ -168,7 +171,8 @@ def _with_markers(
 ) -> tuple[tokenizers.Tokenizer, ChatTemplate]:
     """The tokenizer that knows the markers, and the template that escapes its special tokens."""
     tokenizer = file.load()
-    own = [token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special]
+    added = tokenizer.get_added_tokens_decoder().values()
+    own = [token.content for token in added if token.special]
     tokenizer.add_special_tokens(list(template.markers))
     return tokenizer, replace(template, reserved=(*template.reserved, *own))
 

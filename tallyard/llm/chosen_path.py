@@ -145,4 +145,5 @@ def _shared_nodes(paths: DataFrame, scratch: Scratch) -> DataFrame:
         F.min("parent_size").alias("parent_size"),
     )
     shared = scratch.keep(nodes.where(F.col("size") > 1))
-    return scratch.keep(likely_among(paths.drop("parent_size"), shared, "node").join(shared, "node"))
+    likely = likely_among(paths.drop("parent_size"), shared, "node")
+    return scratch.keep(likely.join(shared, "node"))

@@ -29,7 +29,7 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> Posterio
     A labelling scores `emissions[t]` for every token t with label 1, and `transitions[t]` more
     if the token before has it too.
     """
-    evidence, coupling = (np.exp(np.clip(s, -_MAX_SCORE, _MAX_SCORE)) for s in (emissions, transitions))
+    evidence, coupling = np.exp(np.clip([emissions, transitions], -_MAX_SCORE, _MAX_SCORE))
     ones = np.ones_like(evidence)
     forward = _iterate(evidence * coupling, evidence, ones)
     backward = _iterate((evidence * np.roll(coupling, -1))[::-1], evidence[::-1], ones)[::-1]
@@ -97,7 +97,8 @@ class ChainCrf:
             excess = importance * (posterior.single - labels)
             by_feature = sum(np.bincount(column, excess, len(weights)) for column in places.T)
             by_pair = np.sum(importance * (posterior.pair * linked - pairs))
-            return np.sum(importance * surprise), np.append(by_feature[:-1], [excess.sum(), by_pair])
+            gradient = np.append(by_feature[:-1], [excess.sum(), by_pair])
+            return np.sum(importance * surprise), gradient
 
         start = np.zeros(len(known) + 2)
         start[-2] = np.log((importance[labels].sum() + 1) / (importance.sum() + 1))
@@ -106,7 +107,8 @@ class ChainCrf:
 
     def emissions(self, features: np.ndarray) -> np.ndarray:
         """The score for label 1 of each row of feature hashes."""
-        return np.append(self.weights, 0)[places_in(self.features, features)].sum(axis=1) + self.bias
+        weights = np.append(self.weights, 0)[places_in(self.features, features)]
+        return weights.sum(axis=1) + self.bias
 
     def marginals(self, emissions: np.ndarray, opens: np.ndarray) -> np.ndarray:
         """Each token's chance of label 1, given its whole sequence."""

@@ -97,5 +97,6 @@ def _sketch(texts: DataFrame, n_words: int) -> DataFrame:
             [sets.sizes(), digests, sketches], ["n_shingles", "digest", "sketch"]
         )
 
-    summary = of_text(kernel, "n_shingles bigint, digest binary, sketch binary", slice_bytes=1 << 20)
+    fields = "n_shingles bigint, digest binary, sketch binary"
+    summary = of_text(kernel, fields, slice_bytes=1 << 20)
     return texts.select("doc", summary.alias("set")).select("doc", "set.*")

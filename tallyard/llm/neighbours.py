@@ -121,7 +121,9 @@ def _positions(keys: DataFrame, scratch: Scratch) -> DataFrame:
     sizes = dict(sorted(ranged.groupBy("range").agg(n_vectors).collect()))
     before = zip(sizes, accumulate(sizes.values(), initial=0))
     offsets = literal_table(
-        keys.sparkSession, ({"range": r, "offset": n} for r, n in before), "range int, offset bigint"
+        keys.sparkSession,
+        ({"range": number, "offset": offset} for number, offset in before),
+        "range int, offset bigint",
     )
     position = F.col("offset") + n_vectors.over(Window.partitionBy("range").orderBy(*order))
     return (
@@ -153,11 +155,12 @@ def _search_windows(
     first, last = (F.floor((F.col("at") + shift) / BLOCK_ROWS) for shift in (-reach, reach))
     visits = entries.withColumn("block", F.explode(F.sequence(first, last)))
 
-    # A block that very many queries visit is repeated in lanes, and one that none visits is skipped.
+    # A block that many queries visit is repeated in lanes; one that none visits is skipped.
     n_lanes = F.ceil(F.count("*") / BLOCK_ROWS).alias("n_lanes")
     visited = scratch.keep(visits.where("is_query").groupBy("curve", "block").agg(n_lanes))
     own_lane = F.array(F.pmod(F.xxhash64("vec_id"), F.col("n_lanes")))
-    lanes = F.when(F.col("is_query"), own_lane).otherwise(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+    all_lanes = F.sequence(F.lit(0), F.col("n_lanes") - 1)
+    lanes = F.when(F.col("is_query"), own_lane).otherwise(all_lanes)
 
     def search(block: pa.Table) -> pa.Table:
         block = block.sort_by("at")

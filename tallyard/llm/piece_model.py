@@ -43,7 +43,7 @@ class PieceModel:
         algorithm = dict(_fields(dict(fields).get(_TRAINER, b""))).get(_TYPE, _UNIGRAM)
         self._ids = {processor.id_to_piece(n): n for n, kind in enumerate(kinds) if kind == _NORMAL}
         if algorithm not in (_UNIGRAM, _BPE) or {_USER_DEFINED, _UNUSED} & set(kinds):
-            raise ValueError("only unigram and BPE models without user-defined pieces are supported")
+            raise ValueError("the model must be unigram or BPE, without user-defined pieces")
         if any(MARK in piece.lstrip(MARK) for piece in self._ids):
             raise ValueError("the model has pieces that reach across the start of a word")
 

@@ -120,7 +120,8 @@ def redact_secrets(
     heads = F.array_join(F.zip_with(spans, covered_before, up_to_placeholder), "")
     redacted = F.concat(heads, F.substr(text, F.array_max(spans["end"]) + 1))
     scanned = scan_secrets(docs, rules, name=name)
-    return scanned.withColumn("text", F.when(F.size(spans) > 0, redacted).otherwise(text)).drop(name)
+    safe = F.when(F.size(spans) > 0, redacted).otherwise(text)
+    return scanned.withColumn("text", safe).drop(name)
 
 
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:

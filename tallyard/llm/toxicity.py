@@ -99,7 +99,8 @@ class ToxicityModel:
         tokens = Tokens.of(texts)
         chances = tokens.chances(self.tagger)
         scores = logistic(tokens.evidence(chances) @ self.calibration)
-        return pa.StructArray.from_arrays([scores, tokens.spans(chances >= 0.5)], ["score", "spans"])
+        spans = tokens.spans(chances >= 0.5)
+        return pa.StructArray.from_arrays([scores, spans], ["score", "spans"])
 
 
 def logistic(values: np.ndarray) -> np.ndarray:

@@ -69,7 +69,7 @@ def fit_toxicity(
 
         counts = scratch.keep(_feature_counts(sample))
         totals = counts.agg(
-            F.count_if(F.col("toxic_votes") + F.col("clean_votes") >= _MIN_CUE_DOCUMENTS).alias("tests"),
+            F.count_if(_all_votes() >= _MIN_CUE_DOCUMENTS).alias("tests"),
             *(or_zero(F.sum(name)).alias(name) for name in _MEASURES),
         ).first()
         cues = _cues(counts, totals, max_cues)
@@ -115,7 +115,8 @@ def _sample(docs: DataFrame, verdicts: DataFrame, per_class: int, scratch: Scrat
     originals = sorted(drawn.select("draw", "toxic", "keys").collect())
     for key in range(_COPY_KEYS):
         originals = list({(row.toxic, row["keys"][key]): row for row in originals}.values())
-    listed = literal_table(docs.sparkSession, ({"draw": row.draw} for row in originals), "draw bigint")
+    draws = ({"draw": row.draw} for row in originals)
+    listed = literal_table(docs.sparkSession, draws, "draw bigint")
     return drawn.join(F.broadcast(listed), "draw", "semi").drop("keys")
 
 
@@ -145,7 +146,8 @@ def _feature_counts(sample: DataFrame) -> DataFrame:
             code, is_toxic = seen // len(toxic), toxic[seen % len(toxic)]
             votes = np.minimum(n_words, _MAX_VOTES_PER_DOCUMENT)
             n_tokens = np.bincount(pair, np.repeat(repeats, _FEATURES_PER_TOKEN))
-            parts = [is_toxic, *(n * kind for n in (votes, n_tokens) for kind in (is_toxic, ~is_toxic))]
+            by_kind = (n * kind for n in (votes, n_tokens) for kind in (is_toxic, ~is_toxic))
+            parts = [is_toxic, *by_kind]
             sums = (np.bincount(code, part, len(features)).astype(np.int64) for part in parts)
             stems = np.zeros_like(features)
             stems[codes[:, 1:]] = tokens.features[:, :-1]
@@ -156,6 +158,10 @@ def _feature_counts(sample: DataFrame) -> DataFrame:
     return partial.groupBy("feature", "stem").agg(*(F.sum(name).alias(name) for name in _MEASURES))
 
 
+def _all_votes() -> Column:
+    return F.col("toxic_votes") + F.col("clean_votes")
+
+
 def _cues(counts: DataFrame, totals: Row, most: int) -> dict[int, int]:
     """The features with a high lift whose votes would be unlikely even among so many tests.
 
@@ -165,7 +171,7 @@ def _cues(counts: DataFrame, totals: Row, most: int) -> dict[int, int]:
 
     def surprise(votes: str) -> Column:
         share = totals[votes] / max(totals.toxic_votes + totals.clean_votes, 1)
-        expected = (F.col("toxic_votes") + F.col("clean_votes")) * share
+        expected = _all_votes() * share
         return F.when(F.col(votes) > 0, F.col(votes) * F.log(F.col(votes) / expected)).otherwise(0)
 
     toxic_rate, clean_rate = (F.col(n) / (totals[n] + 1) for n in ("toxic_tokens", "clean_tokens"))
@@ -182,7 +188,7 @@ def _cues(counts: DataFrame, totals: Row, most: int) -> dict[int, int]:
 
 
 def _fit_tagger(sample: DataFrame, cues: np.ndarray, rates: np.ndarray) -> ChainCrf:
-    """Fit to windows without and with a cue, drawn at these rates and weighted to make up for it."""
+    """Fit to windows without and with a cue, drawn at these rates and weighted accordingly."""
 
     def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for tokens, toxic, draws in _tokenised(batch):
@@ -224,7 +230,8 @@ def _calibrate(sample: DataFrame, tagger: ChainCrf, stands_for: np.ndarray) -> n
         tokens = Tokens.of(texts)
         return pa.array(tokens.evidence(tokens.chances(tagger)).tolist())
 
-    toxic, evidence = zip(*sorted(sample.select("toxic", of_text(kernel, "array<double>")).collect()))
+    assessed = sample.select("toxic", of_text(kernel, "array<double>"))
+    toxic, evidence = zip(*sorted(assessed.collect()))
     toxic, evidence = np.array(toxic, dtype=int), np.array(evidence)
     weights = stands_for[toxic] / stands_for[toxic].mean()
 

@@ -63,7 +63,8 @@ def test_a_mask_covers_the_tokens_that_overlap_a_span():
 @pytest.mark.parametrize("turns_per_row", [4096, 6])
 def test_odd_turns_and_a_runaway_conversation_read_back(spark, byte_tokenizer, turns_per_row):
     given_turns = [*TURNS, *((4, n, ("user", "assistant")[n % 2], str(n)) for n in range(40))]
-    turns = spark.createDataFrame(given_turns, COLUMNS).selectExpr("*", "1 part", "2 entry", "3 turns")
+    clashing = ("1 AS part", "2 AS entry", "3 AS turns")
+    turns = spark.createDataFrame(given_turns, COLUMNS).selectExpr("*", *clashing)
     formatted = format_chats(turns, byte_tokenizer, turns_per_row=turns_per_row)
     digests = digest_chats(read_chats(formatted, byte_tokenizer)).collect()
     assert {row.conv_id: row[1:5] for row in digests} == brute_force(given_turns)

@@ -22,8 +22,8 @@ def test_the_query_equals_its_sql(spark, sample_dir):
 
 
 def test_bytes_tell_apart_what_the_hash_confuses(spark):
-    docs = documents(spark, [(3, "a b"), (2, "a b"), (1, "ab"), (4, "ba"), (5, "a\u00a0b"), (6, "c")])
-    marked = mark_exact_copies(docs, without_white_space, longest_first, lambda content: F.lit(b"same"))
+    docs = documents(spark, enumerate(["ab", "a b", "a b", "ba", "a\N{EM SPACE}b", "c"], 1))
+    marked = mark_exact_copies(docs, without_white_space, longest_first, lambda _: F.lit(b"same"))
     assert rows(marked, "doc_id", "keep_id", "group_size", "kept") == [
         (1, 2, 3, False),
         (2, 2, 3, True),
@@ -48,5 +48,6 @@ def test_odd_rows_and_an_empty_table(odd_docs):
     }
     kept = drop_exact_copies(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert sorted(row.text or "" for row in kept.collect()) == sorted({t or "" for _, t in ODD_ROWS})
+    distinct = {text or "" for _, text in ODD_ROWS}
+    assert sorted(row.text or "" for row in kept.collect()) == sorted(distinct)
     assert mark_exact_copies(emptied(odd_docs)).collect() == []

@@ -23,7 +23,7 @@ def brute_force(text: str) -> list[tuple[int, str]]:
     own = words(text)
     phrases = [(words(template.text), template.label) for template in BASE_PHRASES]
     places = range(len(own))
-    return [(at, label) for at in places for run, label in phrases if own[at : at + len(run)] == run]
+    return [(n, label) for n in places for run, label in phrases if own[n : n + len(run)] == run]
 
 
 def scanned(spark, texts: list[str], *arguments) -> list[list]:
@@ -42,7 +42,8 @@ def test_every_verbatim_place_is_found_and_no_other(spark):
         f"{prose(1, 30_000)} cc by nc " + "under the mit license " * 500,
     ]
     found = scanned(spark, texts, BASE_PHRASES)
-    assert [[(m.start, m.label) for m in matches] for matches in found] == [*map(brute_force, texts)]
+    for text, matches in zip(texts, found, strict=True):
+        assert [(match.start, match.label) for match in matches] == brute_force(text)
 
 
 def test_a_reworded_notice_is_one_span_across_its_diagonals(spark):
@@ -62,7 +63,8 @@ def test_of_similar_notices_only_the_closest_counts(spark):
 def test_odd_rows_and_an_empty_table(odd_docs):
     templates = [LicenseTemplate("twice", "very same row"), LicenseTemplate("id", "without an id")]
     for _, text, matches in marks(scan_licenses(odd_docs, templates), "licenses"):
-        assert [m["label"] for m in matches] == [t.label for t in templates if t.text in (text or "")]
+        stated = [template.label for template in templates if template.text in (text or "")]
+        assert [match["label"] for match in matches] == stated
     assert scan_licenses(emptied(odd_docs)).collect() == []
 
 

@@ -28,7 +28,8 @@ def brute_force(texts: list[str], n_words: int, percent: int) -> list[int]:
     sets, labels = [shingles(text, n_words) for text in texts], list(range(len(texts)))
     for a, b in combinations(range(len(sets)), 2):
         shared = len(sets[a] & sets[b])
-        if labels[a] != labels[b] and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
+        either = len(sets[a]) + len(sets[b]) - shared
+        if labels[a] != labels[b] and 100 * shared >= percent * either:
             low, high = sorted((labels[a], labels[b]))
             labels = [low if label == high else label for label in labels]
     return labels

@@ -68,7 +68,8 @@ def test_odd_rows_ties_and_an_empty_table(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     usable = [(1, [1.0, 0.0]), (2, [2.0]), (3, [2.0, 5.0]), (3, [2.0, 5.0]), (4, [-1.0, 0.0])]
     table = spark.createDataFrame(
-        [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)], "vec_id long, embedding array<float>"
+        [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)],
+        "vec_id long, embedding array<float>",
     ).selectExpr("*", "1 score", "2 is_query", "3 keys")
     found = nearest_neighbours(table, table.where("vec_id NOT IN (2, 3, 4)"))
     assert [row[:4] for row in rows(found)] == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]

@@ -13,7 +13,6 @@ from tallyard.llm import queries
 from tallyard.llm.cutting_stock import plan_cuts, size_classes, solve_relaxation
 from tallyard.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from tallyard.operators import numbering
-from tests.comparing import rows
 from tests.llm.corpus import ODD_ROWS, emptied
 
 

@@ -74,7 +74,8 @@ def test_every_match_satisfies_its_trigram_query(pattern, data):
 
 
 def test_only_the_rule_without_mandatory_trigrams_scans_everything():
-    assert [rule.kind for rule in DEFAULT_RULES if trigram_query(rule.pattern) == ANY_TEXT] == ["hex"]
+    unindexed = [rule.kind for rule in DEFAULT_RULES if trigram_query(rule.pattern) == ANY_TEXT]
+    assert unindexed == ["hex"]
 
 
 def test_the_index_decides_which_documents_are_verified(spark):

@@ -77,7 +77,8 @@ def test_odd_rows_make_the_round_trip(odd_docs, piece_model):
 
 def test_ids_that_no_text_gives_are_decoded_too(spark, piece_model):
     lists = pa.array([None, [], [1, 2], [None], [-1, 10**6], [3 + 0xFF]], pa.list_(pa.int32()))
-    decoded = decode_pieces(spark.createDataFrame(pa.table({"n": range(6), "ids": lists})), piece_model)
+    stored = spark.createDataFrame(pa.table({"n": range(6), "ids": lists}))
+    decoded = decode_pieces(stored, piece_model)
     assert [text.split() for _, text in rows(decoded, "n", "text")] == [
         *[[]] * 3,
         ["⁇"],

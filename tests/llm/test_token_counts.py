@@ -67,7 +67,8 @@ def test_a_stored_count_is_trusted(spark, byte_tokenizer, tmp_path):
 
 def test_odd_rows_and_an_empty_table(odd_docs, byte_tokenizer, tmp_path):
     assert count_tokens(emptied(odd_docs), byte_tokenizer, str(tmp_path)).collect() == []
-    _, texts, counts = zip(*marks(count_tokens(odd_docs, byte_tokenizer, str(tmp_path)), "n_tokens"))
+    counted = count_tokens(odd_docs, byte_tokenizer, str(tmp_path))
+    _, texts, counts = zip(*marks(counted, "n_tokens"))
     assert list(counts) == list(map(len, library_ids(byte_tokenizer.load(), texts)))
 
 

@@ -28,7 +28,8 @@ def model(spark) -> ToxicityModel:
     labels += [(0, 0), (1, 1), (2, None), (None, 1), (10**6, 1)]
     docs = documents(spark, [*enumerate(toxic + clean), (0, toxic[0]), (None, "nameless")])
     return fit_toxicity(
-        docs.selectExpr("*", "1 toxic", "2 draw"), spark.createDataFrame(labels, "doc_id long, toxic int")
+        docs.selectExpr("*", "1 AS toxic", "2 AS draw"),
+        spark.createDataFrame(labels, "doc_id long, toxic int"),
     )
 
 
@@ -49,7 +50,8 @@ def test_a_token_that_is_toxic_only_after_another_is_learnt_from_the_chain():
     features = np.tile([1, 2, 3, 2], 200)[:, None]
     labels, opens = np.tile([True, True, False, False], 200), np.tile([True, False], 400)
     tagger = ChainCrf.fit(features, labels, opens, np.ones(800))
-    assert tagger.marginals(tagger.emissions(features), opens) == pytest.approx(labels * 1.0, abs=0.05)
+    chances = tagger.marginals(tagger.emissions(features), opens)
+    assert chances == pytest.approx(labels * 1.0, abs=0.05)
 
 
 def test_spans_point_at_the_offending_words(spark, model):
