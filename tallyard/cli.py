@@ -132,7 +132,8 @@ def _stream(args: argparse.Namespace) -> None:
     job, spark = STREAMS[args.name], build_session()
     arguments = _taken_by(job, args, lookups=Tables(spark, args.source))
     inbox = Inbox(args.inbox, args.poll)
-    job(inbox, TableStore(spark, args.output, n_buckets=args.buckets), **arguments).awaitTermination()
+    store = TableStore(spark, args.output, n_buckets=args.buckets)
+    job(inbox, store, **arguments).awaitTermination()
 
 
 def _query(args: argparse.Namespace) -> None:

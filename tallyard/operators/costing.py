@@ -117,7 +117,7 @@ def landed_cost(tables: CostingTables, settings: RunSettings) -> DataFrame:
 
 
 def cost_outcomes(tables: CostingTables, settings: RunSettings) -> DataFrame:
-    """Per item with a cost in force: the `landed_cost`, or the gap of the cost that got furthest."""
+    """Per item with a cost in force: the `landed_cost`, or else the cost that got furthest."""
     judged = judged_costs(tables, settings).select("item", "gap", *_COST_COLUMNS)
     steps_short = or_zero(F.array_position(F.lit(list(GAPS[::-1])), F.col("gap")))
     return first_match(judged, ["item"], [steps_short, *_PRECEDENCE])

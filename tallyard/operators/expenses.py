@@ -42,7 +42,7 @@ def explode_packs(catalog: DataFrame) -> DataFrame:
         return F.when(flagged, codes.YES).otherwise(codes.NO)
 
     # An item has one catalog row, so its lists can be made distinct without a shuffle.
-    admitting = F.filter("item_attributes", lambda entry: entry["uda_id"] == codes.EXPENSE_ATTRIBUTE)
+    admitting = F.filter("item_attributes", lambda entry: entry.uda_id == codes.EXPENSE_ATTRIBUTE)
     return (
         catalog.withColumn("flag", F.explode(F.array_distinct(F.transform(admitting, flag))))
         .withColumn("part", F.explode_outer(F.when(is_pack, F.array_distinct("pack_components"))))

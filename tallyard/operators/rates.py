@@ -33,7 +33,8 @@ def home_rates(fx_rates: DataFrame, settings: RunSettings) -> DataFrame:
         & F.isnotnull("effective_date")
     )
     # A currency has about one row a day, and every later step works by currency as well.
-    named = usable.withColumnsRenamed({"from_currency": "currency_code", "effective_date": "rate_date"})
+    names = {"from_currency": "currency_code", "effective_date": "rate_date"}
+    named = usable.withColumnsRenamed(names)
     daily = named.repartition("currency_code").groupBy("currency_code", "rate_date")
     return daily.agg(F.max("exchange_rate").alias("exchange_rate"))
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tallyard import codes
 from tallyard.functions.decimals import AMOUNT, QUANTITY, or_zero
 from tallyard.functions.nulls import filled
-from tallyard.operators.joins import join_lookup
 from tallyard.operators.transfers import route_transfers
 from tallyard.settings import RunSettings
 from tallyard.sources.schemas import STOCK_BALANCES

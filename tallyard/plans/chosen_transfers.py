@@ -18,7 +18,7 @@ _IS_OPEN = f"status IN ('{codes.APPROVED}', '{codes.SHIPPED}')"
 
 
 def fulfil_chosen_transfers(run: Run, settings: RunSettings, chosen: DataFrame) -> None:
-    """Ship the approved ones of the chosen transfers, receive them with the shipped ones, and close.
+    """Ship the chosen transfers that are approved, and receive and close them and the shipped ones.
 
     `transfer_outcomes` says what became of each: it is closed, was skipped for its status, or
     stays open because it has no_shipment or an empty_receipt.
@@ -40,7 +40,8 @@ def fulfil_chosen_transfers(run: Run, settings: RunSettings, chosen: DataFrame)
 
     found = violations.receiving_violations(shipments, arrived)
     validation.report_findings(run, found, shipments.select("tsf_no"))
-    outcome = F.when(F.expr(_IS_OPEN), F.coalesce("check_name", F.lit("closed"))).otherwise("skipped")
+    if_open = F.coalesce("check_name", F.lit("closed"))
+    outcome = F.when(F.expr(_IS_OPEN), if_open).otherwise("skipped")
     judged = headers.join(found, "tsf_no", "left")
     run.replace("transfer_outcomes", judged.withColumn("outcome", outcome))
     closing = run.written("transfer_outcomes").where(F.col("outcome") == "closed")
@@ -55,7 +56,9 @@ def fulfil_chosen_transfers(run: Run, settings: RunSettings, chosen: DataFrame)
     fulfilment.change_stock(run, reduce(DataFrame.unionByName, changes))
 
 
-def _move_documents(run: Run, settings: RunSettings, leaving: DataFrame, closing: DataFrame) -> None:
+def _move_documents(
+    run: Run, settings: RunSettings, leaving: DataFrame, closing: DataFrame
+) -> None:
     def move(name: str, ship: Change, close: Change) -> None:
         def both(rows: DataFrame) -> DataFrame:
             return change_chosen(change_chosen(rows, leaving, ship), closing, close)

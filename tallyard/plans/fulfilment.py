@@ -203,4 +203,5 @@ def _update_transfers(
     run: Run, status: str, chosen: DataFrame | None, headers: Change, lines: Change
 ) -> None:
     for name, change in (("transfer_headers", headers), ("transfer_lines", lines)):
-        run.update(name, f"status = '{status}'", partial(change_chosen, chosen=chosen, change=change))
+        of_chosen = partial(change_chosen, chosen=chosen, change=change)
+        run.update(name, f"status = '{status}'", of_chosen)

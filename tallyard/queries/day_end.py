@@ -25,7 +25,9 @@ log = logging.getLogger(__name__)
 Progress = Callable[[Tables], list[DataFrame]]
 
 
-def day_end_cycle(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def day_end_cycle(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Run a whole day end, and total its stock, ledger, feed and history per item and loc."""
     tables = run_day_end(new_store(spark, data_dir), RUN_ID, settings)
     names = ("item_stock", "stock_ledger", "tran_feed", "history")

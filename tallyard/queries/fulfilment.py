@@ -114,7 +114,8 @@ def fulfil_chosen_transfers(
     tables = run_once(spark, data_dir, chosen_transfers.fulfil_chosen_transfers, settings, chosen)
     names = ("transfer_headers", "transfer_lines", "shipment_lines", "close_queue")
     states = transfer_states(*(tables[name] for name in names))
-    return tables["transfer_outcomes"].join(states, "tsf_no", "right").fillna("not_chosen", "outcome")
+    judged = tables["transfer_outcomes"].join(states, "tsf_no", "right")
+    return judged.fillna("not_chosen", "outcome")
 
 
 def document_violations(spark: SparkSession, data_dir: str) -> DataFrame:

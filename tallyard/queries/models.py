@@ -37,7 +37,9 @@ def short_shipment_risk(
     return _risk(Tables(spark, data_dir), settings).reported()
 
 
-def model_quality(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def model_quality(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Each predicting model's score on data that it has not seen, beside a naive baseline's."""
     tables = Tables(spark, data_dir)
     models = {

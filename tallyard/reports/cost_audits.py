@@ -45,7 +45,7 @@ def costing_gaps(
     open_positions: DataFrame, tables: CostingTables, settings: RunSettings
 ) -> DataFrame:
     """The settled items without a usable landed cost, each with the first thing that it lacks."""
-    reason = F.when(F.isnull("supplier"), "no_cost").otherwise(F.coalesce("gap", F.lit("null_cost")))
+    reason = F.coalesce(F.when(F.isnull("supplier"), "no_cost"), "gap", F.lit("null_cost"))
     return (
         open_positions.groupBy("item")
         .agg(F.count("*").alias("n_positions"), sum_amount(F.abs("net_units")).alias("abs_units"))

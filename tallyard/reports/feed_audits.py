@@ -29,7 +29,7 @@ def feed_row_outcomes(feed: DataFrame, catalog: DataFrame, code_rules: DataFrame
     sizes = join_lookup(feed.groupBy(*POSITION).count(), known_items, ["item"], "left")
     facts = sizes.join(balanced, list(POSITION), "left").select(position, "*").drop(*POSITION)
     described = join_salted(
-        feed.select(position, "*"), materialize(facts, "positions"), ["position"], "count", "tran_id"
+        feed.select(position, "*"), materialize(facts, "facts"), ["position"], "count", "tran_id"
     )
     rows = netting.match_code_rules(described, code_rules, "left")
     exclusion = (

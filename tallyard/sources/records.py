@@ -109,7 +109,7 @@ class RunLog:
         self._files = Files(spark, output_dir)
 
     def newest(self, known: Record) -> Record:
-        """The last record. Doubling and halving steps from a known one find it without a listing."""
+        """The last record, found without a listing by doubling and halving the step."""
         last, step = known.sequence, 1
         while self._files.exists(self._path(last + step)):
             last, step = last + step, 2 * step

@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 
 from tallyard.settings import SettingsError
 from tallyard.sources.files import Files, OwnFolder
-from tallyard.sources.records import BUCKET, DEFAULT_BUCKETS, EVERYTHING, Change, Part, Record, RunLog
+from tallyard.sources.records import (
+    BUCKET,
+    DEFAULT_BUCKETS,
+    EVERYTHING,
+    Change,
+    Part,
+    Record,
+    RunLog,
+)
 from tallyard.sources.schemas import OUTPUTS, conform
 from tallyard.sources.scratch import Scratch
 from tallyard.sources.tables import Tables, scan
@@ -158,7 +166,8 @@ class Run:
             rows = rows.hint("rebalance", BUCKET)
         rows.write.parquet(path, partitionBy=BUCKET)
         folders = (entry.partition("=") for entry in Files(self.tables.spark, path).names_in(path))
-        return Part(name, path, tuple(sorted(int(n) for column, _, n in folders if column == BUCKET)))
+        buckets = sorted(int(number) for column, _, number in folders if column == BUCKET)
+        return Part(name, path, tuple(buckets))
 
 
 def _newer_rows(name: str, stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -248,7 +257,8 @@ class TableStore:
         files = Files(self.spark, runs)
         wrote = [part for run in self._log.history(tables.record.sequence) for part in run.wrote]
         written, current = (
-            {folder for part in parts for folder in part.folders()} for parts in (wrote, tables.parts)
+            {folder for part in parts for folder in part.folders()}
+            for parts in (wrote, tables.parts)
         )
         attempts = {
             f"{runs}/{run_id}/{name}"

@@ -33,7 +33,7 @@ def pair_transfer_rows(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Append to `transfer_pairs` each pair of goods out and goods in, when its later side arrives.
 
     A partner may come at any time, so both sides wait in `transfer_sides` rather than in
-    streaming state. That table is kept by day, and a batch only reads back the days next to its own.
+    streaming state. That table is kept by day, and a batch only reads the days around its own.
     """
 
     def pair(run: Run, batch: DataFrame) -> None:

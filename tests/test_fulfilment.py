@@ -118,16 +118,17 @@ def test_a_diverted_shipment_never_leaves_stock_without_a_location_type(make_sto
     assert rows(tables["assumed_locations"]) == [(400, "S")]
 
 
-def test_shipping_a_chosen_transfer_leaves_other_transfers_and_stock_buckets_alone(spark, make_store):
+def test_shipping_a_chosen_transfer_leaves_the_others_and_most_stock_alone(spark, make_store):
     store = make_store(
-        transfer_docs=[transfer(1, "A", line("0", 5)), transfer(2, "A", line("1", 5)), transfer(3, "A")],
-        item_stock=[{"item": str(n), "loc": 100, "loc_type": "S", "on_hand": 9} for n in range(200)],
+        transfer_docs=[*(transfer(n, "A", line("0", 5)) for n in (1, 2)), transfer(3, "A")],
+        item_stock=[dict(item=str(n), loc=100, loc_type="S", on_hand=9) for n in range(200)],
     )
     tables = store.publish("ship", fulfilment.ship_transfers, spark.range(1, 9, 2).toDF("tsf_no"))
     assert rows(tables["transfer_headers"], "tsf_no", "status") == [(1, "S"), (2, "A"), (3, "A")]
     [part] = tables.current_parts("item_stock")
     assert len(part.buckets) <= 2 and tables["item_stock"].count() == 201
-    assert rows(tables["item_stock"].where("on_hand != 9"), "item", "on_hand") == [("0", 0), ("0", 4)]
+    changed = tables["item_stock"].where("on_hand != 9")
+    assert rows(changed, "item", "loc", "on_hand") == [("0", 100, 4), ("0", 200, 0)]
 
 
 SALE = {

@@ -54,7 +54,8 @@ def test_long_chains_take_few_passes(spark, long_dir, operator, table, tables_pe
 
 def test_a_forked_ladder_beside_a_cycle_takes_few_passes(spark, make_dir):
     rungs = [pack(f"{s}{n}", [(f"a{n + 1}", 1), (f"b{n + 1}", 1)]) for n in range(70) for s in "ab"]
-    catalog = Tables(spark, make_dir(item_catalog=[*rungs, pack("self", [("self", 2)])]))["item_catalog"]
+    folder = make_dir(item_catalog=[*rungs, pack("self", [("self", 2)])])
+    catalog = Tables(spark, folder)["item_catalog"]
     with CountingScratch(spark) as scratch:
         found = rows(nested_pack_explosion(catalog, scratch))
     ladder = [

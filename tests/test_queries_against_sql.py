@@ -12,8 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyard.queries.catalog import all_queries
-from tallyard.queries.expected import has_sql
-from tests.comparing import assert_same_rows, expected
+from tallyard.queries.expected import has_sql, sql_for
+from tests.comparing import assert_same_rows, expected, sql_table
 
 QUERIES = all_queries()
 GROUP = ("loc", "loc_type", "net_sign")
@@ -123,6 +123,18 @@ def test_settlement_run(checked, data_dir):
     assert_new(list(numbers), stored_transfer_numbers(data_dir))
 
 
+def test_settlement_reversal(results, data_dir):
+    entries = results["settlement_reversal"].result()
+    old_ids = stored(data_dir, "tran_feed", "tran_id") | stored(data_dir, "stock_ledger", "tran_id")
+    assert_new(entries["tran_id"].to_pylist() + entries["reversed_id"].to_pylist(), old_ids)
+    created = f"""
+        WITH tran_feed AS (FROM main.tran_feed WHERE tran_data_timestamp < '2024-07-01'),
+            stock_ledger AS (FROM main.stock_ledger LIMIT 0)
+        SELECT * REPLACE (-units AS units, -total_cost AS total_cost)
+        FROM ({sql_for("settled_history")})"""
+    assert_same_rows(entries, sql_table(data_dir, created), ["tran_id", "reversed_id", "ref_no_1"])
+
+
 def test_run_counts(checked):
     assert_new(checked("run_counts", "counts_per_leg", "tsf_no")["tsf_no"].to_pylist())
 

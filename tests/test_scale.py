@@ -179,9 +179,10 @@ def test_netting_reads_only_what_it_needs(spark, sample_dir, plan_of):
     assert not re.search("tran_id|total_retail|vat_rates", plan)
 
 
-def test_costing_takes_few_shuffles_and_one_scan_of_the_history(spark, sample_dir, set_conf, plan_of):
+def test_costing_takes_few_shuffles_and_one_scan_of_the_costs(spark, sample_dir, set_conf, plan_of):
     set_conf(NOTHING_FITS)
-    costs, gaps = (plan_of(QUERIES[name](spark, sample_dir)) for name in ("landed_cost", "costing_gaps"))
+    costs = plan_of(QUERIES["landed_cost"](spark, sample_dir))
+    gaps = plan_of(QUERIES["costing_gaps"](spark, sample_dir))
     assert len(re.findall(r"^\(\d+\) Exchange", costs, re.MULTILINE)) <= 12
     assert costs.count("cost_history.parquet") == gaps.count("cost_history.parquet") == 1
 

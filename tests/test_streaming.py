@@ -177,9 +177,15 @@ def test_a_batch_never_opens_the_files_of_other_days(spark, tmp_path, lookups, j
 
     def deliver(name: str, *days: int) -> None:
         times = [NOON + timedelta(days=day) for day in days]
-        stamps = [dict(tran_date=t.date(), tran_data_timestamp=t, ledger_timestamp=t) for t in times]
+        stamps = [
+            {"tran_date": at.date(), "tran_data_timestamp": at, "ledger_timestamp": at}
+            for at in times
+        ]
         code = 32 if table == "stock_ledger" else 1
-        arrived = [movement(f"{name}{n}", "A", code, 1, ref_no_1=1, **s) for n, s in enumerate(stamps)]
+        arrived = [
+            movement(f"{name}{n}", "A", code, 1, ref_no_1=1, **stamp)
+            for n, stamp in enumerate(stamps)
+        ]
         write_table(folder / f"{name}.parquet", table, arrived)
         arguments = [lookups] if job is feed.keep_daily_commission else []
         job(Inbox(str(folder)), store, *arguments).awaitTermination()
@@ -200,7 +206,9 @@ def test_a_long_running_stream_folds_its_parts(spark, tmp_path):
     for number in range(5):
         write_table(folder / f"{number}.parquet", "tran_feed", [movement(str(number), "A", 1, 1)])
         stream = inbox.rows(spark, "tran_feed")
-        copy = inbox.publish_rows(stream, store, "copy", lambda run, new: run.append("tran_feed", new))
+        copy = inbox.publish_rows(
+            stream, store, "copy", lambda run, batch: run.append("tran_feed", batch)
+        )
         copy.awaitTermination()
         n_parts.append(len(store.snapshot().parts))
     assert n_parts == [1, 1, 2, 1, 2]
