@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -69,11 +70,11 @@ def _join_on_salts(
     how: str = "inner",
 ) -> DataFrame:
     all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    share = F.try_divide("_size", sizes.agg(F.sum("_size")).scalar())
+    rows_per_salt = math.ceil((sizes.agg(F.sum("_size")).first()[0] or 1) / all_salts)
     key_hash = F.xxhash64(*keys)
     hot = (
-        sizes.select(key_hash.alias(_KEY_HASH), F.ceil(share * all_salts).alias("_n_salts"))
-        .where(F.col("_n_salts") > 1)
+        sizes.where(F.col("_size") > rows_per_salt)
+        .select(key_hash.alias(_KEY_HASH), F.ceil(F.col("_size") / rows_per_salt).alias("_n_salts"))
         .groupBy(_KEY_HASH)
         .agg(F.max("_n_salts").alias("_n_salts"))
     )

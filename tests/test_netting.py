@@ -109,12 +109,13 @@ def test_the_warehouses_mirror_the_net_and_nothing_else_changes(spark, make_dir,
     assert all(row.reserved == row.expected == row.in_transit == Decimal(0) for row in stock)
 
 
-def test_a_load_is_merged_once_and_writes_only_what_it_touches(make_store):
-    store = make_store(
+def test_a_load_is_merged_once_and_writes_only_what_it_touches(spark, make_dir, tmp_path):
+    folder = make_dir(
         tran_feed=[movement("1", "A", 1, 2, 4), movement("2", "B", 1, 1), movement("3", "A", 4, 5)],
         code_rules=RULES,
         item_catalog=map(catalog_item, "AB"),
     )
+    store = TableStore(spark, str(tmp_path), folder, n_buckets=1000)
     feed = store.snapshot()["tran_feed"]
     store.publish("load-1", catch_up.merge_positions, feed.where("tran_id < '3'"))
     for _ in range(2):
