@@ -66,7 +66,8 @@ class ShingleSets(NamedTuple):
         sizes = self.sizes()
         order = np.argsort(self.members)
         members, owners = self.members[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-        repeats = np.append(False, members[1:] == members[:-1])
+        repeats = np.zeros(len(members), dtype=bool)
+        repeats[1:] = members[1:] == members[:-1]
         shared = repeats | np.roll(repeats, -1)
         columns, owners = np.cumsum(~repeats[shared]) - 1, owners[shared]
 
