@@ -92,7 +92,7 @@ class Forest:
         members = reduce(DataFrame.unionByName, strides)
         crowds = members.where(is_crowd).select("first_id", "set_id").toDF("a", "b")
         links = self._compare_leaves(members.where(is_leaf), sketches).union(crowds)
-        return scratch.keep(links.where(F.col("a") != F.col("b")).distinct())
+        return scratch.keep(_thinned(links))
 
     def _agreement(self) -> np.ndarray:
         """For each number of tokens, the chance that two sets at the threshold agree in so many."""
@@ -147,3 +147,15 @@ def _shared_nodes(paths: DataFrame, scratch: Scratch) -> DataFrame:
     shared = scratch.keep(nodes.where(F.col("size") > 1))
     likely = likely_among(paths.drop("parent_size"), shared, "node")
     return scratch.keep(likely.join(shared, "node"))
+
+
+def _thinned(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same sets: each b and all its partners join the least of them.
+
+    A member of a crowd has a partner in each of its nodes, but shares those with the others. So
+    about one link per set is left, however many trees there are.
+    """
+    partners = links.groupBy("b").agg(F.collect_set("a").alias("partners"))
+    star = F.array_append("partners", F.col("b"))
+    joined = partners.select(F.array_min(star), F.explode(star)).toDF("a", "b")
+    return joined.where(F.col("a") != F.col("b")).distinct()
