@@ -18,7 +18,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import tokenizers
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,7 +40,7 @@ def format_chats(
     learn_turn_end: bool = False,
     turns_per_row: int = TURNS_PER_ROW,
 ) -> DataFrame:
-    """From rows of (conv_id, turn, role, text): conv_id, part, text, input_ids and loss_mask.
+    """From (conv_id, turn, role, text): conv_id, part, is_whole, text, input_ids and loss_mask.
 
     Turns are sorted by number with nulls last, ties by role and text; repeated rows are repeated
     turns. A null role or text is empty, and turns without a conv_id form one conversation. Other
@@ -50,6 +50,7 @@ def format_chats(
         learn_turn_end: Put the marker that ends a learnt turn under the mask as well.
         turns_per_row: A conversation is one row, part 0, while its turn numbers stay below this.
             A runaway one goes on in further parts, which joined in order equal that one row.
+            is_whole is false in all its parts.
     """
     roles, extra = frozenset(loss_roles), len(template.turn_end) * learn_turn_end
 
@@ -71,18 +72,7 @@ def format_chats(
                 .append_column("loss_mask", pa.array(masks, pa.list_(pa.bool_())))
             )
 
-    entry = F.struct(
-        F.isnull("turn").alias("unnumbered"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        whole_text().alias("text"),
-    )
-    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_row)
-    conversations = (
-        turns.select("conv_id", part.alias("part"), entry.alias("entry"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
-    )
+    conversations = _gather_turns(turns, turns_per_row)
     added = "text string, input_ids array<int>, loss_mask array<boolean>"
     return map_batches(conversations, kernel, f"{_key_columns(conversations)}, {added}")
 
@@ -90,7 +80,7 @@ def format_chats(
 def read_chats(
     formatted: DataFrame, tokenizer: TokenizerFile, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
-    """Read `format_chats` back: conv_id, part, formatted_chars, turns and loss_text.
+    """Read `format_chats` back: conv_id, part, is_whole, formatted_chars, turns and loss_text.
 
     The turns are parsed from the text. loss_text is decoded from the ids under the mask, so it
     shows what a model would really be taught.
@@ -106,7 +96,7 @@ def read_chats(
                 for ids, mask in zip(some["input_ids"], some["loss_mask"])
             )
             yield (
-                some.select(["conv_id", "part", "formatted_chars"])
+                some.select(["conv_id", "part", "is_whole", "formatted_chars"])
                 .append_column("turns", pa.array(turns, turns_type))
                 .append_column("loss_text", pa.array(map(guarded.unescape, learnt), pa.string()))
             )
@@ -122,9 +112,17 @@ def digest_chats(read_back: DataFrame) -> DataFrame:
     """One row per conversation of `read_chats`, by which two exports can be compared.
 
     turns_sha256 covers each turn's role and text, both followed by a line break, and loss_sha256
-    the text under the mask. A conversation's parts stream through in order and are never joined.
+    the text under the mask. A whole conversation is digested where it lies. Only the parts of a
+    runaway one take their texts through the shuffle; they stream by in order and are never joined.
     """
 
+    def condensed(text: Column) -> Column:
+        content = text.cast("binary")
+        return F.when(F.col("is_whole"), F.unhex(F.sha2(content, 256))).otherwise(content)
+
+    def as_lines(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (some for batch in batches for some in _in_small_batches(batch))
         parts = (part for some in pieces for part in some.to_pylist())
@@ -137,21 +135,50 @@ def digest_chats(read_back: DataFrame) -> DataFrame:
         "loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     )
     arrow_schema = to_arrow_schema(schema)
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    measured = read_back.select(
+        "conv_id",
+        "part",
+        "is_whole",
+        "formatted_chars",
+        F.size("turns").alias("n_turns"),
+        F.length("loss_text").alias("loss_chars"),
+        condensed(F.array_join(F.transform("turns", as_lines), "")).alias("turns"),
+        condensed(F.col("loss_text")).alias("loss"),
+    )
+    in_order = measured.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return in_order.mapInArrow(kernel, schema)
 
 
+def _gather_turns(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """One row per part of a conversation: conv_id, part, is_whole and its turns in order."""
+    entry = F.struct(
+        F.isnull("turn").alias("unnumbered"),
+        "turn",
+        F.coalesce("role", F.lit("")).alias("role"),
+        whole_text().alias("text"),
+    )
+    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_row)
+    entries = turns.select("conv_id", part.alias("part"), entry.alias("entry"))
+    # A row without an entry tells a first part that more follow. Unlike a join, it moves no text.
+    runaways = turns.where(F.col("turn") >= turns_per_row).select("conv_id").distinct()
+    is_whole = (F.col("part") == 0) & F.every(F.isnotnull("entry"))
+    return (
+        entries.unionByName(runaways.withColumn("part", F.lit(0)), allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(is_whole.alias("is_whole"), F.sort_array(F.collect_list("entry")).alias("turns"))
+        .where(F.size("turns") > 0)
+    )
+
+
 def _digest(conv_id: object, parts: Iterable[dict]) -> dict[str, object]:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    sizes = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    hashes = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
+    sizes, digests = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}, {}
     for part in parts:
-        for turn in part["turns"]:
-            turns.update(f"{turn['role']}\n{turn['text']}\n".encode())
-        loss.update(part["loss_text"].encode())
-        sizes["n_turns"] += len(part["turns"])
-        sizes["loss_chars"] += len(part["loss_text"])
-        sizes["formatted_chars"] += part["formatted_chars"]
-    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+        for name in sizes:
+            sizes[name] += part[name]
+        for name, running in hashes.items():
+            running.update(part[name])
+            digests[f"{name}_sha256"] = (part[name] if part["is_whole"] else running.digest()).hex()
     return {"conv_id": conv_id, **sizes, **digests}
 
 
@@ -182,4 +209,4 @@ def _in_small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _key_columns(rows: DataFrame) -> str:
-    return f"conv_id {dict(rows.dtypes)['conv_id']}, part bigint"
+    return f"conv_id {dict(rows.dtypes)['conv_id']}, part bigint, is_whole boolean"

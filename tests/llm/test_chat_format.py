@@ -70,6 +70,19 @@ def test_odd_turns_and_a_runaway_conversation_read_back(spark, byte_tokenizer, t
     assert {row.conv_id: row[1:5] for row in digests} == brute_force(given_turns)
 
 
+def test_only_a_conversation_in_one_first_part_is_whole(spark, byte_tokenizer):
+    numbers = {1: [0, 3], 2: [0, 4], 3: [9], 4: [-5, None], None: [1, 8, 9]}
+    given_turns = [(c, n, "assistant", f"say {n}") for c, own in numbers.items() for n in own]
+    turns = spark.createDataFrame(given_turns, COLUMNS).selectExpr("*", "1 AS is_whole")
+    formatted = format_chats(turns, byte_tokenizer, turns_per_row=4)
+    assert {(row.conv_id, row.part): row.is_whole for row in formatted.collect()} == {
+        **dict.fromkeys([(1, 0), (4, 0)], True),
+        **dict.fromkeys([(2, 0), (2, 1), (3, 2), (None, 0), (None, 2)], False),
+    }
+    digests = digest_chats(read_chats(formatted, byte_tokenizer)).collect()
+    assert {row.conv_id: row[1:5] for row in digests} == brute_force(given_turns)
+
+
 def test_no_text_yields_a_special_token(spark, byte_tokenizer):
     turns = spark.createDataFrame(TURNS[:2], COLUMNS)
     [(ids, mask)] = rows(
