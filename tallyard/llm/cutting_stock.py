@@ -24,6 +24,49 @@ class CuttingPlan(NamedTuple):
     copies: np.ndarray
 
 
+class Layout(NamedTuple):
+    """The lengths that occur, the sizes that they are rounded up to, their demand and its plan."""
+
+    lengths: np.ndarray
+    sizes: np.ndarray
+    demand: np.ndarray
+    plan: CuttingPlan
+
+
+def lay_out(histogram: np.ndarray, max_sizes: int) -> Layout:
+    """The layout for `histogram[n]` items of each length n, from 0 up to the capacity."""
+    lengths, capacity = np.flatnonzero(histogram), len(histogram) - 1
+    sizes, demand = size_classes(lengths, histogram[lengths], max_sizes)
+    if len(sizes) == 0:
+        return Layout(lengths, sizes, demand, CuttingPlan(np.zeros((0, 0), np.int64), demand))
+    return Layout(lengths, sizes, demand, plan_cuts(sizes, demand, capacity))
+
+
+def lay_out_tightly(histogram: np.ndarray, max_sizes: int, max_waste: float) -> tuple[int, Layout]:
+    """A stride at which to split the items that fill no bin by themselves, and the layout then.
+
+    The stride starts at the capacity, which splits nothing. It is halved until at most `max_waste`
+    of the room stays empty, not counting the last bin and one that rounding the plan may add.
+    """
+    stride = capacity = len(histogram) - 1
+    total = np.arange(capacity + 1) @ histogram
+    most_bins = np.ceil(total / (capacity * (1 - max_waste))) + 1
+    layout = lay_out(histogram, max_sizes)
+    while layout.plan.copies.sum() > most_bins and stride > 1:
+        stride //= 2
+        layout = lay_out(_split(histogram, stride), max_sizes)
+    return stride, layout
+
+
+def _split(histogram: np.ndarray, stride: int) -> np.ndarray:
+    """The histogram after every item below the capacity is split into strides and a rest."""
+    n_strides, rest = np.divmod(np.arange(len(histogram) - 1), stride)
+    split = np.zeros_like(histogram)
+    np.add.at(split, rest, histogram[:-1])
+    split[0], split[stride], split[-1] = 0, n_strides @ histogram[:-1], histogram[-1]
+    return split
+
+
 def size_classes(lengths: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
     """Round ascending lengths up to at most so many sizes; returns the sizes and their demand.
 

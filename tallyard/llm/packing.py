@@ -1,10 +1,11 @@
 """Packing tokenised documents into training sequences of one length, with little padding.
 
-A document is cut only where it is longer than a sequence. The histogram of the pieces' lengths
-is a cutting-stock problem, whose solution says which sizes share a sequence and how often. Spark
-ranks the pieces of each size and hands them to the slots of those patterns in turn:
+A document is cut where it is longer than a sequence, and elsewhere only to avoid heavy padding.
+The histogram of the pieces' lengths is a cutting-stock problem, whose solution says which sizes
+share a sequence and how often. Spark ranks the pieces of each size and hands them to the slots of
+those patterns in turn:
 
-    sequences = assemble_sequences(pack_pieces(cut_documents(docs, tokenizer, end_id)), pad_id)
+    sequences = assemble_sequences(pack_documents(docs, tokenizer, end_id), pad_id)
 
 Ids are held as bytes, four to an id, little-endian and unsigned, as training files store them.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.batches import of_text
-from tallyard.llm.cutting_stock import CuttingPlan, plan_cuts, size_classes
+from tallyard.llm.cutting_stock import CuttingPlan, Layout, lay_out, lay_out_tightly
 from tallyard.llm.documents import literal_table
 from tallyard.llm.tokenizer import TokenizerFile
 from tallyard.operators.numbering import number_rows
@@ -27,12 +28,48 @@ from tallyard.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
 ID_BYTES = 4
+MAX_SIZES = 256
 
 _SLOT_COLUMNS = (
     "size bigint, first_rank bigint, n_slots bigint, share bigint, first_sequence bigint"
 )
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer: TokenizerFile,
+    end_id: int,
+    capacity: int = SEQUENCE_LENGTH,
+    max_padding: float = 0.02,
+    keep_ids: bool = True,
+) -> DataFrame:
+    """The rows of `cut_documents`, placed as by `pack_pieces`, with the checksum ids_crc32.
+
+    Null and empty texts are packed as a lone end id, repeated rows as often as they occur, and
+    an empty table gives no pieces. Other columns are left behind.
+
+    Args:
+        max_padding: The share of padding to accept, beyond two sequences. Lengths that do not add
+            up to a sequence, such as many just over half of one, can need more. The documents are
+            then encoded again and cut into halves, quarters or as small parts of one as it takes.
+        keep_ids: Without the ids the result is only a manifest, and no ids are stored or shuffled.
+    """
+    if not 0 <= max_padding < 1:
+        raise ValueError("max_padding must lie in [0, 1)")
+
+    def summed(pieces: DataFrame) -> DataFrame:
+        pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+        return pieces if keep_ids else pieces.drop("ids")
+
+    pieces = cut_documents(docs, tokenizer, end_id, capacity)
+    stored = _store(summed(pieces))
+    stride, layout = lay_out_tightly(_histogram(stored, capacity), MAX_SIZES, max_padding)
+    if stride < capacity:
+        step = F.when(F.col("length") < capacity, stride).otherwise(capacity)
+        stored = _store(summed(_cut(pieces, step)))
+    return _place(stored, layout)
+
+
 def cut_documents(
     docs: DataFrame, tokenizer: TokenizerFile, end_id: int, capacity: int = SEQUENCE_LENGTH
 ) -> DataFrame:
@@ -47,23 +84,14 @@ def cut_documents(
         parts = [ids.offsets.to_numpy() * ID_BYTES, ids.values.to_numpy().astype("<u4")]
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, parts)])
 
-    start, doc_tokens = F.col("start"), F.col("doc_tokens")
-    return (
-        docs.select("doc_id", F.concat(of_text(as_bytes, "binary"), _id(end_id)).alias("ids"))
-        .withColumn("doc_tokens", (F.length("ids") / ID_BYTES).cast("bigint"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), doc_tokens - 1, F.lit(capacity))))
-        .select(
-            "doc_id",
-            "start",
-            F.least(doc_tokens - start, F.lit(capacity)).alias("length"),
-            "doc_tokens",
-            F.substring("ids", start * ID_BYTES + 1, capacity * ID_BYTES).alias("ids"),
-        )
-    )
+    n_ids = (F.length("ids") / ID_BYTES).cast("bigint")
+    encoded = docs.select("doc_id", F.concat(of_text(as_bytes, "binary"), _id(end_id)).alias("ids"))
+    whole = encoded.withColumns({"start": F.lit(0), "length": n_ids, "doc_tokens": n_ids})
+    return _cut(whole, F.lit(capacity))
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, max_sizes: int = 256
+    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, max_sizes: int = MAX_SIZES
 ) -> DataFrame:
     """Add sequence_id, counted from 0, and each piece's offset in it, without gaps from 0.
 
@@ -74,18 +102,8 @@ def pack_pieces(
         max_sizes: The rows of the linear program. It plans with lengths rounded up to so many
             sizes; more of them save a little padding and take longer to solve.
     """
-    piece = F.struct("*")
-    stored = materialize(
-        pieces.drop("sequence_id", "offset").select(
-            F.monotonically_increasing_id().alias("piece_id"),
-            F.xxhash64(piece).alias("draw"),
-            "length",
-            piece.alias("piece"),
-        ),
-        "pieces",
-    )
-    places = _places(stored.drop("piece"), capacity, max_sizes)
-    return stored.join(places, "piece_id").select("piece.*", "sequence_id", "offset")
+    stored = _store(pieces)
+    return _place(stored, lay_out(_histogram(stored, capacity), max_sizes))
 
 
 def assemble_sequences(
@@ -105,17 +123,50 @@ def assemble_sequences(
     )
 
 
-def _places(pieces: DataFrame, capacity: int, max_sizes: int) -> DataFrame:
-    """The sequence_id and offset of each piece_id, worked out without moving any token ids."""
+def _cut(pieces: DataFrame, step: Column) -> DataFrame:
+    """Cut each piece after every `step` ids."""
+    skip, length = F.col("skip"), F.col("length")
+    return pieces.withColumn("skip", F.explode(F.sequence(F.lit(0), length - 1, step))).select(
+        "doc_id",
+        (F.col("start") + skip).alias("start"),
+        F.least(length - skip, step).alias("length"),
+        "doc_tokens",
+        F.substring("ids", skip * ID_BYTES + 1, step * ID_BYTES).alias("ids"),
+    )
+
+
+def _store(pieces: DataFrame) -> DataFrame:
+    """Write the pieces, each with a piece_id and the draw that ranks it among its size."""
+    piece = F.struct("*")
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.monotonically_increasing_id().alias("piece_id"),
+        F.xxhash64(piece).alias("draw"),
+        "length",
+        piece.alias("piece"),
+    )
+    return materialize(numbered, "pieces")
+
+
+def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
+    """How many pieces have each length from 0 to the capacity."""
     # Lumping together the lengths that are out of range keeps the histogram within the capacity.
-    length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-    histogram = np.array(sorted(pieces.groupBy(length).count().collect()), dtype=np.int64)
-    lengths, counts = histogram.reshape(-1, 2).T
-    if 0 in lengths:
+    in_range = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
+    histogram = np.zeros(capacity + 1, dtype=np.int64)
+    for length, count in pieces.groupBy(in_range).count().collect():
+        histogram[length] = count
+    if histogram[0]:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
-    sizes, demand = size_classes(lengths, counts, max_sizes)
-    slots = _slots(sizes, plan_cuts(sizes, demand, capacity)) if len(sizes) else []
+    return histogram
+
+
+def _place(stored: DataFrame, layout: Layout) -> DataFrame:
+    places = _places(stored.drop("piece"), layout)
+    return stored.join(places, "piece_id").select("piece.*", "sequence_id", "offset")
+
 
+def _places(pieces: DataFrame, layout: Layout) -> DataFrame:
+    """The sequence_id and offset of each piece_id, worked out without moving any token ids."""
+    lengths, sizes, demand, plan = layout
     spark = pieces.sparkSession
     classes = (
         {"length": int(length), "size": int(sizes[at]), "demand": int(demand[at])}
@@ -128,7 +179,7 @@ def _places(pieces: DataFrame, capacity: int, max_sizes: int) -> DataFrame:
     slot = F.col("rank") - F.col("first_rank")
     placed = (
         number_rows(sized, ["size"], ["draw"], "demand", "rank")
-        .join(F.broadcast(literal_table(spark, slots, _SLOT_COLUMNS)), "size")
+        .join(F.broadcast(literal_table(spark, _slots(sizes, plan), _SLOT_COLUMNS)), "size")
         .where((slot >= 0) & (slot < F.col("n_slots")))
         .withColumn("sequence_id", F.col("first_sequence") + F.floor(slot / F.col("share")))
     )

@@ -13,7 +13,7 @@ from tallyard.llm.license_scan import scan_licenses, words_of
 from tallyard.llm.license_templates import BASE_PHRASES
 from tallyard.llm.near_dedup import mark_near_copies
 from tallyard.llm.neighbours import nearest_neighbours
-from tallyard.llm.packing import cut_documents, pack_pieces
+from tallyard.llm.packing import pack_documents
 from tallyard.llm.secret_scan import BASE_RULES, scan_secrets
 from tallyard.llm.sentence_pieces import encode_pieces
 from tallyard.llm.token_counts import count_tokens
@@ -70,11 +70,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
     """Per piece of a document: its place in a training sequence, and a checksum of its ids."""
-    pieces = cut_documents(docs, TokenizerFile.read(WORD_TOKENIZER), END_OF_DOCUMENT)
-    described = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-    carried = ["ids"] if keep_ids else []
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).select(*described, *carried)
-    return pack_pieces(summed).select(*described, "sequence_id", "offset", *carried)
+    tokenizer = TokenizerFile.read(WORD_TOKENIZER)
+    packed = pack_documents(docs, tokenizer, END_OF_DOCUMENT, keep_ids=keep_ids)
+    described = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return packed.select(*described, *(["ids"] if keep_ids else []))
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

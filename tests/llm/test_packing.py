@@ -10,10 +10,10 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from tallyard.llm import queries
-from tallyard.llm.cutting_stock import plan_cuts, size_classes, solve_relaxation
-from tallyard.llm.packing import assemble_sequences, cut_documents, pack_pieces
+from tallyard.llm.cutting_stock import lay_out_tightly, plan_cuts, size_classes, solve_relaxation
+from tallyard.llm.packing import assemble_sequences, cut_documents, pack_documents, pack_pieces
 from tallyard.operators import numbering
-from tests.llm.corpus import ODD_ROWS, emptied
+from tests.llm.corpus import ODD_ROWS, emptied, prose
 
 
 def id_bytes(library, text: str | None) -> bytes:
@@ -66,6 +66,40 @@ def test_odd_rows_come_back_out_of_their_sequences(odd_docs, word_tokenizer):
     assert pack_pieces(cut_documents(emptied(odd_docs), word_tokenizer, 1)).collect() == []
 
 
+@settings(deadline=None, database=None)
+@given(strategies.dictionaries(strategies.integers(1, 64), strategies.integers(1, 10**9)))
+def test_a_tight_layout_holds_every_id_with_little_waste(counts):
+    histogram = np.array([counts.get(length, 0) for length in range(65)])
+    _, layout = lay_out_tightly(histogram, max_sizes=64, max_waste=0.02)
+    total = sum(length * count for length, count in counts.items())
+    assert layout.plan.copies @ layout.plan.patterns @ layout.sizes == total
+    assert 0.98 * 64 * (layout.plan.copies.sum() - 2) <= total
+
+
+@pytest.mark.parametrize("n_ids", [33, 22, 64 + 35])
+def test_copies_of_an_awkward_length_are_cut_to_fit(spark, word_tokenizer, n_ids):
+    copies = [(n, " ".join(str((n + at) % 10) for at in range(n_ids - 1))) for n in range(400)]
+    texts = dict([*copies, (-1, None), (-2, prose(1, 100))])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    packed = pack_documents(docs, word_tokenizer, end_id=1, capacity=64).collect()
+    assert filled_share(packed, 64) > 0.97
+
+    found, library = defaultdict(bytes), word_tokenizer.load()
+    for piece in sorted(packed):
+        assert 4 * piece.start == len(found[piece.doc_id]) and 4 * piece.length == len(piece.ids)
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
+        found[piece.doc_id] += piece.ids
+    assert found == {doc_id: id_bytes(library, text) for doc_id, text in texts.items()}
+
+
+def test_odd_rows_and_an_empty_table_get_a_manifest(odd_docs, word_tokenizer):
+    packed, library = queries.packing_manifest(odd_docs), word_tokenizer.load()
+    n_bytes = sum(len(id_bytes(library, text)) for _, text in ODD_ROWS)
+    assert 4 * sum(piece.length for piece in packed.collect()) == n_bytes
+    assert {kind for _, kind in packed.dtypes} == {"bigint"}
+    assert queries.packing_manifest(emptied(odd_docs)).collect() == []
+
+
 def test_a_hot_length_is_packed_alike_however_it_is_sliced(spark, monkeypatch):
     pieces = spark.range(3000).selectExpr("id AS rank", "IF(id % 3 = 0, 20, 1 + id % 50) AS length")
     whole = pack_pieces(pieces, 100).collect()
