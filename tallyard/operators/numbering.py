@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.session import shuffle_partitions
+
 ROWS_PER_SLICE = 100_000
 _DRAW_BITS = 31
 
@@ -18,6 +21,7 @@ def number_rows(
     group_size: str,
     name: str,
     last: Column | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1 without gaps, in a new column `name`.
 
@@ -31,13 +35,15 @@ def number_rows(
         group_size: A column with the size of the row's group, equal within it. It only decides
             how finely the group is cut, so an estimate will do.
         last: Marks a few rows that are numbered after all others, in the order of `identity`.
+        n_rows: The number of all rows, if known. No range then exceeds a shuffle partition's share.
     """
     draw = F.shiftrightunsigned(F.xxhash64(*identity), 64 - _DRAW_BITS)
     turn = [draw]
     if last is not None:
         draw = F.when(last, 2**_DRAW_BITS - 1).otherwise(draw)
         turn = [draw, last]
-    n_slices = F.greatest(F.ceil(F.col(group_size) / ROWS_PER_SLICE), F.lit(1))
+    share = math.ceil(n_rows / shuffle_partitions(rows.sparkSession)) if n_rows else ROWS_PER_SLICE
+    n_slices = F.greatest(F.ceil(F.col(group_size) / min(share, ROWS_PER_SLICE)), F.lit(1))
     slice_keys = [*keys, "_slice"]
     # Breaking ties by every column keeps all of them in the shuffle under the slice sizes too.
     # It is then the very shuffle that the rows go through, and Spark computes the input once.

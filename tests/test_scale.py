@@ -107,6 +107,17 @@ def test_a_large_group_is_numbered_in_many_tasks(skewed, set_conf, monkeypatch):
     assert all(low == 1 and high == distinct == n for _, low, high, distinct, n in rows(groups))
 
 
+def test_a_known_total_splits_every_group_above_a_partitions_share(skewed, set_conf):
+    set_conf({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    sized = skewed.withColumn("size", F.when(F.col("key") == 0, 40_000).otherwise(16))
+    unsplit, split = (
+        numbering.number_rows(sized, ["key"], ["id"], "size", "no", n_rows=n_rows)
+        for n_rows in (None, 120_000)
+    )
+    assert largest_share(split) < 0.2 < largest_share(unsplit)
+    assert split.exceptAll(unsplit).isEmpty()
+
+
 def test_numbers_are_the_same_at_any_slice_size_and_take_one_pass(skewed, monkeypatch):
     n_read = skewed.sparkSession.sparkContext.accumulator(0)
 
