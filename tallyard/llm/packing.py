@@ -178,7 +178,7 @@ def _places(pieces: DataFrame, layout: Layout) -> DataFrame:
     )
     slot = F.col("rank") - F.col("first_rank")
     placed = (
-        number_rows(sized, ["size"], ["draw"], "demand", "rank")
+        number_rows(sized, ["size"], ["draw"], "demand", "rank", n_rows=int(demand.sum()))
         .join(F.broadcast(literal_table(spark, _slots(sizes, plan), _SLOT_COLUMNS)), "size")
         .where((slot >= 0) & (slot < F.col("n_slots")))
         .withColumn("sequence_id", F.col("first_sequence") + F.floor(slot / F.col("share")))
