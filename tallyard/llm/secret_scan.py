@@ -29,12 +29,15 @@ class SecretRule:
         group: The group that holds the secret. It must reach to the end of the match, so any
             context behind it belongs in a lookahead.
         min_length: Matches with a shorter secret are dropped.
+        whole_match: The span is the whole match, such as a value with the name it is assigned to,
+            rather than the secret alone.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def __post_init__(self) -> None:
         if re.fullmatch(self.pattern, ""):
@@ -131,16 +134,21 @@ def _spans(text: Column, rule: SecretRule, order: int) -> Column:
         F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
     )
 
-    def span(end: Column, secret: Column) -> Column:
+    def width(match: Column, secret: Column) -> Column:
+        spanned = match if rule.whole_match else secret
+        return F.when(F.length(secret) >= rule.min_length, F.length(spanned))
+
+    def span(end: Column, length: Column) -> Column:
         fields = F.struct(
-            (end - F.length(secret)).alias("start"),
+            (end - length).alias("start"),
             F.lit(order).alias("order"),
             end.alias("end"),
             F.lit(rule.kind).alias("kind"),
         )
-        return F.when(F.length(secret) >= rule.min_length, fields)
+        return F.when(F.isnotnull(length), fields)
 
-    return F.array_compact(F.zip_with(_running(operator.add, strides), secrets, span))
+    widths = F.zip_with(matches, secrets, width)
+    return F.array_compact(F.zip_with(_running(operator.add, strides), widths, span))
 
 
 def _running(combine: Callable[[Column, Column], Column], numbers: Column) -> Column:

@@ -40,9 +40,9 @@ TEXTS = [
 ]
 
 
-def brute_force(text: str | None, rules=DEFAULT_RULES) -> list[tuple[int, int, str]]:
+def brute_force(text: str | None, rules=DEFAULT_RULES, whole=False) -> list[tuple[int, int, str]]:
     found = [
-        (*match.span(rule.group), rule.kind)
+        (*match.span(0 if whole else rule.group), rule.kind)
         for rule in rules
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -112,7 +112,17 @@ def test_the_query_counts_and_digests_the_base_spans(spark, sample_dir, sample_t
     found = queries.secret_findings(spark, sample_dir).collect()
     assert len(found) == len(sample_texts) and any(row.spans for row in found)
     for row in found:
-        spans = brute_force(sample_texts[row.doc_id], BASE_RULES)
+        spans = brute_force(sample_texts[row.doc_id], BASE_RULES, whole=True)
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         assert row[1:4] == tuple(listed.count(rule.kind) for rule in BASE_RULES)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f"\N{PARTY POPPER} Token = '{HEX}'", "password=1234567", "my_apikey:12345678", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_findings(spark, str(tmp_path))
+    assert rows(found, "doc_id", "spans", "base_sha256") == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(["assign:2:43,hex:11:43", "", "assign:3:18", ""])
+    ]
