@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.decimals import AMOUNT, or_zero, value_at
 from tallyard.operators.expenses import total_expenses
 from tallyard.operators.items import primary_supplier_rows
-from tallyard.operators.joins import first_match, join_lookup
+from tallyard.operators.joins import first_match, join_large, join_lookup, shuffled
 from tallyard.operators.rates import join_rates, price_settings
 from tallyard.operators.supplier_costs import SOURCE, costs_in_force, supplier_cost_periods
 from tallyard.settings import RunSettings
@@ -100,7 +100,7 @@ def judged_costs(tables: CostingTables, settings: RunSettings) -> DataFrame:
     has only a few costs in force, so they can safely join its facts where those already lie.
     """
     in_force = costs_in_force(tables.cost_history, settings)
-    costs = in_force.join(_item_facts(tables, settings), "item", "left")
+    costs = in_force.join(shuffled(_item_facts(tables, settings)), "item", "left")
     taxed = (F.col("vat_from") <= F.lit(settings.business_date)).eqNullSafe(True)
     lacking = (~F.col("supplied"), ~taxed, F.isnull("price_date"), F.isnull("rate_date"))
     gap = F.coalesce(*map(F.when, lacking, GAPS))
@@ -181,7 +181,7 @@ def value_positions(
     """
     costs = landed_costs.select(*keys, "unit_cost", F.lit(True).alias("_costed"))
     return (
-        join_lookup(positions, costs, keys, "left")
+        join_large(positions, costs, keys, "left")
         .withColumn("unit_cost", F.when(F.col("_costed"), F.col("unit_cost")).otherwise(0))
         .withColumn("posted_cost", value_at("net_units", "unit_cost"))
         .drop("_costed")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard import codes
 from tallyard.functions.decimals import or_zero
-from tallyard.operators.joins import join_lookup
+from tallyard.operators.joins import join_large
 
 HIERARCHY = ("dept", "item_class", "subclass")
 
@@ -25,12 +25,12 @@ def commission_items(catalog: DataFrame) -> DataFrame:
 
 def of_commission_items(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows of commission items, each once and whatever hierarchy it was booked under."""
-    return join_lookup(rows, commission_items(catalog).select("item"), ["item"], "semi")
+    return join_large(rows, commission_items(catalog).select("item"), ["item"], "semi")
 
 
 def classify_items(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the hierarchy of each row's item, null if the catalog does not know the item."""
-    return join_lookup(rows, catalog.select("item", *HIERARCHY), ["item"], "left")
+    return join_large(rows, catalog.select("item", *HIERARCHY), ["item"], "left")
 
 
 def _in_primary_country() -> Column:
@@ -49,12 +49,12 @@ def primary_sources(sources: DataFrame) -> DataFrame:
 
 def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """The rows whose item has a primary source."""
-    return join_lookup(rows, primary_sources(sources).select("item").distinct(), ["item"], "semi")
+    return join_large(rows, primary_sources(sources).select("item").distinct(), ["item"], "semi")
 
 
 def without_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """The rows whose item is null or has no primary source."""
-    return join_lookup(rows, primary_sources(sources).select("item").distinct(), ["item"], "anti")
+    return join_large(rows, primary_sources(sources).select("item").distinct(), ["item"], "anti")
 
 
 def primary_supply(sources: DataFrame) -> DataFrame:
@@ -79,13 +79,13 @@ def primary_supply(sources: DataFrame) -> DataFrame:
 def attach_primary_supplier(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Add supplier_id, null without a primary supplier, and n_sources, 0 without a source."""
     supply = primary_supply(sources).select("item", "supplier_id", "n_sources")
-    return join_lookup(rows, supply, ["item"], "left").withColumn("n_sources", or_zero("n_sources"))
+    return join_large(rows, supply, ["item"], "left").withColumn("n_sources", or_zero("n_sources"))
 
 
 def primary_pack_size(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Pair each row with every primary source of its item: none drops it, two double it."""
     sizes = primary_sources(sources).drop("primary_supp_ind", "primary_country_ind")
-    return join_lookup(rows, sizes, ["item"])
+    return join_large(rows, sizes, ["item"])
 
 
 def item_primary_source(catalog: DataFrame, sources: DataFrame) -> DataFrame:

@@ -35,8 +35,29 @@ def join_lookup(
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def join_large(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `join_lookup` that broadcasts neither side, for a lookup that grows with the assortment."""
+    return join_lookup(rows, shuffled(lookup), keys, how)
+
+
+def shuffled(lookup: DataFrame) -> DataFrame:
+    """Have a lookup with few rows per key joined partition by partition, on the executors.
+
+    Spark judges a table by its compressed size, and so would collect a million items in the
+    driver, anew for every join of every run and batch.
+    """
+    return lookup.hint("shuffle_hash")
+
+
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    spread_by: str,
+    large: bool = False,
 ) -> DataFrame:
     """An inner `join_lookup` that spreads hot keys by itself, because it knows their sizes.
 
@@ -49,8 +70,10 @@ def join_salted(
         lookup: One row per key, whose column `size` says how many rows have the key. It is read
             more than once, so it should come from a written table.
         spread_by: A column of the rows with many different values.
+        large: Never broadcast the lookup, as in `join_large`.
     """
-    return _join_on_salts(rows, lookup, keys, lookup.withColumn("_size", F.col(size)), spread_by)
+    sizes = lookup.withColumn("_size", F.col(size))
+    return _join_on_salts(rows, lookup, keys, sizes, spread_by, large=large)
 
 
 def join_measured(
@@ -68,6 +91,7 @@ def _join_on_salts(
     sizes: DataFrame,
     spread_by: str,
     how: str = "inner",
+    large: bool = False,
 ) -> DataFrame:
     all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     rows_per_salt = math.ceil((sizes.agg(F.sum("_size")).first()[0] or 1) / all_salts)
@@ -86,7 +110,8 @@ def _join_on_salts(
 
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_lookup(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+    join = join_large if large else join_lookup
+    return join(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def first_match(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyard import codes
 from tallyard.functions.decimals import AMOUNT, or_zero, sign_of
 from tallyard.operators.items import HIERARCHY, commission_items
-from tallyard.operators.joins import add_up, join_lookup, join_measured, join_salted
+from tallyard.operators.joins import add_up, join_large, join_measured, join_salted
 from tallyard.operators.numbering import number_rows
 
 LOCATION = ("loc", "loc_type")
@@ -65,7 +65,7 @@ def match_code_rules(rows: DataFrame, code_rules: DataFrame, how: str = "inner")
 
 def match_item_hierarchy(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep rows of commission items booked under their current hierarchy, and add n_flags."""
-    return join_lookup(rows, commission_items(catalog), ["item", *HIERARCHY])
+    return join_large(rows, commission_items(catalog), ["item", *HIERARCHY])
 
 
 def eligible_transactions(feed: DataFrame, catalog: DataFrame, code_rules: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def transactions_of(positions: DataFrame, feed: DataFrame, code_rules: DataFrame
     """
     rows = feed.select("tran_id", *NETTED_COLUMNS).where(moves_units())
     ruled = match_code_rules(rows, code_rules)
-    return join_salted(ruled, positions, BOOKED_POSITION, size="n_rows", spread_by="tran_id")
+    return join_salted(ruled, positions, BOOKED_POSITION, "n_rows", spread_by="tran_id", large=True)
 
 
 def times_counted() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard import codes
 from tallyard.operators.items import primary_supplier_rows
-from tallyard.operators.joins import join_lookup
+from tallyard.operators.joins import join_large, join_lookup
 from tallyard.operators.ledger import attach_transfer_destination, is_archived
 from tallyard.operators.netting import POSITION
 from tallyard.operators.transfers import GROUP, control_counts
@@ -25,7 +25,7 @@ def _report(table: str, **findings: DataFrame) -> DataFrame:
 
 def _without_supplier(rows: DataFrame, sources: DataFrame) -> DataFrame:
     supplied = primary_supplier_rows(sources).select("item").distinct()
-    return join_lookup(rows, supplied, ["item"], "anti")
+    return join_large(rows, supplied, ["item"], "anti")
 
 
 def settlement_violations(

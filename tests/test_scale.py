@@ -13,7 +13,8 @@ from tallyard.operators import joins, numbering
 from tallyard.operators.quantiles import lower_median
 from tallyard.queries.catalog import all_queries
 from tallyard.reports.run_audits import run_counts
-from tests.building import RULES, SETTINGS, catalog_item, movement, source
+from tallyard.sources.store import Run
+from tests.building import RULES, SETTINGS, catalog_item, cost, movement, source
 from tests.comparing import assert_same_rows, expected, rows
 
 QUERIES = all_queries()
@@ -225,3 +226,31 @@ def test_the_sample_is_cut_down_before_the_shuffle(spark, sample_dir, plan_of):
 def test_plans_have_no_nested_loops_python_or_single_task(spark, sample_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "settlement_consecutive_runs",
+    ],
+)
+def test_settling_broadcasts_no_table_of_items(spark, make_dir, monkeypatch, plan_of, name):
+    items = [str(n) for n in range(2000)]
+    folder = make_dir(
+        tran_feed=[movement(item, item, 1, 1) for item in items],
+        code_rules=RULES,
+        item_catalog=map(catalog_item, items),
+        item_sources=map(source, items[1:]),
+        cost_history=[cost(item, 2) for item in items],
+    )
+    written, write = [], Run._write
+
+    def noting(run, table, frame):
+        written.append(frame := frame() if callable(frame) else frame)
+        return write(run, table, frame)
+
+    monkeypatch.setattr(Run, "_write", noting)
+    QUERIES[name](spark, folder)
+    broadcast = re.findall(r"BroadcastExchange\nInput (.*)", "".join(map(plan_of, written)))
+    assert any("rule_code#" in columns for columns in broadcast)
+    assert [columns for columns in broadcast if re.search(r"\b(exp_)?item#", columns)] == []
