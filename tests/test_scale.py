@@ -232,6 +232,7 @@ def test_plans_have_no_nested_loops_python_or_single_task(spark, sample_dir, pla
     "name",
     [
         "settlement_consecutive_runs",
+        "settlement_reversal",
     ],
 )
 def test_settling_broadcasts_no_table_of_items(spark, make_dir, monkeypatch, plan_of, name):
