@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.batches import map_batches
-from tallyard.llm.prefilter import likely_among
 from tallyard.llm.shingles import first_reachable
+from tallyard.operators.prefilter import likely_among
 from tallyard.sources.scratch import Scratch
 
 N_HASHES = 128

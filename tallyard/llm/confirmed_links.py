@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.batches import map_batches, slices
-from tallyard.llm.prefilter import likely_among
 from tallyard.llm.shingles import ShingleSets, first_reachable
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import join_lookup
+from tallyard.operators.prefilter import likely_among
 from tallyard.sources.scratch import Scratch
 
 BLOCK_SETS = 512

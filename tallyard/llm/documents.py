@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyard.llm.prefilter import split_by_keys
+from tallyard.operators.prefilter import split_by_keys
 
 
 def whole_text() -> Column:

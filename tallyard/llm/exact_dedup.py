@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.documents import attach, keyed_texts, without_documents
-from tallyard.llm.prefilter import likely_among
 from tallyard.operators.joins import join_salted
+from tallyard.operators.prefilter import likely_among
 from tallyard.sources.scratch import Scratch, materialize
 
 OfText = Callable[[Column], Column]

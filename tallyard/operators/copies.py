@@ -5,25 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.prefilter import likely_among, split_by_keys
 from tallyard.sources.schemas import FEED, TRANSACTION_CONTENT
 
+# Rows that differ in these columns are certainly not copies of each other.
+FINGERPRINT = ("content_hash", "tran_date")
+
 
 def with_content_hash(feed: DataFrame) -> DataFrame:
     """Add content_hash, which the copies of a transaction share."""
     return feed.withColumn("content_hash", F.xxhash64(*TRANSACTION_CONTENT))
 
 
-def first_arrivals(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def repeated_hashes(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `FINGERPRINT` of each batch row that shares it with another row, arrived or stored."""
+    both = batch.select(*FINGERPRINT, F.lit(True).alias("arrived")).union(
+        stored.select(*FINGERPRINT, F.lit(False))
+    )
+    repeated = (F.max("arrived") & (F.count("*") > 1)).alias("repeated")
+    return both.groupBy(*FINGERPRINT).agg(repeated).where("repeated").select(*FINGERPRINT)
+
+
+def first_arrivals(batch: DataFrame, stored: DataFrame, repeated: DataFrame) -> DataFrame:
     """One row, under its lowest tran_id, for each transaction of the batch that is not stored.
 
-    Both sides carry their content_hash. A single aggregation does the work, so any number of
-    copies collapses before the shuffle.
+    Both sides carry their content_hash. Only rows that may have a copy are shuffled and compared
+    in full. A single aggregation does that, so any number of copies collapses before the shuffle.
+
+    Args:
+        repeated: The `repeated_hashes` of both. They are read more than once, so they should come
+            from a written table.
     """
-    both = batch.withColumn("known", F.lit(False)).unionByName(
-        stored.withColumns({"tran_id": F.lit(None), "known": F.lit(True)})
+    suspects, single = split_by_keys(batch, repeated, "content_hash")
+    earlier = likely_among(stored, repeated, "content_hash")
+    both = suspects.withColumn("known", F.lit(False)).unionByName(
+        earlier.withColumns({"tran_id": F.lit(None), "known": F.lit(True)})
     )
     # The leading hash spares the sort from comparing the two dozen columns one by one.
     transactions = both.groupBy("content_hash", *TRANSACTION_CONTENT).agg(
         F.min("tran_id").alias("tran_id"), F.max("known").alias("known")
     )
-    return transactions.where(~F.col("known")).select(*FEED)
+    return transactions.where(~F.col("known")).select(*FEED).union(single.select(*FEED))

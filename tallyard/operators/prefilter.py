@@ -1,4 +1,4 @@
-"""Keeping texts out of a shuffle when only few of them are wanted.
+"""Keeping wide rows out of a shuffle when only few of them are wanted.
 
 The wanted keys set bits in a bitmap of fixed size, which is broadcast. A row whose bit is clear
 is certainly not wanted. The fuller the bitmap, the more rows it lets through to the exact join

@@ -12,7 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyard.functions.decimals import or_zero, sum_or_zero
 from tallyard.functions.nulls import filled
 from tallyard.operators import ledger, netting
-from tallyard.operators.copies import first_arrivals, with_content_hash
+from tallyard.operators.copies import (
+    FINGERPRINT,
+    first_arrivals,
+    repeated_hashes,
+    with_content_hash,
+)
 from tallyard.operators.joins import add_up
 from tallyard.plans import valuation
 from tallyard.settings import RunSettings
@@ -48,22 +53,19 @@ def drop_resent_transactions(inbox: Inbox, store: TableStore) -> StreamingQuery:
 
     The table `seen_transactions` is the memory, so no state grows with the feed. Copies share
     their date, so a batch reads only its own days, and of those at first only the hashes. Whole
-    rows are read just for the days on which a hash has been seen before.
+    rows are read just for the days on which a hash repeats.
     """
 
     def append_new(run: Run, batch: DataFrame) -> None:
         tables, arrived = run.tables, with_content_hash(batch)
-        seen = tables.in_buckets("seen_transactions", set())
-        if "seen_transactions" in tables:
-            hashes = run.keep(arrived.select("content_hash", "tran_date").distinct())
 
-            def seen_alike(on_days_of: DataFrame) -> DataFrame:
-                days = tables.buckets_of("seen_transactions", on_days_of)
-                stored = tables.in_buckets("seen_transactions", days)
-                return stored.join(hashes, "content_hash", "semi")
+        def seen(on_days_of: DataFrame) -> DataFrame:
+            days = tables.buckets_of("seen_transactions", on_days_of)
+            return tables.in_buckets("seen_transactions", days)
 
-            seen = seen_alike(on_days_of=seen_alike(on_days_of=hashes))
-        run.append("tran_feed", first_arrivals(arrived, seen))
+        hashes = run.keep(arrived.select(*FINGERPRINT))
+        repeated = run.keep(repeated_hashes(hashes, seen(on_days_of=hashes)))
+        run.append("tran_feed", first_arrivals(arrived, seen(on_days_of=repeated), repeated))
         run.append("seen_transactions", with_content_hash(conform(run.written("tran_feed"), FEED)))
 
     return inbox.publish_rows(inbox.rows(store.spark, "tran_feed"), store, "dedup", append_new)

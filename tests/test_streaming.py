@@ -110,6 +110,17 @@ def test_copies_are_recognised_across_restarts(streamed):
     assert rows(tables["tran_feed"], "pgm_name") == [("",), ("undated",), (None,)]
 
 
+def test_rows_without_a_copy_pass_unshuffled_and_equal_hashes_are_no_proof(streamed):
+    single = [movement(f"single{n:02}", "A", 1, n) for n in range(50)]
+    # Spark's hash skips nulls, so the same number in either reference column hashes alike.
+    first = [movement("1", "B", 1, 1, ref_no_1=5)]
+    second = [movement("2", "B", 1, 1, ref_no_1=5), movement("3", "B", 1, 1, ref_no_2=5)]
+    tables = streamed(feed.drop_resent_transactions, "tran_feed", first, single + second)
+    kept = [row.tran_id for row in tables.written_by("dedup-1", "tran_feed").collect()]
+    kept.remove("3")
+    assert kept == [row["tran_id"] for row in single]
+
+
 def test_every_ledger_row_reaches_its_outputs_once(streamed, lookups):
     first = [movement("stays", "A", 30, 1, ref_no_1=2)]
     second = [movement("in", "A", 30, 1, ref_no_1=1), movement("sale", "A", 1, 1, ref_no_1=1)]
