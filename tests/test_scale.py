@@ -234,6 +234,7 @@ def test_plans_have_no_nested_loops_python_or_single_task(spark, sample_dir, pla
         "settlement_consecutive_runs",
         "settlement_reversal",
         "settlement_all_or_nothing",
+        "stream_batch_settlement",
     ],
 )
 def test_settling_broadcasts_no_table_of_items(spark, make_dir, monkeypatch, plan_of, name):
