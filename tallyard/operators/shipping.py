@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyard import codes
 from tallyard.functions.decimals import sum_amount
 from tallyard.functions.identifiers import bill_of_lading
-from tallyard.operators.joins import join_lookup
+from tallyard.operators.joins import join_large
 from tallyard.settings import RunSettings
 from tallyard.sources.schemas import SHIPMENT_LINE, pad
 
@@ -76,8 +76,8 @@ def receipt_lines(shipments: DataFrame, shipment_lines: DataFrame, catalog: Data
         "weight_received",
         "weight_received_uom",
     )
-    arriving = join_lookup(pending, destinations, ["shipment"]).distinct()
-    described = join_lookup(arriving, catalog.select("item", "item_desc", "standard_uom"), ["item"])
+    arriving = join_large(pending, destinations, ["shipment"]).distinct()
+    described = join_large(arriving, catalog.select("item", "item_desc", "standard_uom"), ["item"])
     return described.select(
         "shipment",
         "to_loc",
@@ -115,7 +115,7 @@ def receive_matching(pending: DataFrame, arrived: DataFrame, settings: RunSettin
         name: F.when(F.col("_arrived"), value).otherwise(F.col(name))
         for name, value in _as_received(settings).items()
     }
-    matched = join_lookup(pending, marker, arrived.columns, "left")
+    matched = join_large(pending, marker, arrived.columns, "left")
     return matched.withColumns(values).select(*pending.columns)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyard import codes
 from tallyard.functions.decimals import AMOUNT, QUANTITY, or_zero
 from tallyard.functions.nulls import filled
+from tallyard.operators.joins import shuffled
 from tallyard.operators.transfers import route_transfers
 from tallyard.settings import RunSettings
 from tallyard.sources.schemas import STOCK_BALANCES
@@ -109,7 +110,8 @@ def apply_changes(stock: DataFrame, totals: DataFrame) -> DataFrame:
         for name in STOCK_BALANCES
     ]
     loc_type = F.coalesce("loc_type", "change.loc_type").alias("loc_type")
-    return stock.join(changes, ["item", "loc"], "full").select("item", "loc", loc_type, *updated)
+    both = stock.join(shuffled(changes), ["item", "loc"], "full")
+    return both.select("item", "loc", loc_type, *updated)
 
 
 def balances(stock: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ _IMPLAUSIBLE = 2**62
 def first_free(
     tables: Tables, counters: Sequence[str], room: int = ROOM, batch: DataFrame | None = None
 ) -> dict[str, int]:
-    """For each counter, the first of `room` free numbers; every table is read at most once.
+    """For each counter, the first of `room` free numbers, usually from one scan of a table.
 
     Args:
         batch: Feed rows whose mentions count beside those of the delivered tables.
@@ -42,15 +42,21 @@ def first_free(
     issued = [(counter, F.lit(floor)) for counter, floor in floors.items()]
     sources.append((tables.spark.range(1, numPartitions=1), issued))
 
-    listed = []
+    listed, maxima = [], []
     for rows, columns in sources:
         entries = [
-            F.struct(F.lit(counter), F.when(number >= floors[counter], number.cast("bigint")))
+            (F.lit(counter), F.when(number >= floors[counter], number.cast("bigint")))
             for counter, number in columns
             if counter in floors
         ]
         if entries:
-            listed.append(rows.select(F.inline(F.array(*entries))).toDF("counter", "number"))
+            listed.append(_stacked(rows, entries))
+            maxima.append(_stacked(rows, [(name, F.max(number)) for name, number in entries]))
+
+    # Gaps only have to be searched for if there is an implausible number to step around.
+    greatest = reduce(DataFrame.union, maxima).groupBy("counter").agg(F.max("number")).collect()
+    if all(last < _IMPLAUSIBLE for _, last in greatest):
+        return {counter: last + 1 for counter, last in greatest}
     numbers = reduce(DataFrame.union, listed).where(F.isnotnull("number"))
     return {counter: last + 1 for counter, last in _last_before_gap(numbers, room).collect()}
 
@@ -77,6 +83,12 @@ def _mentions() -> dict[str, list[tuple[str, Column]]]:
     }
 
 
+def _stacked(rows: DataFrame, entries: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """The (counter, number) pairs, which may be aggregates of the rows, as one row each."""
+    pairs = (F.struct(name.alias("counter"), number.alias("number")) for name, number in entries)
+    return rows.select(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+
+
 def _last_before_gap(numbers: DataFrame, room: int) -> DataFrame:
     """Per counter, a number with `room` free ones behind it: the greatest plausible one if any.
 

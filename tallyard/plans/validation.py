@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.joins import shuffled
 from tallyard.operators.ledger import IS_POSTING
 from tallyard.operators.violations import settlement_violations
 from tallyard.plans import valuation
@@ -87,7 +88,7 @@ def report_findings(run: Run, found: DataFrame, *examined: DataFrame) -> None:
     others = run.tables["document_violations"]
     for documents in examined:
         [key] = documents.columns
-        unexamined = others.where(F.isnotnull(key)).join(documents, key, "anti")
+        unexamined = others.where(F.isnotnull(key)).join(shuffled(documents), key, "anti")
         others = others.where(F.isnull(key)).unionByName(unexamined)
     run.replace("document_violations", others.unionByName(found))
 

@@ -1,7 +1,7 @@
 """Whether transfers, shipments, ledger and stock agree with each other.
 
-The sources are stacked and summed rather than joined, which takes one pre-aggregated shuffle
-and keeps keys that only one source knows.
+The audits' sources are stacked and summed rather than joined, which takes one pre-aggregated
+shuffle and keeps keys that only one source knows.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard import codes
-from tallyard.functions.decimals import sum_or_zero
-from tallyard.operators.joins import join_lookup
+from tallyard.functions.decimals import or_zero, sum_or_zero
+from tallyard.operators.joins import join_lookup, shuffled
 from tallyard.operators.stock import RESERVE, transfer_changes
 from tallyard.operators.transfers import has_status, unshipped_qty
 from tallyard.sources.schemas import STOCK_BALANCES
@@ -100,17 +100,28 @@ def transfer_states(
 def item_location_totals(
     stock: DataFrame, ledger: DataFrame, feed: DataFrame, history: DataFrame
 ) -> DataFrame:
-    """Per item and loc: its stock, its rows in ledger, feed and history, and the history's sums."""
-    place = ("item", "loc")
-    records = _stack(
-        stock.select(*place, *STOCK_BALANCES),
-        ledger.select(*place, F.lit(True).alias("n_ledger")),
-        feed.select(*place, F.lit(True).alias("n_feed")),
-        history.select(*place, F.lit(True).alias("n_history"), "units", "total_cost"),
+    """Per item and loc: its stock, its rows in ledger, feed and history, and the history's sums.
+
+    Wide decimals are slow to add up, so the long tables that are only counted carry none.
+    """
+    # As a field of a struct, a null item joins a null item.
+    place = F.struct("item", "loc").alias("place")
+    booked = _stack(
+        ledger.select(place, F.lit(True).alias("n_ledger")),
+        feed.select(place, F.lit(True).alias("n_feed")),
     )
-    return records.groupBy(*place).agg(
-        *(sum_or_zero(name).alias(name) for name in STOCK_BALANCES),
-        *(F.count(name).alias(name) for name in ("n_ledger", "n_feed", "n_history")),
+    counts = (F.count(name).alias(name) for name in ("n_ledger", "n_feed"))
+    held = stock.groupBy(place).agg(*(sum_or_zero(name).alias(name) for name in STOCK_BALANCES))
+    archived = history.groupBy(place).agg(
+        F.count("*").alias("n_history"),
         sum_or_zero("units").alias("history_units"),
         sum_or_zero("total_cost").alias("history_cost"),
     )
+    totals = (
+        booked.groupBy("place")
+        .agg(*counts)
+        .join(shuffled(archived), "place", "full")
+        .join(shuffled(held), "place", "full")
+    )
+    names = (*STOCK_BALANCES, "n_ledger", "n_feed", "n_history", "history_units", "history_cost")
+    return totals.select("place.*", *(or_zero(name).alias(name) for name in names))

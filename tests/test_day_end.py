@@ -9,10 +9,11 @@ import pytest
 from tallyard import RunAborted, SettingsError, Tables, run_day_end, run_settlement
 from tallyard.functions.identifiers import reversed_id
 from tallyard.operators.stock import balances
-from tallyard.plans import fulfilment, ledger_drain
+from tallyard.plans import counters, fulfilment, ledger_drain
 from tallyard.plans.chosen_transfers import fulfil_chosen_transfers
 from tallyard.plans.day_end import DOCUMENT_JOBS
 from tallyard.plans.reversal import reverse_settlement
+from tallyard.reports.document_audits import item_location_totals
 from tallyard.sources.schemas import REQUIRED, UNIQUE
 from tests.building import (
     RULES,
@@ -123,3 +124,32 @@ def test_a_reversal_cancels_one_run_once_and_keeps_the_later_one(make_store):
     for unfit in ("unknown", "undo"):
         with pytest.raises(SettingsError, match=unfit):
             store.publish("refused", reverse_settlement, SETTINGS, unfit)
+
+
+def test_plausible_numbers_need_no_search_for_gaps(make_store, monkeypatch):
+    monkeypatch.setattr(counters, "_last_before_gap", lambda *_: pytest.fail("searched for gaps"))
+    tables = make_store(
+        tran_feed=[movement("CS4-1", "A", 30, 1, ref_no_1=2**40)],
+        shipment_lines=[shipment_line(20, 2, "A", 3)],
+    ).snapshot()
+    free = counters.first_free(tables, counters.COUNTERS)
+    assert free == {"transfer": 2**40 + 1, "shipment": 21, "serial": 5}
+
+
+def test_totals_keep_null_items_and_places_that_one_table_alone_knows(spark):
+    def table(columns: str, values: str):
+        return spark.sql(f"SELECT * FROM VALUES {values} AS t(item, loc{columns})")
+
+    totals = item_location_totals(
+        table(", on_hand, reserved, expected, in_transit", "('A', 1, 1, 2, 3, 4)"),
+        table("", "(NULL, 1), ('B', 1)"),
+        table("", "(NULL, 1), (NULL, 1), ('B', 2)"),
+        table(", units, total_cost", "(NULL, 1, 5, NULL), ('C', 1, 6, 7)"),
+    )
+    assert Counter(map(tuple, totals.collect())) == {
+        ("A", 1, 1, 2, 3, 4, 0, 0, 0, 0, 0): 1,
+        ("B", 1, 0, 0, 0, 0, 1, 0, 0, 0, 0): 1,
+        ("B", 2, 0, 0, 0, 0, 0, 1, 0, 0, 0): 1,
+        ("C", 1, 0, 0, 0, 0, 0, 0, 1, 6, 7): 1,
+        (None, 1, 0, 0, 0, 0, 1, 2, 1, 5, 0): 1,
+    }
