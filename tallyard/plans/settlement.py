Stop reshuffling the feed to hold rows back in settlement_all_or_nothing

Symptom: settlement_all_or_nothing shuffled about nine times the size of its input.
Evidence: On 0.09 GB, the second attempt shuffled every full feed and ledger row to quarantine 3% of them (316 MB) and netted the same feed again (98 MB).
Fix: Find the unsourced items first and drop the other rows before the shuffle, with the existing fixed-size bitmap. Both attempts share one netting, and an aborted attempt no longer scans for free numbers, which pays for the extra scan of the item column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1646 -> 1446 s, shuffle 7.80 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.40 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6674 -> 5806 s, shuffle 48.51 -> 25.84 GB, spill 1.00 -> 0.87 GB, read 15.47 -> 14.41 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1462 -> 1482 s, shuffle 7.98 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.42 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,12 +13,14 @@ the virtual warehouses, and stock changes add up in any order.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators import items, ledger, lineage, netting, shipping, stock, transfers
+from tallyard.operators.prefilter import likely_among
 from tallyard.operators.violations import settlement_violations
 from tallyard.plans import counters, validation, valuation
 from tallyard.plans.counters import SERIAL, SHIPMENT, TRANSFER
@@ -41,6 +43,7 @@ def run_settlement(
     *,
     strict: bool = False,
     hold_back: bool = False,
+    positions: DataFrame | None = None,
 ) -> Tables:
     """Settle a batch and publish all changed tables together; return the tables afterwards.
 
@@ -51,10 +54,12 @@ def run_settlement(
         strict: Raise `SettlementAborted` on any violation, instead of only reporting it.
         hold_back: Leave out the feed and ledger rows of items without a primary source, which
             cause all violations, and copy them to the quarantine.
+        positions: The batch's `valuation.supplied_positions`, so that several attempts on the same
+            tables net it once. They are read repeatedly, so they should come from a written table.
     """
 
     def settle(run: Run) -> None:
-        for step in Settlement(run, settings, batch, strict, hold_back).steps():
+        for step in Settlement(run, settings, batch, strict, hold_back, positions).steps():
             step()
 
     return store.publish(run_id, settle)
@@ -77,6 +82,7 @@ class Settlement:
         batch: DataFrame | None = None,
         strict: bool = False,
         hold_back: bool = False,
+        positions: DataFrame | None = None,
     ) -> None:
         self._run = run
         self._tables = run.tables
@@ -85,12 +91,10 @@ class Settlement:
         self._sources = run.tables["item_sources"]
         self._strict = strict
         self._hold_back = hold_back
+        self._given_positions = positions
         run.replace("staged_positions", self._net)
         self._settles_anything = run.start("emptiness", lambda: not self._positions().isEmpty())
-        # The delivered feed is read anyway, so the batch only matters if it may hold other rows.
-        loaded = self._batch if run.tables.current_parts("tran_feed") else None
-        free = partial(counters.first_free, run.tables, counters.COUNTERS, batch=loaded)
-        self._first_free = run.start("counters", free)
+        self._first_free: Future[dict[str, int]] | None = None
 
     def steps(self) -> list[Callable[[], None]]:
         """The steps of a whole settlement, in their order."""
@@ -107,6 +111,10 @@ class Settlement:
 
     def group(self) -> None:
         """Find the locations and directions that need transfers, and reserve their numbers."""
+        # The delivered feed is read anyway, so the batch only matters if it may hold other rows.
+        loaded = self._batch if self._tables.current_parts("tran_feed") else None
+        free = partial(counters.first_free, self._tables, counters.COUNTERS, batch=loaded)
+        self._first_free = self._run.start("counters", free)
         self._run.append("work_groups", self._numbered_groups)
         self._run.start("issued numbers", self._move_counters)
 
@@ -149,21 +157,27 @@ class Settlement:
         self._run.append("lineage", self._lineage)
 
     def _net(self) -> DataFrame:
-        positions = valuation.supplied_positions(self._tables, self._batch)
+        positions = self._given_positions
+        if positions is None:
+            positions = valuation.supplied_positions(self._tables, self._batch)
         return positions.where(F.col("n_sources") > 0) if self._hold_back else positions
 
     def _positions(self) -> DataFrame:
+        if self._given_positions is not None:
+            return self._net()
         return self._run.written("staged_positions")
 
     def _violations(self) -> DataFrame:
         return settlement_violations(self._positions(), self._leftovers(), self._sources)
 
     def _held_rows(self) -> DataFrame:
+        """The unsourced items are found first, so that hardly any other row is shuffled."""
         stored = ledger.feed_rows(self._tables["stock_ledger"])
         both = self._batch.withColumn("held_from", F.lit("tran_feed")).unionByName(
             stored.withColumn("held_from", F.lit("stock_ledger"))
         )
-        return items.without_source(both, self._sources)
+        unsourced = items.without_source(both.select("item").distinct(), self._sources)
+        return items.without_source(likely_among(both, unsourced, "item"), self._sources)
 
     def _numbered_groups(self) -> DataFrame:
         groups = transfers.work_groups(self._positions())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.decimals import AMOUNT, sum_or_zero
 from tallyard.functions.identifiers import reversed_id
+from tallyard.plans import valuation
 from tallyard.plans.reversal import reverse_settlement
 from tallyard.plans.settlement import Settlement, run_settlement
 from tallyard.plans.validation import SettlementAborted
@@ -17,6 +18,7 @@ from tallyard.queries.common import DEFAULTS, RUN_ID, new_store, split_at_month_
 from tallyard.reports import run_audits
 from tallyard.reports.statements import history_totals
 from tallyard.settings import RunSettings
+from tallyard.sources.scratch import Scratch
 from tallyard.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -54,17 +56,23 @@ def settlement_all_or_nothing(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Settle strictly, first as is and then holding back unsourced items; count what each left."""
-    as_is = _strict_attempt(new_store(spark, data_dir), settings, attempt=1, hold_back=False)
-    holding = _strict_attempt(new_store(spark, data_dir), settings, attempt=2, hold_back=True)
+    first, second = new_store(spark, data_dir), new_store(spark, data_dir)
+    with Scratch(spark) as scratch:
+        # Both attempts start from the same tables, so the feed nets to the same positions.
+        positions = scratch.keep(valuation.supplied_positions(first.snapshot()), "positions")
+        as_is = _strict_attempt(first, settings, positions, attempt=1, hold_back=False)
+        holding = _strict_attempt(second, settings, positions, attempt=2, hold_back=True)
     return as_is.unionByName(holding)
 
 
 def _strict_attempt(
-    store: TableStore, settings: RunSettings, attempt: int, hold_back: bool
+    store: TableStore, settings: RunSettings, positions: DataFrame, attempt: int, hold_back: bool
 ) -> DataFrame:
     run_id, n_violations = f"strict-{attempt}", 0
     try:
-        run_settlement(store, run_id, settings, strict=True, hold_back=hold_back)
+        run_settlement(
+            store, run_id, settings, strict=True, hold_back=hold_back, positions=positions
+        )
     except SettlementAborted as aborted:
         log.warning("%s", aborted)
         n_violations = aborted.verdict.n_violations
