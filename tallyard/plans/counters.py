@@ -7,7 +7,7 @@ the counters that they published, so only the rows that came from outside have t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,23 +26,63 @@ ROOM = 2**26
 _IMPLAUSIBLE = 2**62
 
 
+def greatest_mentioned(
+    tables: Tables, counters: Sequence[str] = COUNTERS, batch: DataFrame | None = None
+) -> dict[str, int]:
+    """For each counter, the greatest number in the delivered tables and the batch, at least 0."""
+    maxima = (
+        _stacked(rows, [(name, F.max(number)) for name, number in entries])
+        for rows, entries in _sources(tables, dict.fromkeys(counters, 0), batch)
+    )
+    return dict(reduce(DataFrame.union, maxima).groupBy("counter").agg(F.max("number")).collect())
+
+
 def first_free(
-    tables: Tables, counters: Sequence[str], room: int = ROOM, batch: DataFrame | None = None
+    tables: Tables,
+    counters: Sequence[str],
+    room: int = ROOM,
+    batch: DataFrame | None = None,
+    mentioned: Mapping[str, int] | None = None,
 ) -> dict[str, int]:
     """For each counter, the first of `room` free numbers, usually from one scan of a table.
 
     Args:
         batch: Feed rows whose mentions count beside those of the delivered tables.
+        mentioned: The `greatest_mentioned` of the same delivery and batch, which saves that scan.
     """
-    delivered, mentions = Tables(tables.spark, tables.source_dir), _mentions()
     floors = {counter: tables.record.counters.get(counter, 1) - 1 for counter in counters}
+    if mentioned is None:
+        mentioned = greatest_mentioned(tables, counters, batch)
+
+    # Gaps only have to be searched for if there is an implausible number to step around.
+    greatest = {counter: max(floor, mentioned[counter]) for counter, floor in floors.items()}
+    if all(last < _IMPLAUSIBLE for last in greatest.values()):
+        return {counter: last + 1 for counter, last in greatest.items()}
+    listed = (_stacked(rows, entries) for rows, entries in _sources(tables, floors, batch))
+    numbers = reduce(DataFrame.union, listed).where(F.isnotnull("number"))
+    return {counter: last + 1 for counter, last in _last_before_gap(numbers, room).collect()}
+
+
+def take_numbers(
+    run: Run, counter: str, count: int = 1, mentioned: Mapping[str, int] | None = None
+) -> int:
+    """Reserve so many consecutive numbers for the run, and return the first."""
+    first = first_free(run.tables, [counter], max(count, ROOM), mentioned=mentioned)[counter]
+    run.counters[counter] = first + count
+    return first
+
+
+def _sources(
+    tables: Tables, floors: Mapping[str, int], batch: DataFrame | None
+) -> Iterator[tuple[DataFrame, list[tuple[Column, Column]]]]:
+    """The tables to search, each with its (counter, number) pairs from the counters' floors on."""
+    delivered, mentions = Tables(tables.spark, tables.source_dir), _mentions()
     sources = [(delivered[name], mentions[name]) for name in mentions if name in delivered]
     if batch is not None:
         sources.append((batch, mentions["tran_feed"]))
     issued = [(counter, F.lit(floor)) for counter, floor in floors.items()]
     sources.append((tables.spark.range(1, numPartitions=1), issued))
 
-    listed, maxima = [], []
     for rows, columns in sources:
         entries = [
             (F.lit(counter), F.when(number >= floors[counter], number.cast("bigint")))
@@ -50,22 +90,7 @@ def first_free(
             if counter in floors
         ]
         if entries:
-            listed.append(_stacked(rows, entries))
-            maxima.append(_stacked(rows, [(name, F.max(number)) for name, number in entries]))
-
-    # Gaps only have to be searched for if there is an implausible number to step around.
-    greatest = reduce(DataFrame.union, maxima).groupBy("counter").agg(F.max("number")).collect()
-    if all(last < _IMPLAUSIBLE for _, last in greatest):
-        return {counter: last + 1 for counter, last in greatest}
-    numbers = reduce(DataFrame.union, listed).where(F.isnotnull("number"))
-    return {counter: last + 1 for counter, last in _last_before_gap(numbers, room).collect()}
-
-
-def take_numbers(run: Run, counter: str, count: int = 1) -> int:
-    """Reserve so many consecutive numbers for the run, and return the first."""
-    first = first_free(run.tables, [counter], max(count, ROOM))[counter]
-    run.counters[counter] = first + count
-    return first
+            yield rows, entries
 
 
 def _mentions() -> dict[str, list[tuple[str, Column]]]:

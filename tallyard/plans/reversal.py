@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import functions as F
 
 from tallyard.functions.identifiers import has_serial
@@ -12,12 +14,17 @@ from tallyard.settings import RunSettings, SettingsError
 from tallyard.sources.store import Run
 
 
-def reverse_settlement(run: Run, settings: RunSettings, settlement_id: str) -> None:
+def reverse_settlement(
+    run: Run, settings: RunSettings, settlement_id: str, mentioned: Mapping[str, int] | None = None
+) -> None:
     """Cancel the ledger rows that a settlement created, and undo its change of the stock.
 
     Counter-entries go to the feed and the history. Nothing is netted or valued again, and nothing
     that this or a later run published is taken back, so the audit trail stays whole. Leftover
     postings that the settlement merely archived stand. Reversing it again changes nothing.
+
+    Args:
+        mentioned: The `counters.greatest_mentioned` of the delivered tables, if already known.
     """
     tables, settled = run.tables, run.tables.find_run(settlement_id)
     if not settled or not {"history", "work_groups"} <= {part.table for part in settled.wrote}:
@@ -27,7 +34,7 @@ def reverse_settlement(run: Run, settings: RunSettings, settlement_id: str) -> N
 
     own_serial = settled.counters[counters.SERIAL] - 1
     created = tables["history"].where(has_serial(own_serial))
-    serial = counters.take_numbers(run, counters.SERIAL)
+    serial = counters.take_numbers(run, counters.SERIAL, mentioned=mentioned)
     run.append("history", ledger.counter_entries(created, settings, serial))
     run.append("reversed_runs", tables.spark.range(1).select(F.lit(settlement_id).alias("run_id")))
     run.append("tran_feed", run.written("history"))

@@ -12,7 +12,7 @@ the virtual warehouses, and stock changes add up in any order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from functools import partial
 
@@ -44,6 +44,7 @@ def run_settlement(
     strict: bool = False,
     hold_back: bool = False,
     positions: DataFrame | None = None,
+    mentioned: Mapping[str, int] | None = None,
 ) -> Tables:
     """Settle a batch and publish all changed tables together; return the tables afterwards.
 
@@ -56,10 +57,13 @@ def run_settlement(
             cause all violations, and copy them to the quarantine.
         positions: The batch's `valuation.supplied_positions`, so that several attempts on the same
             tables net it once. They are read repeatedly, so they should come from a written table.
+        mentioned: The `counters.greatest_mentioned` of the delivered tables and the batch, so that
+            several runs on one delivery search it for numbers once.
     """
 
     def settle(run: Run) -> None:
-        for step in Settlement(run, settings, batch, strict, hold_back, positions).steps():
+        settlement = Settlement(run, settings, batch, strict, hold_back, positions, mentioned)
+        for step in settlement.steps():
             step()
 
     return store.publish(run_id, settle)
@@ -83,6 +87,7 @@ class Settlement:
         strict: bool = False,
         hold_back: bool = False,
         positions: DataFrame | None = None,
+        mentioned: Mapping[str, int] | None = None,
     ) -> None:
         self._run = run
         self._tables = run.tables
@@ -92,6 +97,7 @@ class Settlement:
         self._strict = strict
         self._hold_back = hold_back
         self._given_positions = positions
+        self._mentioned = mentioned
         run.replace("staged_positions", self._net)
         self._settles_anything = run.start("emptiness", lambda: not self._positions().isEmpty())
         self._first_free: Future[dict[str, int]] | None = None
@@ -111,10 +117,7 @@ class Settlement:
 
     def group(self) -> None:
         """Find the locations and directions that need transfers, and reserve their numbers."""
-        # The delivered feed is read anyway, so the batch only matters if it may hold other rows.
-        loaded = self._batch if self._tables.current_parts("tran_feed") else None
-        free = partial(counters.first_free, self._tables, counters.COUNTERS, batch=loaded)
-        self._first_free = self._run.start("counters", free)
+        self._first_free = self._run.start("counters", self._free_numbers)
         self._run.append("work_groups", self._numbered_groups)
         self._run.start("issued numbers", self._move_counters)
 
@@ -183,6 +186,13 @@ class Settlement:
         groups = transfers.work_groups(self._positions())
         return transfers.number_transfers(groups, self._first(TRANSFER), self._settings)
 
+    def _free_numbers(self) -> dict[str, int]:
+        # The delivered feed is read anyway, so the batch only matters if it may hold other rows.
+        loaded = self._batch if self._tables.current_parts("tran_feed") else None
+        return counters.first_free(
+            self._tables, counters.COUNTERS, batch=loaded, mentioned=self._mentioned
+        )
+
     def _first(self, counter: str) -> int:
         return self._first_free.result()[counter]
 

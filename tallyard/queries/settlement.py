@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.decimals import AMOUNT, sum_or_zero
 from tallyard.functions.identifiers import reversed_id
-from tallyard.plans import valuation
+from tallyard.plans import counters, valuation
 from tallyard.plans.reversal import reverse_settlement
 from tallyard.plans.settlement import Settlement, run_settlement
 from tallyard.plans.validation import SettlementAborted
@@ -133,7 +133,8 @@ def settlement_consecutive_runs(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Settle what was booked up to the month end and then the rest; total each run's history."""
-    tables = _settled_twice(spark, data_dir, settings).snapshot()
+    store, _ = _settled_twice(spark, data_dir, settings)
+    tables = store.snapshot()
     histories = (
         tables.written_by(run_id, "history").withColumn("run_no", F.lit(run_no))
         for run_no, run_id in enumerate(tables.run_ids, start=1)
@@ -145,16 +146,21 @@ def settlement_reversal(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Settle two batches, back out the first, and return its counter-entries in the history."""
-    store = _settled_twice(spark, data_dir, settings)
-    tables = store.publish("reversal", reverse_settlement, settings, "run-1")
+    store, mentioned = _settled_twice(spark, data_dir, settings)
+    tables = store.publish("reversal", reverse_settlement, settings, "run-1", mentioned)
     return tables.written_by("reversal", "history").select(
         "tran_id", reversed_id("tran_id").alias("reversed_id"), *_HISTORY_DETAILS
     )
 
 
-def _settled_twice(spark: SparkSession, data_dir: str, settings: RunSettings) -> TableStore:
+def _settled_twice(
+    spark: SparkSession, data_dir: str, settings: RunSettings
+) -> tuple[TableStore, dict[str, int]]:
+    """A store with both runs published, and the greatest numbers that its delivery mentions."""
     store = new_store(spark, data_dir)
     batches = split_at_month_end(store.snapshot()["tran_feed"], settings)
+    # Both batches are part of the delivered feed, so one search of the delivery serves every run.
+    mentioned = counters.greatest_mentioned(store.snapshot())
     for run_no, batch in enumerate(batches, start=1):
-        run_settlement(store, f"run-{run_no}", settings, batch)
-    return store
+        run_settlement(store, f"run-{run_no}", settings, batch, mentioned=mentioned)
+    return store, mentioned

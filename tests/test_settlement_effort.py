@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime
+
+import pytest
+
 from tallyard import run_settlement
 from tallyard.operators import prefilter
-from tallyard.queries.settlement import settlement_all_or_nothing
+from tallyard.plans import counters
+from tallyard.queries.settlement import settlement_all_or_nothing, settlement_reversal
+from tallyard.sources.records import Record
 from tests.building import RULES, SETTINGS, catalog_item, movement, source
 from tests.comparing import rows
 from tests.measuring import measured
@@ -16,6 +23,11 @@ ITEMS = {
     "item_catalog": [catalog_item(item) for item in "ABE"],
     "item_sources": [source("A"), source("B"), source("E", primary_country_ind="N")],
 }
+# One sale for the batch up to the month end, and one without a timestamp for the batch after it.
+TWO_BATCHES = [
+    movement("t1", "A", 1, 1, 5, tran_data_timestamp=datetime(2024, 6, 1)),
+    movement("t2", "A", 1, 2, 10),
+]
 
 
 def test_holding_back_does_not_shuffle_the_rows_that_stay(spark, make_store):
@@ -53,3 +65,29 @@ def test_two_strict_attempts_net_the_feed_once(spark, make_dir):
         attempts = settlement_all_or_nothing(spark, folder)
     assert rows(attempts) == [(1, "aborted", 2, 0, 0, 0, 0, 0), (2, "published", 0, 1, 2, 2, 5, 2)]
     assert 0 < effort.rows_shuffled < 4 * MANY
+
+
+def test_two_runs_and_a_reversal_search_the_delivery_for_numbers_once(spark, make_dir):
+    # Without postings in it, the ledger is read only for the numbers that it mentions.
+    purchases = [movement(f"CS7-{n}", "A", 20, 1, ref_no_1=n) for n in range(MANY)]
+    folder = make_dir(tran_feed=TWO_BATCHES, stock_ledger=purchases, **ITEMS)
+    with measured(spark) as effort:
+        entries = settlement_reversal(spark, folder)
+    assert [tran_id[:11] for (tran_id,) in rows(entries, "tran_id")] == ["CS10-R-CS8-"] * 5
+    assert entries.where(f"ref_no_1 >= {MANY}").count() == 4
+    assert MANY <= effort.rows_read < 2 * MANY
+
+
+@pytest.mark.parametrize(
+    "references, first", [([], 1), ([None, -5, 77, 77], 78), ([77, 2**62, 2**63 - 1], 78)]
+)
+def test_known_mentions_lead_to_the_same_free_numbers(make_store, references, first):
+    feed = [movement("CS", None, 20, 1, ref_no_1=number) for number in references]
+    delivered = make_store(tran_feed=feed).snapshot()
+    mentioned = counters.greatest_mentioned(delivered)
+    for issued in (1, 100):
+        record = Record(counters=dict.fromkeys(counters.COUNTERS, issued))
+        tables = replace(delivered, record=record)
+        wanted = {"transfer": max(first, issued), "shipment": issued, "serial": issued}
+        assert counters.first_free(tables, counters.COUNTERS) == wanted
+        assert counters.first_free(tables, counters.COUNTERS, mentioned=mentioned) == wanted
