@@ -45,6 +45,7 @@ def run_settlement(
     hold_back: bool = False,
     positions: DataFrame | None = None,
     mentioned: Mapping[str, int] | None = None,
+    landed_costs: DataFrame | None = None,
 ) -> Tables:
     """Settle a batch and publish all changed tables together; return the tables afterwards.
 
@@ -59,10 +60,14 @@ def run_settlement(
             tables net it once. They are read repeatedly, so they should come from a written table.
         mentioned: The `counters.greatest_mentioned` of the delivered tables and the batch, so that
             several runs on one delivery search it for numbers once.
+        landed_costs: Those of an earlier run with the same settings and item tables, to publish
+            and post at instead of working them out again.
     """
 
     def settle(run: Run) -> None:
-        settlement = Settlement(run, settings, batch, strict, hold_back, positions, mentioned)
+        settlement = Settlement(
+            run, settings, batch, strict, hold_back, positions, mentioned, landed_costs
+        )
         for step in settlement.steps():
             step()
 
@@ -88,6 +93,7 @@ class Settlement:
         hold_back: bool = False,
         positions: DataFrame | None = None,
         mentioned: Mapping[str, int] | None = None,
+        landed_costs: DataFrame | None = None,
     ) -> None:
         self._run = run
         self._tables = run.tables
@@ -98,6 +104,7 @@ class Settlement:
         self._hold_back = hold_back
         self._given_positions = positions
         self._mentioned = mentioned
+        self._given_costs = landed_costs
         run.replace("staged_positions", self._net)
         self._settles_anything = run.start("emptiness", lambda: not self._positions().isEmpty())
         self._first_free: Future[dict[str, int]] | None = None
@@ -141,7 +148,9 @@ class Settlement:
 
     def post(self) -> None:
         """Value the positions, and keep the landed costs that they were valued at."""
-        costs = partial(valuation.landed_costs, self._tables, self._settings)
+        costs = self._given_costs
+        if costs is None:
+            costs = partial(valuation.landed_costs, self._tables, self._settings)
         self._run.replace("landed_costs", costs)
         self._run.append("commission_postings", self._postings)
 

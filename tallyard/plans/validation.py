@@ -67,9 +67,12 @@ def check_settlement(store: TableStore, run_id: str, batch: DataFrame | None = N
 def leftovers(tables: Tables, settles_anything: bool) -> DataFrame:
     """The stored ledger rows that move along with a settlement's own rows.
 
-    These are all commission postings, unless there is nothing to settle.
+    These are all commission postings, unless there is nothing to settle. Once a run has replaced
+    the delivered postings, only the published rows have to be searched.
     """
-    return tables["stock_ledger"].where(IS_POSTING).where(F.lit(settles_anything))
+    replaced = IS_POSTING in tables.record.hidden.get("stock_ledger", ())
+    stored = tables.published("stock_ledger") if replaced else tables["stock_ledger"]
+    return stored.where(IS_POSTING).where(F.lit(settles_anything))
 
 
 def abort_on(run: Run, found: DataFrame, error: type[RunAborted] = RunAborted) -> None:

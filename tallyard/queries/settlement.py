@@ -161,6 +161,11 @@ def _settled_twice(
     batches = split_at_month_end(store.snapshot()["tran_feed"], settings)
     # Both batches are part of the delivered feed, so one search of the delivery serves every run.
     mentioned = counters.greatest_mentioned(store.snapshot())
+    costs = None
     for run_no, batch in enumerate(batches, start=1):
-        run_settlement(store, f"run-{run_no}", settings, batch, mentioned=mentioned)
+        tables = run_settlement(
+            store, f"run-{run_no}", settings, batch, mentioned=mentioned, landed_costs=costs
+        )
+        # Landed costs follow from the settings and the item tables, whatever the batch.
+        costs = tables["landed_costs"]
     return store, mentioned

@@ -9,10 +9,15 @@ import pytest
 
 from tallyard import run_settlement
 from tallyard.operators import prefilter
-from tallyard.plans import counters
-from tallyard.queries.settlement import settlement_all_or_nothing, settlement_reversal
+from tallyard.operators.ledger import IS_POSTING
+from tallyard.plans import counters, validation
+from tallyard.queries.settlement import (
+    settlement_all_or_nothing,
+    settlement_consecutive_runs,
+    settlement_reversal,
+)
 from tallyard.sources.records import Record
-from tests.building import RULES, SETTINGS, catalog_item, movement, source
+from tests.building import RULES, SETTINGS, catalog_item, cost, movement, price_event, rate, source
 from tests.comparing import rows
 from tests.measuring import measured
 
@@ -91,3 +96,30 @@ def test_known_mentions_lead_to_the_same_free_numbers(make_store, references, fi
         wanted = {"transfer": max(first, issued), "shipment": issued, "serial": issued}
         assert counters.first_free(tables, counters.COUNTERS) == wanted
         assert counters.first_free(tables, counters.COUNTERS, mentioned=mentioned) == wanted
+
+
+def test_consecutive_runs_work_out_the_landed_costs_once(spark, make_dir):
+    # A's cost is repeated, B's is null, and E has none.
+    later = [movement("t3", "B", 1, 1, loc=101), movement("t3", "E", 1, 1, loc=102)]
+    folder = make_dir(
+        tran_feed=[*TWO_BATCHES, *later, movement("t4", None, 1, 1)],
+        cost_history=[*[cost("A", 3)] * MANY, cost("B", None)],
+        price_events=map(price_event, "AB"),
+        fx_rates=[rate("EUR", 1)],
+        **ITEMS,
+    )
+    with measured(spark) as effort:
+        totals = settlement_consecutive_runs(spark, folder)
+    posted = rows(totals.where("tran_code = 95"), "run_no", "loc", "units", "total_cost")
+    assert posted == [(1, 100, -1, -3), (2, 100, -2, -6), (2, 101, -1, 0), (2, 102, -1, 0)]
+    assert MANY <= effort.rows_read < 2 * MANY
+
+
+def test_the_delivered_ledger_is_not_searched_for_postings_that_have_left_it(spark, make_store):
+    postings = [movement(f"p{n}", None, 95, 1, gl_ref_no=1) for n in range(MANY)]
+    store = make_store(stock_ledger=[*postings, postings[0], movement("other", "A", 95, 1)])
+    staying = validation.leftovers(store.snapshot(), True).where("tran_id = 'p0'")
+    tables = store.publish("day-1", lambda run: run.replace("stock_ledger", staying, IS_POSTING))
+    with measured(spark) as effort:
+        assert rows(validation.leftovers(tables, True), "tran_id", "item") == [("p0", None)] * 2
+    assert effort.rows_read == 2
